@@ -1,4 +1,7 @@
-"""Moving feature arrays from Arrow batches into NumPy inside a task."""
+"""Helpers for the NumPy code that runs inside tasks."""
+
+import gc
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,3 +13,21 @@ def to_matrix(lists: pa.Array) -> np.ndarray:
     if lists.null_count or len(lengths) > 1:
         raise ValueError("every row needs a features array, and all need the same length")
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), lengths.sum())
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be valid. Skipping the check halves the time."""
+    return values.take(places, axis=0, mode="wrap")
+
+
+@cache
+def settle_worker() -> None:
+    """Prepare a Python worker, once, for a long series of short tasks.
+
+    Spark collects garbage after every task, and walking all that NumPy, pandas and Arrow imported
+    takes ten times as long as a short pass; frozen objects are skipped. Freeing one large buffer
+    makes the C allocator keep smaller ones for reuse, rather than fault them in again each time.
+    """
+    gc.collect()
+    gc.freeze()
+    np.empty(30 * 2**20, np.uint8)

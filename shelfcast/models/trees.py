@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.arrays import to_matrix
+from shelfcast.models.arrays import pick, to_matrix
 from shelfcast.models.base import FEATURES, LABEL, RegressionModel
 from shelfcast.runtime.session import ship_package
 
@@ -43,12 +43,14 @@ class Tree(NamedTuple):
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
         node = np.zeros(len(rows), np.intp)
         for _ in range(self.depth):
-            node = left[node] + (cells[starts + feature[node]] > self.threshold[node])
+            above = pick(cells, starts + pick(feature, node)) > pick(self.threshold, node)
+            node = pick(left, node)
+            node += above
         return node
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf value for each row of a matrix."""
-        return self.value[self.descend(matrix, np.arange(len(matrix)))]
+        return pick(self.value, self.descend(matrix, np.arange(len(matrix))))
 
 
 @dataclass(eq=False)
