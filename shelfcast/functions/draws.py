@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
-def uniform(keys: Sequence[str], purpose: str, seed: int = SEED) -> Column:
+def uniform(keys: Sequence[Column | str], purpose: str, seed: int = SEED) -> Column:
     """A draw strictly between 0 and 1. Draws for different purposes are independent."""
     # xxhash64 skips nulls, so the flags keep (null, 'a') apart from ('a', null).
-    parts = [part for key in keys for part in (F.isnull(key), F.col(key))]
+    parts = [part for key in keys for part in (F.isnull(key), key)]
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *parts), 32)
     return (bits + 0.5) / 2.0**32
 
 
-def normal(keys: Sequence[str], seed: int = SEED) -> Column:
+def normal(keys: Sequence[Column | str], seed: int = SEED) -> Column:
     """A standard normal draw, by the Box-Muller transform."""
     radius = F.sqrt(-2.0 * F.log(uniform(keys, "radius", seed)))
     return radius * F.cos(math.tau * uniform(keys, "angle", seed))
 
 
-def jitter(keys: Sequence[str], sigma: float = 0.01, seed: int = SEED) -> Column:
+def jitter(keys: Sequence[Column | str], sigma: float = 0.01, seed: int = SEED) -> Column:
     """A factor that is normal with mean 1 and deviation ``sigma``; exactly 1 if that is 0."""
     return 1.0 + sigma * normal(keys, seed) if sigma else F.lit(1.0)
 

@@ -7,11 +7,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.draws import SEED, jitter
+from shelfcast.functions.draws import SEED
 from shelfcast.functions.numeric import finite, log_transform
 from shelfcast.operators.scaling import Scale
 from shelfcast.operators.tables import split_by_source
-from shelfcast.plans.preparation import NUMERIC_FEATURES, PLACES, SCALED_FEATURES, Preparation
+from shelfcast.plans.preparation import (
+    JITTER,
+    NUMERIC_FEATURES,
+    PLACES,
+    SCALED_FEATURES,
+    Noise,
+    Preparation,
+)
 from shelfcast.plans.statistics import fit_statistics
 from shelfcast.plans.validation import (
     REASON,
@@ -74,7 +81,7 @@ class Features:
     def table(self) -> DataFrame:
         """One column per numeric feature, and the indicators as an array."""
         indicators = self.preparation.one_hot.indicators(PLACES).alias("indicators")
-        return self.rows.select(*ROW_KEY, *PAIR_KEY, "jitter", *NUMERIC_FEATURES, indicators, "label")
+        return self.rows.select(*ROW_KEY, *PAIR_KEY, JITTER, *NUMERIC_FEATURES, indicators, "label")
 
     def matrix(self, *carried: str) -> DataFrame:
         """The model input: row keys, ``carried`` columns, the ``features`` array and ``label``."""
@@ -119,15 +126,13 @@ def clean_rows(
 ) -> CleanRows:
     """Validate and repair both inputs, with statistics from the accepted rows of both."""
     stacked = stack_inputs(train, test)
-    noise = F.when(F.col("item_visibility") == 0, jitter(ROW_KEY, settings.jitter, settings.seed))
-    passed = stacked.where(passes(ROW_RULES)).withColumns(
-        {"item_weight": finite(F.col("item_weight")), "jitter": noise.otherwise(1.0)}
-    )
-    preparation = fit_statistics(passed)
+    weight = finite(F.col("item_weight"))
+    passed = stacked.where(passes(ROW_RULES)).withColumn("item_weight", weight)
+    preparation = fit_statistics(passed, Noise(settings.jitter, settings.seed))
     weighed = F.col("item_type").isin(list(preparation.item_types))
     reason = F.coalesce(first_fault(ROW_RULES), F.when(~weighed, "weight"))
     validation = Validation(stacked.withColumn(REASON, reason))
-    cleaned = preparation.clean(spread(passed.where(weighed)), F.col("jitter"))
+    cleaned = preparation.clean(spread(passed.where(weighed)))
     return CleanRows(preparation, validation, cleaned)
 
 
@@ -140,7 +145,7 @@ def build_features(
     features. The job stops with the name of any feature that is missing or not finite.
     """
     cleaned = clean_rows(train, train.limit(0) if test is None else test, settings)
-    kept = *ROW_KEY, *PAIR_KEY, "item_type", "outlet_type", SALES, "jitter"
+    kept = *ROW_KEY, *PAIR_KEY, "item_type", "outlet_type", SALES, JITTER
     stored = materialize(cleaned.derived.select(*kept, *NUMERIC_FEATURES, PLACES))
     is_finite = {name: f"abs({name}) < double('inf')" for name in NUMERIC_FEATURES}
     seen = stored.agg(

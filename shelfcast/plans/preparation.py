@@ -7,12 +7,13 @@ a table, and cost the one join of the whole preparation.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import canonicalize, id_char, id_prefix, level_code, map_codes
+from shelfcast.functions.draws import jitter
 from shelfcast.functions.numeric import (
     edges_below,
     fixed_bins,
@@ -37,6 +38,9 @@ from shelfcast.schema import (
     DEFAULT_SIZE,
     FAT_ALIASES,
     FAT_CODES,
+    ROW_ID,
+    SOURCE,
+    TEST,
 )
 
 # The numeric features in model order; the indicators follow them.
@@ -76,9 +80,29 @@ SCALED_FEATURES = (
 INDICATED_COLUMNS = ("item_fat_content", "item_type", "outlet_type")
 PRICE_BINS = {"price_tier": 4, "mrp_bins_10": 10}
 
+JITTER = "jitter"
 PLACES = "indicator_places"
 
 
+class Noise(NamedTuple):
+    """The noise that keeps repaired visibilities apart; a ``sigma`` of 0 switches it off."""
+
+    sigma: float
+    seed: int
+
+    def factor(self, rows: DataFrame) -> Column:
+        """Each row's factor: 1 unless its visibility is zero.
+
+        It is drawn from the row's source and ``row_id``, so a saved model gives the scoring rows
+        of its run the very same values again. Rows without a ``row_id`` get no noise.
+        """
+        if ROW_ID not in rows.columns:
+            return F.lit(1.0)
+        source = F.col(SOURCE) if SOURCE in rows.columns else F.lit(TEST)
+        drawn = jitter([source, ROW_ID], self.sigma, self.seed)
+        return F.when(F.col("item_visibility") == 0, drawn).otherwise(1.0)
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Statistics, bin edges, levels and scales, frozen at the time of fitting.
@@ -95,6 +119,7 @@ class Preparation:
     levels: Mapping[str, Sequence[str]]
     scales: Mapping[str, Scale]
     items: Lookup
+    noise: Noise
 
     @property
     def one_hot(self) -> OneHot:
@@ -106,9 +131,10 @@ class Preparation:
         """The name of each entry of ``features``."""
         return [*NUMERIC_FEATURES, *self.one_hot.names]
 
-    def clean(self, rows: DataFrame, noise: Column | float = 1.0) -> DataFrame:
+    def clean(self, rows: DataFrame) -> DataFrame:
         """Standardise fat labels, and fill missing weights and sizes and zero visibilities."""
         statistics = {
+            JITTER: self.noise.factor(rows),
             "_item_type": map_codes(
                 F.col("item_type"), self.item_types, "struct<weight:double, low:double, high:double>"
             ),
@@ -124,7 +150,7 @@ class Preparation:
         repairs = {
             "item_fat_content": canonicalize(F.col("item_fat_content"), FAT_ALIASES),
             "item_weight": F.coalesce("item_weight", "_item_type.weight"),
-            "item_visibility": F.coalesce(F.when(visibility == 0, usual * noise), visibility),
+            "item_visibility": F.coalesce(F.when(visibility == 0, usual * F.col(JITTER)), visibility),
             "outlet_size": F.coalesce(
                 "outlet_size", nearby_size, "_outlet_type.size", F.lit(DEFAULT_SIZE)
             ),
@@ -225,4 +251,5 @@ class Preparation:
             raise FileNotFoundError(f"no preparation is saved in {path}")
         scales = {name: Scale(*scale) for name, scale in constants.pop("scales").items()}
         items = Lookup.of(spark.read.parquet(f"{path}/items"), ["item_identifier"])
-        return cls(**constants, scales=scales, items=items)
+        noise = Noise(*constants.pop("noise"))
+        return cls(**constants, scales=scales, items=items, noise=noise)

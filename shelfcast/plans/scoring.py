@@ -80,16 +80,21 @@ def prediction_table(model: SalesModel, scoring: DataFrame) -> DataFrame:
 def predict_sales(model: SalesModel, scoring: DataFrame, folder: str) -> DataFrame:
     """Forecast prepared rows, and replace ``predictions`` (CSV, in input order) and ``model``."""
     predictions = materialize(prediction_table(model, scoring))
-    export = predictions.orderBy(ROW_ID).drop(ROW_ID).toDF(*PREDICTION_HEADER)
     deliveries = [
-        lambda: write_export(export, f"{folder}/predictions"),
+        lambda: write_predictions(predictions, folder),
         lambda: model.save(f"{folder}/model"),
     ]
     in_parallel(scoring.sparkSession, deliveries)
     return predictions
 
 
+def write_predictions(predictions: DataFrame, folder: str) -> None:
+    """Replace the CSV folder ``predictions``. Its files, taken by name, follow the row ids."""
+    export = predictions.orderBy(ROW_ID).select(*PAIR_KEY, SALES).toDF(*PREDICTION_HEADER)
+    write_export(export, f"{folder}/predictions")
+
+
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The predictions that ``predict_sales`` wrote."""
+    """The predictions that ``write_predictions`` wrote."""
     columns = {name: LABELLED[name] for name in (*PAIR_KEY, SALES)}
     return read_export(spark, f"{folder}/predictions", ddl(columns))

@@ -173,12 +173,14 @@ def compare_candidates(
 
     def attempt(candidate: Candidate) -> Stage:
         try:
-            return progress.stage(data.spark, candidate.name, partial(fit_and_score, candidate))
+            stage = progress.stage(data.spark, candidate.name, partial(fit_and_score, candidate))
         except Exception as error:
             if not candidate.optional:
                 raise
             log.warning("optional candidate %s failed: %s", candidate.name, error)
             return Stage(candidate.name, message=f"{type(error).__name__}: {error}")
+        data.adopt(candidate.regressor, FIT, stage.model)
+        return stage
 
     names = [candidate.name for candidate in settings.candidates]
     due = settings.candidates[: names.index(stop_after) + 1 if stop_after in names else None]

@@ -16,7 +16,7 @@ from shelfcast.functions.codes import id_char
 from shelfcast.operators.encoding import MAX_INDICATORS
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
 from shelfcast.operators.quantiles import Tally, exact_edges
-from shelfcast.plans.preparation import PRICE_BINS, Preparation
+from shelfcast.plans.preparation import PRICE_BINS, Noise, Preparation
 from shelfcast.runtime.scratch import collect_bounded, materialize
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import DEFAULT_SIZE, FAT_ALIASES
@@ -26,13 +26,10 @@ MAX_COMBINATIONS = 200_000
 _CATEGORIES = ["item_fat_content", "outlet_type", "outlet_location_type", "outlet_size"]
 
 
-def fit_statistics(rows: DataFrame) -> Preparation:
-    """A preparation without scales, from rows that break no rule of their own.
-
-    ``rows`` needs a column ``jitter``: the factor for the row's visibility if that is repaired.
-    """
+def fit_statistics(rows: DataFrame, noise: Noise) -> Preparation:
+    """A preparation without scales, from rows that break no rule of their own."""
     spark = rows.sparkSession
-    tally, items = in_parallel(spark, [lambda: _tally(rows), lambda: _item_summaries(rows)])
+    tally, items = in_parallel(spark, [lambda: _tally(rows), lambda: _item_summaries(rows, noise)])
     combinations = tally.table.dropna(subset="outlet_type").withColumnRenamed(GROUP_ROWS, "rows")
     all_categories = collect_bounded(combinations, MAX_COMBINATIONS, "combinations of categories")
     weighed = {row.item_type for row in all_categories if row.weights}
@@ -70,7 +67,7 @@ def fit_statistics(rows: DataFrame) -> Preparation:
         "outlet_type": set(outlet_types),
     }
     ordered = {name: sorted(found) for name, found in levels.items()}
-    return Preparation(item_types, outlet_types, price_edges, ordered, {}, item_lookup)
+    return Preparation(item_types, outlet_types, price_edges, ordered, {}, item_lookup, noise)
 
 
 def _tally(rows: DataFrame) -> Tally:
@@ -85,11 +82,11 @@ def _tally(rows: DataFrame) -> Tally:
     return Tally.of(counted)
 
 
-def _item_summaries(rows: DataFrame) -> DataFrame:
+def _item_summaries(rows: DataFrame, noise: Noise) -> DataFrame:
     """Per item and type: the mean visibility before repair, and its sum and extremes after."""
     visibility = F.col("item_visibility")
     known = F.when(visibility != 0, visibility)
-    factor = F.when(visibility == 0, F.col("jitter"))
+    factor = F.when(visibility == 0, noise.factor(rows))
     mean = F.avg(visibility)
     summaries = rows.groupBy("item_identifier", "item_type").agg(
         F.count("*").alias("rows"),

@@ -3,6 +3,7 @@
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -63,6 +64,10 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return json.loads(stream.readAllBytes())
     except ValueError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()
 
