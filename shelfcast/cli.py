@@ -42,7 +42,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     scan = scan_csv(spark, options.input)
     scan.quarantine(f"{options.output}/rejected_lines")
-    features = build_features(*split_by_source(scan.rows, [SALES]), _feature_settings(options))
+    train, test = split_by_source(scan.numbered_rows(), [SALES])
+    features = build_features(train, test, _feature_settings(options))
     features.write(options.output)
     print(json.dumps(features.report, indent=1))
 

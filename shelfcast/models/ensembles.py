@@ -4,7 +4,8 @@ from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.base import (
@@ -13,6 +14,7 @@ from shelfcast.models.base import (
     PREDICTION,
     RegressionModel,
     Regressor,
+    Scorer,
     TrainingSet,
 )
 from shelfcast.models.folds import Folds, fit_members, predict_out_of_fold, prediction_column
@@ -30,19 +32,22 @@ class EnsembleModel(RegressionModel):
 
     members: Mapping[str, RegressionModel]
 
+    @property
     @abstractmethod
-    def blend(self, predictions: Sequence[Column]) -> Column:
-        """One prediction from those of the members, in their order."""
+    def blend(self) -> LinearModel:
+        """What makes one prediction out of those of the members, in their order."""
 
-    def prediction(self, spark: SparkSession) -> Column:
-        return self.blend([member.prediction(spark) for member in self.members.values()])
+    def scorer(self, spark: SparkSession) -> Scorer:
+        blend, members = self.blend.scorer(spark), [m.scorer(spark) for m in self.members.values()]
+        return lambda matrix: blend(np.column_stack([score(matrix) for score in members]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         each = {
             prediction_column(name): member.prediction(dataset.sparkSession)
             for name, member in self.members.items()
         }
-        return dataset.withColumns(each).withColumn(PREDICTION, self.blend(list(map(F.col, each))))
+        terms = [F.col(name) * weight for name, weight in zip(each, self.blend.coefficients)]
+        return dataset.withColumns(each).withColumn(PREDICTION, sum(terms, self.blend.intercept))
 
 
 @dataclass
@@ -51,8 +56,9 @@ class VotingModel(EnsembleModel):
 
     weights: Sequence[float]
 
-    def blend(self, predictions: Sequence[Column]) -> Column:
-        return _weighted_sum(predictions, self.weights) / sum(self.weights)
+    @property
+    def blend(self) -> LinearModel:
+        return LinearModel(0.0, [weight / sum(self.weights) for weight in self.weights])
 
 
 @dataclass
@@ -61,12 +67,9 @@ class StackingModel(EnsembleModel):
 
     combiner: LinearModel
 
-    def blend(self, predictions: Sequence[Column]) -> Column:
-        return _weighted_sum(predictions, self.combiner.coefficients) + self.combiner.intercept
-
-
-def _weighted_sum(predictions: Sequence[Column], weights: Sequence[float]) -> Column:
-    return sum(value * weight for value, weight in zip(predictions, weights, strict=True))
+    @property
+    def blend(self) -> LinearModel:
+        return self.combiner
 
 
 @dataclass
@@ -78,6 +81,8 @@ class Voting(Regressor):
 
     def fit_subsets(self, data: TrainingSet, subsets: Sequence[str]) -> list[VotingModel]:
         weights = self.weights or rank_weights(len(self.members))
+        if len(weights) != len(self.members):
+            raise ValueError(f"{len(self.members)} members cannot have {len(weights)} weights")
         fitted = fit_members(data, self.members, list(subsets))
         return [VotingModel(dict(zip(fitted, models)), weights) for models in zip(*fitted.values())]
 

@@ -8,11 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from shelfcast.functions.codes import constant
-from shelfcast.models.base import FEATURES, RegressionModel, Regressor, TrainingSet
+from shelfcast.models.base import RegressionModel, Regressor, Scorer, TrainingSet
 from shelfcast.models.moments import Moments, subset_moments
 
 _TOLERANCE = 1e-11
@@ -22,26 +20,15 @@ _MAX_SWEEPS = 1000
 
 @dataclass
 class LinearModel(RegressionModel):
-    """An intercept plus one coefficient per feature. It scores rows without leaving the JVM."""
+    """An intercept plus one coefficient per feature."""
 
     intercept: float
     coefficients: list[float]
 
-    def prediction(self, spark: SparkSession) -> Column:
-        return _dot(constant(self.coefficients, "array<double>"), F.lit(self.intercept))
-
-    @classmethod
-    def prediction_by(
-        cls, spark: SparkSession, models: Sequence["LinearModel"], choice: Column
-    ) -> Column:
-        coefficients = constant([model.coefficients for model in models], "array<array<double>>")
-        intercepts = constant([model.intercept for model in models], "array<double>")
-        return _dot(coefficients[choice], intercepts[choice])
-
-
-def _dot(coefficients: Column, intercept: Column) -> Column:
-    terms = F.zip_with(FEATURES, coefficients, lambda value, weight: value * weight)
-    return F.aggregate(terms, intercept, lambda total, term: total + term)
+    def scorer(self, spark: SparkSession) -> Scorer:
+        intercept, coefficients = self.intercept, np.array(self.coefficients)
+        # Unlike BLAS, einsum rounds every row alike, so equal rows get exactly equal predictions.
+        return lambda matrix: intercept + np.einsum("ij,j->i", matrix, coefficients)
 
 
 class LinearRegressor(Regressor):

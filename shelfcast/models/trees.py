@@ -8,11 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.arrays import pick, to_matrix
-from shelfcast.models.base import FEATURES, LABEL, RegressionModel
+from shelfcast.models.base import FEATURES, LABEL, RegressionModel, Scorer
 from shelfcast.runtime.session import ship_package
 
 # Trees are broadcast. Their size is set by their number and depth, never by the number of rows.
@@ -72,26 +72,8 @@ class TreeEnsembleModel(RegressionModel):
         """The number of leaves of the largest tree."""
         return max((tree.leaves for tree in self.trees), default=0)
 
-    def prediction(self, spark: SparkSession) -> Column:
-        return self.prediction_by(spark, [self], F.lit(0))
-
-    @classmethod
-    def prediction_by(
-        cls, spark: SparkSession, models: Sequence["TreeEnsembleModel"], choice: Column
-    ) -> Column:
-        shipped = [model._broadcast(spark) for model in models]
-
-        @F.arrow_udf("double")
-        def tree_prediction(features: pa.Array, chosen: pa.Array) -> pa.Array:
-            places = chosen.fill_null(-1).to_numpy()
-            predicted = np.zeros(len(places))
-            for place in np.unique(places[places >= 0]):
-                start, weight, trees = shipped[place].value
-                matrix = to_matrix(features.filter(places == place))
-                predicted[places == place] = start + weight * sum(t.predict(matrix) for t in trees)
-            return pa.array(predicted, mask=places < 0)
-
-        return tree_prediction(FEATURES, F.when(F.isnotnull(FEATURES), choice))
+    def scorer(self, spark: SparkSession) -> Scorer:
+        return partial(_score, self._broadcast(spark))
 
     def staged_rmse(self, rows: DataFrame, by: str) -> DataFrame:
         """The ``rmse`` per value of a text column, for the model cut to each number of ``trees``.
@@ -117,6 +99,11 @@ class TreeEnsembleModel(RegressionModel):
         return self._broadcasts[context.applicationId]
 
 
+def _score(model: Broadcast, matrix: np.ndarray) -> np.ndarray:
+    start, weight, trees = model.value
+    return start + weight * sum((tree.predict(matrix) for tree in trees), np.zeros(len(matrix)))
+
+
 def _staged_errors(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     start, weight, trees = model.value
     stages = len(trees) + 1

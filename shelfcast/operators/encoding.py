@@ -68,9 +68,15 @@ class OneHot:
 
     def indicators(self, places: str, kind: str = "int") -> Column:
         """The whole array of indicators, from the column that holds the row's ``places``."""
-        owners = [owner for owner, levels in enumerate(self.levels.values()) for _ in levels[1:]]
-        tests = ", ".join(f"get({places}, {owner}) <=> {at}" for at, owner in enumerate(owners))
-        return F.expr(f"CAST(array({tests}) AS array<{kind}>)")
+        # A window into "zeros, one, zeros" keeps the generated code short for any number of levels.
+        parts, first = [], 0
+        for number, levels in enumerate(self.levels.values()):
+            width = len(levels[1:])
+            zeros = f"array_repeat({kind}(0), {width})"
+            start = f"coalesce({first + width + 1} - get({places}, {number}), 1)"
+            parts.append(f"slice({zeros} || array({kind}(1)) || {zeros}, {start}, {width})")
+            first += width
+        return F.expr(f"concat({', '.join(parts)})")
 
     def active_names(self, places: str) -> Column:
         """The names of the indicators that are 1, in order."""

@@ -65,6 +65,15 @@ def rows_to_repair(df: DataFrame, defects: Mapping[str, Column], out: str = "def
     return df.withColumn(out, F.explode(names)).where(F.col(out).isNotNull())
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with their columns evaluated here rather than inlined into later steps.
+
+    Spark otherwise copies expressions into every filter that it pushes down, and fuses a long
+    chain of projections into one method. Beyond 8,000 bytes the JVM only interprets that method.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def fingerprint(df: DataFrame) -> str:
     """A digest of a table's content that ignores row order and partitioning."""
     parts = [part for name in sorted(df.columns) for part in (F.isnull(name), F.col(name))]

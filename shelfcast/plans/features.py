@@ -35,6 +35,8 @@ from shelfcast.schema import LABELLED, PAIR_KEY, ROW_KEY, SALES, SOURCE, TEST, T
 
 log = logging.getLogger(__name__)
 
+_FINITE_VALUES = "count_if(abs({}) < double('inf'))"
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -147,14 +149,14 @@ def build_features(
     cleaned = clean_rows(train, train.limit(0) if test is None else test, settings)
     kept = *ROW_KEY, *PAIR_KEY, "item_type", "outlet_type", SALES, JITTER
     stored = materialize(cleaned.derived.select(*kept, *NUMERIC_FEATURES, PLACES))
-    is_finite = {name: f"abs({name}) < double('inf')" for name in NUMERIC_FEATURES}
     seen = stored.agg(
-        F.any_value(first_fault(is_finite), True).alias("unusable"),
         *(F.count_if(F.col(SOURCE) == source).alias(source) for source in (TRAIN, TEST)),
         *(Scale.measure(name).alias(name) for name in SCALED_FEATURES),
+        F.expr(f"array({', '.join(map(_FINITE_VALUES.format, NUMERIC_FEATURES))}) AS finite"),
     ).first()
-    if seen.unusable:
-        raise ValueError(f"feature {seen.unusable} is missing or not finite in some rows")
+    for name, count in zip(NUMERIC_FEATURES, seen.finite):
+        if count < seen[TRAIN] + seen[TEST]:
+            raise ValueError(f"feature {name} is missing or not finite in some rows")
     scales = {name: Scale.from_measure(name, seen[name]) for name in SCALED_FEATURES}
     preparation = replace(cleaned.preparation, scales=scales)
     label = log_transform(F.col(SALES)) if settings.log_target else F.col(SALES)

@@ -27,7 +27,7 @@ from shelfcast.functions.numeric import (
 from shelfcast.operators.encoding import OneHot
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.scaling import Scale
-from shelfcast.operators.tables import null_non_finite, require_columns
+from shelfcast.operators.tables import computed_once, null_non_finite, require_columns
 from shelfcast.plans.validation import ATTRIBUTE_RULES, REASON, first_fault
 from shelfcast.runtime import files
 from shelfcast.schema import (
@@ -186,7 +186,7 @@ class Preparation:
             PLACES: self.one_hot.places(),
         }
         helpers = "_item_type", "_outlet_type", "_visibility", "_visibility_by_type"
-        return cleaned.withColumns(features).drop(*helpers)
+        return computed_once(cleaned).withColumns(features).drop(*helpers)
 
     def scale(self, derived: DataFrame) -> DataFrame:
         """Replace the continuous features by z-scores."""
@@ -205,7 +205,7 @@ class Preparation:
         """
         require_columns(rows, ATTRIBUTES, "the table of new rows")
         checked = null_non_finite(rows).withColumn(REASON, first_fault(ATTRIBUTE_RULES))
-        scaled = self.scale(self.derive(self.clean(checked)))
+        scaled = self.scale(computed_once(self.derive(self.clean(checked))))
         unseen = (
             F.isnull("item_subcategory_encoded")
             | F.isnull("outlet_size_encoded")

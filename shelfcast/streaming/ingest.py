@@ -34,10 +34,9 @@ class CsvIngest(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         scan = parse_lines(batch)
-        rows = scan.rows.select(*ROW_COLUMNS)
         additions = [
-            (self.training, rows.where(F.col(SOURCE) == TRAIN)),
-            (self.scoring, rows.where(F.col(SOURCE) == TEST)),
+            (self.training, scan.rows.where(F.col(SOURCE) == TRAIN)),
+            (self.scoring, scan.rows.where(F.col(SOURCE) == TEST)),
             (self.quarantine, scan.rejected),
             (self.exports, scan.exports),
         ]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
-from shelfcast.models.linear import ElasticNet, Lasso, Ridge
+from shelfcast.models.linear import ElasticNet, Lasso, LinearModel, Ridge
 from shelfcast.models.moments import Moments
 from tests import brute_force
 from tests.support import labelled, plan_of, predictions
@@ -37,11 +37,17 @@ def test_twin_dependent_and_constant_features(regressor, plain, rows):
         assert found == pytest.approx(brute_force.apply(plain(features, labels), features), abs=1e-7)
 
 
-def test_a_regressor_is_a_pipeline_stage_and_scores_in_the_jvm(spark):
+def test_a_regressor_is_a_pipeline_stage_and_scores_in_batches(spark):
     rows = labelled(spark, [[-1], [0], [1]], [0, 2, 4])
     model = Pipeline(stages=[Ridge()]).fit(rows)
     assert predictions(model, rows) == pytest.approx([0.4, 2, 3.6])
-    assert "Python" not in plan_of(model.transform(rows.repartition(2)))
+    assert "ArrowEvalPython" in plan_of(model.transform(rows))
+
+
+def test_equal_rows_get_exactly_equal_predictions(spark):
+    row, coefficients = np.random.default_rng(0).normal(size=(2, 45))
+    rows = labelled(spark, [row] * 1003, [0] * 1003)
+    assert len(set(predictions(LinearModel(0.1, coefficients.tolist()), rows))) == 1
 
 
 def test_unusable_input_stops_the_fit(spark):

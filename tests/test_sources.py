@@ -36,7 +36,7 @@ def test_plain_files_are_read_each_by_its_own_header(spark, tmp_path):
 def test_a_large_file_is_split_and_its_rows_keep_their_order(spark, tmp_path):
     (tmp_path / "train.csv").write_text("Item_MRP\n" + "".join(f"{n}\n" for n in range(1, 5001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        rows = scan_csv(spark, str(tmp_path)).rows
+        rows = scan_csv(spark, str(tmp_path)).numbered_rows()
     assert rows.rdd.getNumPartitions() > 4
     assert rows.count() == rows.where("row_id = item_mrp").count() == 5000
 
@@ -63,7 +63,7 @@ def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
 def test_an_export_restored_in_parts_reads_the_same(spark, odd_tables, tmp_path):
     restore_exports(read_table(spark, odd_tables, "csv_lines"), str(tmp_path), lines_per_part=3)
     assert len(list(tmp_path.glob("*train_plain.csv/*/*.txt"))) == 6
-    scanned = scan_csv(spark, str(tmp_path)).rows.drop("row_id")
+    scanned = scan_csv(spark, str(tmp_path)).rows
     assert_same_rows(scanned, run_sql(odd_tables, CSV_SCAN_SQL))
     assert_same_rows(infer_types(spark, str(tmp_path)), run_sql(odd_tables, CSV_INFER_TYPES_SQL))
 
