@@ -9,17 +9,12 @@ import threading
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.arrays import to_matrix
-from shelfcast.runtime.session import ship_package
-
 FEATURES = "features"
 LABEL = "label"
 PREDICTION = "prediction"
@@ -28,8 +23,6 @@ ALL = "all"
 # A row's subsets are the bits of one signed 64-bit integer.
 MAX_SUBSETS = 63
 
-Scorer = Callable[[np.ndarray], np.ndarray]
-
 
 class RegressionModel(Model):
     """A fitted model. ``transform`` adds ``prediction`` to rows with a ``features`` array."""
@@ -38,40 +31,19 @@ class RegressionModel(Model):
         super().__init__()
 
     @abstractmethod
-    def scorer(self, spark: SparkSession) -> Scorer:
-        """A function for tasks that gives one prediction per row of a feature matrix."""
-
     def prediction(self, spark: SparkSession) -> Column:
         """The prediction for the row's ``features``, or null if those are null."""
-        return prediction_by(spark, [self], F.lit(0))
+
+    @classmethod
+    def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
+        """For each row, the prediction of the model whose place is in the column ``choice``."""
+        chosen = F.col(choice)
+        return F.coalesce(*(F.when(chosen == at, m.prediction(spark)) for at, m in enumerate(models)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(PREDICTION, self.prediction(dataset.sparkSession))
 
 
-def prediction_by(spark: SparkSession, models: Sequence[RegressionModel], choice: Column) -> Column:
-    """For each row, the prediction of the model at the place ``choice``, in Arrow batches.
-
-    Even for a linear model this beats a JVM expression over the array: higher-order functions are
-    interpreted, and a few unrolled sums make generated code too long to be compiled.
-    """
-    ship_package(spark)
-    scorers = [model.scorer(spark) for model in models]
-
-    @F.arrow_udf("double")
-    def predict(features: pa.Array, chosen: pa.Array) -> pa.Array:
-        present = features.is_valid().to_numpy(zero_copy_only=False)
-        rows, matrix = np.flatnonzero(present), to_matrix(features.drop_null())
-        places = chosen.to_numpy(zero_copy_only=False)[rows]
-        predicted = np.full(len(features), np.nan)
-        for place, score in enumerate(scorers):
-            if (mine := places == place).any():
-                predicted[rows[mine]] = score(matrix if mine.all() else matrix[mine])
-        return pa.array(predicted, mask=~present)
-
-    return predict(FEATURES, choice)
-
-
 class Regressor(Estimator):
     """Settings for fitting a model on rows with ``row_id``, ``features`` and ``label``."""
 

@@ -1,11 +1,10 @@
 """Combining regressors, by a weighted vote or by a model learned on their predictions."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.base import (
@@ -14,7 +13,6 @@ from shelfcast.models.base import (
     PREDICTION,
     RegressionModel,
     Regressor,
-    Scorer,
     TrainingSet,
 )
 from shelfcast.models.folds import Folds, fit_members, predict_out_of_fold, prediction_column
@@ -37,17 +35,19 @@ class EnsembleModel(RegressionModel):
     def blend(self) -> LinearModel:
         """What makes one prediction out of those of the members, in their order."""
 
-    def scorer(self, spark: SparkSession) -> Scorer:
-        blend, members = self.blend.scorer(spark), [m.scorer(spark) for m in self.members.values()]
-        return lambda matrix: blend(np.column_stack([score(matrix) for score in members]))
+    def prediction(self, spark: SparkSession) -> Column:
+        return self._blended(member.prediction(spark) for member in self.members.values())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         each = {
             prediction_column(name): member.prediction(dataset.sparkSession)
             for name, member in self.members.items()
         }
-        terms = [F.col(name) * weight for name, weight in zip(each, self.blend.coefficients)]
-        return dataset.withColumns(each).withColumn(PREDICTION, sum(terms, self.blend.intercept))
+        return dataset.withColumns(each).withColumn(PREDICTION, self._blended(map(F.col, each)))
+
+    def _blended(self, predictions: Iterable[Column]) -> Column:
+        terms = zip(predictions, self.blend.coefficients, strict=True)
+        return sum((prediction * weight for prediction, weight in terms), self.blend.intercept)
 
 
 @dataclass

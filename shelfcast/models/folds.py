@@ -7,14 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.base import (
-    ALL,
-    PREDICTION,
-    RegressionModel,
-    Regressor,
-    TrainingSet,
-    prediction_by,
-)
+from shelfcast.models.base import ALL, PREDICTION, RegressionModel, Regressor, TrainingSet
 from shelfcast.operators.splits import contiguous_folds
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import ROW_ID
@@ -67,7 +60,7 @@ def predict_out_of_fold(
 ) -> DataFrame:
     """The folded rows, with their ``fold`` and each member's prediction from the other folds."""
     predictions = {
-        prediction_column(name): prediction_by(data.spark, models, F.col("fold"))
+        prediction_column(name): type(models[0]).prediction_by(data.spark, models, "fold")
         for name, models in fit_members(data, members, folds.complements).items()
     }
     return data.rows.where(folds.inside).withColumn("fold", folds.number).withColumns(predictions)

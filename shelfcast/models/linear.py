@@ -6,11 +6,14 @@ The intercept is never penalised, and the features are taken as they are, with n
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import Self
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.models.base import RegressionModel, Regressor, Scorer, TrainingSet
+from shelfcast.models.base import FEATURES, RegressionModel, Regressor, TrainingSet
 from shelfcast.models.moments import Moments, subset_moments
 
 _TOLERANCE = 1e-11
@@ -20,15 +23,35 @@ _MAX_SWEEPS = 1000
 
 @dataclass
 class LinearModel(RegressionModel):
-    """An intercept plus one coefficient per feature."""
+    """An intercept plus one coefficient per feature. It scores rows without leaving the JVM."""
 
     intercept: float
     coefficients: list[float]
 
-    def scorer(self, spark: SparkSession) -> Scorer:
-        intercept, coefficients = self.intercept, np.array(self.coefficients)
-        # Unlike BLAS, einsum rounds every row alike, so equal rows get exactly equal predictions.
-        return lambda matrix: intercept + np.einsum("ij,j->i", matrix, coefficients)
+    def prediction(self, spark: SparkSession) -> Column:
+        return _weighted_sum(*self._parameters())
+
+    @classmethod
+    def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
+        alternatives = zip(*(model._parameters() for model in models))
+        return _weighted_sum(*(f"get(array({', '.join(each)}), {choice})" for each in alternatives))
+
+    def _parameters(self) -> list[str]:
+        return [f"double('{value}')" for value in (self.intercept, *self.coefficients)]
+
+
+def _weighted_sum(intercept: str, *weights: str) -> Column:
+    """An unrolled sum, added in pairs so that the expression stays shallow.
+
+    Whole-stage code generation would put all terms into one method, too long for the JVM to
+    compile. Taking the intercept through a higher-order function opts the projection out of that,
+    and Spark then generates the sum as several short methods.
+    """
+    terms = [f"get(transform(array({intercept}), value -> value), 0)"]
+    terms += [f"get({FEATURES}, {place}) * {weight}" for place, weight in enumerate(weights)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return F.expr(terms[0])
 
 
 class LinearRegressor(Regressor):

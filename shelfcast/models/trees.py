@@ -1,18 +1,18 @@
 """Fitted tree ensembles, and scoring rows with them in Arrow batches."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.arrays import pick, to_matrix
-from shelfcast.models.base import FEATURES, LABEL, RegressionModel, Scorer
+from shelfcast.models.base import FEATURES, LABEL, RegressionModel
 from shelfcast.runtime.session import ship_package
 
 # Trees are broadcast. Their size is set by their number and depth, never by the number of rows.
@@ -72,8 +72,12 @@ class TreeEnsembleModel(RegressionModel):
         """The number of leaves of the largest tree."""
         return max((tree.leaves for tree in self.trees), default=0)
 
-    def scorer(self, spark: SparkSession) -> Scorer:
-        return partial(_score, self._broadcast(spark))
+    def prediction(self, spark: SparkSession) -> Column:
+        return _scorer([self._broadcast(spark)])(FEATURES, F.lit(0))
+
+    @classmethod
+    def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
+        return _scorer([model._broadcast(spark) for model in models])(FEATURES, choice)
 
     def staged_rmse(self, rows: DataFrame, by: str) -> DataFrame:
         """The ``rmse`` per value of a text column, for the model cut to each number of ``trees``.
@@ -99,9 +103,22 @@ class TreeEnsembleModel(RegressionModel):
         return self._broadcasts[context.applicationId]
 
 
-def _score(model: Broadcast, matrix: np.ndarray) -> np.ndarray:
-    start, weight, trees = model.value
-    return start + weight * sum((tree.predict(matrix) for tree in trees), np.zeros(len(matrix)))
+def _scorer(models: Sequence[Broadcast]) -> Callable[..., Column]:
+    """A function of the features and of the place of the model that is to score them."""
+
+    @F.arrow_udf("double")
+    def tree_prediction(features: pa.Array, choice: pa.Array) -> pa.Array:
+        present = features.is_valid().to_numpy(zero_copy_only=False)
+        places = choice.to_numpy(zero_copy_only=False)
+        predicted = np.full(len(features), np.nan)
+        for place, model in enumerate(models):
+            if (rows := present & (places == place)).any():
+                start, weight, trees = model.value
+                matrix = to_matrix(features.filter(rows))
+                predicted[rows] = start + weight * sum(tree.predict(matrix) for tree in trees)
+        return pa.array(predicted, mask=~present)
+
+    return tree_prediction
 
 
 def _staged_errors(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

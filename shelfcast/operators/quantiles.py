@@ -3,22 +3,23 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from math import lcm
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import constant
 from shelfcast.functions.numeric import edges_below
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
-from shelfcast.operators.ranks import with_position
-from shelfcast.runtime.scratch import materialize, materialize_measured
+from shelfcast.runtime.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
 # Spark's exact percentile keeps a group's distinct values in one buffer: up to this many will do.
-BUFFER_LIMIT = 2_000_000
+BUFFER_LIMIT = 1_000_000
+_SLICES = 4096
 
 # A sketch misses the wanted rank by at most one row in this many.
 SKETCH_ACCURACY = 10_000
@@ -55,40 +56,66 @@ class Tally:
         ``value_count`` counts the group's values and ``GROUP_ROWS`` its rows. A group without
         values has null quantiles, and rows with a null key belong to no group.
         """
-        keyed = self.table.dropna(subset=list(by))
-        sizes = [
+        counted = self.table.dropna(subset=list(by)).select(*by, column, GROUP_ROWS)
+        if self.entries > BUFFER_LIMIT:
+            counted = _condensed(counted, column, parts, by)
+        fractions = constant(_fractions(parts), "array<double>")
+        return counted.groupBy(*by).agg(
             F.sum(F.when(F.isnotnull(column), F.col(GROUP_ROWS)).otherwise(0)).alias("value_count"),
             F.sum(GROUP_ROWS).alias(GROUP_ROWS),
-        ]
-        if self.entries <= BUFFER_LIMIT:
-            fractions = constant(_fractions(parts), "array<double>")
-            quantiles = F.percentile(column, fractions, F.col(GROUP_ROWS)).alias("quantiles")
-            return keyed.groupBy(*by).agg(*sizes, quantiles)
-        found = _sorted_quantiles(keyed.dropna(subset=column), column, parts, by)
-        together = keyed.unionByName(found, allowMissingColumns=True)
-        return together.groupBy(*by).agg(*sizes, F.any_value("quantiles", True).alias("quantiles"))
-
-
-def _sorted_quantiles(counted: DataFrame, column: str, parts: int, by: Sequence[str]) -> DataFrame:
-    """Quantiles by a range-partitioned sort, which spreads even a single group over many tasks."""
-    keys = list(by) or ["_whole"]
-    entries = counted.withColumn("_whole", F.lit(0)).select(*keys, column, GROUP_ROWS)
-    placed = materialize(with_position(entries, [*keys, column], "_before", weight=GROUP_ROWS))
-    extents = F.min("_before").alias("_first"), F.sum(GROUP_ROWS).alias("_total")
-    steps = F.explode(F.sequence(F.lit(1), F.lit(parts - 1))).alias("_step")
-    positions = (
-        Lookup.aggregate(placed, keys, *extents)
-        .attach(placed)
-        .select("*", steps)
-        .withColumn("_offset", F.expr(f"_first + _step * (_total - 1) div {parts} - _before"))
-        .where(f"_offset >= -1 AND _offset < {GROUP_ROWS}")
+            F.percentile(column, fractions, F.col(GROUP_ROWS)).alias("quantiles"),
+        )
+
+
+def _condensed(counted: DataFrame, column: str, parts: int, by: Sequence[str]) -> DataFrame:
+    """Counts with the very same quantiles, and few enough values per group for one buffer.
+
+    Each pass cuts the ranges of values that are still open into slices and counts their rows. A
+    slice that holds no wanted rank only matters by that count, so one entry can stand for it. The
+    others are the next pass's ranges. Only the counts of slices are shuffled, and nothing is sorted
+    but the slices of one range.
+    """
+    keys = [*by, "_before", "_slice"]
+    same_range = Window.partitionBy(*by, "_before")
+    so_far = F.sum("_rows").over(same_range.orderBy(F.asc_nulls_last("_low")))
+    with_values = F.sum(F.when(F.isnotnull("_low"), F.col("_rows"))).over(same_range)
+    holds_rank = F.expr(
+        f"""exists(sequence(1, {parts - 1}),
+                   step -> step * (_total - 1) div {parts} BETWEEN _first - 1 AND _first + _rows)"""
     )
-    low, high = F.min(column), F.max(column)
-    fraction = F.max(F.expr(f"_step * (_total - 1) % {parts} / {parts}"))
-    between = F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)
-    cuts = positions.groupBy(*keys, "_step").agg(between.alias("cut"))
-    in_order = F.sort_array(F.collect_list(F.struct("_step", "cut")))["cut"]
-    return cuts.groupBy(*keys).agg(in_order.alias("quantiles")).drop("_whole")
+    entries = counted.withColumns(
+        {"_before": F.lit(0), "_slice": F.isnull(column), "_known_total": F.lit(None).cast("bigint")}
+    )
+    settled = []
+    while True:
+        sliced = entries.groupBy(*keys).agg(
+            F.min(column).alias("_low"),
+            F.max(column).cast("double").alias("_high"),
+            F.sum(GROUP_ROWS).alias("_rows"),
+            F.count("*").alias(GROUP_ROWS),
+            F.max("_known_total").alias("_total"),
+        )
+        placed = sliced.withColumns(
+            {
+                "_first": F.col("_before") + so_far - F.col("_rows"),
+                "_total": F.coalesce("_total", with_values),
+            }
+        )
+        is_open = (holds_rank & (F.col("_low") < F.col("_high"))).eqNullSafe(True)
+        slices = Lookup.of(placed.withColumn("_open", is_open), keys)
+        settled.append(slices.table.where("NOT _open").select(*by, "_low", "_rows"))
+        entries = (
+            slices.attach(entries)
+            .where("_open")
+            .select(
+                *counted.columns,
+                F.col("_first").alias("_before"),
+                F.width_bucket(column, "_low", "_high", _SLICES).alias("_slice"),
+                F.col("_total").alias("_known_total"),
+            )
+        )
+        if slices.table.where(f"_open AND {GROUP_ROWS} * {3 * parts} > {BUFFER_LIMIT}").isEmpty():
+            return reduce(DataFrame.union, settled, entries.select(*counted.columns))
 
 
 def group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

@@ -18,6 +18,8 @@ from shelfcast.sources.csv_scan import (
 )
 from shelfcast.streaming.job import StreamJob
 
+_EXPORT_SCHEMA = f"{FILE_NAME} string, {SOURCE} string"
+
 
 class CsvIngest(StreamJob):
     """Reads each arriving file once, by its own header. Files must appear whole, by a rename."""
@@ -27,13 +29,15 @@ class CsvIngest(StreamJob):
         self.training = AppendTable(spark, f"{folder}/training", ddl(ROW_COLUMNS))
         self.scoring = AppendTable(spark, f"{folder}/scoring", ddl(ROW_COLUMNS))
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", ddl(REJECTED_COLUMNS))
-        self.exports = AppendTable(spark, f"{folder}/exports", f"{FILE_NAME} string, {SOURCE} string")
+        self.exports = AppendTable(spark, f"{folder}/exports", _EXPORT_SCHEMA)
+        self._inbox: str | None = None
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return read_lines(self.spark, reader, inbox)
+        self._inbox = inbox
+        return read_lines(reader, inbox)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        scan = parse_lines(batch)
+        scan = parse_lines(batch, self._inbox)
         additions = [
             (self.training, scan.rows.where(F.col(SOURCE) == TRAIN)),
             (self.scoring, scan.rows.where(F.col(SOURCE) == TEST)),
