@@ -64,7 +64,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = _SCORING_STREAMS[options.keep](spark, options.output, SalesModel.load(spark, options.model))
+    model = SalesModel.load(spark, options.model)
+    job = _SCORING_STREAMS[options.keep](spark, options.output, model)
     job.start(options.input, options.every).awaitTermination()
 
 
@@ -87,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "train an ensemble and forecast the unlabelled files", exports)
     features = command("features", _features, "write the feature tables only", exports)
     score = command("score", _score, "forecast CSV files with a saved model", "folder of CSV files")
-    merge = command("merge", _merge, "upsert sales reports into a training table", "Parquet reports")
+    merge = command("merge", _merge, "upsert sales reports into a training table", "Parquet files")
     ingest = command("ingest", _ingest, "load CSV files into tables as they land", exports)
     stream = command("stream", _stream, "apply a saved model to a feed", "inbox of Parquet files")
 

@@ -38,7 +38,8 @@ class RegressionModel(Model):
     def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
         """For each row, the prediction of the model whose place is in the column ``choice``."""
         chosen = F.col(choice)
-        return F.coalesce(*(F.when(chosen == at, m.prediction(spark)) for at, m in enumerate(models)))
+        cases = [F.when(chosen == at, model.prediction(spark)) for at, model in enumerate(models)]
+        return F.coalesce(*cases)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(PREDICTION, self.prediction(dataset.sparkSession))

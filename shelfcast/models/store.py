@@ -69,7 +69,8 @@ def _describe(model: RegressionModel, trees: list[Tree]) -> dict[str, Any]:
             return {"kind": "voting", "members": described, "weights": list(weights)}
         case StackingModel(members, combiner):
             described = {name: _describe(member, trees) for name, member in members.items()}
-            return {"kind": "stacking", "members": described, "combiner": _describe(combiner, trees)}
+            on_top = _describe(combiner, trees)
+            return {"kind": "stacking", "members": described, "combiner": on_top}
     raise TypeError(f"a {type(model).__name__} cannot be saved")
 
 

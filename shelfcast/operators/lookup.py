@@ -49,14 +49,33 @@ class Lookup:
         groups = df.dropna(subset=list(keys)).groupBy(*keys)
         return cls.of(groups.agg(F.count("*").alias(GROUP_ROWS), *statistics), keys)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics to every row; they are null where the row's key has none."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         values = self.table.drop(GROUP_ROWS)
-        if self.size_bytes <= limit:
+        if self.is_small:
             return rows.join(F.broadcast(values), list(self.keys), "left")
         return self._join_salted(rows, values)
 
+    def for_rows(self, rows: DataFrame) -> "Lookup":
+        """The lookup to use for other rows than those it was computed from.
+
+        A large one is cut down to their keys and takes their counts, since other keys may be heavy
+        there. For a small batch that takes one scan of the table, and no shuffle of it.
+        """
+        if self.is_small:
+            return self
+        keys, values = list(self.keys), self.table.drop(GROUP_ROWS)
+        wanted = Lookup.aggregate(rows, keys)
+        if wanted.is_small:
+            values = values.join(F.broadcast(wanted.table), keys, "left_semi")
+        return Lookup.of(wanted.table.join(values.hint("merge"), keys, "left"), keys)
+
     def _join_salted(self, rows: DataFrame, values: DataFrame) -> DataFrame:
         share = self.total_rows // SHARES + 1
         key_hash = F.xxhash64(*self.keys)
@@ -72,8 +91,10 @@ class Lookup:
         copies = F.coalesce("_copies", F.lit(1))
         keyless = reduce(or_, map(F.isnull, self.keys))
         task = F.spark_partition_id()
-        salted = with_copies(rows).withColumn("_salt", F.when(keyless, task).otherwise(task % copies))
-        copied = with_copies(values).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        salt = F.when(keyless, task).otherwise(task % copies)
+        every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
+        salted = with_copies(rows).withColumn("_salt", salt)
+        copied = with_copies(values).withColumn("_salt", every_salt)
         left, right = (side.drop("_key_hash", "_copies") for side in (salted, copied))
         return left.join(right.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 

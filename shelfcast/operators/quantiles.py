@@ -84,7 +84,7 @@ def _condensed(counted: DataFrame, column: str, parts: int, by: Sequence[str]) -
                    step -> step * (_total - 1) div {parts} BETWEEN _first - 1 AND _first + _rows)"""
     )
     entries = counted.withColumns(
-        {"_before": F.lit(0), "_slice": F.isnull(column), "_known_total": F.lit(None).cast("bigint")}
+        {"_before": F.lit(0), "_slice": F.isnull(column), "_known_total": F.expr("bigint(NULL)")}
     )
     settled = []
     while True:

@@ -21,11 +21,13 @@ def with_position(
 
     The rows are partitioned by range, and only one total per partition is collected.
     """
-    ranged = materialize(df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id()))
+    ranged = df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged)
     rows = F.lit(1) if weight is None else F.col(weight)
     totals = dict(ranged.groupBy("_part").agg(F.sum(rows)).collect())
     starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
-    so_far = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("_part").orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = constant(list(starts), "array<bigint>")[F.col("_part")]
     return ranged.withColumn(out, start + F.sum(rows).over(so_far) - rows).drop("_part")
 
@@ -61,7 +63,8 @@ def integers_at_ranks(
     searches = [_Search(rank, lowest, highest) for rank in ranks(total)] if total else []
     while brackets := {(low, high) for _, low, high in searches if low < high}:
         cases = " ".join(
-            f"WHEN value BETWEEN {low}L AND {high}L THEN greatest({low}L, value & {_mask(low, high)}L)"
+            f"WHEN value BETWEEN {low}L AND {high}L "
+            f"THEN greatest({low}L, value & {_mask(low, high)}L)"
             for low, high in brackets
         )
         sliced = values.withColumn("slice", F.expr(f"CASE {cases} END")).dropna()

@@ -52,7 +52,9 @@ def rmse_by_segment(
 
 
 def penalty_search(
-    rows: DataFrame, members: Mapping[str, LinearRegressor], exponents: Sequence[int] = (-1, 0, 1, 2)
+    rows: DataFrame,
+    members: Mapping[str, LinearRegressor],
+    exponents: Sequence[int] = (-1, 0, 1, 2),
 ) -> DataFrame:
     """Pooled cross-validated error of each member with its ``alpha`` times powers of ten.
 
@@ -88,7 +90,8 @@ def log_versus_raw_target(rows: DataFrame, regressor: Regressor) -> DataFrame:
 
     def summary(target: str) -> DataFrame:
         labelled = rows.withColumn(LABEL, log_transform(sales) if target == "log" else sales)
-        scored = predict_out_of_fold(TrainingSet(labelled, folds.subsets), folds, {target: regressor})
+        data = TrainingSet(labelled, folds.subsets)
+        scored = predict_out_of_fold(data, folds, {target: regressor})
         forecast = to_sales(F.col(prediction_column(target)), log_target=target == "log")
         return scored.agg(
             F.lit(target).alias("target"),

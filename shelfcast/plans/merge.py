@@ -47,7 +47,7 @@ class TrainingTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``origin``: 'kept', 'updated' or 'inserted'."""
-        origin = "CASE WHEN NOT is_report THEN 'kept' WHEN initial THEN 'updated' ELSE 'inserted' END"
+        origin = "if(is_report, if(initial, 'updated', 'inserted'), 'kept')"
         return self._rows.read().selectExpr(*LABELLED, f"{origin} AS origin")
 
     def set_aside(self) -> DataFrame:
@@ -58,7 +58,8 @@ class TrainingTable:
         rejected = rows.withColumn(REASON, first_fault(_RULES)).dropna(subset=REASON)
         self._quarantine.append(rejected, self._quarantine.next_batch())
         usable = null_non_finite(rows.where(passes(_RULES)))
-        self._rows.append(usable.withColumn("initial", ~F.col("is_report")), self._rows.next_batch())
+        marked = usable.withColumn("initial", ~F.col("is_report"))
+        self._rows.append(marked, self._rows.next_batch())
 
 
 def _current(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ a table, and cost the one join of the whole preparation.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,7 +136,9 @@ class Preparation:
         statistics = {
             JITTER: self.noise.factor(rows),
             "_item_type": map_codes(
-                F.col("item_type"), self.item_types, "struct<weight:double, low:double, high:double>"
+                F.col("item_type"),
+                self.item_types,
+                "struct<weight:double, low:double, high:double>",
             ),
             "_outlet_type": map_codes(
                 F.col("outlet_type"),
@@ -145,12 +147,12 @@ class Preparation:
             ),
         }
         visibility = F.col("item_visibility")
-        usual = F.try_element_at("_visibility_by_type", "item_type")
+        usual = F.try_element_at("_visibility_by_type", "item_type") * F.col(JITTER)
         nearby_size = F.try_element_at("_outlet_type.sizes", "outlet_location_type")
         repairs = {
             "item_fat_content": canonicalize(F.col("item_fat_content"), FAT_ALIASES),
             "item_weight": F.coalesce("item_weight", "_item_type.weight"),
-            "item_visibility": F.coalesce(F.when(visibility == 0, usual * F.col(JITTER)), visibility),
+            "item_visibility": F.coalesce(F.when(visibility == 0, usual), visibility),
             "outlet_size": F.coalesce(
                 "outlet_size", nearby_size, "_outlet_type.size", F.lit(DEFAULT_SIZE)
             ),
@@ -205,17 +207,19 @@ class Preparation:
         """
         require_columns(rows, ATTRIBUTES, "the table of new rows")
         checked = null_non_finite(rows).withColumn(REASON, first_fault(ATTRIBUTE_RULES))
-        scaled = self.scale(computed_once(self.derive(self.clean(checked))))
+        cleaned = replace(self, items=self.items.for_rows(rows)).clean(checked)
+        scaled = self.scale(computed_once(self.derive(cleaned)))
         unseen = (
             F.isnull("item_subcategory_encoded")
             | F.isnull("outlet_size_encoded")
             | F.isnull("outlet_location_type_encoded")
             | level_code(F.col("outlet_type"), self.levels["outlet_type"]).isNull()
         )
-        reason = F.coalesce(REASON, F.when(F.isnull("item_weight"), "weight").when(unseen, "unseen"))
+        unfitted = F.when(F.isnull("item_weight"), "weight").when(unseen, "unseen")
+        judged = scaled.withColumn(REASON, F.coalesce(REASON, unfitted))
         features = F.when(F.isnull(REASON), self.features())
         carried = [name for name in rows.columns if name not in (REASON, "features")]
-        return scaled.withColumn(REASON, reason).select(*carried, REASON, features.alias("features"))
+        return judged.select(*carried, REASON, features.alias("features"))
 
     def unseen_levels(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Category values of later rows that were never fitted: a sign that a refit is due.

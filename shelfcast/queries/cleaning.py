@@ -156,7 +156,7 @@ def impute_group_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
 def impute_sentinel_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visibilities, with each zero replaced by the item's mean and a little noise."""
     filled = impute.impute_sentinel_mean(
-        all_rows(spark, sf_dir), "item_visibility", ["item_identifier", "item_type"], jitter(ROW_KEY)
+        all_rows(spark, sf_dir), "item_visibility", _ITEM_GROUP, jitter(ROW_KEY)
     )
     return filled.selectExpr(*ROW_KEY, "group_mean", "replaced AS was_zero", "item_visibility")
 

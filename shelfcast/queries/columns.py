@@ -41,7 +41,8 @@ SELECT source, row_id,
        CASE WHEN item_type IS NULL THEN NULL
             WHEN high > low THEN (item_visibility - low) / (high - low)
             ELSE 0 END AS item_visibility_normalized
-FROM (SELECT *, min(item_visibility) OVER same_type AS low, max(item_visibility) OVER same_type AS high
+FROM (SELECT *, min(item_visibility) OVER same_type AS low,
+             max(item_visibility) OVER same_type AS high
       FROM ({ALL_ROWS_SQL}) WINDOW same_type AS (PARTITION BY item_type))
 """
 
@@ -55,7 +56,8 @@ def group_minmax(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 PRICE_TO_OUTLET_TYPE_MEAN_SQL = f"""
 SELECT source, row_id,
-       if(outlet_type IS NULL, NULL, avg(item_mrp) OVER (PARTITION BY outlet_type)) AS type_mean_mrp,
+       if(outlet_type IS NULL, NULL, avg(item_mrp) OVER (PARTITION BY outlet_type))
+           AS type_mean_mrp,
        item_mrp / nullif(type_mean_mrp, 0) AS mrp_outlet_type_ratio
 FROM ({ALL_ROWS_SQL})
 """
@@ -194,7 +196,8 @@ def interaction_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LABEL_ENCODE_SQL = f"""
 SELECT source, row_id,
-       dense_rank() OVER (ORDER BY {SUBCATEGORY_SQL} NULLS LAST)::INT - 1 AS item_subcategory_encoded,
+       dense_rank() OVER (ORDER BY {SUBCATEGORY_SQL} NULLS LAST)::INT - 1
+           AS item_subcategory_encoded,
        dense_rank() OVER (ORDER BY outlet_size NULLS LAST)::INT - 1 AS outlet_size_encoded,
        dense_rank() OVER (ORDER BY outlet_location_type NULLS LAST)::INT - 1
            AS outlet_location_type_encoded

@@ -141,7 +141,8 @@ repaired AS (
            list_position(subcategories, {SUBCATEGORY_SQL}) - 1 AS item_subcategory_encoded,
            2013 - outlet_establishment_year AS outlet_years,
            (outlet_years - 1) // 10 AS outlet_age_binned,
-           coalesce((item_visibility - low) / nullif(high - low, 0), 0) AS item_visibility_normalized,
+           coalesce((item_visibility - low) / nullif(high - low, 0), 0)
+               AS item_visibility_normalized,
            {PRICE_TIER_SQL} AS price_tier,
            coalesce(item_mrp / nullif(usual_price, 0), 1) AS mrp_outlet_type_ratio,
            coalesce(item_visibility / nullif(usual_visibility, 0), 1) AS visibility_meanratio,

@@ -14,6 +14,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         if current and (not named or current.startswith(files.qualified(spark, named))):
             return current
-        if not named and context.master.split("[")[0] != "local":
+        if not named and not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfcast-"))
         return context.getCheckpointDir()

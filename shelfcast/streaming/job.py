@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from shelfcast.runtime.scratch import is_local
 from shelfcast.schema import ddl
 
 # A backlog is worked off in batches of about this size.
@@ -38,23 +39,24 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an ``interval`` it ends when the inbox is worked off."""
-        stream = self.source(self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), inbox)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        stream = self.source(reader, inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             stream.writeStream.foreachBatch(self._process_once)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        # State goes to RocksDB rather than the heap, unless the session has made its own choice.
         # A query copies the session's settings as it starts, so they can be restored at once.
         with _starting:
-            if self.spark.conf.get(_PROVIDER_SETTING, None):
-                return writer.start()
-            self.spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
+            defaults = _state_defaults(self.spark)
+            for name, value in defaults.items():
+                self.spark.conf.set(name, value)
             try:
                 return writer.start()
             finally:
-                self.spark.conf.unset(_PROVIDER_SETTING)
+                for name in defaults:
+                    self.spark.conf.unset(name)
 
     def catch_up(self, inbox: str) -> None:
         """Process everything that has arrived since the last stop, and stop again."""
@@ -69,6 +71,14 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State in RocksDB, off the heap, and one store per local core, unless the session chose."""
+    defaults = {_PROVIDER_SETTING: _ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+
+
 def messages(reader: DataStreamReader, inbox: str, columns: Mapping[str, str]) -> DataFrame:
     """A feed of Parquet files with a declared schema."""
     return reader.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(inbox)

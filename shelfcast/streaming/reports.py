@@ -93,7 +93,7 @@ class LinearRefit(StreamJob):
         self._store(moments, number + 1)
 
     def coefficients(self) -> DataFrame:
-        """The stored model by ``feature_no``, 0 being the intercept, and the rows it has learned."""
+        """The stored model by ``feature_no``, 0 being the intercept, and its ``trained_rows``."""
         model = SalesModel.load_regressor(self.spark, self.model_folder)
         status = files.read_json(self.spark, f"{self.folder}/status.json")
         records = [

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every value, and every corrupted line, is made up for tests."""
+"""Small tables of awkward rows. Every value and every corrupted line is made up for the tests."""
 
 import math
 import random
@@ -63,11 +63,13 @@ def _attributes(draw: random.Random) -> dict:
 
     # One item holds a third of the rows.
     item = f"{draw.choice(['FD', 'DR', 'NC'])}{draw.choice('ABb')}{draw.randrange(12)}"
-    drawn = {name: usually(draw.choice(usual), faulty) for name, (usual, faulty) in _CHOICES.items()}
+    drawn = {name: usually(draw.choice(good), bad) for name, (good, bad) in _CHOICES.items()}
     drawn |= {
         "item_identifier": usually(draw.choice(["FDA0", item, item]), _FAULTY_IDENTIFIERS),
         "item_weight": usually(draw.choice([None, round(draw.uniform(1, 20), 1)]), _FAULTY_NUMBERS),
-        "item_visibility": usually(draw.choice([0.0, draw.random(), draw.random()]), _FAULTY_NUMBERS),
+        "item_visibility": usually(
+            draw.choice([0.0, draw.random(), draw.random()]), _FAULTY_NUMBERS
+        ),
         "item_mrp": usually(draw.choice([9.99, round(draw.uniform(1, 99), 2)]), _FAULTY_NUMBERS),
     }
     if drawn["item_type"] == "dairy":
@@ -109,7 +111,8 @@ def _feed(draw: random.Random, id_column: str, time_column: str, labelled: bool)
 def write_odd_tables(folder) -> None:
     """Write all five tables into a folder."""
     draw = random.Random(7)
-    train = [{"row_id": row_id} | _attributes(draw) for row_id in draw.sample(range(-99, 9999), 600)]
+    ids = draw.sample(range(-99, 9999), 600)
+    train = [{"row_id": row_id} | _attributes(draw) for row_id in ids]
     lines = [(name, text) for name, texts in EXPORTS.items() for text in texts]
     tables = {
         "train_rows": [row | _sales(draw, row) for row in train],

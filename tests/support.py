@@ -35,7 +35,7 @@ def run_sql(folder, sql):
 
 
 def rows_of(table):
-    """The rows of a DataFrame or an Arrow table as tuples, in an order that depends only on them."""
+    """The rows of a DataFrame or an Arrow table as tuples, ordered by their content."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
 
     def order(row):

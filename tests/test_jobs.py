@@ -55,7 +55,7 @@ def test_visibility_features_follow_from_the_jitter(features, odd_tables):
         assert np.allclose(found[name], (raw - raw.mean()) / raw.std(ddof=0), rtol=0, atol=1e-10)
 
 
-def test_the_preparation_job_delivers_tables_quarantine_and_report(spark, features, odd_tables, tmp_path):
+def test_preparation_delivers_tables_quarantine_and_report(spark, features, odd_tables, tmp_path):
     features.write(str(tmp_path))
     training, scoring, rejected = (
         spark.read.parquet(str(tmp_path / name)) for name in ("training", "scoring", "quarantine")
@@ -82,7 +82,7 @@ def test_inputs_without_an_accepted_row_give_empty_features(inputs):
     assert nothing.preparation.transform(inputs[1]).where("reason IS NULL").count() == 0
 
 
-def test_predictions_are_written_in_input_order_over_earlier_ones(spark, features, inputs, tmp_path):
+def test_predictions_replace_earlier_ones_in_input_order(spark, features, inputs, tmp_path):
     scoring = features.scoring(*PAIR_KEY).withColumn("label", F.lit(99.0))
     for regressor in (GradientBoosting(trees=1), Ridge()):
         model = SalesModel(features.preparation, regressor.fit(features.training()))
@@ -99,7 +99,8 @@ def test_predictions_are_written_in_input_order_over_earlier_ones(spark, feature
     loaded = SalesModel.load(spark.newSession(), folder)
     assert loaded.regressor == model.regressor
     forecast = loaded.forecast(inputs[1]).where("reason IS NULL").orderBy("row_id").collect()
-    assert [row.item_outlet_sales for row in forecast] == pytest.approx([row[3] for row in returned])
+    wanted = [row.item_outlet_sales for row in returned]
+    assert [row.item_outlet_sales for row in forecast] == pytest.approx(wanted)
 
 
 def test_a_half_saved_model_is_not_loaded(spark, features, tmp_path):
@@ -115,7 +116,8 @@ def test_progress_is_never_shared_between_other_inputs_or_settings(inputs, tmp_p
     usual = RunSettings(training=TrainingSettings((Candidate("ridge", Ridge()),)))
 
     def reused(train, test, settings=usual):
-        return train_sales_model(train, test, settings, str(tmp_path)).selection.leaderboard.stages[0].reused
+        run = train_sales_model(train, test, settings, str(tmp_path))
+        return run.selection.leaderboard.stages[0].reused
 
     train, test = inputs
     assert not reused(train, test)
@@ -130,7 +132,8 @@ def test_a_run_from_files_with_all_candidates_and_a_rerun(spark, small_tables, t
         replace(c, regressor=replace(c.regressor, trees=2)) if hasattr(c.regressor, "trees") else c
         for c in ALL_CANDIDATES
     ]
-    report = run_sales_prediction(spark, exports, output, RunSettings(training=TrainingSettings(brief)))
+    settings = RunSettings(training=TrainingSettings(brief))
+    report = run_sales_prediction(spark, exports, output, settings)
     assert len(report["validation_rmse"]) == 9
     assert not report["failures"]
 
@@ -138,7 +141,8 @@ def test_a_run_from_files_with_all_candidates_and_a_rerun(spark, small_tables, t
     report = json.loads((tmp_path / "run" / "report.json").read_text())
     assert list(report["validation_rmse"]) == ["ridge", "lasso", "voting", "stacking"]
     written = read_predictions(spark, output)
-    assert written.count() == written.where("item_outlet_sales >= 0").count() == report["scoring_rows"]
+    assert written.count() == report["scoring_rows"]
+    assert written.where("item_outlet_sales >= 0").count() == report["scoring_rows"]
     for kind in ("lines", "rows"):
         assert spark.read.parquet(f"{output}/quarantine/{kind}").first().reason
 

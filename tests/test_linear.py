@@ -11,7 +11,11 @@ from shelfcast.models.moments import Moments
 from tests import brute_force
 from tests.support import labelled, plan_of, predictions
 
-PAIRS = [(Ridge(), brute_force.ridge), (Lasso(), brute_force.lasso), (ElasticNet(), brute_force.elastic_net)]
+PAIRS = [
+    (Ridge(), brute_force.ridge),
+    (Lasso(), brute_force.lasso),
+    (ElasticNet(), brute_force.elastic_net),
+]
 
 
 @pytest.mark.parametrize(
@@ -34,7 +38,8 @@ def test_twin_dependent_and_constant_features(regressor, plain, rows):
         design = np.column_stack([np.ones(rows), features, labels])
         model = regressor.solve(Moments(design.T @ design))
         found = model.intercept + features @ model.coefficients
-        assert found == pytest.approx(brute_force.apply(plain(features, labels), features), abs=1e-7)
+        wanted = brute_force.apply(plain(features, labels), features)
+        assert found == pytest.approx(wanted, abs=1e-7)
 
 
 def test_a_regressor_is_a_pipeline_stage_and_scores_in_the_jvm(spark):

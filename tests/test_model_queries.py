@@ -36,7 +36,8 @@ def case(request, spark):
     train, test = rows[rows.source == "train"], rows[rows.source == "test"]
 
     def run(query, *order):
-        return query(spark, folder).toArrow().sort_by([(name, "ascending") for name in order]).to_pandas()
+        result = query(spark, folder).toArrow()
+        return result.sort_by([(name, "ascending") for name in order]).to_pandas()
 
     return SimpleNamespace(
         folder=folder,
@@ -78,7 +79,8 @@ def reports(case):
 @pytest.mark.parametrize("name", LINEAR)
 def test_single_models(case, name):
     found = case.run(getattr(regressors, name), "source", "row_id")
-    assert found.prediction.to_numpy() == close(apply(LINEAR[name](case.x, case.y), case.everything))
+    wanted = apply(LINEAR[name](case.x, case.y), case.everything)
+    assert found.prediction.to_numpy() == close(wanted)
 
 
 def test_out_of_fold(case):
@@ -103,7 +105,8 @@ def test_voting_and_its_forecast(case):
 
 def test_stacking_before_and_after_saving(case):
     found = case.run(training.stacking_ensemble, "source", "row_id")
-    assert found.prediction.to_numpy() == close(brute_force.stacked(case.x, case.y, case.everything))
+    wanted = brute_force.stacked(case.x, case.y, case.everything)
+    assert found.prediction.to_numpy() == close(wanted)
     loaded = case.run(forecasts.model_save, "row_id")
     unsaved = found.prediction[found.source == "test"].to_numpy()
     assert loaded.prediction.to_numpy() == pytest.approx(unsaved, rel=1e-9)
@@ -116,7 +119,8 @@ def test_selection_with_and_without_a_stop(case):
     parts, held_out = (case.x[fit], case.y[fit], case.x[~fit]), case.y[~fit]
     errors = {name: rmse(held_out, apply(LINEAR[name](*parts[:2]), parts[2])) for name in LINEAR}
     ranking = sorted(errors, key=errors.get)
-    voting, stacking = rmse(held_out, voted(*parts, ranking)), rmse(held_out, brute_force.stacked(*parts))
+    voting = rmse(held_out, voted(*parts, ranking))
+    stacking = rmse(held_out, brute_force.stacked(*parts))
     whole = case.x, case.y, np.stack(case.test.features)
 
     found = case.run(training.select_and_refit, "row_id")
@@ -176,7 +180,8 @@ def test_requests_in_a_batch(case, requests):
 
 
 def test_requests_in_a_stream(case, requests):
-    found, wanted = case.run(streams.stream_score_requests, "request_id"), requests.dropna(subset="sales")
+    found = case.run(streams.stream_score_requests, "request_id")
+    wanted = requests.dropna(subset="sales")
     assert list(found.request_id) == list(wanted.request_id)
     assert found.item_outlet_sales.to_numpy() == close(wanted.sales)
 
@@ -195,7 +200,8 @@ def test_daily_errors(case, reports):
     scored = reports.assign(predicted=predicted, square=(predicted - reports.label) ** 2)
     days = scored.groupby([reports.reported_at.dt.date, "outlet_type"])
     found = case.run(streams.stream_daily_rmse, "report_day", "outlet_type")
-    assert found.set_index(["report_day", "outlet_type"]).report_count.to_dict() == days.size().to_dict()
+    counts = found.set_index(["report_day", "outlet_type"]).report_count
+    assert counts.to_dict() == days.size().to_dict()
     assert found.rmse.to_numpy() == close(days.square.mean() ** 0.5)
     means = found[["mean_prediction", "mean_label"]].to_numpy()
     assert means == close(days[["predicted", "label"]].mean())

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shelfcast.operators import impute, quantiles, relative, splits, tables
 from shelfcast.operators.encoding import OneHot, label_encode
 from shelfcast.operators.latest import latest_per_key
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import BROADCAST_SETTING, Lookup
 from shelfcast.operators.ranks import integers_at_ranks, with_position
 from shelfcast.operators.scaling import standard_scale
-from tests.support import alike, plan_of, rows_of, table, values
+from tests.support import alike, plan_of, rows_of, settings, table, values
 
 
 @pytest.fixture
@@ -39,6 +39,24 @@ def test_a_large_lookup_spreads_heavy_and_null_keys(skewed):
     assert found["task"].value_counts().max() < 30_000 / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_that_are_heavy_only_in_later_rows_are_spread_too(spark, skewed):
+    fitted = Lookup.aggregate(skewed.where("key > 0"), ["key"], F.max("id").alias("same"))
+    found = fitted.for_rows(skewed).attach(skewed).withColumn("task", F.spark_partition_id())
+    found = found.toPandas()
+    assert (len(found), found["same"].count()) == (30_000, 10_000)
+    assert found["task"].value_counts().max() < 30_000 / 5
+
+
+def test_a_few_later_rows_need_only_a_small_part_of_a_large_lookup(spark, skewed):
+    fitted = Lookup.aggregate(skewed, ["key"], F.max("id").alias("same"))
+    few = table(spark, "key bigint", 2, 3, None)
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        assert not fitted.is_small
+        assert fitted.for_rows(few).is_small
+        assert rows_of(fitted.for_rows(few).attach(few)) == [(2, 2), (3, None), (None, None)]
+
+
 def test_a_lookup_measures_text_inside_nested_values(spark):
     rows = table(spark, "key int, text string", (1, "x" * 50_000))
     nested = F.create_map(F.max("text"), F.array(F.struct(F.min("text")))).alias("nested")
@@ -46,7 +64,7 @@ def test_a_lookup_measures_text_inside_nested_values(spark):
 
 
 def test_medians_fill_gaps_only_where_the_group_has_values(spark):
-    groups = [("a", 1.0), ("a", 2.0), ("a", 4.0), ("a", 10.0), ("a", None), ("b", None), (None, None)]
+    groups = [("a", x) for x in (1.0, 2.0, 4.0, 10.0, None)] + [("b", None), (None, None)]
     filled = impute.impute_group_median(table(spark, "g string, x double", *groups), "x", ["g"])
     assert rows_of(filled.where("filled")) == [("a", 3.0, True)]
     assert filled.where("x IS NULL").count() == 2
@@ -86,14 +104,16 @@ def test_a_constant_group_rescales_to_zero(spark):
 
 
 def test_a_price_on_an_edge_takes_the_lower_bin(spark):
-    binned = quantiles.quantile_bins(table(spark, "x double", 1.0, 2.0, 3.0, 4.0, 5.0), "x", {"q": 4})
+    prices = table(spark, "x double", 1.0, 2.0, 3.0, 4.0, 5.0)
+    binned = quantiles.quantile_bins(prices, "x", {"q": 4})
     assert values(binned, "q") == [0, 0, 1, 2, 3]
     ninety = quantiles.quantile_bins(spark.range(91), "id", {"q": 10})
     assert values(ninety.where("id = 63"), "q") == [6]
 
 
 def test_coinciding_edges_are_kept_and_reported(spark, caplog):
-    binned = quantiles.quantile_bins(table(spark, "x double", 1.0, 1.0, 1.0, 1.0, 2.0), "x", {"q": 4})
+    prices = table(spark, "x double", 1.0, 1.0, 1.0, 1.0, 2.0)
+    binned = quantiles.quantile_bins(prices, "x", {"q": 4})
     assert values(binned, "q") == [0, 0, 0, 0, 3]
     assert "edges of q coincide at [1.0]" in caplog.text
 
@@ -105,9 +125,15 @@ def test_a_column_without_values_has_no_bins(spark, exact):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_sorted_quantiles_match_numpy(spark):
+def test_condensed_quantiles_match_numpy(spark):
     random = np.random.default_rng(0)
-    groups = {"ties": random.integers(0, 9, 500), "spread": random.normal(size=333), "one": [4], "two": [1, 2]}
+    groups = {
+        "ties": random.integers(0, 9, 500),
+        "spread": random.normal(size=333),
+        "outliers": [-1e300, *random.lognormal(0, 9, 9000), 1e300],
+        "one": [4],
+        "two": [1, 2],
+    }
     rows = [(name, float(x)) for name, sample in groups.items() for x in sample] + [("none", None)]
     tally = quantiles.Tally.count(table(spark, "g string, x double", *rows), ["g", "x"])
     found = {row.g: row.quantiles for row in tally.quantiles("x", 7, ["g"]).collect()}
@@ -139,7 +165,8 @@ def test_the_holdout_is_exactly_a_fifth_rounded_up(spark, rows):
 def test_the_holdout_is_even_and_ignores_the_storage_order(spark):
     ids = spark.range(20_000)
     split = values(ids, splits.holdout_split(ids, "id"))
-    assert split == values(ids, splits.holdout_split(ids.orderBy(F.desc("id")).repartition(5), "id"))
+    reordered = ids.orderBy(F.desc("id")).repartition(5)
+    assert split == values(ids, splits.holdout_split(reordered, "id"))
     shares = (np.array(split) == "validation").reshape(20, 1000).mean(axis=1)
     assert abs(shares - 0.2).max() < 0.05
 
@@ -198,5 +225,6 @@ def test_a_fingerprint_sees_content_but_not_order(spark):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = table(spark, "k int, t int, x string", (1, None, "a"), (1, 5, None), (1, 4, "c"), (2, None, "d"))
+    versions = (1, None, "a"), (1, 5, None), (1, 4, "c"), (2, None, "d")
+    rows = table(spark, "k int, t int, x string", *versions)
     assert rows_of(latest_per_key(rows, ["k"], ["t"])) == [(1, 5, None), (2, None, "d")]

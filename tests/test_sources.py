@@ -69,7 +69,8 @@ def test_an_export_restored_in_parts_reads_the_same(spark, odd_tables, tmp_path)
 
 
 def test_an_export_round_trips_awkward_values(spark, tmp_path):
-    texts = [" a ", " ", "\t", '"', '""', '"a"', 'a,"b', "a\nb", "a\r\nb", "a\rb", "a\r", "\n", "\\"]
+    texts = [" a ", " ", "\t", '"', '""', '"a"', 'a,"b', "\\"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n"]
     texts += ['\\"', "#a", "NA", "null", "\N{SNOWMAN}", "\N{BYTE ORDER MARK}", "a\0b", "x" * 50_000]
     numbers = [0.1 + 0.2, 1e-300, 5e-324, -1.7976931348623157e308]
     rows = [(text, numbers[at % 4], text) for at, text in enumerate(texts)]
@@ -112,7 +113,8 @@ def test_snapshots_change_nothing_but_the_folders_read(spark, tmp_path):
 
 
 def test_reports_merge_alike_in_any_batches_or_twice(spark, odd_tables, tmp_path):
-    train, reports = (read_table(spark, odd_tables, name) for name in ("train_rows", "sales_reports"))
+    train = read_table(spark, odd_tables, "train_rows")
+    reports = read_table(spark, odd_tables, "sales_reports")
     TrainingTable(spark, str(tmp_path)).load_initial(train)
     for batch in ("report_id >= 100", "report_id < 120", "report_id >= 100"):
         TrainingTable(spark, str(tmp_path)).merge_reports(reports.where(batch))

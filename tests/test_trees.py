@@ -43,7 +43,8 @@ def rows(spark, sample):
 @pytest.mark.parametrize("booster", BOOSTERS, ids=lambda booster: type(booster).__name__)
 def test_boosting_equals_growing_one_leaf_at_a_time(rows, sample, booster):
     model = booster.fit(rows)
-    assert predictions(model, rows) == pytest.approx(brute_force.boosted(*sample, booster), abs=1e-9)
+    wanted = brute_force.boosted(*sample, booster)
+    assert predictions(model, rows) == pytest.approx(wanted, abs=1e-9)
     assert len(model.trees) == 5
     assert model.max_depth == booster.max_depth or model.max_leaves == booster.max_leaves
 
@@ -63,18 +64,22 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, rows, sample, mo
     monkeypatch.setattr(residuals, "_REFRESH_COST_PER_ROW", 2)
     monkeypatch.setattr(residuals, "_REFRESHES_PER_CHECKPOINT", 3)
     booster = GradientBoosting(trees=8, rate=0.3)
-    assert predictions(booster.fit(rows), rows) == pytest.approx(brute_force.boosted(*sample, booster))
+    wanted = brute_force.boosted(*sample, booster)
+    assert predictions(booster.fit(rows), rows) == pytest.approx(wanted)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-@pytest.mark.parametrize("learner", [replace(BOOSTERS[2], trees=2), RandomForest(trees=3, max_depth=6)])
+@pytest.mark.parametrize(
+    "learner", [replace(BOOSTERS[2], trees=2), RandomForest(trees=3, max_depth=6)]
+)
 def test_tasks_blocks_and_reducers_do_not_change_the_model(rows, learner, monkeypatch):
     usual = predictions(learner.fit(rows), rows)
-    monkeypatch.setattr("shelfcast.models.binning.MAX_ROWS_PER_TASK", 70)
-    monkeypatch.setattr("shelfcast.models.boosting._BLOCK_ROWS", 30)
+    monkeypatch.setattr("shelfcast.models.binning.MAX_PARTITION_ROWS", 30)
+    monkeypatch.setattr("shelfcast.models.boosting._BLOCK_ROWS", 11)
     monkeypatch.setattr(residuals, "_FAN_IN", 3)
-    monkeypatch.setattr(forest, "_BLOCK_ROWS", 30)
+    monkeypatch.setattr(forest, "_BLOCK_ROWS", 11)
     monkeypatch.setattr(forest, "_NODES_PER_REDUCER", 3)
+    monkeypatch.setattr(forest, "_CELLS_PER_JOB", 100)
     shuffled = rows.orderBy(F.desc("row_id")).repartition(5)
     assert predictions(learner.fit(shuffled), rows) == pytest.approx(usual, abs=1e-9)
 
@@ -138,7 +143,8 @@ def test_the_learning_curve_follows_the_model_tree_by_tree(rows):
 
 def test_every_tree_learner_clearly_beats_ridge_on_held_out_sales(spark, medium_tables):
     learners = [replace(booster, trees=40, rate=0.25) for booster in BOOSTERS]
-    candidates = [Candidate(type(r).__name__, r) for r in (Ridge(), RandomForest(trees=30), *learners)]
+    regressors = Ridge(), RandomForest(trees=30), *learners
+    candidates = [Candidate(type(regressor).__name__, regressor) for regressor in regressors]
     data = with_holdout(fixed_features(spark, medium_tables).training())
     ridge, *others = compare_candidates(data, TrainingSettings(candidates)).stages
     assert max(stage.rmse for stage in others) < 0.85 * ridge.rmse
