@@ -1,4 +1,4 @@
-"""Where a model errs, and which settings would serve it better."""
+"""What a model has learned, where it errs, and when other settings or a refit would help."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -6,11 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.codes import constant
 from shelfcast.functions.metrics import rmse
-from shelfcast.functions.numeric import log_transform
-from shelfcast.models.base import LABEL, Regressor, TrainingSet
+from shelfcast.functions.numeric import log_transform, ratio
+from shelfcast.models.base import ALL, FEATURES, LABEL, Regressor, TrainingSet
 from shelfcast.models.folds import Folds, out_of_fold, predict_out_of_fold, prediction_column
 from shelfcast.models.linear import LinearRegressor
+from shelfcast.models.moments import subset_moments
 from shelfcast.models.trees import TreeEnsembleModel
 from shelfcast.operators.splits import FIT, VALIDATION
 from shelfcast.operators.tables import local_table
@@ -122,3 +124,42 @@ def learning_curve(model: TreeEnsembleModel, rows: DataFrame) -> DataFrame:
     ]
     schema = "round_no int, fit_rmse double, validation_rmse double, is_best boolean"
     return local_table(rows.sparkSession, records, schema)
+
+
+def linear_coefficients(
+    rows: DataFrame, members: Mapping[str, LinearRegressor], feature_names: Sequence[str]
+) -> DataFrame:
+    """Each member's ``coefficient`` per feature, and the ``effect`` of one standard deviation.
+
+    Effects compare across features, whether or not they were scaled. One pass gives everything.
+    """
+    moments = subset_moments(TrainingSet(rows), ALL)
+    models = {name: regressor.solve(moments) for name, regressor in members.items()}
+    deviations = moments.covariances.diagonal() ** 0.5
+    records = [
+        {"model": name, "feature": feature, "coefficient": weight, "effect": weight * deviation}
+        for name, model in models.items()
+        for feature, weight, deviation in zip(feature_names, model.coefficients, deviations)
+    ]
+    schema = "model string, feature string, coefficient double, effect double"
+    return local_table(rows.sparkSession, records, schema)
+
+
+def feature_drift(fitted: DataFrame, later: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """How far each feature's mean in later rows lies from its fitted mean.
+
+    ``shift`` is in standard deviations of the fitted rows, and null if they had none.
+    """
+
+    def per_feature(rows: DataFrame, side: str) -> DataFrame:
+        values = rows.select(F.posexplode(FEATURES).alias("place", "value"))
+        return values.groupBy("place").agg(
+            F.avg("value").alias(f"{side}_mean"), F.stddev_pop("value").alias(f"{side}_deviation")
+        )
+
+    both = per_feature(fitted, "fitted").join(per_feature(later, "later"), "place", "left")
+    return both.select(
+        constant(list(feature_names), "array<string>")[F.col("place")].alias("feature"),
+        *both.drop("place").columns,
+        ratio(F.col("later_mean") - F.col("fitted_mean"), F.col("fitted_deviation")).alias("shift"),
+    )

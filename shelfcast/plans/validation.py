@@ -79,6 +79,13 @@ class Validation:
         """The other rows, each with its reason."""
         return self.rows.where(F.isnotnull(REASON))
 
+    def summary(self) -> DataFrame:
+        """Rows and sales per source and ``verdict``, which is a reason or 'accepted'."""
+        verdict = F.coalesce(REASON, F.lit("accepted")).alias("verdict")
+        return self.rows.groupBy(SOURCE, verdict).agg(
+            F.count("*").alias("row_count"), F.sum(finite(F.col(SALES))).alias("sales_total")
+        )
+
     def quarantine(self, path: str) -> None:
         """Store the rejected rows, in place of those of an earlier run."""
         self.rejected.write.parquet(path, mode="overwrite")

@@ -18,6 +18,7 @@ from shelfcast.runtime.scratch import scratch_folder
 from shelfcast.schema import DEFAULT_SIZE, FAT_ALIASES, FAT_CODES, PAIR_KEY, ROW_KEY
 from shelfcast.sources.tables import read_inputs
 
+_ITEM_GROUP = ["item_identifier", "item_type"]
 _OUTLET_GROUP = ["outlet_type", "outlet_location_type"]
 
 JUDGED_ROWS_SQL = f"""
@@ -41,6 +42,18 @@ def validate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.rows.select(*ROW_KEY, validation.REASON)
 
 
+REJECTION_SUMMARY_SQL = f"""
+SELECT source, coalesce(reason, 'accepted') AS verdict, count(*) AS row_count,
+       sum(item_outlet_sales) AS sales_total
+FROM ({JUDGED_ROWS_SQL}) GROUP BY source, verdict
+"""
+
+
+def rejection_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows and how much of the sales each rule costs, to tell which fault to fix first."""
+    return validation.validate_rows(*read_inputs(spark, sf_dir)).summary()
+
+
 ROWS_TO_REPAIR_SQL = f"""
 SELECT * FROM (
     SELECT source, row_id,

@@ -173,6 +173,23 @@ def test_logged_against_raw_sales(case):
     assert found.drop(columns="target").to_numpy() == close(wanted)
 
 
+def test_coefficients_and_their_effects(spark, case):
+    found = training.linear_coefficients(spark, case.folder).toPandas()
+    for name in ("ridge", "elastic_net"):
+        wanted, part = LINEAR[name](case.x, case.y)[1:], found[found.model == name]
+        assert part.coefficient.to_numpy() == close(wanted)
+        assert part.effect.to_numpy() == close(wanted * case.x.std(axis=0))
+
+
+def test_drift_of_the_price(case, requests):
+    found = case.run(forecasts.feature_drift, "feature").set_index("feature")
+    assert len(found) == case.x.shape[1]
+    fitted, later = case.x[:, 2], np.stack(requests.features.dropna())[:, 2]
+    shift = (later.mean() - fitted.mean()) / fitted.std()
+    wanted = [fitted.mean(), fitted.std(), later.mean(), later.std(), shift]
+    assert found.loc["item_mrp"].to_numpy() == close(wanted)
+
+
 def test_requests_in_a_batch(case, requests):
     found = case.run(forecasts.batch_predict, "request_id")
     assert found.reason.equals(requests.reason)
