@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.runtime.scratch import materialize_measured
+from shelfcast.runtime.scratch import materialize
 
 GROUP_ROWS = "_group_rows"
 
@@ -38,10 +38,9 @@ class Lookup:
     def of(cls, statistics: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Store and measure a table of statistics."""
         row_bytes = " + ".join(_bytes_sql(f"`{f.name}`", f.dataType) for f in statistics.schema)
-        table, seen = materialize_measured(
-            statistics, size=F.sum(F.expr(row_bytes)), rows=F.sum(GROUP_ROWS)
-        )
-        return cls(table, tuple(keys), seen["size"] or 0, seen["rows"] or 0)
+        table = materialize(statistics)
+        size, rows = table.agg(F.sum(F.expr(row_bytes)), F.sum(GROUP_ROWS)).first()
+        return cls(table, tuple(keys), size or 0, rows or 0)
 
     @classmethod
     def aggregate(cls, df: DataFrame, keys: Sequence[str], *statistics: Column) -> "Lookup":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import constant
 from shelfcast.functions.numeric import edges_below
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
-from shelfcast.runtime.scratch import materialize_measured
+from shelfcast.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,8 @@ class Tally:
     @classmethod
     def of(cls, counted: DataFrame) -> "Tally":
         """Store and measure a table of counts."""
-        table, seen = materialize_measured(counted, entries=F.count("*"))
-        return cls(table, seen["entries"])
+        table = materialize(counted)
+        return cls(table, table.count())
 
     @classmethod
     def count(cls, df: DataFrame, columns: Sequence[str]) -> "Tally":

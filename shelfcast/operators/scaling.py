@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A deviation this small beside the mean is rounding error in a constant column.
-_ROUNDING = 1e-14
+_ROUNDING = 1e-11
 
 
 class Scale(NamedTuple):

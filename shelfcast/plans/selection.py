@@ -68,6 +68,11 @@ class TrainingSettings:
     combiner: LinearRegressor = field(default_factory=Ridge)
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        names = [candidate.name for candidate in self.candidates] + ["voting", "stacking", "refit"]
+        if len(set(names)) < len(names):
+            raise ValueError(f"every stage needs a name of its own, but they are {names}")
+
 
 class TrainingStopped(Exception):
     """Training ended early, as asked, after the stage that the message names."""
@@ -202,6 +207,9 @@ def train_ensemble(
     rows. ``stop_after`` names a stage after which to raise ``TrainingStopped``, for a run that has
     to be spread over several sittings with the same ``progress``.
     """
+    regressors = {candidate.name: candidate.regressor for candidate in settings.candidates}
+    if stop_after not in (None, *regressors, "voting", "stacking"):
+        raise ValueError(f"there is no stage {stop_after} to stop after")
     split = with_holdout(rows, settings)
     spark, cut = split.spark, partial(Folds.cut, split.rows, settings.folds)
     fit_folds, all_folds = in_parallel(spark, [partial(cut, FIT, split.subsets[FIT]), cut])
@@ -213,7 +221,6 @@ def train_ensemble(
     board = compare_candidates(data, settings, progress, ahead, stop_after)
     if not board.weights:
         raise RuntimeError("every candidate failed")
-    regressors = {candidate.name: candidate.regressor for candidate in settings.candidates}
     members = {name: regressors[name] for name in board.weights}
 
     def ensemble(kind: str, folds: Folds) -> RegressionModel:

@@ -30,13 +30,12 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth() - int(system.isFile(location))
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that hold a file of that name."""
-    system, location = _locate(spark, parent)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if there is no such folder."""
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    folders = [status.getPath() for status in system.listStatus(location) if status.isDirectory()]
-    return [path.getName() for path in folders if system.exists(path.suffix(f"/{file_name}"))]
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -3,9 +3,8 @@
 import tempfile
 import threading
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfcast.runtime import files
 
@@ -47,13 +46,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``df``, and take aggregates over all its rows during the same pass."""
-    seen = Observation()
-    table = materialize(df.observe(seen, *(value.alias(name) for name, value in measures.items())))
-    return table, seen.get
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input. An input with enough partitions is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism

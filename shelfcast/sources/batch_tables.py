@@ -5,7 +5,7 @@ job that stops halfway leaves the table as it was, and a batch that is sent agai
 table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,17 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of now."""
-        return self._read(self._folders())
+        return self._read(list(self._newest_first()))
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch, or 0."""
-        return max((_batch_of(folder) + 1 for folder in self._folders()), default=0)
+        return next((_batch_of(folder) + 1 for folder in self._newest_first()), 0)
 
-    def _folders(self) -> list[str]:
-        return sorted(files.folders_holding(self.spark, self.path, _MARKER))
+    def _newest_first(self) -> Iterator[str]:
+        return filter(self._is_complete, reversed(files.names_in(self.spark, self.path)))
+
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{folder}/{_MARKER}")
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -47,10 +50,9 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        marker = f"{self.path}/{folder}/{_MARKER}"
-        if not files.exists(self.spark, marker):
+        if not self._is_complete(folder):
             rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-            files.write_bytes(self.spark, marker, b"")
+            files.write_bytes(self.spark, f"{self.path}/{folder}/{_MARKER}", b"")
 
 
 class KeyedTable(AppendTable):
@@ -91,12 +93,15 @@ class KeyedTable(AppendTable):
     def superseded(self) -> list[str]:
         """The folders that a snapshot has replaced, for the storage's retention job to expire."""
         live = self._live_folders()
-        return [f"{self.path}/{folder}" for folder in self._folders() if folder < live[0]]
+        return [f"{self.path}/{folder}" for folder in self._newest_first() if folder < live[0]]
 
     def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [at for at, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
-        return folders[max(snapshots, default=0) :]
+        live = []
+        for folder in self._newest_first():
+            live.insert(0, folder)
+            if folder.endswith(_SNAPSHOT):
+                break
+        return live
 
 
 def summed_table(

@@ -40,6 +40,8 @@ EXPORTS = {
         "99999999999999999999,a\rb,7,FDX9",
     ],
     "_hidden.csv": ["Item_Type,Outlet_Type", "Item_Type,Outlet_Type", "Dairy,Grocer"],
+    "": ["Item_MRP", "1"],
+    "train_broken_header.csv": ['"Item_MRP', "1"],
     "train_only_header.csv": [HEADER],
 }
 
