@@ -54,11 +54,11 @@ def integers_at_ranks(
 ) -> list[int]:
     """The integers that would stand at given places if the column were sorted; none if it is empty.
 
-    ``ranks`` maps the number of values to zero-based places. This is a radix selection: each pass
-    counts the rows in slices of the remaining brackets, so only counts are ever shuffled, and
-    64-bit values need at most seven passes.
+    ``ranks`` maps the number of values to zero-based places. This is a radix selection over a
+    stored copy of that one column. Each pass counts the rows in slices of the remaining brackets,
+    so only counts are ever shuffled, and 64-bit values need at most seven passes.
     """
-    values = df.select(value.cast("bigint").alias("value"))
+    values = materialize(df.select(value.cast("bigint").alias("value")))
     total, lowest, highest = values.selectExpr("count(value)", "min(value)", "max(value)").first()
     searches = [_Search(rank, lowest, highest) for rank in ranks(total)] if total else []
     while brackets := {(low, high) for _, low, high in searches if low < high}:
