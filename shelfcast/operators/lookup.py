@@ -14,15 +14,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.scratch import materialize, quoted, stored
 
 GROUP_ROWS = "_group_rows"
 
 BROADCAST_SETTING = "spark.shelfcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# A key is heavy above one such share of all rows, so fewer than this many keys can be heavy.
+# A heavy key is dealt out in pieces of at most one such share of all rows, and at most so many rows.
 SHARES = 10_000
+MAX_PIECE_ROWS = 2_000_000
+
+_HEAVY_KEY_BYTES = 16
+
+
+def measured(df: DataFrame, purpose: str) -> DataFrame:
+    """Store one side of a join, and mark it for broadcast if its measured size allows that."""
+    table = stored(df, purpose)
+    size = table.agg(_total_bytes(table)).first()[0] or 0
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table
+
+
+def piece_rows(total_rows: int) -> int:
+    """The most rows of one key that a join sends to one task."""
+    return min(total_rows // SHARES + 1, MAX_PIECE_ROWS)
 
 
 @dataclass(frozen=True)
@@ -37,9 +52,8 @@ class Lookup:
     @classmethod
     def of(cls, statistics: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Store and measure a table of statistics."""
-        row_bytes = " + ".join(_bytes_sql(f"`{f.name}`", f.dataType) for f in statistics.schema)
         table = materialize(statistics)
-        size, rows = table.agg(F.sum(F.expr(row_bytes)), F.sum(GROUP_ROWS)).first()
+        size, rows = table.agg(_total_bytes(table), F.sum(GROUP_ROWS)).first()
         return cls(table, tuple(keys), size or 0, rows or 0)
 
     @classmethod
@@ -51,8 +65,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the measured size allows a broadcast."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= _broadcast_limit(self.table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics to every row; they are null where the row's key has none."""
@@ -76,16 +89,18 @@ class Lookup:
         return Lookup.of(wanted.table.join(values.hint("merge"), keys, "left"), keys)
 
     def _join_salted(self, rows: DataFrame, values: DataFrame) -> DataFrame:
-        share = self.total_rows // SHARES + 1
+        share = piece_rows(self.total_rows)
         key_hash = F.xxhash64(*self.keys)
         heavy = (
             self.table.where(F.col(GROUP_ROWS) > share)
             .groupBy(key_hash.alias("_key_hash"))
             .agg(F.ceil(F.max(GROUP_ROWS) / share).cast("int").alias("_copies"))
         )
+        if self.total_rows // share * _HEAVY_KEY_BYTES <= DEFAULT_BROADCAST_BYTES:
+            heavy = F.broadcast(heavy)
 
         def with_copies(df: DataFrame) -> DataFrame:
-            return df.join(F.broadcast(heavy), key_hash == F.col("_key_hash"), "left")
+            return df.join(heavy, key_hash == F.col("_key_hash"), "left")
 
         copies = F.coalesce("_copies", F.lit(1))
         keyless = reduce(or_, map(F.isnull, self.keys))
@@ -98,6 +113,14 @@ class Lookup:
         return left.join(right.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    return F.sum(F.expr(" + ".join(_bytes_sql(quoted(f.name), f.dataType) for f in df.schema)))
+
+
 def _bytes_sql(value: str, kind: T.DataType, depth: int = 0) -> str:
     """SQL for about the number of bytes that a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

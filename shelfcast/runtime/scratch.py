@@ -46,6 +46,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, whose scans can be pruned."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
+
+
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input. An input with enough partitions is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
