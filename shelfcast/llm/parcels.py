@@ -6,6 +6,7 @@ very many groups parcels would shrink to single records, so they then travel in
 of which splits a task's records at most ``fan_out`` ways.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -13,16 +14,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import Batches, map_batches
+from shelfcast.llm.frames import Batches, map_batches, task_count
 from shelfcast.llm.words import run_bounds
 
 FAN_OUT = 1024
+GROUPS_PER_TASK = 6
 PORTION_RECORDS = 500_000
 
-_SCHEMA = "group long, parcel binary"
+SCHEMA = "group long, parcel binary"
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -63,27 +65,36 @@ def unpack(parcel: bytes) -> np.ndarray:
     return records
 
 
-def send(
+def group_count(df: DataFrame, amount: int, per_group: int) -> int:
+    """How many groups should share ``amount`` of work."""
+    return GROUPS_PER_TASK * task_count(df, amount, GROUPS_PER_TASK * per_group)
+
+
+def address(
     df: DataFrame,
     produce: Callable[[Batches], Iterable[np.ndarray]],
     groups: int,
-    tasks: int,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """Parcels of the records that ``produce`` makes of ``df``, each group's together in one task.
+    """Parcels, of one group each, of the records that ``produce`` makes of the batches of ``df``.
 
     Groups are numbered from 0 to ``groups - 1``.
     """
     stride = 1
     while stride * fan_out < groups:
         stride *= fan_out
-    while stride:
-        parcels = map_batches(df, _packer(produce, stride), _SCHEMA)
-        # Before the last hop a bundle of groups is too much for one task, and need not be together.
-        salt = [] if stride == 1 else [F.pmod(F.xxhash64("parcel"), F.lit(stride))]
-        df = parcels.repartition(tasks, "group", *salt).sortWithinPartitions("group")
+    while stride > 1:
+        # A bundle of groups is too much for one task, and need not be together yet.
+        salt = F.pmod(F.xxhash64("parcel"), F.lit(stride))
+        df = deliver(map_batches(df, _packer(produce, stride), SCHEMA), groups, salt)
         produce, stride = _forward, stride // fan_out
-    return df
+    return map_batches(df, _packer(produce, 1), SCHEMA)
+
+
+def deliver(parcels: DataFrame, groups: int, *salt: Column) -> DataFrame:
+    """Bring the parcels of each group together in one task."""
+    tasks = math.ceil(groups / GROUPS_PER_TASK)
+    return parcels.repartition(tasks, "group", *salt).sortWithinPartitions("group")
 
 
 def receive(batches: Batches) -> Iterator[Iterator[np.ndarray]]:

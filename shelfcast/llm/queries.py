@@ -1,18 +1,56 @@
 """Each operator with its usual settings, as a function of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.cross_entropy import cross_entropy_difference
+from shelfcast.llm.decontamination import find_leaks
+from shelfcast.llm.mixing import mix_schedule
 from shelfcast.llm.simhash import near_duplicate_classes
 from shelfcast.llm.substrings import remove_repeated_spans
 from shelfcast.llm.token_shards import TokenShards
-from shelfcast.llm.tokenizer import TokenizerFile
+from shelfcast.llm.tokenizer import TokenizerFile, count_tokens
+from shelfcast.llm.toxicity import ToxicityModel
 from shelfcast.runtime.scratch import scratch_folder
 from shelfcast.sources.tables import read_table
 
 END_ID = 2
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good; lower scores are better."""
+    good = read_table(spark, sf_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, sf_dir, "documents"), good)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The schedule of a mix as large as the corpus, with its sources evened out."""
+    documents = read_table(spark, sf_dir, "documents")
+    return mix_schedule(count_tokens(documents, TokenizerFile.read(), "source"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. The model has not seen the labels of the ``held_out`` fifth."""
+    documents = read_table(spark, sf_dir, "documents")
+    scores = fit_toxicity(documents, sf_dir).score(documents)
+    return scores.select("doc_id", _held_out().alias("held_out"), *scores.columns[1:])
+
+
+def fit_toxicity(documents: DataFrame, sf_dir: str) -> ToxicityModel:
+    """A model from the folder's labels, without the fifth that is kept for measuring it."""
+    labels = read_table(documents.sparkSession, sf_dir, "labels")
+    return ToxicityModel.fit(documents, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of it that is there."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
 def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token shards, and describe each document as the files hold it."""
     return write_and_list_tokens(read_table(spark, sf_dir, "documents"))

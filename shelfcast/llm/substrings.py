@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import parcels
-from shelfcast.llm.frames import (
-    Batches,
-    map_batches,
-    task_count,
-    text_bytes,
-    texts,
-    unique_documents,
-)
+from shelfcast.llm.frames import Batches, map_batches, text_bytes, texts, unique_documents
 from shelfcast.llm.words import Words, offsets, ranges, run_bounds, slices, window_hashes
 from shelfcast.operators.lookup import measured
 from shelfcast.runtime.scratch import stored
@@ -36,7 +29,6 @@ GROUP_TEXT_BYTES = 3 * 2**20
 SEGMENT_EDGES = 128
 SEEDS = (1, 2, 3, 4)
 
-_GROUPS_PER_TASK = 6
 _SPANS_PER_ROW = 1024
 _TRACK = ["doc_id", "source_id", "shift"]
 _NO_SOURCE = -1
@@ -65,16 +57,13 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     return _verified_spans(unique_documents(texts(documents)), window_words)
 
 
-def repeated_edges(
-    rows: DataFrame, window_words: int, seed: int, group_text_bytes: int = GROUP_TEXT_BYTES
-) -> DataFrame:
+def repeated_edges(rows: DataFrame, window_words: int, seed: int) -> DataFrame:
     """``doc_id`` and ``start`` of each window that also starts at ``start + shift`` of ``source_id``.
 
     A batch settles its own repeats first and deals them out by position, so even the commonest
     edge sends its group only one record per batch. Groups are folded portion by portion.
     """
-    tasks = task_count(rows, text_bytes(rows), group_text_bytes * _GROUPS_PER_TASK)
-    groups = tasks * _GROUPS_PER_TASK
+    groups = parcels.group_count(rows, text_bytes(rows), GROUP_TEXT_BYTES)
 
     def crossings(batches: Batches) -> Iterator[np.ndarray]:
         for batch in slices(batches):
@@ -104,8 +93,9 @@ def repeated_edges(
                 firsts = np.delete(firsts, later, axis=1)
 
     # Sorted, so that a task that is run again forms the same batches.
-    sent = parcels.send(rows.sortWithinPartitions("doc_id"), crossings, groups, tasks)
-    return map_batches(sent, settle, "doc_id long, source_id long, shift long, start long")
+    sent = parcels.address(rows.sortWithinPartitions("doc_id"), crossings, groups)
+    schema = "doc_id long, source_id long, shift long, start long"
+    return map_batches(parcels.deliver(sent, groups), settle, schema)
 
 
 def compact_paths(edges: DataFrame, window_words: int) -> DataFrame:

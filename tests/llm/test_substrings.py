@@ -73,8 +73,8 @@ def test_records_reach_their_groups_in_several_hops(spark):
         for batch in batches:
             yield np.stack([batch["id"].to_numpy() % 50, batch["id"].to_numpy()])
 
-    sent = parcels.send(spark.range(1000, numPartitions=3), records, groups=50, tasks=4, fan_out=4)
-    rows = sent.selectExpr("*", "spark_partition_id() AS task").collect()
+    sent = parcels.address(spark.range(1000, numPartitions=3), records, groups=50, fan_out=4)
+    rows = parcels.deliver(sent, 50).selectExpr("*", "spark_partition_id() AS task").collect()
     arrived = [(value, row.group) for row in rows for value in parcels.unpack(row.parcel)[1]]
     assert sorted(arrived) == [(value, value % 50) for value in range(1000)]
     assert len({(row.group, row.task) for row in rows}) == 50
