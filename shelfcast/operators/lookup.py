@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,13 +26,19 @@ SHARES = 10_000
 MAX_PIECE_ROWS = 2_000_000
 
 _HEAVY_KEY_BYTES = 16
+_FEW_KEYS = 1000
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a measured table is broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def measured(df: DataFrame, purpose: str) -> DataFrame:
     """Store one side of a join, and mark it for broadcast if its measured size allows that."""
     table = stored(df, purpose)
     size = table.agg(_total_bytes(table)).first()[0] or 0
-    return F.broadcast(table) if size <= _broadcast_limit(table) else table
+    return F.broadcast(table) if size <= broadcast_limit(df.sparkSession) else table
 
 
 def piece_rows(total_rows: int) -> int:
@@ -56,6 +62,18 @@ class Lookup:
         size, rows = table.agg(_total_bytes(table), F.sum(GROUP_ROWS)).first()
         return cls(table, tuple(keys), size or 0, rows or 0)
 
+    @classmethod
+    def of_summary(cls, statistics: DataFrame, keys: Sequence[str] | None = None) -> "Lookup":
+        """``of`` for statistics that are cheap to compute; by default the first column is the key.
+
+        If the keys turn out to be few, the table is simply kept, which saves storing and rereading it.
+        """
+        keys, head = keys or statistics.columns[:1], statistics.limit(_FEW_KEYS + 1).toArrow()
+        if len(head) > _FEW_KEYS:
+            return cls.of(statistics, keys)
+        table = statistics.sparkSession.createDataFrame(head, statistics.schema)
+        return cls(table, tuple(keys), head.nbytes, sum(head[GROUP_ROWS].to_pylist()))
+
     @classmethod
     def aggregate(cls, df: DataFrame, keys: Sequence[str], *statistics: Column) -> "Lookup":
         """Aggregate ``df`` per key. Rows with a null key belong to no group."""
@@ -65,7 +83,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the measured size allows a broadcast."""
-        return self.size_bytes <= _broadcast_limit(self.table)
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics to every row; they are null where the row's key has none."""
@@ -113,10 +131,6 @@ class Lookup:
         return left.join(right.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 
-def _broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def _total_bytes(df: DataFrame) -> Column:
     return F.sum(F.expr(" + ".join(_bytes_sql(quoted(f.name), f.dataType) for f in df.schema)))
 

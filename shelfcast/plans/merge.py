@@ -28,9 +28,10 @@ class TrainingTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = ddl(LABELLED | _PRECEDENCE)
-        self._rows = KeyedTable(spark, f"{folder}/rows", f"{columns}, initial boolean", _current)
+        rows, rejected = f"{columns}, initial boolean", f"{columns}, {REASON} string"
+        self._rows = KeyedTable(spark, f"{folder}/rows", rows, PAIR_KEY, _current)
         self._quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", f"{columns}, {REASON} string", DataFrame.distinct
+            spark, f"{folder}/quarantine", rejected, ["is_report", "id"], DataFrame.distinct
         )
 
     def load_initial(self, train: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 ROW_ID = "row_id"
+LINE_KEY = "line_key"
 SOURCE = "source"
 SALES = "item_outlet_sales"
 TRAIN = "train"

@@ -3,65 +3,106 @@
 Every batch has its own folder, which counts only once a marker has been written after its data. A
 job that stops halfway leaves the table as it was, and a batch that is sent again is ignored. A
 table has one writer at a time.
+
+Folders are compacted in tiers: a batch that would be the ``compact_every``-th of its tier takes
+the others in, and moves up a tier. So both the number of folders to read and the number of times
+that a row is rewritten grow only with the logarithm of the number of batches.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.lookup import broadcast_limit
 from shelfcast.operators.tables import local_table
 from shelfcast.runtime import files
 from shelfcast.schema import ddl
 
+COMPACT_EVERY = 16
+
 _MARKER = "_COMPLETE"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_KEY_HASH_BYTES = 16
+
+
+class _Folder(NamedTuple):
+    """The batches from ``first`` to ``last``."""
+
+    last: int
+    first: int
+    tier: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}-{self.first:012d}-{self.tier}"
 
 
 class AppendTable:
     """The rows of all complete batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, compact_every: int = COMPACT_EVERY
+    ):
+        if compact_every < 2:
+            raise ValueError(f"compacting takes at least two folders, not {compact_every}")
+        self.spark, self.path, self.schema, self.compact_every = spark, path, schema, compact_every
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, unless it is already complete."""
-        self._write(rows, _folder_name(batch, _CHANGES))
+        """Add a batch, unless it or a later one is already complete."""
+        live, taken, tier = self._live_folders(), [], 0
+        if live and batch <= live[-1].last:
+            return
+        others = self.compact_every - 1
+        while [folder.tier for folder in live[-others:]] == [tier] * others:
+            live, taken, tier = live[:-others], live[-others:] + taken, tier + 1
+        path = f"{self.path}/{_Folder(batch, taken[0].first if taken else batch, tier).name}"
+        content = self._read(taken).unionByName(rows) if taken else rows
+        self._reduce(content).write.parquet(path, mode="overwrite")
+        files.write_bytes(self.spark, f"{path}/{_MARKER}", b"")
 
     def read(self) -> DataFrame:
         """The table as of now."""
-        return self._read(list(self._newest_first()))
+        return self._read(self._live_folders())
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch, or 0."""
-        return next((_batch_of(folder) + 1 for folder in self._newest_first()), 0)
+        return max((folder.last + 1 for folder in self._live_folders()), default=0)
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, for the storage's retention job to expire."""
+        live = self._live_folders()
+        older = [folder for folder in self._folders() if live and folder < live[-1]]
+        return [f"{self.path}/{folder.name}" for folder in older if folder not in live]
 
-    def _newest_first(self) -> Iterator[str]:
-        return filter(self._is_complete, reversed(files.names_in(self.spark, self.path)))
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _is_complete(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{folder}/{_MARKER}")
+    def _folders(self) -> list[_Folder]:
+        return [_Folder(*map(int, name.split("-"))) for name in files.names_in(self.spark, self.path)]
+
+    def _live_folders(self) -> list[_Folder]:
+        """Oldest first. Only folders that no later one has taken in are checked for a marker."""
+        live = []
+        for folder in reversed(self._folders()):
+            needed = not live or folder.last < live[0].first
+            if needed and files.exists(self.spark, f"{self.path}/{folder.name}/{_MARKER}"):
+                live.insert(0, folder)
+        return live
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if not self._is_complete(folder):
-            rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-            files.write_bytes(self.spark, f"{self.path}/{folder}/{_MARKER}", b"")
-
 
 class KeyedTable(AppendTable):
     """One row per key, where ``merge`` reduces any rows of the table's schema to one per key.
 
     ``merge`` must give the same result in whatever order and portions it sees the rows, as sums
     and maxima do. An upsert then only has to store its own merged changes, so its cost does not
-    grow with the table. Readers merge the latest snapshot with the changes since, and every
-    ``snapshot_every`` batches an upsert writes that result as a new snapshot.
+    grow with the table.
     """
 
     def __init__(
@@ -69,39 +110,33 @@ class KeyedTable(AppendTable):
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 16,
+        compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(spark, path, schema)
-        self.merge, self.snapshot_every = merge, snapshot_every
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Upsert a batch, unless it or a later one is already complete."""
-        live = self._live_folders()
-        if live and batch <= _batch_of(live[-1]):
-            return
-        if live and len(live) < self.snapshot_every:
-            self._write(self.merge(rows), _folder_name(batch, _CHANGES))
-        else:
-            merged = self.merge(self._read(live).unionByName(rows))
-            self._write(merged, _folder_name(batch, _SNAPSHOT))
+        super().__init__(spark, path, schema, compact_every)
+        self.keys, self.merge = keys, merge
 
     def read(self) -> DataFrame:
-        live = self._live_folders()
-        return self.merge(self._read(live)) if len(live) > 1 else self._read(live)
+        """The oldest folder merged with the changes since.
 
-    def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced, for the storage's retention job to expire."""
+        While the changed keys are few enough to broadcast, only their rows are shuffled.
+        """
         live = self._live_folders()
-        return [f"{self.path}/{folder}" for folder in self._newest_first() if folder < live[0]]
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for folder in self._newest_first():
-            live.insert(0, folder)
-            if folder.endswith(_SNAPSHOT):
-                break
-        return live
+        if len(live) < 2:
+            return self._read(live)
+        base, changes = self._read(live[:1]), self._read(live[1:])
+        if changes.count() * _KEY_HASH_BYTES > broadcast_limit(self.spark):
+            return self.merge(base.union(changes))
+        key_hash = F.xxhash64(*self.keys)
+        changed = F.broadcast(changes.select(key_hash.alias("_changed")))
+        touched, untouched = (
+            base.join(changed, key_hash == F.col("_changed"), how) for how in ("semi", "anti")
+        )
+        return untouched.unionByName(self.merge(touched.union(changes)))
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows)
 
 
 def summed_table(
@@ -112,12 +147,4 @@ def summed_table(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
 
-    return KeyedTable(spark, path, ddl({**keys, **sums}), add_up)
-
-
-def _folder_name(batch: int, kind: str) -> str:
-    return f"{batch:012d}-{kind}"
-
-
-def _batch_of(folder: str) -> int:
-    return int(folder.split("-")[0])
+    return KeyedTable(spark, path, ddl({**keys, **sums}), list(keys), add_up)

@@ -9,13 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import SALES, SOURCE, TEST, TRAIN, ddl
 from shelfcast.sources.batch_tables import AppendTable
-from shelfcast.sources.csv_scan import (
-    FILE_NAME,
-    REJECTED_COLUMNS,
-    ROW_COLUMNS,
-    parse_lines,
-    read_lines,
-)
+from shelfcast.sources.csv_lines import FILE_NAME, CsvFiles, read_lines
+from shelfcast.sources.csv_scan import REJECTED_COLUMNS, ROW_COLUMNS, parse_files
 from shelfcast.streaming.job import StreamJob
 
 _EXPORT_SCHEMA = f"{FILE_NAME} string, {SOURCE} string"
@@ -37,7 +32,7 @@ class CsvIngest(StreamJob):
         return read_lines(reader, inbox)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        scan = parse_lines(batch, self._inbox)
+        scan = parse_files(CsvFiles.of_batch(batch, self._inbox))
         additions = [
             (self.training, scan.rows.where(F.col(SOURCE) == TRAIN)),
             (self.scoring, scan.rows.where(F.col(SOURCE) == TEST)),

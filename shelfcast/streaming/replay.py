@@ -12,7 +12,7 @@ from shelfcast.operators.ranks import with_position
 from shelfcast.runtime import files
 from shelfcast.runtime.scratch import scratch_folder
 from shelfcast.sources.csv_archive import restore_exports
-from shelfcast.sources.csv_scan import FILE_NAME
+from shelfcast.sources.csv_lines import FILE_NAME
 from shelfcast.streaming.job import StreamJob
 
 

@@ -53,7 +53,9 @@ class LatestPredictions(StreamJob):
         super().__init__(spark, folder)
         self.model = model
         latest = partial(latest_per_key, keys=PAIR_KEY, order_by=["requested_at", "request_id"])
-        self.predictions = KeyedTable(spark, f"{folder}/predictions", ddl(_DATED_ANSWER), latest)
+        self.predictions = KeyedTable(
+            spark, f"{folder}/predictions", ddl(_DATED_ANSWER), PAIR_KEY, latest
+        )
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return messages(reader, inbox, REQUESTS).dropna(subset=list(PAIR_KEY))

@@ -1,11 +1,15 @@
 """Comparing results with SQL, and reading plans."""
 
+import itertools
 import math
 from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+
+from shelfcast.runtime import files
 
 TABLES = ("train_rows", "test_rows", "csv_lines", "score_requests", "sales_reports")
 
@@ -26,6 +30,22 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_in_write(number):
+    """Let the small file with that number, from 0, be written only halfway, and then stop the job."""
+    write, numbers = files.write_bytes, itertools.count()
+
+    def write_or_stop(spark, path, content):
+        stops = next(numbers) == number
+        write(spark, path, content[: len(content) // 2] if stops else content)
+        if stops:
+            raise InterruptedError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_bytes", write_or_stop)
+        yield
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -41,7 +61,8 @@ def rows_of(table):
     def order(row):
         plain = [value for value in row if not isinstance(value, list)]
         exact = [repr(value) for value in plain if not isinstance(value, float)]
-        return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in plain]
+        rounded = [f"{value:.6e}" if isinstance(value, float) else "" for value in plain]
+        return exact, rounded, repr(row)
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 

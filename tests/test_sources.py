@@ -13,10 +13,12 @@ from shelfcast.queries.loading import CSV_INFER_TYPES_SQL, CSV_SCAN_SQL, MERGE_S
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
 from shelfcast.sources.csv_archive import restore_exports
 from shelfcast.sources.csv_export import read_export, write_export
-from shelfcast.sources.csv_scan import infer_types, scan_csv
+from shelfcast.sources.csv_infer import UntypedExports, infer_types
+from shelfcast.sources.csv_lines import CsvFiles, peek
+from shelfcast.sources.csv_scan import scan_csv
 from shelfcast.sources.tables import read_table
 from tests.made_up_tables import EXPORTS
-from tests.support import assert_same_rows, rows_of, run_sql, settings, table, values
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings, table, values
 
 
 def test_plain_files_are_read_each_by_its_own_header(spark, tmp_path):
@@ -68,6 +70,44 @@ def test_an_export_restored_in_parts_reads_the_same(spark, odd_tables, tmp_path)
     assert_same_rows(infer_types(spark, str(tmp_path)), run_sql(odd_tables, CSV_INFER_TYPES_SQL))
 
 
+def test_parts_keep_the_order_and_the_keys_of_their_lines(spark, tmp_path):
+    lines = [(7 * n, "train.csv", str(n) if n else "Item_MRP") for n in range(40)]
+    archive = table(spark, "line_id bigint, file_name string, line_text string", *lines[::-1])
+    restore_exports(archive, str(tmp_path / "whole"))
+    restore_exports(archive, str(tmp_path / "cut"), lines_per_part=3)
+    whole, cut = (scan_csv(spark, str(tmp_path / name)).numbered_rows() for name in ("whole", "cut"))
+    assert cut.where("row_id = item_mrp").count() == 39
+    assert_same_rows(cut, whole)
+
+
+def test_finding_headers_reads_one_line_per_file(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(f"{name}\n" + "1\n" * 50_000)
+    (tmp_path / "empty.csv").touch()
+    assert sorted(text for *_, text in peek(spark, str(tmp_path))) == ["a", "b", "c"]
+    assert scan_csv(spark, str(tmp_path / "empty.csv")).rows.count() == 0
+
+
+def test_lines_are_not_shuffled_however_many_files_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.csv_lines.DEFAULT_BROADCAST_BYTES", 2**22)
+    (tmp_path / "a.csv").write_text("x\n1\n2\n")
+    found = CsvFiles.in_folder(spark, str(tmp_path))
+    others = {f"file:{tmp_path}/{n}.csv": f"layout{n % 50}" for n in range(100_000)}
+    lines = CsvFiles(found.lines, found.folder, found.first_lines | others).split()
+    assert "Exchange hashpartitioning" not in plan_of(lines) and "Union" in plan_of(lines)
+    assert values(lines, "fields") == [["x"], ["1"], ["2"]]
+
+
+def test_every_column_of_an_untyped_export_is_kept(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('id,ID,,"a.b, `c`"\n1,7.50,x,2\n2,n/a,7.50,3\n"\n')
+    stored = UntypedExports.read(spark, str(tmp_path / "in")).write(str(tmp_path / "out"))["a.csv"]
+    names, kinds = ["id", "ID_2", "_3", "a.b, `c`"], ["bigint", "double", "string", "bigint"]
+    assert stored.dtypes == list(zip(names, kinds))
+    assert rows_of(stored) == [(1, 7.5, "x", 2), (2, None, "7.50", 3)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("a.csv", '"', "quoting")]
+
+
 def test_an_export_round_trips_awkward_values(spark, tmp_path):
     texts = [" a ", " ", "\t", '"', '""', '"a"', 'a,"b', "\\"]
     texts += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n"]
@@ -102,9 +142,9 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert stored.read().count() == 12
 
 
-def test_snapshots_change_nothing_but_the_folders_read(spark, tmp_path):
+def test_compaction_changes_nothing_but_the_folders_read(spark, tmp_path):
     latest = partial(latest_per_key, keys=["k"], order_by=["t"])
-    stored = KeyedTable(spark, str(tmp_path), "k int, t int", latest, snapshot_every=2)
+    stored = KeyedTable(spark, str(tmp_path), "k int, t int", ["k"], latest, compact_every=3)
     for batch, change in enumerate([(1, 5), (2, 1), (1, 3), (2, 7)]):
         stored.append(table(spark, "k int, t int", change), batch)
     stored.append(table(spark, "k int, t int", (1, 99)), 2)
@@ -112,6 +152,30 @@ def test_snapshots_change_nothing_but_the_folders_read(spark, tmp_path):
     assert len(stored.superseded()) == 2
 
 
+def test_appended_batches_compact_in_tiers(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), "id bigint", compact_every=2)
+    for batch in range(7):
+        stored.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert sorted(values(stored.read(), "id")) == list(range(7))
+    assert len({path.rsplit("/", 2)[1] for path in stored.read().inputFiles()}) == 3
+
+
+def test_a_read_after_a_small_upsert_shuffles_only_the_changed_keys(spark, tmp_path):
+    merged = []
+
+    def add_up(rows):
+        merged.append(rows)
+        return rows.groupBy("k").sum("n").toDF("k", "n")
+
+    stored = KeyedTable(spark, str(tmp_path), "k bigint, n bigint", ["k"], add_up)
+    stored.append(spark.range(1000).selectExpr("nullif(id, 0) AS k", "1L AS n"), 0)
+    stored.append(table(spark, "k bigint, n bigint", (None, 5), (7, 5), (1000, 5)), 1)
+    current = stored.read()
+    assert merged[-1].count() == 5 and plan_of(current).count("Exchange hashpartitioning") == 1
+    assert current.count() == 1001
+    assert rows_of(current.where("n > 1")) == [(1000, 5), (7, 6), (None, 6)]
+
+
 def test_reports_merge_alike_in_any_batches_or_twice(spark, odd_tables, tmp_path):
     train = read_table(spark, odd_tables, "train_rows")
     reports = read_table(spark, odd_tables, "sales_reports")
