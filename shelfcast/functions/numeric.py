@@ -33,11 +33,16 @@ def edges_below(column: Column, edges: Sequence[float]) -> Column:
     return count
 
 
-def fixed_bins(column: Column, edges: Sequence[float]) -> Column:
-    """The number of the band ``(low, high]`` that holds the value, or null outside all bands."""
-    if len(edges) < 2 or any(low >= high for low, high in pairwise(edges)):
+def fixed_bins(
+    column: Column, edges: Sequence[float], labels: Sequence[str] | None = None
+) -> Column:
+    """The number or label of the band ``(low, high]`` that holds the value; null outside all bands."""
+    if len(edges) < 2 or not all(low < high for low, high in pairwise(edges)):
         raise ValueError(f"bands need at least two rising edges, not {list(edges)}")
-    return F.when((column > edges[0]) & (column <= edges[-1]), edges_below(column, edges[1:-1]))
+    if labels is not None and len(labels) != len(edges) - 1:
+        raise ValueError(f"{len(edges)} edges need {len(edges) - 1} labels, not {len(labels)}")
+    number = F.when((column > edges[0]) & (column <= edges[-1]), edges_below(column, edges[1:-1]))
+    return number if labels is None else F.get(F.lit(list(labels)), number)
 
 
 def log_transform(column: Column, where: Column | None = None) -> Column:

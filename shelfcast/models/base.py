@@ -12,7 +12,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = "features"
@@ -31,18 +31,24 @@ class RegressionModel(Model):
         super().__init__()
 
     @abstractmethod
-    def prediction(self, spark: SparkSession) -> Column:
-        """The prediction for the row's ``features``, or null if those are null."""
+    def add_prediction(self, rows: DataFrame, out: str) -> DataFrame:
+        """Add the column ``out``: the prediction for the row's ``features``, or null without any."""
 
     @classmethod
-    def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
-        """For each row, the prediction of the model whose place is in the column ``choice``."""
-        chosen = F.col(choice)
-        cases = [F.when(chosen == at, model.prediction(spark)) for at, model in enumerate(models)]
-        return F.coalesce(*cases)
+    def add_chosen_prediction(
+        cls, rows: DataFrame, out: str, models: Sequence[Self], choice: str
+    ) -> DataFrame:
+        """Add, for each row, the prediction of the model whose place is in the column ``choice``."""
+        each = [f"_by_model_{place}" for place in range(len(models))]
+        for name, model in zip(each, models):
+            rows = model.add_prediction(rows, name)
+        return rows.withColumn(out, F.get(F.array(*each), choice)).drop(*each)
+
+    def release(self) -> None:
+        """Free what scoring has left on the executors. The model stays usable."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(PREDICTION, self.prediction(dataset.sparkSession))
+        return self.add_prediction(dataset, PREDICTION)
 
 
 class Regressor(Estimator):

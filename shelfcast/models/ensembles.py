@@ -3,8 +3,9 @@
 from abc import abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.base import (
@@ -17,6 +18,7 @@ from shelfcast.models.base import (
 )
 from shelfcast.models.folds import Folds, fit_members, predict_out_of_fold, prediction_column
 from shelfcast.models.linear import LinearModel, LinearRegressor, Ridge
+from shelfcast.runtime.scratch import quoted
 
 
 def rank_weights(count: int, base: float = 1.0, step: float = 0.5) -> list[float]:
@@ -35,15 +37,21 @@ class EnsembleModel(RegressionModel):
     def blend(self) -> LinearModel:
         """What makes one prediction out of those of the members, in their order."""
 
-    def prediction(self, spark: SparkSession) -> Column:
-        return self._blended(member.prediction(spark) for member in self.members.values())
+    def add_prediction(self, rows: DataFrame, out: str) -> DataFrame:
+        each = [f"_{out}_{place}" for place in range(len(self.members))]
+        return self._add_all(rows, each, out).drop(*each)
+
+    def release(self) -> None:
+        for member in self.members.values():
+            member.release()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        each = {
-            prediction_column(name): member.prediction(dataset.sparkSession)
-            for name, member in self.members.items()
-        }
-        return dataset.withColumns(each).withColumn(PREDICTION, self._blended(map(F.col, each)))
+        return self._add_all(dataset, list(map(prediction_column, self.members)), PREDICTION)
+
+    def _add_all(self, rows: DataFrame, each: Sequence[str], out: str) -> DataFrame:
+        for name, member in zip(each, self.members.values()):
+            rows = member.add_prediction(rows, name)
+        return rows.withColumn(out, self._blended(F.col(quoted(name)) for name in each))
 
     def _blended(self, predictions: Iterable[Column]) -> Column:
         terms = zip(predictions, self.blend.coefficients, strict=True)
@@ -103,8 +111,10 @@ class Stacking(Regressor):
     def fit_folds(self, data: TrainingSet, folds: Folds) -> StackingModel:
         """Stack over folds that ``data`` already has, reusing any members it has fitted."""
         fitted = fit_members(data, self.members, [folds.whole, *folds.complements])
-        inputs = F.array(*map(prediction_column, self.members)).alias(FEATURES)
+        inputs = F.array(*(quoted(prediction_column(name)) for name in self.members)).alias(FEATURES)
         combiner = self.combiner.fit(
             predict_out_of_fold(data, folds, self.members).select(inputs, LABEL)
         )
+        for model in chain(*fitted.values()):
+            model.release()
         return StackingModel({name: models[0] for name, models in fitted.items()}, combiner)

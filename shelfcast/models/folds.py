@@ -59,11 +59,10 @@ def predict_out_of_fold(
     data: TrainingSet, folds: Folds, members: Mapping[str, Regressor]
 ) -> DataFrame:
     """The folded rows, with their ``fold`` and each member's prediction from the other folds."""
-    predictions = {
-        prediction_column(name): type(models[0]).prediction_by(data.spark, models, "fold")
-        for name, models in fit_members(data, members, folds.complements).items()
-    }
-    return data.rows.where(folds.inside).withColumn("fold", folds.number).withColumns(predictions)
+    rows = data.rows.where(folds.inside).withColumn("fold", folds.number)
+    for name, models in fit_members(data, members, folds.complements).items():
+        rows = type(models[0]).add_chosen_prediction(rows, prediction_column(name), models, "fold")
+    return rows
 
 
 def out_of_fold(rows: DataFrame, members: Mapping[str, Regressor], count: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import batched
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.base import FEATURES, RegressionModel, Regressor, TrainingSet
@@ -28,13 +28,16 @@ class LinearModel(RegressionModel):
     intercept: float
     coefficients: list[float]
 
-    def prediction(self, spark: SparkSession) -> Column:
-        return _weighted_sum(*self._parameters())
+    def add_prediction(self, rows: DataFrame, out: str) -> DataFrame:
+        return rows.withColumn(out, _weighted_sum(*self._parameters()))
 
     @classmethod
-    def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
+    def add_chosen_prediction(
+        cls, rows: DataFrame, out: str, models: Sequence[Self], choice: str
+    ) -> DataFrame:
         alternatives = zip(*(model._parameters() for model in models))
-        return _weighted_sum(*(f"get(array({', '.join(each)}), {choice})" for each in alternatives))
+        chosen = (f"get(array({', '.join(each)}), {choice})" for each in alternatives)
+        return rows.withColumn(out, _weighted_sum(*chosen))
 
     def _parameters(self) -> list[str]:
         return [f"double('{value}')" for value in (self.intercept, *self.coefficients)]

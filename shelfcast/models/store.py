@@ -1,16 +1,18 @@
-"""Saving fitted regressors as JSON and Parquet, so that loading one never runs stored code."""
+"""Saving fitted regressors as JSON and Parquet. No code is stored, only the names of classes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from shelfcast.models.base import RegressionModel
 from shelfcast.models.ensembles import StackingModel, VotingModel
 from shelfcast.models.linear import LinearModel
+from shelfcast.models.outside import OutsideModel
 from shelfcast.models.trees import Tree, TreeEnsembleModel
-from shelfcast.runtime import files
+from shelfcast.runtime.versions import add_version, current_version
 
 _TREE_SCHEMA = pa.schema(
     {
@@ -24,27 +26,29 @@ _TREE_SCHEMA = pa.schema(
 )
 
 
-def save_regressor(spark: SparkSession, model: RegressionModel, path: str) -> None:
-    """Store a model in a folder, in place of an earlier one.
+def save_regressor(spark: SparkSession, model: RegressionModel, path: str, **notes: Any) -> None:
+    """Store a model, with any ``notes`` about it, as the current version of a folder.
 
-    The description is written last, so a save that stops halfway never leaves a mix of two models.
+    Until the save is complete, the model that was there before stays the one that is loaded.
     """
-    trees: list[Tree] = []
-    description = _describe(model, trees)
-    if trees or files.exists(spark, f"{path}/trees"):
-        files.write_json(spark, f"{path}/regressor.json", None)
-        rows = [{"number": number, **tree._asdict()} for number, tree in enumerate(trees)]
-        table = spark.createDataFrame(pa.Table.from_pylist(rows, _TREE_SCHEMA))
-        table.write.parquet(f"{path}/trees", mode="overwrite")
-    files.write_json(spark, f"{path}/regressor.json", {"trees": len(trees), "model": description})
 
+    def write(folder: str) -> dict[str, Any]:
+        trees: list[Tree] = []
+        description = _describe(model, trees, f"{folder}/model")
+        if trees:
+            rows = [{"number": number, **tree._asdict()} for number, tree in enumerate(trees)]
+            table = spark.createDataFrame(pa.Table.from_pylist(rows, _TREE_SCHEMA))
+            table.write.parquet(f"{folder}/trees")
+        return {"trees": len(trees), "model": description, "notes": notes}
 
-def load_regressor(spark: SparkSession, path: str) -> RegressionModel:
-    """Read the model that ``save_regressor`` stored."""
-    saved = files.read_json(spark, f"{path}/regressor.json")
-    if saved is None:
-        raise FileNotFoundError(f"no complete regressor is saved in {path}")
-    return _restore(saved["model"], _read_trees(spark, f"{path}/trees") if saved["trees"] else [])
+    add_version(spark, path, write)
+
+
+def load_regressor(spark: SparkSession, path: str) -> tuple[RegressionModel, dict[str, Any]]:
+    """The model that ``save_regressor`` last completed, and its notes."""
+    folder, saved = current_version(spark, path)
+    trees = _read_trees(spark, f"{folder}/trees") if saved["trees"] else []
+    return _restore(saved["model"], trees, f"{folder}/model"), saved["notes"]
 
 
 def _read_trees(spark: SparkSession, path: str) -> list[Tree]:
@@ -55,8 +59,15 @@ def _read_trees(spark: SparkSession, path: str) -> list[Tree]:
     ]
 
 
-def _describe(model: RegressionModel, trees: list[Tree]) -> dict[str, Any]:
-    """The model as JSON. Its trees are added to ``trees`` and named by their range there."""
+def _describe(model: RegressionModel, trees: list[Tree], folder: str) -> dict[str, Any]:
+    """The model as JSON. Trees are added to ``trees``; an outside model writes itself a folder."""
+
+    def each(members: Mapping[str, RegressionModel]) -> dict[str, Any]:
+        return {
+            name: _describe(member, trees, f"{folder}/{place}")
+            for place, (name, member) in enumerate(members.items())
+        }
+
     match model:
         case LinearModel(intercept, coefficients):
             return {"kind": "linear", "intercept": intercept, "coefficients": coefficients}
@@ -64,25 +75,31 @@ def _describe(model: RegressionModel, trees: list[Tree]) -> dict[str, Any]:
             trees.extend(own)
             span = [len(trees) - len(own), len(trees)]
             return {"kind": "trees", "start": start, "weight": weight, "range": span}
+        case OutsideModel(pipeline, width):
+            pipeline.save(folder)
+            return {"kind": "outside", "width": width}
         case VotingModel(members, weights):
-            described = {name: _describe(member, trees) for name, member in members.items()}
-            return {"kind": "voting", "members": described, "weights": list(weights)}
+            return {"kind": "voting", "members": each(members), "weights": list(weights)}
         case StackingModel(members, combiner):
-            described = {name: _describe(member, trees) for name, member in members.items()}
-            on_top = _describe(combiner, trees)
-            return {"kind": "stacking", "members": described, "combiner": on_top}
+            on_top = _describe(combiner, trees, folder)
+            return {"kind": "stacking", "members": each(members), "combiner": on_top}
     raise TypeError(f"a {type(model).__name__} cannot be saved")
 
 
-def _restore(saved: dict[str, Any], trees: Sequence[Tree]) -> RegressionModel:
-    members = {name: _restore(member, trees) for name, member in saved.get("members", {}).items()}
+def _restore(saved: dict[str, Any], trees: Sequence[Tree], folder: str) -> RegressionModel:
+    members = {
+        name: _restore(member, trees, f"{folder}/{place}")
+        for place, (name, member) in enumerate(saved.get("members", {}).items())
+    }
     match saved["kind"]:
         case "linear":
             return LinearModel(saved["intercept"], saved["coefficients"])
         case "trees":
             return TreeEnsembleModel(saved["start"], saved["weight"], trees[slice(*saved["range"])])
+        case "outside":
+            return OutsideModel(PipelineModel.load(folder), saved["width"])
         case "voting":
             return VotingModel(members, saved["weights"])
         case "stacking":
-            return StackingModel(members, _restore(saved["combiner"], trees))
+            return StackingModel(members, _restore(saved["combiner"], trees, folder))
     raise ValueError(f"unknown kind of model: {saved['kind']}")

@@ -72,12 +72,23 @@ class TreeEnsembleModel(RegressionModel):
         """The number of leaves of the largest tree."""
         return max((tree.leaves for tree in self.trees), default=0)
 
-    def prediction(self, spark: SparkSession) -> Column:
-        return _scorer([self._broadcast(spark)])(FEATURES, F.lit(0))
+    @property
+    def size_bytes(self) -> int:
+        """The memory that the trees take in a worker."""
+        return sum(array.nbytes for tree in self.trees for array in tree[:4])
+
+    def add_prediction(self, rows: DataFrame, out: str) -> DataFrame:
+        return rows.withColumn(out, _scorer(rows.sparkSession, [self])(FEATURES, F.lit(0)))
 
     @classmethod
-    def prediction_by(cls, spark: SparkSession, models: Sequence[Self], choice: str) -> Column:
-        return _scorer([model._broadcast(spark) for model in models])(FEATURES, choice)
+    def add_chosen_prediction(
+        cls, rows: DataFrame, out: str, models: Sequence[Self], choice: str
+    ) -> DataFrame:
+        return rows.withColumn(out, _scorer(rows.sparkSession, models)(FEATURES, choice))
+
+    def release(self) -> None:
+        for broadcast in self._broadcasts.values():
+            broadcast.unpersist()
 
     def staged_rmse(self, rows: DataFrame, by: str) -> DataFrame:
         """The ``rmse`` per value of a text column, for the model cut to each number of ``trees``.
@@ -94,17 +105,23 @@ class TreeEnsembleModel(RegressionModel):
     def _broadcast(self, spark: SparkSession) -> Broadcast:
         context = spark.sparkContext
         if context.applicationId not in self._broadcasts:
-            size = sum(array.nbytes for tree in self.trees for array in tree[:4])
-            if size > MAX_MODEL_BYTES:
-                raise ValueError(f"trees of {size:,} bytes are too large to send to every executor")
+            check_broadcast(self.size_bytes)
             ship_package(spark)
             content = self.start, self.weight, self.trees
             self._broadcasts[context.applicationId] = context.broadcast(content)
         return self._broadcasts[context.applicationId]
 
 
-def _scorer(models: Sequence[Broadcast]) -> Callable[..., Column]:
+def check_broadcast(size_bytes: int) -> None:
+    """Stop if trees that one task needs at once are too large to send to every executor."""
+    if size_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"trees of {size_bytes:,} bytes are too large to send to every executor")
+
+
+def _scorer(spark: SparkSession, ensembles: Sequence[TreeEnsembleModel]) -> Callable[..., Column]:
     """A function of the features and of the place of the model that is to score them."""
+    check_broadcast(sum(model.size_bytes for model in ensembles))
+    models = [model._broadcast(spark) for model in ensembles]
 
     @F.arrow_udf("double")
     def tree_prediction(features: pa.Array, choice: pa.Array) -> pa.Array:

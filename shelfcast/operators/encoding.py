@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import constant, map_codes
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
 from shelfcast.operators.ranks import with_position
-from shelfcast.runtime.scratch import collect_bounded
 
-# Every level widens every row by one indicator, so their number has to stay modest.
-MAX_INDICATORS = 10_000
+# Every level widens every row by one indicator, so a job stops rather than build more than this.
+INDICATORS_SETTING = "spark.shelfcast.maxIndicators"
+DEFAULT_MAX_INDICATORS = 10_000
 
 
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,13 +22,22 @@ def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     levels = Lookup.aggregate(_values(df, columns), ["column", "level"])
     numbered = with_position(levels.table, levels.keys, "position")
-    counts = dict(numbered.groupBy("column").count().collect())
+    firsts = dict(numbered.groupBy("column").agg(F.min("position")).collect())
+    code = F.col("position") - map_codes(F.col("column"), firsts, "bigint")
+    return attach_codes(df, replace(levels, table=numbered.withColumn("code", code)), columns)
+
+
+def attach_codes(df: DataFrame, levels: Lookup, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_encoded`` from a table of each ``column``, ``level`` and ``code``.
+
+    Null takes the code after the last level, and a level that the table lacks gets null.
+    """
+    counts = dict(levels.table.groupBy("column").count().collect())
     for name in columns:
-        first = sum(count for other, count in counts.items() if other < name)
-        codes = numbered.where(F.col("column") == name).select(
-            F.col("level").alias(name), (F.col("position") - first).alias("_code"), GROUP_ROWS
+        codes = levels.table.where(F.col("column") == name).select(
+            F.col("level").alias(name), F.col("code").alias("_code"), GROUP_ROWS
         )
-        code = F.coalesce("_code", F.lit(counts.get(name, 0))).cast("int")
+        code = F.when(F.isnull(name), counts.get(name, 0)).otherwise(F.col("_code")).cast("int")
         coded = replace(levels, table=codes, keys=(name,)).attach(df)
         df = coded.withColumn(f"{name}_encoded", code).drop("_code")
     return df
@@ -46,7 +55,15 @@ class OneHot:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHot":
         """Find the levels of all the columns in one pass."""
-        found = collect_bounded(_values(df, columns).distinct(), MAX_INDICATORS, "levels")
+        return cls.of_levels(_values(df, columns).distinct(), columns)
+
+    @classmethod
+    def of_levels(cls, levels: DataFrame, columns: Sequence[str]) -> "OneHot":
+        """From a table of each distinct ``column`` and ``level``. No level is ever left out."""
+        limit = int(levels.sparkSession.conf.get(INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
+        found = levels.where(F.col("column").isin(*columns)).take(limit + 1)
+        if len(found) > limit:
+            raise ValueError(f"too many levels for indicators; {INDICATORS_SETTING} is {limit}")
         return cls({name: sorted(r.level for r in found if r.column == name) for name in columns})
 
     @property

@@ -1,24 +1,92 @@
 """Filling gaps from the row's own group. Only values present in the input ever count."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
-from shelfcast.operators.quantiles import group_median
+from shelfcast.operators.quantiles import Tally
 from shelfcast.operators.relative import group_mean
 from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import in_parallel
+
+
+@dataclass(frozen=True)
+class GroupMedians:
+    """The exact median of a column in each group, for filling the gaps of any rows."""
+
+    column: str
+    medians: Lookup
+
+    @classmethod
+    def of(cls, tally: Tally, column: str, by: Sequence[str]) -> "GroupMedians":
+        """The medians of tallied values."""
+        halves = tally.quantiles(column, 2, by)
+        medians = halves.selectExpr(*by, GROUP_ROWS, "quantiles[0] AS _median")
+        return cls(column, Lookup.of_summary(medians, by))
+
+    def fill(self, df: DataFrame, mark: str | None = None) -> DataFrame:
+        """Fill the nulls. The column ``mark``, if one is named, tells which rows got a value."""
+        repairs = {self.column: F.coalesce(self.column, "_median")}
+        if mark:
+            repairs[mark] = F.isnull(self.column) & F.isnotnull("_median")
+        return self.medians.attach(df).withColumns(repairs).drop("_median")
+
+    def mark_fillable(self, df: DataFrame, mark: str) -> DataFrame:
+        """Add a column that tells whether the row's group has a median."""
+        return self.medians.attach(df).withColumn(mark, F.isnotnull("_median")).drop("_median")
+
+    def fillable(self, df: DataFrame) -> DataFrame:
+        """The rows whose group has a median."""
+        return self.mark_fillable(df, "_fillable").where("_fillable").drop("_fillable")
+
+
+@dataclass(frozen=True)
+class GroupModes:
+    """The commonest value of a column in each group, and in ``wide`` groups of fewer keys."""
+
+    column: str
+    near: Lookup
+    wide: Lookup
+
+    @classmethod
+    def of(
+        cls, counted: DataFrame, column: str, by: Sequence[str], fallback_by: Sequence[str]
+    ) -> "GroupModes":
+        """The modes of a stored table of values, with their row counts in ``GROUP_ROWS``."""
+
+        def lookup(keys: Sequence[str], out: str) -> Lookup:
+            modes = _modes(counted, column, keys)
+            return Lookup.of_summary(modes.select(*keys, GROUP_ROWS, F.struct("mode").alias(out)), keys)
+
+        fits = [lambda: lookup(by, "_near"), lambda: lookup(fallback_by, "_wide")]
+        return cls(column, *in_parallel(counted.sparkSession, fits))
+
+    def fill(self, df: DataFrame, default: str, mark: str | None = None) -> DataFrame:
+        """Fill nulls from the row's group, else its wide group; with ``default`` if that has no values.
+
+        The column ``mark`` is 'given', 'group', the wide group's keys, 'default' or 'none'.
+        """
+        group = F.coalesce("_near", "_wide")
+        repairs = {
+            self.column: F.coalesce(self.column, group["mode"], F.when(group.isNotNull(), default))
+        }
+        if mark:
+            repairs[mark] = (
+                F.when(F.isnotnull(self.column), "given")
+                .when(group.isNull(), "none")
+                .when(group["mode"].isNull(), "default")
+                .when(F.isnotnull("_near"), "group")
+                .otherwise(",".join(self.wide.keys))
+            )
+        return self.wide.attach(self.near.attach(df)).withColumns(repairs).drop("_near", "_wide")
 
 
 def impute_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact median of their group; ``filled`` marks the rows that got one."""
-    statistics = group_median(df, column, by).selectExpr(*by, GROUP_ROWS, "median AS _median")
-    repairs = {
-        column: F.coalesce(column, "_median"),
-        "filled": F.isnull(column) & F.isnotnull("_median"),
-    }
-    return Lookup.of(statistics, by).attach(df).withColumns(repairs).drop("_median")
+    return GroupMedians.of(Tally.count(df, [*by, column]), column, by).fill(df, "filled")
 
 
 def group_mode(df: DataFrame, column: str, by: Sequence[str], default: str) -> DataFrame:
@@ -39,19 +107,7 @@ def impute_group_mode(
     ``filled_from`` is 'given', 'group', the names in ``fallback_by``, 'default' or 'none'.
     """
     counted = materialize(_count_values(df, column, by))
-    for keys, out in ((by, "_near"), (fallback_by, "_wide")):
-        modes = _modes(counted, column, keys).select(*keys, GROUP_ROWS, F.struct("mode").alias(out))
-        df = Lookup.of(modes, keys).attach(df)
-    group = F.coalesce("_near", "_wide")
-    origin = (
-        F.when(F.isnotnull(column), "given")
-        .when(group.isNull(), "none")
-        .when(group["mode"].isNull(), "default")
-        .when(F.isnotnull("_near"), "group")
-        .otherwise(",".join(fallback_by))
-    )
-    value = F.coalesce(column, group["mode"], F.when(group.isNotNull(), default))
-    return df.withColumns({column: value, "filled_from": origin}).drop("_near", "_wide")
+    return GroupModes.of(counted, column, by, fallback_by).fill(df, default, "filled_from")
 
 
 def impute_sentinel_mean(

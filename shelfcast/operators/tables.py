@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.numeric import finite
+from shelfcast.runtime.scratch import quoted
 from shelfcast.schema import SOURCE, TEST, TRAIN
 
 _WIDENS_TO = {
@@ -23,17 +24,17 @@ def require_columns(df: DataFrame, columns: Mapping[str, str], table: str) -> Da
     """
     found = {name.lower(): kind for name, kind in df.dtypes}
     for name, kind in columns.items():
-        if name not in found:
+        if name.lower() not in found:
             raise ValueError(f"{table} has no column {name}")
-        if found[name].split("(")[0] not in {kind, *_WIDENS_TO.get(kind, ())}:
-            raise TypeError(f"column {name} of {table} is {found[name]}, not {kind}")
-    return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+        if found[name.lower()].split("(")[0] not in {kind, *_WIDENS_TO.get(kind, ())}:
+            raise TypeError(f"column {name} of {table} is {found[name.lower()]}, not {kind}")
+    return df.selectExpr(*(f"{kind}({quoted(c)}) AS {quoted(c)}" for c, kind in columns.items()))
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every floating-point column."""
     floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return df.withColumns({name: finite(F.col(name)) for name in floating})
+    return df.withColumns({name: finite(F.col(quoted(name))) for name in floating})
 
 
 def tag_source(df: DataFrame, tag: str, blank: str | None = None) -> DataFrame:
@@ -76,7 +77,8 @@ def computed_once(df: DataFrame) -> DataFrame:
 
 def fingerprint(df: DataFrame) -> str:
     """A digest of a table's content that ignores row order and partitioning."""
-    parts = [part for name in sorted(df.columns) for part in (F.isnull(name), F.col(name))]
+    names = map(quoted, sorted(df.columns))
+    parts = [part for name in names for part in (F.isnull(name), F.col(name))]
     rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))).first()
     return f"{rows}:{total}"
 

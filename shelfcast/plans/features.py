@@ -1,7 +1,9 @@
 """The preparation job: raw training and scoring tables to repaired, encoded, scaled features."""
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,64 +11,111 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.draws import SEED
 from shelfcast.functions.numeric import finite, log_transform
+from shelfcast.operators.encoding import OneHot
 from shelfcast.operators.scaling import Scale
 from shelfcast.operators.tables import split_by_source
 from shelfcast.plans.preparation import (
+    CODED_COLUMNS,
+    INDICATED_COLUMNS,
     JITTER,
     NUMERIC_FEATURES,
     PLACES,
     SCALED_FEATURES,
+    Derivation,
     Noise,
     Preparation,
+    Repair,
 )
-from shelfcast.plans.statistics import fit_statistics
+from shelfcast.plans.statistics import Summaries
 from shelfcast.plans.validation import (
     REASON,
     ROW_RULES,
     Validation,
+    extra_rules,
     first_fault,
     passes,
     stack_inputs,
 )
 from shelfcast.runtime import files
-from shelfcast.runtime.scratch import materialize, spread
+from shelfcast.runtime.scratch import quoted, spread, stored
 from shelfcast.runtime.session import in_parallel
-from shelfcast.schema import LABELLED, PAIR_KEY, ROW_KEY, SALES, SOURCE, TEST, TRAIN
+from shelfcast.schema import LABELLED, LINE_KEY, PAIR_KEY, ROW_KEY, SALES, SOURCE, TEST, TRAIN
 
 log = logging.getLogger(__name__)
 
 _FINITE_VALUES = "count_if(abs({}) < double('inf'))"
+_RESERVED_NAMES = {*ROW_KEY, *LABELLED, *NUMERIC_FEATURES, *CODED_COLUMNS}
+_RESERVED_NAMES |= {LINE_KEY, JITTER, PLACES, REASON, "features", "label"}
 
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """``jitter`` is the deviation of the noise on repaired visibilities; 0 switches it off."""
+    """``jitter`` is the deviation of the noise on repaired visibilities; 0 switches it off.
+
+    ``extra_columns`` names numeric input columns that become features too, unscaled. A row without a
+    finite value in each is set aside.
+    """
 
     jitter: float = 0.01
     log_target: bool = True
     seed: int = SEED
+    extra_columns: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        for name in self.extra_columns:
+            if name.lower() in _RESERVED_NAMES or name.startswith("_"):
+                raise ValueError(f"{name} cannot be an extra column, as the name is reserved")
 
 
 REPRODUCIBLE = FeatureSettings(jitter=0.0)
 
 
-@dataclass(frozen=True)
 class CleanRows:
-    """The accepted rows of both inputs after repair, and the statistics behind the repair."""
+    """Both inputs, validated and repaired with statistics from the accepted rows of both.
 
-    preparation: Preparation
-    validation: Validation
-    rows: DataFrame
+    Statistics are fitted when they are first needed, so each use pays only for its own.
+    """
+
+    def __init__(
+        self, train: DataFrame, test: DataFrame, settings: FeatureSettings = FeatureSettings()
+    ):
+        self._stacked = stack_inputs(train, test, settings.extra_columns)
+        self._rules = extra_rules(settings.extra_columns) | ROW_RULES
+        weight = finite(F.col("item_weight"))
+        self._passed = self._stacked.where(passes(self._rules)).withColumn("item_weight", weight)
+        self.summaries = Summaries.of(self._passed, Noise(settings.jitter, settings.seed))
+
+    @property
+    def validation(self) -> Validation:
+        """Every input row with the reason, if any, why it is not accepted."""
+        reason = F.coalesce(first_fault(self._rules), F.when(~F.col("_weighed"), "weight"))
+        marked = self.summaries.weights.mark_fillable(self._stacked, "_weighed")
+        return Validation(marked.select(*map(quoted, self._stacked.columns), reason.alias(REASON)))
+
+    @cached_property
+    def repair(self) -> Repair:
+        """The statistics behind ``table``."""
+        return self.summaries.repair()
+
+    @cached_property
+    def derivation(self) -> Derivation:
+        """The further statistics behind ``derived``."""
+        return self.summaries.derivation()
 
     @property
     def table(self) -> DataFrame:
-        """The rows with just the columns of the inputs."""
-        return self.rows.select(*ROW_KEY, *LABELLED)
+        """The repaired rows, with the columns of the inputs."""
+        return self._repaired().select(*ROW_KEY, *LABELLED)
 
     @property
     def derived(self) -> DataFrame:
-        """The rows with every feature in its natural unit."""
-        return self.preparation.derive(self.rows)
+        """The repaired rows with every numeric feature in its natural unit."""
+        steps = [self._repaired, lambda: self.derivation]
+        repaired, derivation = in_parallel(self._stacked.sparkSession, steps)
+        return derivation.apply(repaired)
+
+    def _repaired(self) -> DataFrame:
+        return self.repair.apply(self.summaries.weights.fillable(spread(self._passed)))
 
 
 @dataclass(frozen=True)
@@ -74,7 +123,7 @@ class Features:
     """The stored, scaled features of both inputs, and the preparation that made them."""
 
     preparation: Preparation
-    validation: Validation
+    cleaned: CleanRows
     rows: DataFrame
     log_target: bool
     row_counts: dict[str, int]
@@ -83,7 +132,8 @@ class Features:
     def table(self) -> DataFrame:
         """One column per numeric feature, and the indicators as an array."""
         indicators = self.preparation.one_hot.indicators(PLACES).alias("indicators")
-        return self.rows.select(*ROW_KEY, *PAIR_KEY, JITTER, *NUMERIC_FEATURES, indicators, "label")
+        numbers = map(quoted, self.preparation.numeric_names)
+        return self.rows.select(*ROW_KEY, *PAIR_KEY, JITTER, *numbers, indicators, "label")
 
     def matrix(self, *carried: str) -> DataFrame:
         """The model input: row keys, ``carried`` columns, the ``features`` array and ``label``."""
@@ -117,39 +167,28 @@ class Features:
         deliveries = [
             lambda: training.write.parquet(f"{folder}/training", mode="overwrite"),
             lambda: scoring.write.parquet(f"{folder}/scoring", mode="overwrite"),
-            lambda: self.validation.quarantine(f"{folder}/quarantine"),
+            lambda: self.cleaned.validation.quarantine(f"{folder}/quarantine"),
         ]
         in_parallel(spark, deliveries)
         files.write_json(spark, f"{folder}/report.json", self.report)
 
 
-def clean_rows(
-    train: DataFrame, test: DataFrame, settings: FeatureSettings = FeatureSettings()
-) -> CleanRows:
-    """Validate and repair both inputs, with statistics from the accepted rows of both."""
-    stacked = stack_inputs(train, test)
-    weight = finite(F.col("item_weight"))
-    passed = stacked.where(passes(ROW_RULES)).withColumn("item_weight", weight)
-    preparation = fit_statistics(passed, Noise(settings.jitter, settings.seed))
-    weighed = F.col("item_type").isin(list(preparation.item_types))
-    reason = F.coalesce(first_fault(ROW_RULES), F.when(~weighed, "weight"))
-    validation = Validation(stacked.withColumn(REASON, reason))
-    cleaned = preparation.clean(spread(passed.where(weighed)))
-    return CleanRows(preparation, validation, cleaned)
-
-
 def build_features(
     train: DataFrame, test: DataFrame | None = None, settings: FeatureSettings = FeatureSettings()
 ) -> Features:
     """Fit the preparation on both inputs, or on ``train`` alone, and apply it to them.
 
     The input is read three times in all: twice for statistics, and once to store the unscaled
-    features. The job stops with the name of any feature that is missing or not finite.
+    features, as Parquet by source, so that later steps read only the rows and columns they need.
+    The job stops with the name of any feature that is missing or not finite.
     """
-    cleaned = clean_rows(train, train.limit(0) if test is None else test, settings)
-    kept = *ROW_KEY, *PAIR_KEY, "item_type", "outlet_type", SALES, JITTER
-    stored = materialize(cleaned.derived.select(*kept, *NUMERIC_FEATURES, PLACES))
-    seen = stored.agg(
+    cleaned = CleanRows(train, train.limit(0) if test is None else test, settings)
+    derived = cleaned.derived
+    one_hot = OneHot.of_levels(cleaned.derivation.levels.table, INDICATED_COLUMNS)
+    kept = *ROW_KEY, *PAIR_KEY, "item_type", "outlet_type", SALES, JITTER, *NUMERIC_FEATURES
+    extra, places = map(quoted, settings.extra_columns), one_hot.places().alias(PLACES)
+    unscaled = stored(derived.select(*kept, *extra, places), "features", SOURCE)
+    seen = unscaled.agg(
         *(F.count_if(F.col(SOURCE) == source).alias(source) for source in (TRAIN, TEST)),
         *(Scale.measure(name).alias(name) for name in SCALED_FEATURES),
         F.expr(f"array({', '.join(map(_FINITE_VALUES.format, NUMERIC_FEATURES))}) AS finite"),
@@ -158,10 +197,12 @@ def build_features(
         if count < seen[TRAIN] + seen[TEST]:
             raise ValueError(f"feature {name} is missing or not finite in some rows")
     scales = {name: Scale.from_measure(name, seen[name]) for name in SCALED_FEATURES}
-    preparation = replace(cleaned.preparation, scales=scales)
+    preparation = Preparation(
+        cleaned.repair, cleaned.derivation, one_hot, scales, settings.extra_columns
+    )
     label = log_transform(F.col(SALES)) if settings.log_target else F.col(SALES)
-    rows = preparation.scale(stored).withColumn("label", label)
+    rows = preparation.scale(unscaled).withColumn("label", label)
     counts = {source: seen[source] for source in (TRAIN, TEST)}
-    features = Features(preparation, cleaned.validation, rows, settings.log_target, counts)
+    features = Features(preparation, cleaned, rows, settings.log_target, counts)
     log.info("prepared features: %s", features.report)
     return features

@@ -1,18 +1,19 @@
 """The fitted preparation: everything needed to turn a raw row into model features.
 
 The rows that a preparation was fitted on and any later rows go through the same expressions. All
-statistics per category are small constants. Only those per item grow with the data; they stay in
-a table, and cost the one join of the whole preparation.
+statistics per item or category are tables, which are broadcast when their measured size allows.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.codes import canonicalize, id_char, id_prefix, level_code, map_codes
+from shelfcast.functions.codes import canonicalize, id_char, id_prefix, map_codes
 from shelfcast.functions.draws import jitter
 from shelfcast.functions.numeric import (
     edges_below,
@@ -24,12 +25,15 @@ from shelfcast.functions.numeric import (
     smoothed_ratio,
     years_since,
 )
-from shelfcast.operators.encoding import OneHot
+from shelfcast.operators.encoding import OneHot, attach_codes
+from shelfcast.operators.impute import GroupMedians, GroupModes
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.scaling import Scale
 from shelfcast.operators.tables import computed_once, null_non_finite, require_columns
-from shelfcast.plans.validation import ATTRIBUTE_RULES, REASON, first_fault
+from shelfcast.plans.validation import ATTRIBUTE_RULES, REASON, extra_rules, first_fault
 from shelfcast.runtime import files
+from shelfcast.runtime.scratch import quoted
+from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import (
     AGE_EDGES,
     AS_OF_YEAR,
@@ -38,6 +42,7 @@ from shelfcast.schema import (
     DEFAULT_SIZE,
     FAT_ALIASES,
     FAT_CODES,
+    LINE_KEY,
     ROW_ID,
     SOURCE,
     TEST,
@@ -65,7 +70,7 @@ NUMERIC_FEATURES = (
     "outlet_location_type_encoded",
 )
 
-# The features that become z-scores, the columns that become indicators, and the price bins.
+# The features that become z-scores, the columns that become codes or indicators, and the price bins.
 SCALED_FEATURES = (
     "item_weight",
     "item_visibility",
@@ -77,6 +82,7 @@ SCALED_FEATURES = (
     "item_mrp_log",
     "weight_visibility_ratio",
 )
+CODED_COLUMNS = ("item_subcategory", "outlet_size", "outlet_location_type")
 INDICATED_COLUMNS = ("item_fat_content", "item_type", "outlet_type")
 PRICE_BINS = {"price_tier": 4, "mrp_bins_10": 10}
 
@@ -93,102 +99,128 @@ class Noise(NamedTuple):
     def factor(self, rows: DataFrame) -> Column:
         """Each row's factor: 1 unless its visibility is zero.
 
-        It is drawn from the row's source and ``row_id``, so a saved model gives the scoring rows
-        of its run the very same values again. Rows without a ``row_id`` get no noise.
+        It is drawn from the row's source and its ``line_key``, if it came from a file, or else its
+        ``row_id``. So a saved model gives the scoring rows of its run the very same values again,
+        whatever is scored beside them. Rows with neither get no noise.
         """
-        if ROW_ID not in rows.columns:
+        key = next((name for name in (LINE_KEY, ROW_ID) if name in rows.columns), None)
+        if key is None:
             return F.lit(1.0)
         source = F.col(SOURCE) if SOURCE in rows.columns else F.lit(TEST)
-        drawn = jitter([source, ROW_ID], self.sigma, self.seed)
+        drawn = jitter([source, key], self.sigma, self.seed)
         return F.when(F.col("item_visibility") == 0, drawn).otherwise(1.0)
 
 
 @dataclass(frozen=True)
-class Preparation:
-    """Statistics, bin edges, levels and scales, frozen at the time of fitting.
+class Repair:
+    """The statistics that fill a row's gaps.
 
-    ``item_types`` holds each type's median ``weight`` and its ``low`` and ``high`` visibility.
-    ``outlet_types`` holds each type's mean ``price``, its commonest ``size`` and its commonest
-    ``sizes`` by location. ``items`` holds each item's mean visibility: per item type before
-    repair (``_visibility_by_type``) and overall after it (``_visibility``).
+    ``items`` holds each item's mean visibility: per item type before repair
+    (``_visibility_by_type``) and overall after it (``_visibility``).
     """
 
-    item_types: Mapping[str, Mapping[str, float]]
-    outlet_types: Mapping[str, Mapping[str, Any]]
-    price_edges: Mapping[str, Sequence[float]]
-    levels: Mapping[str, Sequence[str]]
-    scales: Mapping[str, Scale]
+    weights: GroupMedians
+    sizes: GroupModes
     items: Lookup
     noise: Noise
 
-    @property
-    def one_hot(self) -> OneHot:
-        """The encoder of the indicator features."""
-        return OneHot({name: self.levels[name] for name in INDICATED_COLUMNS})
-
-    @property
-    def feature_names(self) -> list[str]:
-        """The name of each entry of ``features``."""
-        return [*NUMERIC_FEATURES, *self.one_hot.names]
-
-    def clean(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame) -> DataFrame:
         """Standardise fat labels, and fill missing weights and sizes and zero visibilities."""
-        statistics = {
-            JITTER: self.noise.factor(rows),
-            "_item_type": map_codes(
-                F.col("item_type"),
-                self.item_types,
-                "struct<weight:double, low:double, high:double>",
-            ),
-            "_outlet_type": map_codes(
-                F.col("outlet_type"),
-                self.outlet_types,
-                "struct<price:double, size:string, sizes:map<string, string>>",
-            ),
-        }
         visibility = F.col("item_visibility")
         usual = F.try_element_at("_visibility_by_type", "item_type") * F.col(JITTER)
-        nearby_size = F.try_element_at("_outlet_type.sizes", "outlet_location_type")
         repairs = {
             "item_fat_content": canonicalize(F.col("item_fat_content"), FAT_ALIASES),
-            "item_weight": F.coalesce("item_weight", "_item_type.weight"),
             "item_visibility": F.coalesce(F.when(visibility == 0, usual), visibility),
-            "outlet_size": F.coalesce(
-                "outlet_size", nearby_size, "_outlet_type.size", F.lit(DEFAULT_SIZE)
-            ),
+            "outlet_size": F.coalesce("outlet_size", F.lit(DEFAULT_SIZE)),
         }
-        return self.items.attach(rows).withColumns(statistics).withColumns(repairs)
+        filled = self.items.attach(self.sizes.fill(self.weights.fill(rows), DEFAULT_SIZE))
+        repaired = filled.withColumn(JITTER, self.noise.factor(rows)).withColumns(repairs)
+        return repaired.drop("_visibility_by_type")
+
 
-    def derive(self, cleaned: DataFrame) -> DataFrame:
-        """Add the numeric features in their natural units, and the compact indicators."""
+@dataclass(frozen=True)
+class Derivation:
+    """The statistics behind the numeric features.
+
+    ``ranges`` has each item type's ``_low`` and ``_high`` visibility, ``prices`` each outlet type's
+    mean ``_price``, and ``levels`` the ``code`` of each ``column`` and ``level``.
+    """
+
+    ranges: Lookup
+    prices: Lookup
+    levels: Lookup
+    price_edges: Mapping[str, Sequence[float]]
+
+    def apply(self, cleaned: DataFrame) -> DataFrame:
+        """Add the numeric features in their natural units; a code is null for an unknown level."""
         identifier, price = F.col("item_identifier"), F.col("item_mrp")
         visibility = F.col("item_visibility")
         category = map_codes(id_prefix(identifier), CATEGORY_CODES)
         fat = map_codes(F.col("item_fat_content"), FAT_CODES)
         years = years_since(F.col("outlet_establishment_year"), AS_OF_YEAR).try_cast("int")
-        type_range = F.col("_item_type.low"), F.col("_item_type.high")
-        coded = {
-            "item_subcategory": id_char(identifier),
-            "outlet_size": F.col("outlet_size"),
-            "outlet_location_type": F.col("outlet_location_type"),
-        }
         features = {
             "item_category_encoded": category,
             "outlet_years": years,
             "outlet_age_binned": fixed_bins(years, AGE_EDGES),
-            "item_visibility_normalized": min_max(visibility, *type_range),
-            "mrp_outlet_type_ratio": ratio(price, F.col("_outlet_type.price"), default=1.0),
+            "item_visibility_normalized": min_max(visibility, F.col("_low"), F.col("_high")),
+            "mrp_outlet_type_ratio": ratio(price, F.col("_price"), default=1.0),
             "visibility_meanratio": ratio(visibility, F.col("_visibility"), default=1.0),
             "item_mrp_log": log_transform(price),
             "cat_outlet_interaction": interaction(category, years),
             "fat_category_interaction": interaction(fat, category),
             "weight_visibility_ratio": smoothed_ratio(F.col("item_weight"), visibility),
             **{name: edges_below(price, edges) for name, edges in self.price_edges.items()},
-            **{f"{name}_encoded": level_code(coded[name], self.levels[name]) for name in coded},
-            PLACES: self.one_hot.places(),
         }
-        helpers = "_item_type", "_outlet_type", "_visibility", "_visibility_by_type"
-        return computed_once(cleaned).withColumns(features).drop(*helpers)
+        rows = computed_once(cleaned.withColumn("item_subcategory", id_char(identifier)))
+        rows = attach_codes(self.prices.attach(self.ranges.attach(rows)), self.levels, CODED_COLUMNS)
+        return computed_once(rows).withColumns(features)
+
+
+def unseen_levels(levels: Lookup, rows: DataFrame, row_id: str) -> DataFrame:
+    """Category values of later rows that are not among the fitted ``levels``: a refit is due.
+
+    Each comes with the number of distinct ids that have it, and the lowest of those ids.
+    """
+    values = {
+        "item_subcategory": id_char(F.col("item_identifier")),
+        "item_fat_content": canonicalize(F.col("item_fat_content"), FAT_ALIASES),
+    }
+    found = (
+        rows.withColumns(values)
+        .unpivot(row_id, [*CODED_COLUMNS, *INDICATED_COLUMNS], *levels.keys)
+        .dropna(subset="level")
+    )
+    unknown = levels.for_rows(found).attach(found).where("code IS NULL")
+    return unknown.groupBy(F.col("column").alias("column_name"), "level").agg(
+        F.count_distinct(row_id).alias("row_count"), F.min(row_id).alias("first_id")
+    )
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """Statistics, bin edges, levels and scales, frozen at the time of fitting."""
+
+    repair: Repair
+    derivation: Derivation
+    one_hot: OneHot
+    scales: Mapping[str, Scale]
+    extra_columns: Sequence[str] = ()
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the statistics belong to."""
+        return self.repair.items.table.sparkSession
+
+    @property
+    def numeric_names(self) -> list[str]:
+        """The features before the indicators. The user's own follow the price."""
+        cut = NUMERIC_FEATURES.index("item_mrp") + 1
+        return [*NUMERIC_FEATURES[:cut], *self.extra_columns, *NUMERIC_FEATURES[cut:]]
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The name of each entry of ``features``."""
+        return [*self.numeric_names, *self.one_hot.names]
 
     def scale(self, derived: DataFrame) -> DataFrame:
         """Replace the continuous features by z-scores."""
@@ -197,63 +229,83 @@ class Preparation:
 
     def features(self) -> Column:
         """The model input of a scaled row, as an array of doubles."""
-        return F.concat(F.array(*NUMERIC_FEATURES), self.one_hot.indicators(PLACES, "double"))
+        numbers = F.array(*map(quoted, self.numeric_names))
+        return F.concat(numbers, self.one_hot.indicators(PLACES, "double"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Repair later raw rows and add ``features``, or a ``reason`` why there can be none.
 
-        After the rules for a row's own attributes, the reasons are 'weight' for a missing weight
-        that no fitted median can fill, and 'unseen' for a level that has no code.
+        After the rules for a row's own values, the reasons are 'weight' for a missing weight that
+        no fitted median can fill, and 'unseen' for a level that has no code.
         """
-        require_columns(rows, ATTRIBUTES, "the table of new rows")
-        checked = null_non_finite(rows).withColumn(REASON, first_fault(ATTRIBUTE_RULES))
-        cleaned = replace(self, items=self.items.for_rows(rows)).clean(checked)
-        scaled = self.scale(computed_once(self.derive(cleaned)))
-        unseen = (
-            F.isnull("item_subcategory_encoded")
-            | F.isnull("outlet_size_encoded")
-            | F.isnull("outlet_location_type_encoded")
-            | level_code(F.col("outlet_type"), self.levels["outlet_type"]).isNull()
-        )
+        needed = ATTRIBUTES | dict.fromkeys(self.extra_columns, "double")
+        require_columns(rows, needed, "the table of new rows")
+        fault = first_fault(extra_rules(self.extra_columns) | ATTRIBUTE_RULES)
+        checked = null_non_finite(rows).withColumn(REASON, fault)
+        tables = {
+            name: table if name == "levels" else table.for_rows(rows)
+            for name, table in self._tables().items()
+        }
+        own = self._assemble(tables, self._constants())
+        derived = own.derivation.apply(own.repair.apply(checked))
+        scaled = self.scale(computed_once(derived.withColumn(PLACES, self.one_hot.places())))
+        unseen = reduce(or_, map(F.isnull, ["_price", *(f"{c}_encoded" for c in CODED_COLUMNS)]))
         unfitted = F.when(F.isnull("item_weight"), "weight").when(unseen, "unseen")
         judged = scaled.withColumn(REASON, F.coalesce(REASON, unfitted))
         features = F.when(F.isnull(REASON), self.features())
-        carried = [name for name in rows.columns if name not in (REASON, "features")]
+        carried = [quoted(name) for name in rows.columns if name not in (REASON, "features")]
         return judged.select(*carried, REASON, features.alias("features"))
 
-    def unseen_levels(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Category values of later rows that were never fitted: a sign that a refit is due.
-
-        Each comes with the number of distinct ids that have it, and the lowest of those ids.
-        """
-        values = {name: F.col(name) for name in self.levels} | {
-            "item_subcategory": id_char(F.col("item_identifier")),
-            "item_fat_content": canonicalize(F.col("item_fat_content"), FAT_ALIASES),
-        }
-        unknown = [
-            F.when(level_code(value, self.levels[name]).isNull(), value).alias(name)
-            for name, value in values.items()
-        ]
-        found = rows.select(row_id, *unknown).unpivot(row_id, list(values), "column_name", "level")
-        return (
-            found.dropna(subset="level")
-            .groupBy("column_name", "level")
-            .agg(F.count_distinct(row_id).alias("row_count"), F.min(row_id).alias("first_id"))
-        )
-
     def save(self, path: str) -> None:
-        """Store the preparation in a folder, in place of an earlier one."""
-        self.items.table.write.parquet(f"{path}/items", mode="overwrite")
-        constants = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "items"}
-        files.write_json(self.items.table.sparkSession, f"{path}/statistics.json", constants)
+        """Store the preparation in a new folder."""
+        tables = self._tables()
+        writes = [partial(t.table.write.parquet, f"{path}/{name}") for name, t in tables.items()]
+        in_parallel(self.spark, writes)
+        layout = {name: (t.table.schema.toDDL(), t.keys) for name, t in tables.items()}
+        files.write_json(self.spark, f"{path}/constants.json", self._constants() | {"tables": layout})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preparation":
-        """Read a stored preparation. It stays usable if the folder is replaced afterwards."""
-        constants = files.read_json(spark, f"{path}/statistics.json")
+        """Read a stored preparation. It stays usable if the folder is removed afterwards."""
+        constants = files.read_json(spark, f"{path}/constants.json")
         if constants is None:
             raise FileNotFoundError(f"no preparation is saved in {path}")
-        scales = {name: Scale(*scale) for name, scale in constants.pop("scales").items()}
-        items = Lookup.of(spark.read.parquet(f"{path}/items"), ["item_identifier"])
-        noise = Noise(*constants.pop("noise"))
-        return cls(**constants, scales=scales, items=items, noise=noise)
+
+        def read(name: str) -> Lookup:
+            schema, keys = constants["tables"][name]
+            return Lookup.of_summary(spark.read.schema(schema).parquet(f"{path}/{name}"), keys)
+
+        tables = in_parallel(spark, [partial(read, name) for name in constants["tables"]])
+        return cls._assemble(dict(zip(constants["tables"], tables)), constants)
+
+    def _tables(self) -> dict[str, Lookup]:
+        return {
+            "weights": self.repair.weights.medians,
+            "near_sizes": self.repair.sizes.near,
+            "wide_sizes": self.repair.sizes.wide,
+            "items": self.repair.items,
+            "ranges": self.derivation.ranges,
+            "prices": self.derivation.prices,
+            "levels": self.derivation.levels,
+        }
+
+    def _constants(self) -> dict[str, Any]:
+        return {
+            "noise": self.repair.noise,
+            "price_edges": self.derivation.price_edges,
+            "indicated": self.one_hot.levels,
+            "scales": self.scales,
+            "extra_columns": self.extra_columns,
+        }
+
+    @classmethod
+    def _assemble(cls, tables: Mapping[str, Lookup], constants: Mapping[str, Any]) -> "Preparation":
+        weights = GroupMedians("item_weight", tables["weights"])
+        sizes = GroupModes("outlet_size", tables["near_sizes"], tables["wide_sizes"])
+        return cls(
+            Repair(weights, sizes, tables["items"], Noise(*constants["noise"])),
+            Derivation(tables["ranges"], tables["prices"], tables["levels"], constants["price_edges"]),
+            OneHot(constants["indicated"]),
+            {name: Scale(*scale) for name, scale in constants["scales"].items()},
+            constants["extra_columns"],
+        )

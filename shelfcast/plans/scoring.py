@@ -1,18 +1,21 @@
 """The deployable model, and the job that turns its predictions into a sales forecast."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import clip_lower, inverse_log
-from shelfcast.models.base import PREDICTION, RegressionModel
+from shelfcast.functions.numeric import clip_lower, inverse_log, log_transform
+from shelfcast.models.base import LABEL, PREDICTION, RegressionModel, Regressor
 from shelfcast.models.store import load_regressor, save_regressor
+from shelfcast.plans.features import Features
 from shelfcast.plans.preparation import Preparation
-from shelfcast.runtime import files
+from shelfcast.plans.validation import REASON, USABLE_SALES
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import in_parallel
-from shelfcast.schema import LABELLED, PAIR_KEY, PREDICTION_HEADER, ROW_ID, SALES, ddl
+from shelfcast.runtime.versions import add_version, current_version
+from shelfcast.schema import LABELLED, PAIR_KEY, PREDICTION_HEADER, ROW_ID, SALES, TRAIN, ddl
 from shelfcast.sources.csv_export import read_export, write_export
 
 
@@ -28,6 +31,13 @@ class SalesModel:
     preparation: Preparation
     regressor: RegressionModel
     log_target: bool = True
+    trained_rows: int | None = None
+
+    @classmethod
+    def fit(cls, features: Features, regressor: Regressor) -> "SalesModel":
+        """Fit a regressor on all training rows of some features."""
+        fitted = regressor.fit(features.training())
+        return cls(features.preparation, fitted, features.log_target, features.row_counts[TRAIN])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, in label units, to raw rows; null where there is a ``reason``."""
@@ -38,43 +48,56 @@ class SalesModel:
         return self.predict(rows).withColumn(SALES, to_sales(F.col(PREDICTION), self.log_target))
 
     def save(self, path: str) -> None:
-        """Store the model in a folder, in place of an earlier one.
+        """Store the model as the current version of a folder.
 
-        The manifest is voided first and written last, so half a model is never loaded.
+        A save that stops halfway leaves the earlier version the one that is loaded.
         """
-        spark = self.preparation.items.table.sparkSession
-        files.write_json(spark, f"{path}/model.json", None)
-        self.preparation.save(f"{path}/preparation")
-        self.save_regressor(path)
-        manifest = {"log_target": self.log_target, "features": self.preparation.feature_names}
-        files.write_json(spark, f"{path}/model.json", manifest)
+        spark = self.preparation.spark
+
+        def write(folder: str) -> dict[str, Any]:
+            parts = [
+                lambda: self.preparation.save(f"{folder}/preparation"),
+                lambda: self._save_regressor(folder),
+            ]
+            in_parallel(spark, parts)
+            return {"log_target": self.log_target, "features": self.preparation.feature_names}
+
+        add_version(spark, path, write)
 
     def save_regressor(self, path: str) -> None:
-        """Replace only the regressor of a stored model that has this same preparation."""
-        spark = self.preparation.items.table.sparkSession
-        save_regressor(spark, self.regressor, f"{path}/regressor")
+        """Renew only the regressor of a stored model that has this same preparation."""
+        self._save_regressor(current_version(self.preparation.spark, path)[0])
+
+    def _save_regressor(self, folder: str) -> None:
+        spark, notes = self.preparation.spark, {"trained_rows": self.trained_rows}
+        save_regressor(spark, self.regressor, f"{folder}/regressor", **notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SalesModel":
-        """Read a stored model. It needs nothing but its folder."""
-        manifest = files.read_json(spark, f"{path}/model.json")
-        if manifest is None:
-            raise FileNotFoundError(f"no complete model is saved in {path}")
-        preparation = Preparation.load(spark, f"{path}/preparation")
+        """Read the current version of a stored model. It needs nothing but its folder."""
+        folder, manifest = current_version(spark, path)
+        preparation = Preparation.load(spark, f"{folder}/preparation")
         if preparation.feature_names != manifest["features"]:
             raise ValueError(f"the model in {path} was fitted on other features")
-        return cls(preparation, cls.load_regressor(spark, path), manifest["log_target"])
+        regressor, notes = load_regressor(spark, f"{folder}/regressor")
+        return cls(preparation, regressor, manifest["log_target"], **notes)
 
     @staticmethod
-    def load_regressor(spark: SparkSession, path: str) -> RegressionModel:
-        """Read only the regressor of a stored model."""
-        return load_regressor(spark, f"{path}/regressor")
+    def load_regressor(spark: SparkSession, path: str) -> tuple[RegressionModel, dict[str, Any]]:
+        """Read only the regressor of a stored model, and the notes that were saved with it."""
+        return load_regressor(spark, f"{current_version(spark, path)[0]}/regressor")
+
+    def labelled_features(self, reports: DataFrame) -> DataFrame:
+        """The raw rows that have usable sales and can be prepared, with ``features`` and ``label``."""
+        label = log_transform(F.col(SALES)) if self.log_target else F.col(SALES)
+        prepared = self.preparation.transform(reports.where(USABLE_SALES))
+        return prepared.where(F.isnull(REASON)).withColumn(LABEL, label)
 
 
 def prediction_table(model: SalesModel, scoring: DataFrame) -> DataFrame:
     """Row id, item, outlet and expected sales for rows that have ``features``; no label is read."""
-    sales = to_sales(model.regressor.prediction(scoring.sparkSession), model.log_target)
-    return scoring.select(ROW_ID, *PAIR_KEY, sales.alias(SALES))
+    sales = to_sales(F.col(PREDICTION), model.log_target)
+    return model.regressor.transform(scoring).select(ROW_ID, *PAIR_KEY, sales.alias(SALES))
 
 
 def predict_sales(model: SalesModel, scoring: DataFrame, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ from shelfcast.functions.numeric import finite
 from shelfcast.models.base import ALL, LABEL, PREDICTION, RegressionModel, Regressor, TrainingSet
 from shelfcast.models.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
 from shelfcast.models.ensembles import Stacking, Voting, rank_weights
-from shelfcast.models.folds import Folds
+from shelfcast.models.folds import Folds, fit_members, predict_out_of_fold, prediction_column
 from shelfcast.models.forest import RandomForest
 from shelfcast.models.linear import ElasticNet, Lasso, LinearRegressor, Ridge
+from shelfcast.models.outside import OutsideRegressor
 from shelfcast.operators.splits import FIT, VALIDATION, holdout_split
 from shelfcast.operators.tables import local_table
 from shelfcast.plans.progress import Progress, Stage
+from shelfcast.runtime.scratch import quoted
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import ROW_ID
 
@@ -28,19 +31,22 @@ log = logging.getLogger(__name__)
 
 SPLIT = "split"
 
-# Below this many rows per core, a pass costs more to launch than to compute. Every candidate then
-# fits all the subsets that it might be needed for in its first series of passes.
-FIT_AHEAD_ROWS_PER_CORE = 100_000
-
 
 @dataclass(frozen=True)
 class Candidate:
-    """A named regressor. If it is ``optional``, its failure is reported and the job goes on."""
+    """A named regressor, which may be any ``pyspark.ml`` estimator of ``label`` from ``features``.
+
+    If it is ``optional``, its failure at any stage is reported and the job goes on without it.
+    """
 
     name: str
-    regressor: Regressor
+    regressor: Regressor | Estimator
     optional: bool = False
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.regressor, Regressor):
+            object.__setattr__(self, "regressor", OutsideRegressor(self.regressor))
+
 
 LINEAR_CANDIDATES = (
     Candidate("ridge", Ridge()),
@@ -98,6 +104,11 @@ class Leaderboard:
         best = self.ranking[: self.settings.keep]
         return dict(zip(best, rank_weights(len(best))))
 
+    def without(self, failures: Sequence[Stage]) -> "Leaderboard":
+        """The board with some candidates' stages replaced by their later failures."""
+        failed = {stage.name: stage for stage in failures}
+        return replace(self, stages=[failed.get(stage.name, stage) for stage in self.stages])
+
     def table(self, spark: SparkSession, later: Sequence[Stage] = ()) -> DataFrame:
         """One row per candidate, and then one per ``later`` stage."""
         ranks = {name: rank for rank, name in enumerate(self.ranking, 1)}
@@ -165,7 +176,6 @@ def compare_candidates(
     data: TrainingSet,
     settings: TrainingSettings = TrainingSettings(),
     progress: Progress = Progress(),
-    fit_ahead: Sequence[str] = (),
     stop_after: str | None = None,
 ) -> Leaderboard:
     """Fit every candidate on the 'fit' rows of ``with_holdout``, and score it on the others.
@@ -174,16 +184,13 @@ def compare_candidates(
     """
 
     def fit_and_score(candidate: Candidate) -> Stage:
-        return _validated(data, candidate.name, data.fit(candidate.regressor, [FIT, *fit_ahead])[0])
+        return _validated(data, candidate.name, data.fit(candidate.regressor, [FIT])[0])
 
     def attempt(candidate: Candidate) -> Stage:
         try:
             stage = progress.stage(data.spark, candidate.name, partial(fit_and_score, candidate))
         except Exception as error:
-            if not candidate.optional:
-                raise
-            log.warning("optional candidate %s failed: %s", candidate.name, error)
-            return Stage(candidate.name, message=f"{type(error).__name__}: {error}")
+            return _failure(candidate, error)
         data.adopt(candidate.regressor, FIT, stage.model)
         return stage
 
@@ -203,42 +210,66 @@ def train_ensemble(
     """Choose and fit an ensemble on rows with ``row_id``, ``features`` and ``label``.
 
     The best candidates are combined by voting and by stacking, both without any validation label.
-    Stacking wins only with a strictly lower validation error. No model is fitted twice on the same
-    rows. ``stop_after`` names a stage after which to raise ``TrainingStopped``, for a run that has
-    to be spread over several sittings with the same ``progress``.
+    Stacking wins only with a strictly lower validation error. Only the kept candidates are fitted
+    on folds, and no model is fitted twice on the same rows. If an optional member fails there or in
+    the refit, the candidates are ranked again without it.
+
+    ``stop_after`` names a stage after which to raise ``TrainingStopped``, for a run that has to be
+    spread over several sittings with the same ``progress``.
     """
-    regressors = {candidate.name: candidate.regressor for candidate in settings.candidates}
-    if stop_after not in (None, *regressors, "voting", "stacking"):
+    candidates = {candidate.name: candidate for candidate in settings.candidates}
+    if stop_after not in (None, *candidates, "voting", "stacking"):
         raise ValueError(f"there is no stage {stop_after} to stop after")
     split = with_holdout(rows, settings)
     spark, cut = split.spark, partial(Folds.cut, split.rows, settings.folds)
-    fit_folds, all_folds = in_parallel(spark, [partial(cut, FIT, split.subsets[FIT]), cut])
-    data = TrainingSet(split.rows, fit_folds.subsets | all_folds.subsets)
-    total = data.summary(ALL).rows
-    launch_bound = total <= FIT_AHEAD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    ahead = [name for name in data.subsets if name != FIT] if launch_bound else []
+    cuts = in_parallel(spark, [partial(cut, FIT, split.subsets[FIT]), cut])
+    data = TrainingSet(split.rows, cuts[0].subsets | cuts[1].subsets)
 
-    board = compare_candidates(data, settings, progress, ahead, stop_after)
-    if not board.weights:
-        raise RuntimeError("every candidate failed")
+    board = compare_candidates(data, settings, progress, stop_after)
+    while board.weights:
+        try:
+            return _combine(data, board, *cuts, progress, stop_after)
+        except TrainingStopped:
+            raise
+        except Exception:
+            trials = [partial(_try_member, data, candidates[name], cuts) for name in board.weights]
+            if not (failures := list(filter(None, in_parallel(spark, trials)))):
+                raise
+            board = board.without(failures)
+    raise RuntimeError("every candidate failed")
+
+
+def _combine(
+    data: TrainingSet,
+    board: Leaderboard,
+    fit_folds: Folds,
+    all_folds: Folds,
+    progress: Progress,
+    stop_after: str | None,
+) -> Selection:
+    regressors = {candidate.name: candidate.regressor for candidate in board.settings.candidates}
     members = {name: regressors[name] for name in board.weights}
+    total = data.summary(ALL).rows
 
     def ensemble(kind: str, folds: Folds) -> RegressionModel:
-        if kind == "stacking":
-            return Stacking(members, settings.combiner).fit_folds(data, folds)
-        return data.fit(Voting(members), [folds.whole])[0]
+        if kind == "voting":
+            return data.fit(Voting(members), [folds.whole])[0]
+        # A pass over the rows serves any number of subsets, so the refit shares those of the folds.
+        fit_members(data, members, list(folds.subsets | all_folds.subsets))
+        return Stacking(members, board.settings.combiner).fit_folds(data, folds)
 
     def validated(kind: str) -> Stage:
-        stage = progress.stage(
-            spark, kind, lambda: _validated(data, kind, ensemble(kind, fit_folds)), list(members)
-        )
+        def run() -> Stage:
+            return _validated(data, kind, ensemble(kind, fit_folds))
+
+        stage = progress.stage(data.spark, kind, run, list(members))
         _stop_if_asked(stop_after, kind)
         return stage
 
     voting, stacking = validated("voting"), validated("stacking")
     winner = min(voting, stacking, key=lambda stage: stage.rmse).name
     refit = progress.stage(
-        spark,
+        data.spark,
         "refit",
         lambda: Stage("refit", ensemble(winner, all_folds), total),
         [winner, *members],
@@ -247,16 +278,41 @@ def train_ensemble(
     return Selection(board, voting, stacking, winner, refit)
 
 
+def _try_member(data: TrainingSet, member: Candidate, cuts: Sequence[Folds]) -> Stage | None:
+    """After an ensemble has failed: the member's failure, if it fails on its own as well."""
+    try:
+        for folds in cuts:
+            data.fit(member.regressor, list(folds.subsets))
+            predicted = predict_out_of_fold(data, folds, {member.name: member.regressor})
+            _checked_rmse(predicted, prediction_column(member.name), member.name)
+    except Exception as error:
+        return _failure(member, error)
+    return None
+
+
+def _failure(candidate: Candidate, error: Exception) -> Stage:
+    if not candidate.optional:
+        raise error
+    log.warning("optional candidate %s failed: %s", candidate.name, error)
+    return Stage(candidate.name, message=f"{type(error).__name__}: {error}")
+
+
 def _validated(data: TrainingSet, name: str, model: RegressionModel) -> Stage:
     scored = model.transform(data.rows.where(F.col(SPLIT) == VALIDATION))
-    prediction = F.col(PREDICTION)
+    error = _checked_rmse(scored, PREDICTION, name)
+    model.release()
+    log.info("validation rmse of %s: %s", name, error)
+    return Stage(name, model, data.summary(FIT).rows, error)
+
+
+def _checked_rmse(scored: DataFrame, column: str, name: str) -> float | None:
+    prediction = F.col(quoted(column))
     error, unusable = scored.agg(
         rmse(F.col(LABEL), prediction), F.count_if(finite(prediction).isNull())
     ).first()
     if unusable:
         raise ValueError(f"{unusable} validation predictions of {name} are not finite")
-    log.info("validation rmse of %s: %s", name, error)
-    return Stage(name, model, data.summary(FIT).rows, error)
+    return error
 
 
 def _stop_if_asked(stop_after: str | None, *finished: str) -> None:

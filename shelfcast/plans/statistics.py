@@ -2,84 +2,115 @@
 
 One scan tallies weights, prices and categories; the other summarises visibility per item. Both
 keep the item type as a key, so types that turn out to have no weight are left out afterwards.
-Statistics of the repaired table follow from these summaries, with no scan of repaired rows.
+Statistics of the repaired table follow from these summaries, with no scan of repaired rows. Each
+is a table of its own, so there may be any number of items, types and levels.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from typing import Any
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.codes import id_char
-from shelfcast.operators.encoding import MAX_INDICATORS
+from shelfcast.functions.codes import canonicalize, id_char
+from shelfcast.operators.impute import GroupMedians, GroupModes
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
 from shelfcast.operators.quantiles import Tally, exact_edges
-from shelfcast.plans.preparation import PRICE_BINS, Noise, Preparation
-from shelfcast.runtime.scratch import collect_bounded, materialize
+from shelfcast.plans.preparation import PRICE_BINS, Derivation, Noise, Repair
+from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import DEFAULT_SIZE, FAT_ALIASES
 
-MAX_COMBINATIONS = 200_000
-
-_CATEGORIES = ["item_fat_content", "outlet_type", "outlet_location_type", "outlet_size"]
-
-
-def fit_statistics(rows: DataFrame, noise: Noise) -> Preparation:
-    """A preparation without scales, from rows that break no rule of their own."""
-    spark = rows.sparkSession
-    tally, items = in_parallel(spark, [lambda: _tally(rows), lambda: _item_summaries(rows, noise)])
-    combinations = tally.table.dropna(subset="outlet_type").withColumnRenamed(GROUP_ROWS, "rows")
-    all_categories = collect_bounded(combinations, MAX_COMBINATIONS, "combinations of categories")
-    weighed = {row.item_type for row in all_categories if row.weights}
-    if len(weighed) > MAX_INDICATORS:
-        raise ValueError(f"{len(weighed):,} item types are too many to become indicators")
-    categories = [row for row in all_categories if row.item_type in weighed]
-    accepted = F.col("item_type").isin(sorted(weighed))
-    tally, items = tally.where(accepted), items.where(accepted)
-    weights, price_edges, ranges, item_lookup = in_parallel(
-        spark,
-        [
-            lambda: _median_weights(tally),
-            lambda: exact_edges(tally, "item_mrp", PRICE_BINS),
-            lambda: _visibility_ranges(items),
-            lambda: _item_lookup(items),
-        ],
-    )
-    item_types = {
-        name: {
-            "weight": weights[name],
-            "low": min(row.low for row in found),
-            "high": max(row.high for row in found),
+_LOCALITY = ["outlet_type", "outlet_location_type"]
+_CATEGORIES = ["item_fat_content", *_LOCALITY, "outlet_size"]
+
+
+@dataclass(frozen=True)
+class Summaries:
+    """What the two scans found about the item types that have a weight."""
+
+    weights: GroupMedians
+    tally: Tally
+    items: DataFrame
+    noise: Noise
+
+    @classmethod
+    def of(cls, rows: DataFrame, noise: Noise) -> "Summaries":
+        """Summarise rows that break no rule of their own."""
+
+        def count() -> tuple[Tally, GroupMedians]:
+            tally = _tally(rows)
+            return tally, GroupMedians.of(tally, "item_weight", ["item_type"])
+
+        scans = [count, lambda: _item_summaries(rows, noise)]
+        (tally, weights), items = in_parallel(rows.sparkSession, scans)
+        tally = Tally(weights.fillable(tally.table), tally.entries)
+        return cls(weights, tally, weights.fillable(items), noise)
+
+    def repair(self) -> Repair:
+        """The statistics that cleaning needs."""
+        sizes, items = in_parallel(self.items.sparkSession, [self._sizes, self._item_means])
+        return Repair(self.weights, sizes, items, self.noise)
+
+    def derivation(self) -> Derivation:
+        """The further statistics that the features need."""
+        fits = [self._visibility_ranges, self._mean_prices, self.levels, self._edges]
+        return Derivation(*in_parallel(self.items.sparkSession, fits))
+
+    def levels(self) -> Lookup:
+        """Each ``column``'s every ``level`` after repair, and its ``code``: its place among them."""
+        size = F.col("outlet_size")
+        known = [F.count(size).over(Window.partitionBy(*by)) for by in (_LOCALITY, _LOCALITY[:1])]
+        comparable = F.when(F.isnotnull("outlet_location_type"), known[0]).otherwise(known[1])
+        # Repair adds a level only where no comparable outlet has a size.
+        repaired = {
+            "outlet_size": F.when(comparable > 0, size).otherwise(DEFAULT_SIZE),
+            "item_fat_content": canonicalize(F.col("item_fat_content"), FAT_ALIASES),
         }
-        for name, found in _grouped(ranges, "item_type").items()
-    }
-    outlet_types = {
-        name: _outlet_type(found) for name, found in _grouped(categories, "outlet_type").items()
-    }
-    levels = {
-        "item_subcategory": {row.item_subcategory for row in ranges},
-        "item_fat_content": {_standard_fat(row) for row in categories},
-        "item_type": set(item_types),
-        "outlet_size": {_repaired_size(row, outlet_types[row.outlet_type]) for row in categories},
-        "outlet_location_type": {row.outlet_location_type for row in categories} - {None},
-        "outlet_type": set(outlet_types),
-    }
-    ordered = {name: sorted(found) for name, found in levels.items()}
-    return Preparation(item_types, outlet_types, price_edges, ordered, {}, item_lookup, noise)
+        rows = F.sum(GROUP_ROWS).alias(GROUP_ROWS)
+        outlets = self._categories().groupBy(*_CATEGORIES).agg(rows).withColumns(repaired)
+        subcategory = id_char(F.col("item_identifier")).alias("item_subcategory")
+        kinds = self.items.select("item_type", subcategory, F.col("rows").alias(GROUP_ROWS))
+        first, second = (df.unpivot(GROUP_ROWS, None, "column", "level") for df in (outlets, kinds))
+        levels = first.union(second).dropna().groupBy("column", "level").agg(rows)
+        code = F.row_number().over(Window.partitionBy("column").orderBy("level")) - 1
+        return Lookup.of_summary(levels.withColumn("code", code), ["column", "level"])
+
+    def _categories(self) -> DataFrame:
+        return self.tally.table.dropna(subset="outlet_type")
+
+    def _sizes(self) -> GroupModes:
+        return GroupModes.of(self._categories(), "outlet_size", _LOCALITY, _LOCALITY[:1])
+
+    def _edges(self) -> dict[str, list[float]]:
+        return exact_edges(self.tally, "item_mrp", PRICE_BINS)
+
+    def _mean_prices(self) -> Lookup:
+        rows = F.sum(GROUP_ROWS)
+        statistics = rows.alias(GROUP_ROWS), (F.sum("price_sum") / rows).alias("_price")
+        return Lookup.of_summary(self._categories().groupBy("outlet_type").agg(*statistics))
+
+    def _visibility_ranges(self) -> Lookup:
+        ranges = self.items.groupBy("item_type").agg(
+            F.sum("rows").alias(GROUP_ROWS), F.min("low").alias("_low"), F.max("high").alias("_high")
+        )
+        return Lookup.of_summary(ranges)
+
+    def _item_means(self) -> Lookup:
+        by_type = F.map_from_entries(F.collect_list(F.struct("item_type", "mean")))
+        per_item = self.items.groupBy("item_identifier").agg(
+            F.sum("rows").alias(GROUP_ROWS),
+            by_type.alias("_visibility_by_type"),
+            (F.sum("sum") / F.sum("rows")).alias("_visibility"),
+        )
+        return Lookup.of(per_item, ["item_identifier"])
 
 
 def _tally(rows: DataFrame) -> Tally:
     """Row counts per item type and, in turn, weight, price and combination of categories."""
     sets = [["item_type", *keys] for keys in (["item_weight"], ["item_mrp"], _CATEGORIES)]
-    measured = rows.selectExpr("*", "item_mrp AS price", "item_weight AS weight")
-    counted = measured.groupingSets(sets, "item_type", "item_weight", "item_mrp", *_CATEGORIES).agg(
-        F.count("*").alias(GROUP_ROWS),
-        F.sum("price").alias("price_sum"),
-        F.count("weight").alias("weights"),
-    )
-    return Tally.of(counted)
+    priced = rows.withColumn("price", F.col("item_mrp"))
+    counted = priced.groupingSets(sets, "item_type", "item_weight", "item_mrp", *_CATEGORIES)
+    return Tally.of(counted.agg(F.count("*").alias(GROUP_ROWS), F.sum("price").alias("price_sum")))
 
 
 def _item_summaries(rows: DataFrame, noise: Noise) -> DataFrame:
@@ -96,62 +127,3 @@ def _item_summaries(rows: DataFrame, noise: Noise) -> DataFrame:
         F.greatest(F.max(known), mean * F.max(factor)).alias("high"),
     )
     return materialize(summaries)
-
-
-def _median_weights(tally: Tally) -> dict[str, float]:
-    halves = tally.quantiles("item_weight", 2, ["item_type"])
-    return {row.item_type: row.quantiles[0] for row in halves.collect()}
-
-
-def _visibility_ranges(items: DataFrame) -> list[Row]:
-    subcategory = id_char(F.col("item_identifier")).alias("item_subcategory")
-    ranges = items.groupBy("item_type", subcategory).agg(
-        F.min("low").alias("low"), F.max("high").alias("high")
-    )
-    return collect_bounded(ranges, MAX_COMBINATIONS, "kinds of item")
-
-
-def _item_lookup(items: DataFrame) -> Lookup:
-    """One row per item. Its map has one entry per item type, and those have been counted."""
-    by_type = F.map_from_entries(F.collect_list(F.struct("item_type", "mean")))
-    per_item = items.groupBy("item_identifier").agg(
-        F.sum("rows").alias(GROUP_ROWS),
-        by_type.alias("_visibility_by_type"),
-        (F.sum("sum") / F.sum("rows")).alias("_visibility"),
-    )
-    return Lookup.of(per_item, ["item_identifier"])
-
-
-def _outlet_type(combinations: list[Row]) -> dict[str, Any]:
-    by_location = _grouped(combinations, "outlet_location_type")
-    return {
-        "price": sum(row.price_sum for row in combinations) / sum(row.rows for row in combinations),
-        "size": _commonest_size(combinations),
-        "sizes": {location: _commonest_size(found) for location, found in by_location.items()},
-    }
-
-
-def _commonest_size(combinations: list[Row]) -> str:
-    counts = Counter()
-    for row in combinations:
-        if row.outlet_size is not None:
-            counts[row.outlet_size] += row.rows
-    return min(counts, key=lambda size: (-counts[size], size), default=DEFAULT_SIZE)
-
-
-def _repaired_size(row: Row, outlet_type: dict[str, Any]) -> str:
-    if row.outlet_size is not None:
-        return row.outlet_size
-    return outlet_type["sizes"].get(row.outlet_location_type, outlet_type["size"])
-
-
-def _standard_fat(row: Row) -> str:
-    return FAT_ALIASES.get(row.item_fat_content, row.item_fat_content)
-
-
-def _grouped(rows: Iterable[Row], key: str) -> dict[str, list[Row]]:
-    groups = defaultdict(list)
-    for row in rows:
-        if row[key] is not None:
-            groups[row[key]].append(row)
-    return dict(sorted(groups.items()))

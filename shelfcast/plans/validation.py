@@ -1,6 +1,6 @@
 """Finding the rows on which preparation or training would fail, and naming the reason."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import finite
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.tables import require_columns, union_sources
+from shelfcast.runtime.scratch import quoted
 from shelfcast.schema import (
     AGE_EDGES,
     AS_OF_YEAR,
@@ -17,6 +18,7 @@ from shelfcast.schema import (
     FAT_ALIASES,
     FAT_CODES,
     LABELLED,
+    LINE_KEY,
     ROW_ID,
     SALES,
     SOURCE,
@@ -43,11 +45,19 @@ USABLE_SALES = f"{SALES} > -1 AND {SALES} < double('inf')"
 ROW_RULES = {**ATTRIBUTE_RULES, "label": f"{SOURCE} <> '{TRAIN}' OR ({USABLE_SALES})"}
 
 
-def stack_inputs(train: DataFrame, test: DataFrame) -> DataFrame:
+def extra_rules(extra_columns: Sequence[str]) -> dict[str, str]:
+    """The rule, checked before all others, that the user's own feature columns must be finite."""
+    finite_values = " AND ".join(f"abs({quoted(name)}) < double('inf')" for name in extra_columns)
+    return {"extra": finite_values} if extra_columns else {}
+
+
+def stack_inputs(train: DataFrame, test: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Both inputs in one table, after a check that they have the required columns and types."""
+    keys = dict.fromkeys([ROW_ID, *{LINE_KEY}.intersection(train.columns, test.columns)], "bigint")
+    extra = dict.fromkeys(extra_columns, "double")
     return union_sources(
-        require_columns(train, {ROW_ID: "bigint", **LABELLED}, "the training table"),
-        require_columns(test, {ROW_ID: "bigint", **ATTRIBUTES}, "the scoring table"),
+        require_columns(train, keys | LABELLED | extra, "the training table"),
+        require_columns(test, keys | ATTRIBUTES | extra, "the scoring table"),
         SALES,
     )
 

@@ -195,4 +195,4 @@ FROM accepted r
 
 def clean_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accepted rows with standard fat labels and all gaps filled, without noise."""
-    return features.clean_rows(*read_inputs(spark, sf_dir), features.REPRODUCIBLE).table
+    return features.CleanRows(*read_inputs(spark, sf_dir), features.REPRODUCIBLE).table

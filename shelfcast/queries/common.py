@@ -64,5 +64,4 @@ def fixed_features(spark: SparkSession, sf_dir: str) -> Features:
 
 def ridge_model(spark: SparkSession, sf_dir: str) -> SalesModel:
     """A deployable ridge model, fitted on all training rows of ``fixed_features``."""
-    features = fixed_features(spark, sf_dir)
-    return SalesModel(features.preparation, Ridge().fit(features.training()))
+    return SalesModel.fit(fixed_features(spark, sf_dir), Ridge())

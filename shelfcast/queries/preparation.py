@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import features
+from shelfcast.plans import features, preparation
 from shelfcast.plans.preparation import NUMERIC_FEATURES, SCALED_FEATURES
 from shelfcast.plans.validation import REASON
 from shelfcast.queries.cleaning import CLEAN_ROWS_SQL, JUDGED_ROWS_SQL
@@ -54,7 +54,7 @@ WINDOW same_type AS (PARTITION BY item_type), same_item AS (PARTITION BY item_id
 
 def derive_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eighteen numeric features of the cleaned rows, in their natural units."""
-    cleaned = features.clean_rows(*read_inputs(spark, sf_dir), features.REPRODUCIBLE)
+    cleaned = features.CleanRows(*read_inputs(spark, sf_dir), features.REPRODUCIBLE)
     return cleaned.derived.select(*ROW_KEY, *PAIR_KEY, *NUMERIC_FEATURES)
 
 
@@ -214,8 +214,7 @@ GROUP BY column_name, level
 
 def unseen_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The category values of later requests that the fitted encoders do not know."""
-    cleaned = features.clean_rows(*read_inputs(spark, sf_dir), features.REPRODUCIBLE)
+    cleaned = features.CleanRows(*read_inputs(spark, sf_dir), features.REPRODUCIBLE)
     requests = read_table(spark, sf_dir, "score_requests")
-    return cleaned.preparation.unseen_levels(requests, "request_id").withColumnsRenamed(
-        {"row_count": "request_count", "first_id": "first_request_id"}
-    )
+    unseen = preparation.unseen_levels(cleaned.summaries.levels(), requests, "request_id")
+    return unseen.withColumnsRenamed({"row_count": "request_count", "first_id": "first_request_id"})

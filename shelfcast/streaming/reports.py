@@ -4,19 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfcast.functions.numeric import log_transform
-from shelfcast.models.base import ALL, LABEL, TrainingSet
+from shelfcast.models.base import ALL, TrainingSet
 from shelfcast.models.linear import LinearRegressor
 from shelfcast.models.moments import Moments, subset_moments
 from shelfcast.operators.tables import local_table
 from shelfcast.plans.features import Features
 from shelfcast.plans.scoring import SalesModel
-from shelfcast.plans.validation import ATTRIBUTE_RULES, REASON, USABLE_SALES, passes
+from shelfcast.plans.validation import ATTRIBUTE_RULES, USABLE_SALES, passes
 from shelfcast.runtime import files
-from shelfcast.schema import REPORTS, SALES
+from shelfcast.schema import REPORTS
 from shelfcast.sources.batch_tables import summed_table
 from shelfcast.streaming.job import StreamJob, first_deliveries, messages
 
@@ -37,7 +35,7 @@ class DailyError(StreamJob):
         return _distinct_usable_reports(dated)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        scored = self.model.regressor.transform(_labelled_features(self.model, batch))
+        scored = self.model.regressor.transform(self.model.labelled_features(batch))
         contributions = scored.selectExpr(
             "CAST(reported_at AS date) AS report_day",
             "outlet_type",
@@ -62,8 +60,8 @@ class DailyError(StreamJob):
 class LinearRefit(StreamJob):
     """Keeps a linear model equal to one fitted on the training rows and all reports so far.
 
-    The preparation stays frozen, so each batch only adds its moments to the stored ones. After
-    every batch, ``SalesModel.load`` finds the current model in ``model_folder``.
+    The preparation stays frozen, so each batch only adds its moments to the stored ones, and a
+    version to ``model_folder``. ``SalesModel.load`` finds a complete model there at any moment.
     """
 
     def __init__(self, spark: SparkSession, folder: str, regressor: LinearRegressor):
@@ -77,7 +75,7 @@ class LinearRefit(StreamJob):
         if self._moments_after(0) is None:
             moments = subset_moments(TrainingSet(features.training()), ALL)
             fitted = self.regressor.solve(moments)
-            self._model = SalesModel(features.preparation, fitted, features.log_target)
+            self._model = SalesModel(features.preparation, fitted, features.log_target, moments.rows)
             self._model.save(self.model_folder)
             self._store(moments, 0)
 
@@ -86,18 +84,18 @@ class LinearRefit(StreamJob):
         return _distinct_usable_reports(messages(reader, inbox, REPORTS))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        added = subset_moments(TrainingSet(_labelled_features(self._model, batch)), ALL)
+        added = subset_moments(TrainingSet(self._model.labelled_features(batch)), ALL)
         moments = self._moments_after(number) + added
-        self._model = replace(self._model, regressor=self.regressor.solve(moments))
+        fitted = self.regressor.solve(moments)
+        self._model = replace(self._model, regressor=fitted, trained_rows=moments.rows)
         self._model.save_regressor(self.model_folder)
         self._store(moments, number + 1)
 
     def coefficients(self) -> DataFrame:
         """The stored model by ``feature_no``, 0 being the intercept, and its ``trained_rows``."""
-        model = SalesModel.load_regressor(self.spark, self.model_folder)
-        status = files.read_json(self.spark, f"{self.folder}/status.json")
+        model, notes = SalesModel.load_regressor(self.spark, self.model_folder)
         records = [
-            {"feature_no": number, "coefficient": value, **status}
+            {"feature_no": number, "coefficient": value, **notes}
             for number, value in enumerate([model.intercept, *model.coefficients])
         ]
         schema = "feature_no int, coefficient double, trained_rows bigint"
@@ -108,8 +106,6 @@ class LinearRefit(StreamJob):
         return None if products is None else Moments(np.array(products))
 
     def _store(self, moments: Moments, batches: int) -> None:
-        status = {"batches": batches, "trained_rows": moments.rows}
-        files.write_json(self.spark, f"{self.folder}/status.json", status)
         path = f"{self.folder}/moments/{batches:012d}.json"
         files.write_json(self.spark, path, moments.products.tolist())
 
@@ -117,8 +113,3 @@ class LinearRefit(StreamJob):
 def _distinct_usable_reports(reports: DataFrame) -> DataFrame:
     """Copies are alike, so unusable reports can be dropped before they take up any state."""
     return first_deliveries(reports.where(passes(ATTRIBUTE_RULES)).where(USABLE_SALES), "report_id")
-
-
-def _labelled_features(model: SalesModel, reports: DataFrame) -> DataFrame:
-    label = log_transform(F.col(SALES)) if model.log_target else F.col(SALES)
-    return model.preparation.transform(reports).where(F.isnull(REASON)).withColumn(LABEL, label)

@@ -2,6 +2,8 @@
 
 import csv
 import json
+import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -11,17 +13,19 @@ from pyspark.sql import functions as F
 from shelfcast.cli import main
 from shelfcast.models.boosting import GradientBoosting
 from shelfcast.models.linear import Ridge
-from shelfcast.plans.features import FeatureSettings, build_features
-from shelfcast.plans.run import RunSettings, run_sales_prediction, train_sales_model
+from shelfcast.plans.features import CleanRows, FeatureSettings, build_features
+from shelfcast.plans.preparation import unseen_levels
+from shelfcast.plans.run import RunSettings, run_sales_prediction, score_exports, train_sales_model
 from shelfcast.plans.scoring import SalesModel, predict_sales, read_predictions
 from shelfcast.plans.selection import ALL_CANDIDATES, Candidate, TrainingSettings
 from shelfcast.plans.validation import validate_rows
 from shelfcast.queries.cleaning import CLEAN_ROWS_SQL, VALIDATE_ROWS_SQL
 from shelfcast.queries.common import ALL_ROWS_SQL
 from shelfcast.queries.loading import restored_exports
-from shelfcast.schema import PAIR_KEY
-from shelfcast.sources.tables import read_inputs
-from tests.support import assert_same_rows, run_sql
+from shelfcast.schema import LABELLED, PAIR_KEY
+from shelfcast.sources.csv_archive import restore_exports
+from shelfcast.sources.tables import read_inputs, read_table
+from tests.support import assert_same_rows, plan_of, run_sql, stopping_in_write, values
 
 
 @pytest.fixture(scope="module")
@@ -103,13 +107,59 @@ def test_predictions_replace_earlier_ones_in_input_order(spark, features, inputs
     assert [row.item_outlet_sales for row in forecast] == pytest.approx(wanted)
 
 
-def test_a_half_saved_model_is_not_loaded(spark, features, tmp_path):
-    model = SalesModel(features.preparation, Ridge().fit(features.training()))
-    model.save(str(tmp_path))
+def test_a_stopped_save_leaves_the_earlier_model(spark, features, tmp_path):
+    model, folder = SalesModel.fit(features, Ridge()), str(tmp_path)
     with pytest.raises(TypeError, match="cannot be saved"):
-        replace(model, regressor=None).save(str(tmp_path))
+        replace(model, regressor=None).save(folder)
     with pytest.raises(FileNotFoundError):
-        SalesModel.load(spark, str(tmp_path))
+        SalesModel.load(spark, folder)
+
+    model.save(folder)
+    later = SalesModel.fit(features, Ridge(99))
+    for write in range(3):
+        with stopping_in_write(write), pytest.raises(InterruptedError):
+            later.save(folder)
+        assert SalesModel.load(spark, folder).regressor == model.regressor
+    later.save(folder)
+    assert SalesModel.load(spark, folder).regressor == later.regressor
+
+
+def test_cleaning_and_deriving_take_any_number_of_item_types(spark, inputs):
+    usual = CleanRows(*inputs).table.where("source = 'train'").first().asDict()
+    columns = {name: F.lit(usual[name]).cast(kind) for name, kind in LABELLED.items()}
+    columns["item_type"] = F.expr("concat('type', id % 20000)")
+    columns["item_weight"] = F.expr("if(id < 20000, double(id), NULL)")
+    train = spark.range(40_000).withColumns(columns).withColumnRenamed("id", "row_id")
+    cleaned = CleanRows(train, train.limit(0))
+    assert cleaned.table.where("item_weight = row_id % 20000").count() == 40_000
+    assert cleaned.derived.where("item_visibility_normalized IS NOT NULL").count() == 40_000
+    later = train.withColumn("item_type", F.expr("concat('type', row_id + 1)")).where("row_id < 20000")
+    unseen = unseen_levels(cleaned.summaries.levels(), later, "row_id")
+    assert unseen.collect() == [("item_type", "type20000", 1, 19_999)]
+
+
+def test_searches_over_the_features_read_one_column_of_one_source(features):
+    plan = plan_of(features.training().select("row_id"))
+    assert "ReadSchema: struct<row_id:bigint>" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*source#\d+ = train", plan)
+
+
+def test_extra_columns_become_features_after_the_price(spark, inputs, features, tmp_path):
+    train, test = (df.withColumn("Promo.days", F.expr("nullif(pmod(row_id, 7), 6)")) for df in inputs)
+    settings = FeatureSettings(extra_columns=["Promo.days"])
+    built = build_features(train, test, settings)
+    assert built.report["feature_names"][2:5] == ["item_mrp", "Promo.days", "item_category_encoded"]
+    assert built.matrix().where("features[3] != pmod(row_id, 7)").isEmpty()
+    set_aside = built.cleaned.validation.rows.where("pmod(row_id, 7) = 6")
+    assert set(values(set_aside, "reason")) == {"extra"}
+
+    SalesModel.fit(built, Ridge()).save(str(tmp_path))
+    again = SalesModel.load(spark, str(tmp_path)).preparation.transform(test)
+    assert_same_rows(again.where("reason IS NULL").select("row_id", "features"), built.scoring())
+    with pytest.raises(ValueError, match="scoring table has no column Promo.days"):
+        build_features(train, inputs[1], settings)
+    with pytest.raises(TypeError, match="Promo.days"):
+        build_features(train.withColumn("Promo.days", F.lit("two")), test, settings)
 
 
 def test_progress_is_never_shared_between_other_inputs_or_settings(inputs, tmp_path):
@@ -149,3 +199,11 @@ def test_a_run_from_files_with_all_candidates_and_a_rerun(spark, small_tables, t
     main(["score", exports, str(tmp_path / "again"), "--model", f"{output}/model"])
     rescored = read_predictions(spark, str(tmp_path / "again"))
     assert written.exceptAll(rescored).isEmpty()
+
+    model, archive = SalesModel.load(spark, f"{output}/model"), read_table(spark, small_tables, "csv_lines")
+    alone = []
+    for name in set(values(archive.where("file_name LIKE 'test%'"), "file_name")):
+        restore_exports(archive.where(F.col("file_name") == name), f"{tmp_path}/{name}/in")
+        score_exports(spark, model, f"{tmp_path}/{name}/in", f"{tmp_path}/{name}/out")
+        alone += read_predictions(spark, f"{tmp_path}/{name}/out").collect()
+    assert Counter(alone) == Counter(written.collect())

@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.operators import impute, quantiles, relative, splits, tables
-from shelfcast.operators.encoding import OneHot, label_encode
+from shelfcast.operators.encoding import INDICATORS_SETTING, OneHot, attach_codes, label_encode
 from shelfcast.operators.latest import latest_per_key
-from shelfcast.operators.lookup import BROADCAST_SETTING, Lookup
+from shelfcast.operators.lookup import BROADCAST_SETTING, Lookup, piece_rows
 from shelfcast.operators.ranks import integers_at_ranks, with_position
 from shelfcast.operators.scaling import standard_scale
 from tests.support import alike, plan_of, rows_of, settings, table, values
@@ -188,9 +188,24 @@ def test_first_null_and_unseen_levels_give_only_zeros(spark):
     assert values(rows, encoder.indicators("at")) == [[0, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
 
 
-def test_too_many_indicators_are_refused(spark):
+def test_too_many_indicators_are_refused_unless_the_setting_allows_them(spark):
+    many = spark.range(20_000).selectExpr("string(id) AS x")
     with pytest.raises(ValueError, match="too many"):
-        OneHot.fit(spark.range(20_000).selectExpr("string(id) AS x"), ["x"])
+        OneHot.fit(many, ["x"])
+    with settings(spark, {INDICATORS_SETTING: "20000"}):
+        assert len(OneHot.fit(many, ["x"]).names) == 19_999
+
+
+def test_null_is_coded_last_and_unknown_values_not_at_all(spark):
+    schema = "column string, level string, code int, _group_rows bigint"
+    levels = Lookup.of(table(spark, schema, ("x", "", 0, 1), ("x", "a", 1, 1)), ["column", "level"])
+    coded = attach_codes(table(spark, "x string", "a", "", None, "b"), levels, ["x"])
+    assert values(coded, "x_encoded") == [1, 0, 2, None]
+
+
+def test_the_pieces_of_a_heavy_key_have_a_ceiling():
+    assert piece_rows(10**6) == 101
+    assert piece_rows(10**12) == piece_rows(10**14) == 2_000_000
 
 
 def test_scaling_uses_the_population_deviation(spark):

@@ -1,6 +1,6 @@
 """Ranking, failing candidates, the choice of ensemble, and resuming."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pytest
@@ -28,6 +28,24 @@ class Constant(Regressor):
         return [LinearModel(float(self.value), [0.0, 0.0]) for _ in subsets]
 
 
+@dataclass
+class Fickle(Regressor):
+    """A ridge model that notes what it is asked to fit, and fails or predicts NaN on one subset."""
+
+    alpha: float
+    bad_subset: str = ""
+    raises: bool = True
+    asked: list[str] = field(default_factory=list, repr=False)
+
+    def fit_subsets(self, data, subsets):
+        self.asked += subsets
+        if self.raises and self.bad_subset in subsets:
+            raise RuntimeError("made-up failure")
+        fitted = dict(zip(subsets, data.fit(Ridge(self.alpha), subsets)))
+        fitted[self.bad_subset] = LinearModel(np.nan, [0.0, 0.0])
+        return [fitted[name] for name in subsets]
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     a, b, noise = np.random.default_rng(3).normal(size=(3, 300))
@@ -59,6 +77,24 @@ def test_a_failing_required_candidate_stops_the_job(rows, value, error):
         train_ensemble(rows, TrainingSettings((Candidate("broken", Constant(value)),)))
 
 
+@pytest.mark.parametrize(
+    ("subset", "raises"), [("fit without fold 3", True), ("all", True), ("fit without fold 0", False)]
+)
+def test_an_optional_member_that_fails_on_a_fold_or_in_the_refit_is_skipped(rows, subset, raises):
+    fickle = Candidate("fickle", Fickle(0.5, subset, raises), optional=True)
+    report = train_ensemble(rows, TrainingSettings((fickle, *LINEAR.candidates), keep=2)).report
+    assert list(report["failures"]) == ["fickle"] and report["validation_rmse"]["fickle"] is None
+    assert set(report["voting_weights"]) == {"ridge", "lasso"}
+
+
+def test_only_kept_members_are_fitted_on_folds_and_required_ones_must_not_fail(rows):
+    weak = Candidate("weak", Fickle(1e9))
+    train_ensemble(rows, TrainingSettings((weak, Candidate("ridge", Ridge())), keep=1))
+    assert weak.regressor.asked == ["fit"]
+    with pytest.raises(RuntimeError, match="made-up"):
+        train_ensemble(rows, TrainingSettings((Candidate("fickle", Fickle(0.5, "all")),)))
+
+
 def test_voting_wins_a_tie(spark):
     flat = labelled(spark, np.arange(40).reshape(20, 2), [2.0] * 20)
     chosen = train_ensemble(flat, TrainingSettings((Candidate("exact", Constant(2.0)),)))
@@ -66,16 +102,15 @@ def test_voting_wins_a_tie(spark):
     assert chosen.winner == "voting"
 
 
-def test_stopping_and_fitting_stage_by_stage_change_nothing(rows, tmp_path, monkeypatch):
+def test_stopping_and_fitting_stage_by_stage_change_nothing(rows, tmp_path):
     trees = Candidate("boosted", GradientBoosting(3, 0.5)), Candidate("forest", RandomForest(3, 3))
     settings = TrainingSettings((*trees, *LINEAR.candidates), keep=3)
     unbroken = train_ensemble(rows, settings)
 
-    monkeypatch.setattr(selection, "FIT_AHEAD_ROWS_PER_CORE", 0)
     progress = Progress(str(tmp_path))
     with pytest.raises(selection.TrainingStopped):
         train_ensemble(rows, settings, progress, stop_after="voting")
-    (tmp_path / "ridge" / "stage.json").write_text('{"basis": [], "fitted_ro')
+    next(tmp_path.glob("ridge/*/record.json")).write_text('{"trees": 0, "mod')
     resumed = train_ensemble(rows, settings, progress)
 
     reused = resumed.table(rows.sparkSession).where("reused").collect()

@@ -1,12 +1,13 @@
 """The distributed tree learners, against brute force and under changes that must not matter."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import forest, residuals
+from shelfcast.models import arrays, binning, forest, residuals
 from shelfcast.models.base import TrainingSet
 from shelfcast.models.binning import Block, thresholds_of
 from shelfcast.models.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
@@ -49,6 +50,75 @@ def test_boosting_equals_growing_one_leaf_at_a_time(rows, sample, booster):
     assert model.max_depth == booster.max_depth or model.max_leaves == booster.max_leaves
 
 
+def test_the_default_settings():
+    def settings(learner, names):
+        return [getattr(learner, name) for name in names.split()]
+
+    names = "trees rate max_depth max_leaves min_leaf_rows l2 feature_share start max_bins seed"
+    assert settings(GradientBoosting(), names) == [200, 0.05, 4, None, 1, 0, 1, None, 255, 42]
+    assert settings(RegularizedBoosting(), names) == [300, 0.05, 5, None, 1, 1, 0.7, 0.5, 255, 42]
+    assert settings(LeafwiseBoosting(), names) == [300, 0.05, None, 31, 20, 0, 1, None, 255, 42]
+    assert settings(RandomForest(), "trees max_depth max_bins seed") == [200, 15, 255, 42]
+
+
+def test_every_forest_node_draws_its_own_square_root_of_the_features(rows, monkeypatch):
+    drawn, split_level = [], forest._split_level
+
+    def noting_choices(blocks, growing, *others):
+        drawn.extend(sapling.choices for sapling in growing.values())
+        return split_level(blocks, growing, *others)
+
+    monkeypatch.setattr(forest, "_split_level", noting_choices)
+    RandomForest(trees=20, max_depth=5).fit(rows)
+    assert {choices.shape[1] for choices in drawn} == {2}
+    assert len(np.unique(max(drawn, key=len), axis=0)) > 3
+    shares = np.bincount(np.concatenate(drawn).ravel()) / sum(map(len, drawn))
+    assert shares == pytest.approx([2 / 7] * 7, abs=0.08)
+
+
+def test_features_that_exclude_each_other_share_a_byte():
+    level, value = np.random.default_rng(0).integers(0, [[9], [255]], (2, 500))
+    matrix = np.column_stack([value, *(level == n for n in range(1, 9)), (level == 0) * value // 2])
+    block = Block.of(matrix.astype(np.uint8), matrix.max(axis=0), None, None, None)
+    assert block.bins.shape == (2, 500)
+    assert np.array_equal(block.feature_bins(np.arange(10)), matrix.T)
+
+
+def test_learners_share_one_binned_copy_and_refresh_only_residuals(rows, monkeypatch):
+    binned, cached = [], []
+    bin_rows, release = binning._bin_rows, residuals.Residuals._release
+
+    def note_cached(self, *earlier):
+        cached.append(sum(array.nbytes for array in self._residuals.collect()))
+        release(self, *earlier)
+
+    monkeypatch.setattr(binning, "_bin_rows", lambda *given: binned.append(1) or bin_rows(*given))
+    monkeypatch.setattr(residuals.Residuals, "_release", note_cached)
+    data = TrainingSet(rows)
+    for learner in (RandomForest(1, 2), *(replace(booster, trees=1) for booster in BOOSTERS)):
+        data.fit(learner, ["all"])
+    assert len(binned) == 1 and set(cached) == {600 * 8}
+
+
+def test_trees_that_a_task_needs_together_are_measured_together(rows, monkeypatch):
+    model = GradientBoosting(trees=1).fit(rows)
+    monkeypatch.setattr("shelfcast.models.trees.MAX_MODEL_BYTES", model.size_bytes)
+    before = predictions(model, rows)
+    with pytest.raises(ValueError, match="too large"):
+        type(model).add_chosen_prediction(rows, "prediction", [model, model], "fold")
+    model.release()
+    assert np.array_equal(predictions(model, rows), before)
+
+
+def test_a_settled_worker_has_little_left_to_collect(spark):
+    def tracked_objects(_):
+        arrays.settle_worker.cache_clear()
+        arrays.settle_worker()
+        return [len(gc.get_objects()) < gc.get_freeze_count() / 10]
+
+    assert spark.sparkContext.range(1, numSlices=1).mapPartitions(tracked_objects).collect() == [True]
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, rows, sample, monkeypatch):
     scan, passes = residuals.Residuals._scan, iter(range(1000))
 
@@ -75,9 +145,9 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, rows, sample, mo
 def test_tasks_blocks_and_reducers_do_not_change_the_model(rows, learner, monkeypatch):
     usual = predictions(learner.fit(rows), rows)
     monkeypatch.setattr("shelfcast.models.binning.MAX_PARTITION_ROWS", 30)
-    monkeypatch.setattr("shelfcast.models.boosting._BLOCK_ROWS", 11)
+    monkeypatch.setattr("shelfcast.models.binning.BLOCK_ROWS", 11)
     monkeypatch.setattr(residuals, "_FAN_IN", 3)
-    monkeypatch.setattr(forest, "_BLOCK_ROWS", 11)
+    monkeypatch.setattr(forest, "_MIN_TASK_ROWS", 50)
     monkeypatch.setattr(forest, "_NODES_PER_REDUCER", 3)
     monkeypatch.setattr(forest, "_CELLS_PER_JOB", 100)
     shuffled = rows.orderBy(F.desc("row_id")).repartition(5)
