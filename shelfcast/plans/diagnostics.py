@@ -1,5 +1,6 @@
 """What a model has learned, where it errs, and when other settings or a refit would help."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -9,15 +10,25 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import constant
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import log_transform, ratio
-from shelfcast.models.base import ALL, FEATURES, LABEL, Regressor, TrainingSet
+from shelfcast.models.base import (
+    ALL,
+    FEATURES,
+    LABEL,
+    PREDICTION,
+    RegressionModel,
+    Regressor,
+    TrainingSet,
+)
 from shelfcast.models.folds import Folds, out_of_fold, predict_out_of_fold, prediction_column
 from shelfcast.models.linear import LinearRegressor
 from shelfcast.models.moments import subset_moments
 from shelfcast.models.trees import TreeEnsembleModel
+from shelfcast.operators.ranks import with_position
 from shelfcast.operators.splits import FIT, VALIDATION
 from shelfcast.operators.tables import local_table
 from shelfcast.plans.scoring import to_sales
 from shelfcast.plans.selection import SPLIT
+from shelfcast.runtime.scratch import stored
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import SALES
 
@@ -163,3 +174,53 @@ def feature_drift(fitted: DataFrame, later: DataFrame, feature_names: Sequence[s
         *both.drop("place").columns,
         ratio(F.col("later_mean") - F.col("fitted_mean"), F.col("fitted_deviation")).alias("shift"),
     )
+
+
+def permutation_importance(
+    model: RegressionModel, rows: DataFrame, row_id: str, feature_names: Sequence[str]
+) -> DataFrame:
+    """By what factor a fitted model's error on labelled rows grows when one feature is scrambled.
+
+    In the order of their ids, each row takes that feature from the row half the table further on.
+    One join finds those partners, and one pass then scores every feature's variant of every row.
+    """
+    placed = with_position(rows.select(row_id, FEATURES, LABEL), [row_id], "place")
+    error = F.pow(F.col(PREDICTION) - F.col(LABEL), 2)
+    placed = stored(model.add_prediction(placed, PREDICTION).withColumn("base", error), "scored")
+    count, base = placed.agg(F.count("*"), F.avg("base")).first()
+    partners = placed.select("place", F.col(FEATURES).alias("donor"))
+    shifted = placed.withColumn("place", (F.col("place") + count // 2) % max(count, 1))
+
+    number, width = F.col("feature_no"), len(feature_names)
+    scrambled = F.concat(
+        F.slice(FEATURES, 1, number - 1),
+        F.slice("donor", number, 1),
+        F.slice(FEATURES, number + 1, width),
+    )
+    variants = (
+        shifted.join(partners, "place")
+        .withColumn("feature_no", F.explode(F.sequence(F.lit(1), F.lit(width))))
+        .where(F.element_at(FEATURES, number) != F.element_at("donor", number))
+        .select("feature_no", scrambled.alias(FEATURES), LABEL, "base")
+    )
+    growth = model.add_prediction(variants, PREDICTION).groupBy("feature_no")
+    growth = dict(growth.agg(F.sum(error - F.col("base"))).collect())
+
+    def record(feature_no: int, feature: str) -> dict:
+        before = math.sqrt(base) if count else None
+        after = math.sqrt(max(base + growth.get(feature_no, 0) / count, 0)) if count else None
+        return {
+            "feature_no": feature_no,
+            "feature": feature,
+            "report_count": count,
+            "base_rmse": before,
+            "permuted_rmse": after,
+            "importance": after / before if before else None,
+        }
+
+    return local_table(
+        rows.sparkSession,
+        [record(*numbered) for numbered in enumerate(feature_names, 1)],
+        "feature_no int, feature string, report_count bigint, base_rmse double, "
+        "permuted_rmse double, importance double",
+    )

@@ -1,12 +1,27 @@
 """The queries that fit linear models, against NumPy on features that SQL computed."""
 
+from dataclasses import replace
 from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from shelfcast.queries import common, forecasts, preparation, regressors, streams, training
+from shelfcast.models.linear import LinearModel, Ridge
+from shelfcast.plans import assortment, refresh
+from shelfcast.plans.scoring import SalesModel
+from shelfcast.queries import (
+    cleaning,
+    common,
+    forecasts,
+    loading,
+    planning,
+    preparation,
+    regressors,
+    streams,
+    training,
+)
+from shelfcast.sources.tables import read_inputs, read_table
 from tests import brute_force
 from tests.brute_force import LINEAR, apply, rmse
 from tests.support import run_sql
@@ -20,7 +35,7 @@ def close(wanted):
 def prepare_each_folder_once():
     once = cache(common.fixed_features)
     with pytest.MonkeyPatch.context() as patch:
-        for module in (common, forecasts, regressors, streams, training):
+        for module in (common, forecasts, planning, regressors, streams, training):
             patch.setattr(module, "fixed_features", once)
         yield
 
@@ -180,6 +195,13 @@ def test_coefficients_and_their_effects(spark, case):
         assert part.coefficient.to_numpy() == close(wanted)
         assert part.effect.to_numpy() == close(wanted * case.x.std(axis=0))
 
+    # Twin features leave the lasso several solutions; all meet these conditions, and only they do.
+    kept = found.coefficient[found.model == "lasso"].to_numpy()
+    centred = case.x - case.x.mean(axis=0)
+    slopes = centred.T @ (case.y - centred @ kept) / len(case.y)
+    assert slopes[kept != 0] == close(0.001 * np.sign(kept[kept != 0]))
+    assert (kept == 0).any() and abs(slopes[kept == 0]).max() <= 0.001 + 1e-9
+
 
 def test_drift_of_the_price(case, requests):
     found = case.run(forecasts.feature_drift, "feature").set_index("feature")
@@ -229,3 +251,120 @@ def test_the_streamed_ridge_equals_a_refit_on_everything(case, reports):
     found = case.run(streams.stream_ridge_refit, "feature_no")
     assert found.coefficient.to_numpy() == close(brute_force.ridge(x, y))
     assert set(found.trained_rows) == {len(y)}
+
+
+def test_intervals_come_from_the_errors_of_the_outlet_type(case):
+    errors = case.train.label - brute_force.out_of_fold(brute_force.ridge, case.x, case.y)
+    groups = {name: own for name, own in errors.groupby(case.train.outlet_type) if len(own) >= 100}
+    used = [groups.get(name, errors) for name in case.test.outlet_type]
+    predicted = apply(brute_force.ridge(case.x, case.y), np.stack(case.test.features))
+    shifts = np.array([[0, *np.quantile(own, [0.05, 0.95])] for own in used])
+    found = case.run(planning.prediction_intervals, "row_id")
+    assert list(found.residual_count) == list(map(len, used))
+    sales = found[["item_outlet_sales", "sales_low", "sales_high"]].to_numpy()
+    assert sales == close(np.expm1(predicted[:, None] + shifts).clip(0))
+
+
+def test_importance_by_scrambling(case, reports):
+    reports = reports.sort_values("request_id")
+    x, y = np.stack(reports.features), reports.label.to_numpy()
+    weights = np.average([fit(case.x, case.y) for fit in LINEAR.values()], 0, [2.5, 2, 1.5])
+    donors, places = np.roll(x, -(len(x) // 2), axis=0), np.arange(x.shape[1])
+    wanted = np.array([rmse(y, apply(weights, np.where(places == at, donors, x))) for at in places])
+    found = case.run(forecasts.permutation_importance, "feature_no")
+    assert set(found.report_count) == {len(y)} and found.feature[2] == "item_mrp"
+    assert found.permuted_rmse.to_numpy() == close(wanted)
+    assert found.importance.to_numpy() == close(wanted / rmse(y, apply(weights, x)))
+
+
+def test_outside_candidates_are_selected_saved_and_loaded(case):
+    def price_line(x, y, others):
+        return np.polyval(np.polyfit(x[:, 12], y, 1), others[:, 12])
+
+    def decile_mean(x, y, others):
+        return np.array([y[x[:, 11] == n].mean() if n in x[:, 11] else y.mean() for n in others[:, 11]])
+
+    members = {
+        "ridge": lambda x, y, others: apply(brute_force.ridge(x, y), others),
+        "price_line": price_line,
+        "decile_mean": decile_mean,
+    }
+    found, x, y = case.run(training.custom_candidates, "row_id"), case.x, case.y
+    ranking = found.members[0].split(",")
+
+    def predict(*data):
+        return np.column_stack([members[name](*data) for name in ranking])
+
+    each = predict(x, y, np.stack(case.test.features))
+    assert found[[f"{name}_prediction" for name in ranking]].to_numpy() == close(each)
+    folds = np.array_split(np.arange(len(y)), 5)
+    unseen = np.vstack([predict(np.delete(x, f, 0), np.delete(y, f), x[f]) for f in folds])
+    blends = {
+        "stacking": apply(brute_force.ridge(unseen, y), each),
+        "voting": np.average(each, 1, [2.5, 2, 1.5]),
+    }
+    assert found.prediction.to_numpy() == close(blends[found.winner[0]])
+
+
+def test_recommendations_equal_a_ranking_of_all_pairs(case, monkeypatch):
+    monkeypatch.setattr(assortment, "SHORTLIST_FACTOR", 2)
+    monkeypatch.setattr(assortment, "PROFILES_PER_PASS", 30)
+    last = f"""FROM ({cleaning.CLEAN_ROWS_SQL}) WHERE {{0}} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {{0}} ORDER BY source, row_id DESC) = 1"""
+    pairs = run_sql(
+        case.folder,
+        f"""WITH score_requests AS MATERIALIZED (
+                SELECT row_number() OVER () AS request_id, *
+                FROM (SELECT COLUMNS('^item_') {last.format("item_identifier")})
+                CROSS JOIN (SELECT COLUMNS('^outlet_') {last.format("outlet_identifier")})
+                JOIN (SELECT outlet_type, max(item_mrp) AS dearest FROM ({cleaning.CLEAN_ROWS_SQL})
+                      WHERE source = 'train' GROUP BY ALL) USING (outlet_type)
+                ANTI JOIN ({common.ALL_ROWS_SQL}) USING (item_identifier, outlet_identifier)
+                WHERE item_mrp <= dearest)
+            FROM ({preparation.TRANSFORM_NEW_ROWS_SQL}) JOIN score_requests USING (request_id)""",
+    ).to_pandas()
+    predicted = apply(brute_force.ridge(case.x, case.y), np.stack(pairs.features))
+    ranked = pairs.assign(loss=-np.expm1(predicted).clip(0).round(8))
+    wanted = ranked.sort_values(["outlet_identifier", "loss", "item_identifier"])
+    wanted = wanted.groupby("outlet_identifier").head(10)
+    found = case.run(planning.recommend_assortment, "outlet_identifier", "item_rank")
+    assert list(found.item_identifier) == list(wanted.item_identifier)
+    assert found.item_outlet_sales.to_numpy() == close(-wanted.loss)
+
+
+def test_retraining_is_judged_on_the_latest_week(case):
+    in_trial = "reported_at::DATE > (SELECT max(reported_at)::DATE - 7 FROM main.sales_reports)"
+    merged = f"""train_rows AS MATERIALIZED (
+        WITH sales_reports AS (FROM main.sales_reports WHERE ({in_trial}) IS NOT TRUE)
+        SELECT row_number() OVER () AS row_id, * FROM ({loading.MERGE_SALES_REPORTS_SQL})),"""
+    sizes, errors = [], []
+    for training_table in (merged, ""):
+        tables = f"""WITH {training_table} score_requests AS (
+            SELECT DISTINCT *, report_id AS request_id FROM sales_reports
+            WHERE {in_trial} AND isfinite(item_outlet_sales) AND item_outlet_sales > -1)"""
+        fit = f"{tables} FROM ({preparation.SELECT_FEATURES_SQL}) WHERE source = 'train'"
+        trial = f"""{tables} FROM ({preparation.TRANSFORM_NEW_ROWS_SQL})
+            JOIN score_requests USING (request_id) WHERE reason IS NULL"""
+        fit, trial = (run_sql(case.folder, sql).to_pandas() for sql in (fit, trial))
+        x, trial = np.stack(fit.features), trial.set_index("request_id")
+        predicted = apply(brute_force.ridge(x, fit.label), np.stack(trial.features))
+        sizes.append(list(x.shape))
+        errors.append(np.log1p(trial.item_outlet_sales) - predicted)
+    both = errors[0].index.intersection(errors[1].index)
+    wanted = [rmse(error[both], 0) for error in errors]
+    found = case.run(forecasts.retrain_and_promote, "model")
+    assert found[["trained_rows", "feature_count"]].to_numpy().tolist() == sizes
+    assert set(found.trial_rows) == {len(both)} and found.rmse.to_numpy() == close(wanted)
+    assert list(found.chosen) == [wanted[0] < wanted[1], wanted[0] >= wanted[1]]
+
+
+def test_only_a_better_challenger_is_deployed(spark, odd_tables, tmp_path):
+    usual, folder = common.ridge_model(spark, odd_tables), str(tmp_path)
+    poor = LinearModel(99.0, usual.regressor.coefficients)
+    replace(usual, regressor=poor).save(folder)
+    inputs, reports = read_inputs(spark, odd_tables), read_table(spark, odd_tables, "sales_reports")
+    untried = refresh.retrain_and_promote(folder, *inputs, reports.where("reported_at IS NULL"), Ridge())
+    assert [row[3:] for row in untried.collect()] == [(0, None, True), (0, None, False)]
+    assert SalesModel.load_regressor(spark, folder)[0] == poor
+    refresh.retrain_and_promote(folder, *inputs, reports, Ridge())
+    assert SalesModel.load_regressor(spark, folder)[0].intercept < 20
