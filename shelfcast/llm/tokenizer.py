@@ -6,6 +6,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -13,15 +14,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from shelfcast.llm.frames import Batches, map_batches, texts
-from shelfcast.llm.words import Words, offsets, slices
+from shelfcast.llm.words import Words, offsets, ranges, slices, window_hashes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+MEMO_WORDS = 2**21
+MEMO_IDS = 2**23
 
 # The steps of a tokenizer that lower-cases, drops white space and merges only inside words.
 _WORDWISE_NORMALIZERS = [
@@ -39,9 +41,10 @@ _WORDWISE_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# The letters of Latin-1, which normalisation only lower-cases, and the marks that end a clause.
+# The letters of Latin-1, which normalisation only lower-cases, and the marks that cannot begin
+# a contraction or a special token.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = ".,;:!?"
+_MARKS = string.punctuation.replace("'", "").replace("<", "")
 
 
 @dataclass(frozen=True)
@@ -88,43 +91,81 @@ class _TextEncoder:
         self.library.no_padding()
 
     def encode(self, batch_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [array("I", self._ids(text.as_py())) for text in batch_texts]
-        return np.frombuffer(b"".join(ids), np.uint32), offsets(np.fromiter(map(len, ids), np.int64))
+        ids, bounds = array("I"), array("q", [0])
+        for text in batch_texts.to_numpy(zero_copy_only=False):
+            ids.fromlist(self._ids(text))
+            bounds.append(len(ids))
+        return np.frombuffer(ids, np.uint32), np.frombuffer(bounds, np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
 
 class _WordEncoder(_TextEncoder):
-    """Gives the same ids many times faster, by asking the library about each distinct word once."""
+    """Gives the same ids many times faster, by asking the library only about new words."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         split = self.library.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
         self.merge = self.library.model.tokenize
-        self.known: dict[str, bytes] = {}
+        self.memo = _Memo()
 
     def encode(self, batch_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(batch_texts)
         pieces = Words.split(_detach_marks(words.vocabulary))
-        known = self.known.get
-        found = [known(piece) or self._learn(piece) for piece in _as_objects(pieces.vocabulary)]
-        bounds = offsets(np.fromiter(map(len, found), np.int64, len(found)) // 4)
-        ids, starts = pieces.substitute(np.frombuffer(b"".join(found), np.uint32), bounds)
+        ids, starts = pieces.substitute(*self.memo.ids(pieces.vocabulary, super().encode))
         ids, starts = words.substitute(ids, starts[pieces.bounds])
         return ids, starts[words.bounds]
 
-    def _learn(self, piece: str) -> bytes:
-        if piece.lstrip(_LETTERS):
-            ids = self._ids(piece)
-        else:
-            spelled = piece if piece.isascii() else piece.translate(self.spelling)
-            ids = [token.id for token in self.merge(spelled)]
-        packed = array("I", ids).tobytes()
-        if len(self.known) < REMEMBERED_WORDS and len(piece) <= _LONGEST_REMEMBERED:
-            self.known[piece] = packed
-        return packed
+    def _ids(self, text: str) -> list[int]:
+        if text.lstrip(_LETTERS):
+            return super()._ids(text)
+        spelled = text if text.isascii() else text.translate(self.spelling)
+        return [token.id for token in self.merge(spelled)]
+
+
+class _Memo:
+    """The ids of recent short words, in arrays of fixed size that a whole batch is looked up in.
+
+    A word has one slot, which holds its bytes and length as three integers, and a fourth that tells
+    where its ids lie in the pool.
+    """
+
+    def __init__(self):
+        self.slots = np.zeros((MEMO_WORDS, 4), np.int64)
+        self.pool = np.empty(MEMO_IDS, np.uint32)
+        self.used = 0
+
+    def ids(self, words: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """What ``encode`` gives for these words; it is called only for those not remembered."""
+        keys, too_long = _keys(words)
+        slot = (window_hashes(keys.view(np.uint64).ravel(), 3)[::3] % MEMO_WORDS).view(np.int64)
+        held = self.slots.take(slot, axis=0)
+        new = np.flatnonzero((held[:, :3] != keys).any(axis=1) | too_long)
+        fresh, bounds = encode(words.take(new))
+        starts, sizes = np.divmod(held[:, 3], 256)
+        starts[new], sizes[new] = self.used + bounds[:-1], np.diff(bounds)
+        if self.used + len(fresh) > len(self.pool):
+            pool, self.used = np.concatenate([self.pool[: self.used], fresh]), 0
+            self.slots[:] = 0
+            return pool[ranges(starts, sizes)], offsets(sizes)
+        self.pool[self.used : self.used + len(fresh)] = fresh
+        self.used += len(fresh)
+        new = new[~too_long[new]]
+        self.slots[slot[new]] = np.column_stack([keys[new], 256 * starts[new] + sizes[new]])
+        return self.pool[ranges(starts, sizes)], offsets(sizes)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first 23 bytes and its length as three integers, and whether it is longer."""
+    _, bounds, data = words.cast(pa.large_string()).buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(words) + 1)
+    lengths = np.minimum(np.diff(bounds), 24).astype(np.uint8)
+    keys = sliding_window_view(np.pad(np.frombuffer(data, np.uint8), (0, 24)), 24)[bounds[:-1]]
+    keys *= np.arange(24, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.int64), lengths == 24
 
 
 def _detach_marks(words: pa.Array) -> pa.Array:
@@ -135,10 +176,6 @@ def _detach_marks(words: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(size, pc.binary_length(words)), apart, words)
 
 
-def _as_objects(strings: pa.Array) -> np.ndarray:
-    return strings.to_numpy(zero_copy_only=False)
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _TextEncoder:
     settings = json.loads(definition)

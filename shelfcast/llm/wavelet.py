@@ -1,10 +1,14 @@
 """The wavelet matrix (Claude, Navarro and Ordóñez, 2015) that holds one shard's token ids."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+# Values are moved this many at a time, so that their indices stay in the processor's cache.
+_BLOCK = 2**15
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
@@ -23,11 +27,14 @@ class WaveletMatrix:
         """Use as many planes as the largest value has binary digits."""
         size, largest = len(values), int(values.max(initial=1))
         values = values.astype(np.min_scalar_type(largest))
+        moved = np.empty_like(values)
         planes = np.zeros((largest.bit_length(), size // 64 + 1), "<u8")
         for plane, digit in zip(planes, reversed(range(len(planes)))):
             ones = (values & (1 << digit)) != 0
             plane.view(np.uint8)[: (size + 7) // 8] = np.packbits(ones, bitorder="little")
-            values = np.concatenate([values.compress(~ones), values.compress(ones)])
+            for block, places, target in _moves(ones):
+                values[block].take(places, out=moved[target], mode="wrap")
+            values, moved = moved, values
         return cls(planes, size)
 
     @classmethod
@@ -45,9 +52,9 @@ class WaveletMatrix:
         earlier = np.empty_like(values)
         for digit, plane in enumerate(self.planes[::-1]):
             ones = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
-            zeros = np.flatnonzero(~ones)
-            earlier[zeros] = values[: len(zeros)]
-            earlier[np.flatnonzero(ones)] = values[len(zeros) :] | (1 << digit)
+            values[self.size - np.count_nonzero(ones) :] |= 1 << digit
+            for block, places, target in _moves(ones):
+                earlier[block][places] = values[target]
             values, earlier = earlier, values
         return values
 
@@ -105,3 +112,13 @@ class WaveletMatrix:
             passed = np.bitwise_count(bits & ((np.uint64(1) << (offset + step)) - 1))
             offset[passed <= wanted] += step
         return 64 * word + offset.astype(np.int64)
+
+
+def _moves(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """How a plane reorders the values: from these places in a block to that stretch."""
+    cursors = [0, len(ones) - np.count_nonzero(ones)]
+    for start in range(0, len(ones), _BLOCK):
+        block = slice(start, start + _BLOCK)
+        for bit, (places,) in enumerate(((~ones[block]).nonzero(), ones[block].nonzero())):
+            cursors[bit] += len(places)
+            yield block, places, slice(cursors[bit] - len(places), cursors[bit])
