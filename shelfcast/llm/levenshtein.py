@@ -17,7 +17,7 @@ from shelfcast.llm.words import offsets
 MAX_TABLE_CELLS = 2**23
 NO_TERM = -1
 
-_DEAD, _START, _UNKNOWN = 0, 1, -1
+_START, _UNKNOWN = 0, -1
 _WORDS_AT_ONCE = 20_000
 
 
@@ -40,7 +40,7 @@ class LexiconAutomaton:
         self.letters[letters] = np.arange(1, len(letters) + 1)
         self.children: list[dict[int, int]] = [{}]
         self.allowance = [0]
-        self.words: dict[int, int] = {}
+        self.words: dict[int, list[int]] = {}
         self.stems: dict[int, int] = {}
         for number, pattern in enumerate(patterns):
             self._insert(number, pattern)
@@ -53,7 +53,7 @@ class LexiconAutomaton:
             if self.table.size > MAX_TABLE_CELLS:
                 self._forget_states()
             states = self._run(words.slice(start, _WORDS_AT_ONCE))
-            found[start : start + len(states)] = self.outcomes[states]
+            found[start : start + len(states)] = self.outcomes[states, :2]
         return found[:, 0], found[:, 1]
 
     def _insert(self, number: int, pattern: Pattern) -> None:
@@ -65,14 +65,17 @@ class LexiconAutomaton:
                 self.allowance.append(0)
         for node in path:
             self.allowance[node] = max(self.allowance[node], pattern.edits)
-        (self.stems if pattern.is_stem else self.words).setdefault(path[-1], number)
+        if pattern.is_stem:
+            self.stems.setdefault(path[-1], number)
+        else:
+            self.words.setdefault(path[-1], []).append(number)
 
     def _forget_states(self) -> None:
         self.states: list[tuple] = []
         self.numbers: dict[tuple, int] = {}
         self.table = np.full((64, self.letters.max() + 1), _UNKNOWN, np.int32)
-        self.outcomes = np.zeros((64, 2), np.int32)
-        self._state([], NO_TERM)
+        # Per state: the pattern and distance if the word ends here, and whether that can change.
+        self.outcomes = np.zeros((64, 3), np.int32)
         self._state([(0, 0)], NO_TERM)
 
     def _run(self, words: pa.Array) -> np.ndarray:
@@ -89,7 +92,8 @@ class LexiconAutomaton:
                 self.table[step] = following
             states[active] = self.table[current, letter]
             cursor[active] += 1
-            active = active[(states[active] != _DEAD) & (cursor[active] < bounds[active + 1])]
+            undecided = self.outcomes[states[active], 2] > 0
+            active = active[undecided & (cursor[active] < bounds[active + 1])]
         return states
 
     def _step(self, state: int, letter: int) -> int:
@@ -123,11 +127,11 @@ class LexiconAutomaton:
                 self.table = np.vstack([self.table, np.full_like(self.table, _UNKNOWN)])
                 self.outcomes = np.vstack([self.outcomes, self.outcomes])
             self.states.append(key)
-            self.outcomes[number] = self._outcome(fewest, stem)
+            self.outcomes[number] = *self._outcome(fewest, stem), bool(nodes)
         return number
 
     def _outcome(self, fewest: dict[int, int], stem: int) -> tuple[int, int]:
-        ends = ((edits, self.words[node]) for node, edits in fewest.items() if node in self.words)
+        ends = ((edits, word) for node, edits in fewest.items() for word in self.words.get(node, ()))
         allowed = [(edits, word) for edits, word in ends if edits <= self.patterns[word].edits]
         edits, word = min(allowed, default=(0, stem))
         return (stem, 0) if edits and stem != NO_TERM else (word, edits)

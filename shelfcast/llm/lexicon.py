@@ -82,7 +82,11 @@ def learn_lexicon(counts: DataFrame, max_terms: int = MAX_TERMS) -> tuple[Term,
         .orderBy(surprise.desc(), "word", "is_stem")
         .limit(max_terms)
     )
-    draft = [Term.of(row.word, row.is_stem) for row in strongest.collect()]
+    found = strongest.collect()
+    # A stem that finds no more than it would with one more letter could only add false alarms.
+    too_short = {(row.word[:-1], row.toxic, True) for row in found if row.is_stem}
+    kept = (row for row in found if (row.word, row.toxic, row.is_stem) not in too_short)
+    draft = [Term.of(row.word, row.is_stem) for row in kept]
 
     near = stored(_near_misses(counts, draft), "near-misses")
     harmless = (clean >= 2) & (clean > toxic)
