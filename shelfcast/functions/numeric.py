@@ -36,7 +36,7 @@ def edges_below(column: Column, edges: Sequence[float]) -> Column:
 def fixed_bins(
     column: Column, edges: Sequence[float], labels: Sequence[str] | None = None
 ) -> Column:
-    """The number or label of the band ``(low, high]`` that holds the value; null outside all bands."""
+    """The number or label of the band ``(low, high]`` that holds the value, or else null."""
     if len(edges) < 2 or not all(low < high for low, high in pairwise(edges)):
         raise ValueError(f"bands need at least two rising edges, not {list(edges)}")
     if labels is not None and len(labels) != len(edges) - 1:

@@ -32,13 +32,13 @@ class RegressionModel(Model):
 
     @abstractmethod
     def add_prediction(self, rows: DataFrame, out: str) -> DataFrame:
-        """Add the column ``out``: the prediction for the row's ``features``, or null without any."""
+        """Add ``out``: the prediction for the row's ``features``, or null if those are null."""
 
     @classmethod
     def add_chosen_prediction(
         cls, rows: DataFrame, out: str, models: Sequence[Self], choice: str
     ) -> DataFrame:
-        """Add, for each row, the prediction of the model whose place is in the column ``choice``."""
+        """Add, for each row, the prediction of the model whose place is in ``choice``."""
         each = [f"_by_model_{place}" for place in range(len(models))]
         for name, model in zip(each, models):
             rows = model.add_prediction(rows, name)

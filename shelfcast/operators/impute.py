@@ -59,13 +59,15 @@ class GroupModes:
 
         def lookup(keys: Sequence[str], out: str) -> Lookup:
             modes = _modes(counted, column, keys)
-            return Lookup.of_summary(modes.select(*keys, GROUP_ROWS, F.struct("mode").alias(out)), keys)
+            return Lookup.of_summary(
+                modes.select(*keys, GROUP_ROWS, F.struct("mode").alias(out)), keys
+            )
 
         fits = [lambda: lookup(by, "_near"), lambda: lookup(fallback_by, "_wide")]
         return cls(column, *in_parallel(counted.sparkSession, fits))
 
     def fill(self, df: DataFrame, default: str, mark: str | None = None) -> DataFrame:
-        """Fill nulls from the row's group, else its wide group; with ``default`` if that has no values.
+        """Fill nulls from the row's group, else its wide group; with ``default`` if it has none.
 
         The column ``mark`` is 'given', 'group', the wide group's keys, 'default' or 'none'.
         """

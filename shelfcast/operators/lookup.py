@@ -21,7 +21,7 @@ GROUP_ROWS = "_group_rows"
 BROADCAST_SETTING = "spark.shelfcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# A heavy key is dealt out in pieces of at most one such share of all rows, and at most so many rows.
+# A heavy key is dealt out in pieces of one such share of all rows, up to a fixed size.
 SHARES = 10_000
 MAX_PIECE_ROWS = 2_000_000
 
@@ -66,7 +66,8 @@ class Lookup:
     def of_summary(cls, statistics: DataFrame, keys: Sequence[str] | None = None) -> "Lookup":
         """``of`` for statistics that are cheap to compute; by default the first column is the key.
 
-        If the keys turn out to be few, the table is simply kept, which saves storing and rereading it.
+        If the keys turn out to be few, the table is simply kept, which saves storing and rereading
+        it.
         """
         keys, head = keys or statistics.columns[:1], statistics.limit(_FEW_KEYS + 1).toArrow()
         if len(head) > _FEW_KEYS:

@@ -52,8 +52,8 @@ _RESERVED_NAMES |= {LINE_KEY, JITTER, PLACES, REASON, "features", "label"}
 class FeatureSettings:
     """``jitter`` is the deviation of the noise on repaired visibilities; 0 switches it off.
 
-    ``extra_columns`` names numeric input columns that become features too, unscaled. A row without a
-    finite value in each is set aside.
+    ``extra_columns`` names numeric input columns that become features too, unscaled. A row without
+    a finite value in each is set aside.
     """
 
     jitter: float = 0.01

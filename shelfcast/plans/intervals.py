@@ -63,7 +63,7 @@ class IntervalModel:
         return cls(model, *in_parallel(rows.sparkSession, fits))
 
     def forecast(self, rows: DataFrame, log_target: bool = True) -> DataFrame:
-        """Add the expected sales, ``sales_low``, ``sales_high`` and the ``residual_count`` behind."""
+        """Add the expected sales, ``sales_low``, ``sales_high`` and ``residual_count``."""
         bounds = {name: F.coalesce(name, F.lit(value)) for name, value in self.overall.items()}
         scored = self.segments.attach(self.model.transform(rows)).withColumns(bounds)
         shifts = {SALES: F.lit(0.0), "sales_low": F.col("_below"), "sales_high": F.col("_above")}

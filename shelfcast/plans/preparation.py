@@ -70,7 +70,7 @@ NUMERIC_FEATURES = (
     "outlet_location_type_encoded",
 )
 
-# The features that become z-scores, the columns that become codes or indicators, and the price bins.
+# The features that become z-scores, the columns that become codes or indicators, and price bins.
 SCALED_FEATURES = (
     "item_weight",
     "item_visibility",
@@ -172,7 +172,9 @@ class Derivation:
             **{name: edges_below(price, edges) for name, edges in self.price_edges.items()},
         }
         rows = computed_once(cleaned.withColumn("item_subcategory", id_char(identifier)))
-        rows = attach_codes(self.prices.attach(self.ranges.attach(rows)), self.levels, CODED_COLUMNS)
+        rows = attach_codes(
+            self.prices.attach(self.ranges.attach(rows)), self.levels, CODED_COLUMNS
+        )
         return computed_once(rows).withColumns(features)
 
 
@@ -262,7 +264,9 @@ class Preparation:
         writes = [partial(t.table.write.parquet, f"{path}/{name}") for name, t in tables.items()]
         in_parallel(self.spark, writes)
         layout = {name: (t.table.schema.toDDL(), t.keys) for name, t in tables.items()}
-        files.write_json(self.spark, f"{path}/constants.json", self._constants() | {"tables": layout})
+        files.write_json(
+            self.spark, f"{path}/constants.json", self._constants() | {"tables": layout}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preparation":
@@ -304,7 +308,9 @@ class Preparation:
         sizes = GroupModes("outlet_size", tables["near_sizes"], tables["wide_sizes"])
         return cls(
             Repair(weights, sizes, tables["items"], Noise(*constants["noise"])),
-            Derivation(tables["ranges"], tables["prices"], tables["levels"], constants["price_edges"]),
+            Derivation(
+                tables["ranges"], tables["prices"], tables["levels"], constants["price_edges"]
+            ),
             OneHot(constants["indicated"]),
             {name: Scale(*scale) for name, scale in constants["scales"].items()},
             constants["extra_columns"],

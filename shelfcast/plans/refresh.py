@@ -44,7 +44,9 @@ def retrain_and_promote(
     deployed = SalesModel.load(spark, model_folder)
     day = F.col("reported_at").cast("date")
     latest = reports.agg(F.max(day)).first()[0]
-    in_trial = (day > F.lit(latest and latest - timedelta(trial_days)).cast("date")).eqNullSafe(True)
+    in_trial = (
+        day > F.lit(latest and latest - timedelta(trial_days)).cast("date")
+    ).eqNullSafe(True)
 
     table = TrainingTable(spark, scratch_folder(spark, "training-table"))
     table.load_initial(train)

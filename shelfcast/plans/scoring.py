@@ -88,7 +88,7 @@ class SalesModel:
         return load_regressor(spark, f"{current_version(spark, path)[0]}/regressor")
 
     def labelled_features(self, reports: DataFrame) -> DataFrame:
-        """The raw rows that have usable sales and can be prepared, with ``features`` and ``label``."""
+        """The raw rows that can be learned from, with their ``features`` and ``label``."""
         label = log_transform(F.col(SALES)) if self.log_target else F.col(SALES)
         prepared = self.preparation.transform(reports.where(USABLE_SALES))
         return prepared.where(F.isnull(REASON)).withColumn(LABEL, label)

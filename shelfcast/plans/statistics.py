@@ -57,7 +57,7 @@ class Summaries:
         return Derivation(*in_parallel(self.items.sparkSession, fits))
 
     def levels(self) -> Lookup:
-        """Each ``column``'s every ``level`` after repair, and its ``code``: its place among them."""
+        """Every ``level`` of each ``column`` after repair, and as ``code`` its sorted place."""
         size = F.col("outlet_size")
         known = [F.count(size).over(Window.partitionBy(*by)) for by in (_LOCALITY, _LOCALITY[:1])]
         comparable = F.when(F.isnotnull("outlet_location_type"), known[0]).otherwise(known[1])
@@ -91,7 +91,9 @@ class Summaries:
 
     def _visibility_ranges(self) -> Lookup:
         ranges = self.items.groupBy("item_type").agg(
-            F.sum("rows").alias(GROUP_ROWS), F.min("low").alias("_low"), F.max("high").alias("_high")
+            F.sum("rows").alias(GROUP_ROWS),
+            F.min("low").alias("_low"),
+            F.max("high").alias("_high"),
         )
         return Lookup.of_summary(ranges)
 

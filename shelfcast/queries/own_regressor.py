@@ -1,4 +1,4 @@
-"""An example of a user's own regressor. It is plain ``pyspark.ml`` and knows nothing of Shelfcast."""
+"""An example of a user's own regressor: plain ``pyspark.ml``, with nothing from this package."""
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 class BinMeanModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Predicts by the bin number in one feature. All it knows is in parameters, so it can be saved."""
+    """Predicts by the bin number in one feature. Its state is in parameters, so it can be saved."""
 
     feature = Param(Params._dummy(), "feature", "place of the bin number", TypeConverters.toInt)
     means = Param(Params._dummy(), "means", "prediction per bin", TypeConverters.toListFloat)

@@ -16,7 +16,7 @@ _RECORD = "record.json"
 
 
 def add_version(spark: SparkSession, path: str, write: Callable[[str], dict[str, Any]]) -> None:
-    """Let ``write`` fill a new subfolder and return its record; then make it the current version."""
+    """Let ``write`` fill a new subfolder and return its record; then make it current."""
     names = _names(spark, path)
     number = int(names[-1].removeprefix(_PREFIX)) + 1 if names else 0
     folder = f"{path}/{_PREFIX}{number:012d}"

@@ -79,7 +79,9 @@ class AppendTable:
         return rows
 
     def _folders(self) -> list[_Folder]:
-        return [_Folder(*map(int, name.split("-"))) for name in files.names_in(self.spark, self.path)]
+        return [
+            _Folder(*map(int, name.split("-"))) for name in files.names_in(self.spark, self.path)
+        ]
 
     def _live_folders(self) -> list[_Folder]:
         """Oldest first. Only folders that no later one has taken in are checked for a marker."""

@@ -75,7 +75,9 @@ class LinearRefit(StreamJob):
         if self._moments_after(0) is None:
             moments = subset_moments(TrainingSet(features.training()), ALL)
             fitted = self.regressor.solve(moments)
-            self._model = SalesModel(features.preparation, fitted, features.log_target, moments.rows)
+            self._model = SalesModel(
+                features.preparation, fitted, features.log_target, moments.rows
+            )
             self._model.save(self.model_folder)
             self._store(moments, 0)
 

@@ -32,7 +32,7 @@ def settings(spark, values):
 
 @contextmanager
 def stopping_in_write(number):
-    """Let the small file with that number, from 0, be written only halfway, and then stop the job."""
+    """Let the small file with that number, from 0, be written halfway, and then stop the job."""
     write, numbers = files.write_bytes, itertools.count()
 
     def write_or_stop(spark, path, content):

@@ -133,7 +133,9 @@ def test_cleaning_and_deriving_take_any_number_of_item_types(spark, inputs):
     cleaned = CleanRows(train, train.limit(0))
     assert cleaned.table.where("item_weight = row_id % 20000").count() == 40_000
     assert cleaned.derived.where("item_visibility_normalized IS NOT NULL").count() == 40_000
-    later = train.withColumn("item_type", F.expr("concat('type', row_id + 1)")).where("row_id < 20000")
+    later = train.withColumn(
+        "item_type", F.expr("concat('type', row_id + 1)")
+    ).where("row_id < 20000")
     unseen = unseen_levels(cleaned.summaries.levels(), later, "row_id")
     assert unseen.collect() == [("item_type", "type20000", 1, 19_999)]
 
@@ -145,7 +147,9 @@ def test_searches_over_the_features_read_one_column_of_one_source(features):
 
 
 def test_extra_columns_become_features_after_the_price(spark, inputs, features, tmp_path):
-    train, test = (df.withColumn("Promo.days", F.expr("nullif(pmod(row_id, 7), 6)")) for df in inputs)
+    train, test = (
+        df.withColumn("Promo.days", F.expr("nullif(pmod(row_id, 7), 6)")) for df in inputs
+    )
     settings = FeatureSettings(extra_columns=["Promo.days"])
     built = build_features(train, test, settings)
     assert built.report["feature_names"][2:5] == ["item_mrp", "Promo.days", "item_category_encoded"]
@@ -200,7 +204,9 @@ def test_a_run_from_files_with_all_candidates_and_a_rerun(spark, small_tables, t
     rescored = read_predictions(spark, str(tmp_path / "again"))
     assert written.exceptAll(rescored).isEmpty()
 
-    model, archive = SalesModel.load(spark, f"{output}/model"), read_table(spark, small_tables, "csv_lines")
+    model, archive = SalesModel.load(spark, f"{output}/model"), read_table(
+        spark, small_tables, "csv_lines"
+    )
     alone = []
     for name in set(values(archive.where("file_name LIKE 'test%'"), "file_name")):
         restore_exports(archive.where(F.col("file_name") == name), f"{tmp_path}/{name}/in")

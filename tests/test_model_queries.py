@@ -282,7 +282,9 @@ def test_outside_candidates_are_selected_saved_and_loaded(case):
         return np.polyval(np.polyfit(x[:, 12], y, 1), others[:, 12])
 
     def decile_mean(x, y, others):
-        return np.array([y[x[:, 11] == n].mean() if n in x[:, 11] else y.mean() for n in others[:, 11]])
+        return np.array(
+            [y[x[:, 11] == n].mean() if n in x[:, 11] else y.mean() for n in others[:, 11]]
+        )
 
     members = {
         "ridge": lambda x, y, others: apply(brute_force.ridge(x, y), others),
@@ -363,7 +365,9 @@ def test_only_a_better_challenger_is_deployed(spark, odd_tables, tmp_path):
     poor = LinearModel(99.0, usual.regressor.coefficients)
     replace(usual, regressor=poor).save(folder)
     inputs, reports = read_inputs(spark, odd_tables), read_table(spark, odd_tables, "sales_reports")
-    untried = refresh.retrain_and_promote(folder, *inputs, reports.where("reported_at IS NULL"), Ridge())
+    untried = refresh.retrain_and_promote(
+        folder, *inputs, reports.where("reported_at IS NULL"), Ridge()
+    )
     assert [row[3:] for row in untried.collect()] == [(0, None, True), (0, None, False)]
     assert SalesModel.load_regressor(spark, folder)[0] == poor
     refresh.retrain_and_promote(folder, *inputs, reports, Ridge())

@@ -78,7 +78,9 @@ def test_a_failing_required_candidate_stops_the_job(rows, value, error):
 
 
 @pytest.mark.parametrize(
-    ("subset", "raises"), [("fit without fold 3", True), ("all", True), ("fit without fold 0", False)]
+    ("subset", "raises"), [
+        ("fit without fold 3", True), ("all", True), ("fit without fold 0", False)
+    ]
 )
 def test_an_optional_member_that_fails_on_a_fold_or_in_the_refit_is_skipped(rows, subset, raises):
     fickle = Candidate("fickle", Fickle(0.5, subset, raises), optional=True)

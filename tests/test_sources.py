@@ -75,7 +75,9 @@ def test_parts_keep_the_order_and_the_keys_of_their_lines(spark, tmp_path):
     archive = table(spark, "line_id bigint, file_name string, line_text string", *lines[::-1])
     restore_exports(archive, str(tmp_path / "whole"))
     restore_exports(archive, str(tmp_path / "cut"), lines_per_part=3)
-    whole, cut = (scan_csv(spark, str(tmp_path / name)).numbered_rows() for name in ("whole", "cut"))
+    whole, cut = (
+        scan_csv(spark, str(tmp_path / name)).numbered_rows() for name in ("whole", "cut")
+    )
     assert cut.where("row_id = item_mrp").count() == 39
     assert_same_rows(cut, whole)
 
