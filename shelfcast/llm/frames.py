@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import measured
@@ -15,6 +16,8 @@ from shelfcast.runtime.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     """Only ``doc_id``, ``text`` with null made empty, and ``more``."""
@@ -58,6 +61,17 @@ def task_count(df: DataFrame, amount: int, per_task: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, earlier)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -3,8 +3,8 @@
 Every window of ``k`` words is an edge, from its first ``k - 1`` words to its last ``k - 1``, and a
 document is a walk along such edges.
 
-1. Edges are grouped by hash. Each crossing of an edge but the first is given the coordinates of an
-   earlier crossing, its *source*. Edges that are crossed once end here.
+1. Edges are grouped by hash. Each crossing of an edge but the first is given the coordinates of a
+   recent earlier crossing, its *source*. Edges that are crossed once end here.
 2. Repeated edges that follow each other are joined into one path, for as long as the walk and its
    source do not branch apart.
 3. The words at both coordinates of each path are read again and compared.
@@ -19,9 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import parcels
-from shelfcast.llm.frames import Batches, map_batches, text_bytes, texts, unique_documents
-from shelfcast.llm.words import Words, offsets, ranges, run_bounds, slices, window_hashes
-from shelfcast.operators.lookup import measured
+from shelfcast.llm.frames import (
+    Batches,
+    map_batches,
+    prompt_shuffle_cleanup,
+    text_bytes,
+    texts,
+    unique_documents,
+)
+from shelfcast.llm.words import Words, ranges, run_bounds, slices, window_hashes
 from shelfcast.runtime.scratch import stored
 
 WINDOW_WORDS = 20
@@ -29,7 +35,7 @@ GROUP_TEXT_BYTES = 3 * 2**20
 SEGMENT_EDGES = 128
 SEEDS = (1, 2, 3, 4)
 
-_SPANS_PER_ROW = 1024
+_SLICE_BYTES = 2 * 2**20
 _TRACK = ["doc_id", "source_id", "shift"]
 _NO_SOURCE = -1
 
@@ -42,10 +48,8 @@ def remove_repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS
     what stands between ASCII white space. A text shorter than a window loses nothing.
     """
     rows = unique_documents(texts(documents))
-    spans = _verified_spans(rows, window_words).groupBy("doc_id")
-    spans = measured(spans.agg(F.collect_list(F.struct("start", "length")).alias("spans")), "cuts")
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
-    return map_batches(rows.join(spans, "doc_id", "left"), _cut, schema)
+    return map_batches(_with_spans(rows, _verified_spans(rows, window_words), "left"), _cut, schema)
 
 
 def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -66,7 +70,7 @@ def repeated_edges(rows: DataFrame, window_words: int, seed: int) -> DataFrame:
     groups = parcels.group_count(rows, text_bytes(rows), GROUP_TEXT_BYTES)
 
     def crossings(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
             words = Words.split(batch["text"])
             hashes, (starts, counts) = words.hashes(seed), words.windows(window_words)
             # A second hash picks the group, which lengthens an edge's key as the corpus grows.
@@ -74,9 +78,9 @@ def repeated_edges(rows: DataFrame, window_words: int, seed: int) -> DataFrame:
             edge = window_hashes(hashes, window_words)[starts].view(np.int64)
             doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
             start = starts - np.repeat(words.bounds[:-1], counts)
-            later, first = _repeats(edge, doc_id, start)
+            later, earlier = _repeats(edge, doc_id, start)
             spread = (doc_id[later] + start[later] // SEGMENT_EDGES) % groups
-            yield np.stack([spread, doc_id[first], doc_id[later], start[later], start[first]])
+            yield np.stack([spread, doc_id[earlier], doc_id[later], start[later], start[earlier]])
             unsettled = [group, edge, doc_id, start, np.full(len(edge), _NO_SOURCE)]
             yield np.stack([np.delete(field, later) for field in unsettled])
 
@@ -88,8 +92,8 @@ def repeated_edges(rows: DataFrame, window_words: int, seed: int) -> DataFrame:
                 yield _edge_batch(*records[1:].compress(settled, axis=1))
                 firsts = np.hstack([firsts, records[1:4].compress(~settled, axis=1)])
                 _, doc_id, start = firsts
-                later, first = _repeats(*firsts)
-                yield _edge_batch(doc_id[first], doc_id[later], start[later], start[first])
+                later, earlier = _repeats(*firsts)
+                yield _edge_batch(doc_id[earlier], doc_id[later], start[later], start[earlier])
                 firsts = np.delete(firsts, later, axis=1)
 
     # Sorted, so that a task that is run again forms the same batches.
@@ -131,43 +135,40 @@ def verify_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``verified``: whether the words of a span and of its source have the same SHA-256."""
     own, source = ["doc_id", "start", "length"], ["source_id", "source_start", "length"]
     places = spans.select(*own).union(spans.select(*source)).distinct()
-    ordinal = F.row_number().over(Window.partitionBy("doc_id").orderBy("start", "length"))
-    wanted = (
-        places.withColumn("part", F.floor(ordinal / _SPANS_PER_ROW))
-        .groupBy("doc_id", "part")
-        .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    )
-    located = rows.join(measured(wanted.drop("part"), "places"), "doc_id")
+    located = _with_spans(rows, places, "inner")
     digests = map_batches(located, _digests, "doc_id long, start long, length long, digest binary")
     digests = stored(digests, "digests")
     both = spans.join(digests, own).join(digests.toDF(*source, "source_digest"), source)
     return both.select(*spans.columns, F.expr("digest = source_digest").alias("verified"))
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Copies point to each other in a chain, so a much copied text is not the source of them all."""
+    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return rows.join(lists, "doc_id", how)
+
+
 def _verified_spans(rows: DataFrame, window_words: int) -> DataFrame:
     """Two different windows with one hash could hide a true repeat, so then the hash is changed."""
-    for seed in SEEDS:
-        spans = compact_paths(repeated_edges(rows, window_words, seed), window_words)
-        spans = stored(spans, "spans")
-        if verify_spans(rows, spans).where("NOT verified").count() == 0:
-            return spans
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        for seed in SEEDS:
+            spans = compact_paths(repeated_edges(rows, window_words, seed), window_words)
+            spans = stored(spans, "spans")
+            if verify_spans(rows, spans).where("NOT verified").count() == 0:
+                return spans
     raise RuntimeError("repeated spans differ from their sources; did the input change meanwhile?")
 
 
 def _repeats(edge: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The indices of all crossings but the first of each edge, and of the first one for each."""
+    """The indices of all crossings but the first of each edge, and of the one before each."""
     order = np.argsort(edge)
     bounds = run_bounds(edge[order])
     repeated = np.flatnonzero(np.diff(bounds) > 1)
-    sizes = bounds[repeated + 1] - bounds[repeated]
-    members, heads = order[ranges(bounds[repeated], sizes)], offsets(sizes)[:-1]
-    is_first = np.ones(len(members), bool)
-    for coordinate in (doc_id[members], start[members]):
-        contenders = np.where(is_first, coordinate, np.iinfo(np.int64).max)
-        is_first &= coordinate == np.repeat(np.minimum.reduceat(contenders, heads), sizes)
-    later, first = members[~is_first], np.repeat(members[is_first], sizes - 1)
-    by_position = np.argsort(later)
-    return later[by_position], first[by_position]
+    members = np.sort(order[ranges(bounds[repeated], bounds[repeated + 1] - bounds[repeated])])
+    members = members[np.lexsort([start[members], doc_id[members], edge[members]])]
+    follows = np.flatnonzero(edge[members[1:]] == edge[members[:-1]])
+    follows = follows[np.argsort(members[follows + 1])]
+    return members[follows + 1], members[follows]
 
 
 def _edge_batch(source_id, doc_id, start, source_start) -> pa.RecordBatch:
@@ -182,7 +183,7 @@ def _spans_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _digests(batches: Batches) -> Batches:
-    for batch in slices(batches):
+    for batch in slices(batches, _SLICE_BYTES):
         row, start, length = _spans_of(batch)
         digests, current, words = [], None, []
         for i, first, count in zip(row.tolist(), start.tolist(), length.tolist()):
@@ -194,7 +195,7 @@ def _digests(batches: Batches) -> Batches:
 
 
 def _cut(batches: Batches) -> Batches:
-    for batch in slices(batches):
+    for batch in slices(batches, _SLICE_BYTES):
         words = Words.split(batch["text"])
         row, start, length = _spans_of(batch)
         depth = np.zeros(len(words.codes) + 1, np.int64)

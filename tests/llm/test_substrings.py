@@ -47,7 +47,7 @@ def test_a_long_copy_compacts_to_one_span_and_a_branch_ends_it(spark):
     text = prose(1, 1000, vocabulary=10**6)
     rows = [(1, f"a b {text} c"), (2, f"d {text} e {text}")]
     spans = substrings.repeated_spans(table(spark, rows).coalesce(1)).collect()
-    assert sorted(spans) == [(2, 1, 1000, 1, 2), (2, 1002, 1000, 1, 2)]
+    assert sorted(spans) == [(2, 1, 1000, 1, 2), (2, 1002, 1000, 2, 1)]
 
 
 def test_verification_rejects_wrong_coordinates(spark):
