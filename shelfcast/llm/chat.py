@@ -1,7 +1,8 @@
 """From a chat service's event log to training text, in built-in Spark functions only.
 
-A log has the columns ``conv_id``, ``seq`` (the order of events), ``turn`` (the message that an event
-concerns, and its place in the conversation), ``kind``, ``role`` and ``text``. These are the kinds:
+A log has the columns ``conv_id``, ``seq`` (the order of events), ``turn`` (the message that an
+event concerns, and its place in the conversation), ``kind``, ``role`` and ``text``. These are the
+kinds:
 
 =============  ==================================================================
 ``message``    opens a turn with its role and its text so far
@@ -21,7 +22,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = "message", "delta", "edit", "regenerate", "delete"
+KINDS = ("message", "delta", "edit", "regenerate", "delete")
+MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS
 TURNS_PER_PART = 256
 
 _ESCAPE = "\\"
@@ -122,7 +124,9 @@ def render(
     A span's ``start``, from 0, and ``length`` count code points of ``formatted``. The spans cover
     exactly the escaped texts of ``trained_role``. A conversation is its parts, end to end.
     """
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.divider))
+    head = F.concat(
+        F.lit(template.opening), template.escape(F.col("role")), F.lit(template.divider)
+    )
     body, foot = template.escape(F.col("text")), F.lit(f"{template.closing}\n")
     turns = messages.select(
         *_PART,

@@ -65,8 +65,8 @@ def cross_entropy_difference(
     groups = parcels.group_count(rows, order * totals[1], GROUP_NGRAMS)
     models = _Models(order, prior_strength, len(vocabulary) + 2, *totals, groups)
 
-    questions = parcels.deliver(parcels.address(chunks.select("parcel"), models.ask, groups), groups)
-    answers = parcels.address(questions, models.answer, groups)
+    questions = parcels.address(chunks.select("parcel"), models.ask, groups)
+    answers = parcels.address(parcels.deliver(questions, groups), models.answer, groups)
     waiting = chunks.select((F.col("address") % groups).alias("group"), "parcel")
     return map_batches(parcels.deliver(answers.union(waiting), groups), models.score, _SCORES)
 
@@ -186,7 +186,9 @@ class _Models:
 
         losses = -np.log2(probability)
         difference = losses[0] - losses[1]
-        sums = [np.add.reduceat(v, starts, dtype=float) for v in (*losses, difference, difference < 0)]
+        sums = [
+            np.add.reduceat(v, starts, dtype=float) for v in (*losses, difference, difference < 0)
+        ]
         names = [field.split()[0] for field in _SCORES.split(",")]
         return pa.record_batch([chunk.doc_id[starts], lengths, *(s / lengths for s in sums)], names)
 
@@ -198,7 +200,9 @@ def _encode(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             words = Words.folded(batch["text"])
             found = pc.add(pc.index_in(_word_keys(words), known), _FIRST_WORD).fill_null(_UNKNOWN)
             tokens = np.insert(found.to_numpy()[words.codes], words.bounds[1:], _BOUNDARY)
-            owners = (np.repeat(batch[c].to_numpy(), words.counts + 1) for c in ("doc_id", "target"))
+            owners = (
+                np.repeat(batch[c].to_numpy(), words.counts + 1) for c in ("doc_id", "target")
+            )
             records = np.stack([*owners, tokens])
             chunk = _Chunk(*records)
             yield pa.record_batch(

@@ -45,10 +45,11 @@ def find_leaks(
 
     That is ``shared_shingles`` over ``item_shingles``. Words are runs of letters and digits, in
     lower case. An item shorter than a shingle must occur as a whole, and one without words matches
-    nothing. Repeated rows of ``benchmark`` (``item_id``, ``text``) count once; a null id stays null.
+    nothing. Repeated rows of ``benchmark`` (``item_id``, ``text``) count once; a null id stays
+    null.
 
-    The benchmark is indexed in blocks of ``block_bytes``, which bounds what is broadcast. Each block
-    takes one pass over the documents, and no text is shuffled.
+    The benchmark is indexed in blocks of ``block_bytes``, which bounds what is broadcast. Each
+    block takes one pass over the documents, and no text is shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -82,7 +83,8 @@ class _Partition:
     def build(cls, shingles: dict[int, np.ndarray], threshold: float) -> "_Partition":
         sketch_size = int(_may_lack(max(map(len, shingles.values())), threshold)) + _SPARE_HASHES
         sketches = [hashes[:sketch_size] for hashes in shingles.values()]
-        hashes, items = np.concatenate(sketches), np.repeat(list(shingles), list(map(len, sketches)))
+        hashes = np.concatenate(sketches)
+        items = np.repeat(list(shingles), list(map(len, sketches)))
         sieve = np.zeros(1 << max(16, (4 * len(hashes)).bit_length()), bool)
         sieve[hashes & (len(sieve) - 1)] = True
         order = np.argsort(hashes)
@@ -121,7 +123,9 @@ class _Index:
                 own = np.unique(shingles[words.bounds[item] : words.bounds[item + 1] - width + 1])
                 classes.setdefault(len(own).bit_length(), {})[item] = own
                 sizes[item] = len(own)
-            partitions[width] = [_Partition.build(members, threshold) for members in classes.values()]
+            partitions[width] = [
+                _Partition.build(members, threshold) for members in classes.values()
+            ]
         ids = items["doc_id"].combine_chunks()
         return cls(ids, words, sizes, partitions, threshold, shingle_words)
 
@@ -150,7 +154,9 @@ class _Index:
                 if shared / len(wanted) >= self.threshold:
                     leaks.append((row, item, shared, len(wanted)))
         rows, items, *counts = np.array(leaks, np.int64).reshape(-1, 4).T
-        return pa.record_batch([batch["doc_id"].take(rows), self.item_ids.take(items), *counts], _SCHEMA)
+        return pa.record_batch(
+            [batch["doc_id"].take(rows), self.item_ids.take(items), *counts], _SCHEMA
+        )
 
 
 def _search(rows: DataFrame, index: _Index) -> DataFrame:

@@ -57,13 +57,13 @@ def text_bytes(documents: DataFrame) -> int:
 
 
 def task_count(df: DataFrame, amount: int, per_task: int) -> int:
-    """How many tasks should share ``amount`` of work: enough to bound each and to use every core."""
+    """Enough tasks for ``amount`` of work to bound each of them and to use every core."""
     return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark drop each query's shuffle files as it ends, not at a later garbage collection."""
     earlier = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, "true")
     try:

@@ -131,7 +131,9 @@ class LexiconAutomaton:
         return number
 
     def _outcome(self, fewest: dict[int, int], stem: int) -> tuple[int, int]:
-        ends = ((edits, word) for node, edits in fewest.items() for word in self.words.get(node, ()))
+        ends = (
+            (edits, word) for node, edits in fewest.items() for word in self.words.get(node, ())
+        )
         allowed = [(edits, word) for edits, word in ends if edits <= self.patterns[word].edits]
         edits, word = min(allowed, default=(0, stem))
         return (stem, 0) if edits and stem != NO_TERM else (word, edits)

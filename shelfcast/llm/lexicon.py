@@ -114,7 +114,8 @@ def _near_misses(counts: DataFrame, terms: Sequence[Term]) -> DataFrame:
         exact = np.array([*(not term.is_stem for term in terms), False])
         for batch in batches:
             term, edits = matcher.match(batch["word"])
-            found = batch.append_column("term", pa.array(term)).append_column("edits", pa.array(edits))
+            names = [*batch.schema.names, "term", "edits"]
+            found = pa.record_batch([*batch.columns, term, edits], names)
             yield found.filter((term != NO_TERM) & ~(exact[term] & (edits == 0)))
 
     schema = "word string, toxic long, clean long, term long, edits long"

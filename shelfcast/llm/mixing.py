@@ -107,9 +107,9 @@ def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
     Sources may be too many to collect, so the sums are Spark's. To save jobs, a pass evaluates all
     midpoints that the next few halvings could ask for.
     """
-    log = F.log("tokens")
+    tokens, log = F.col("tokens"), F.log("tokens")
     sources, total, least, most, spread = totals.agg(
-        F.count("*"), F.sum("tokens"), F.min("tokens"), F.max("tokens"), F.sum(F.col("tokens") * log)
+        F.count("*"), F.sum(tokens), F.min(tokens), F.max(tokens), F.sum(tokens * log)
     ).first()
     if least == most:
         return 1.0
@@ -118,7 +118,7 @@ def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
 
     exponent, power = F.col("exponent"), F.pow("tokens", "exponent")
     entropy = F.log(F.sum(power)) - F.sum(power * exponent * log) / F.sum(power)
-    epochs = F.max(power / F.col("tokens")) / F.sum(power) * (target.budget * total)
+    epochs = F.max(power / tokens) / F.sum(power) * (target.budget * total)
     too_flat = (entropy > goal) | (epochs > target.max_epochs)
     low, high, intervals = 0.0, 1.0, 2**_HALVINGS_PER_PASS
     steps = totals.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(intervals - 1))))

@@ -1,5 +1,7 @@
 """Each operator with its usual settings, as a function of a session and a folder of tables."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from shelfcast.llm.toxicity import ToxicityModel
 from shelfcast.runtime.scratch import scratch_folder
 from shelfcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 END_ID = 2
 
 
@@ -48,7 +52,9 @@ def _held_out() -> Column:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, with the share of it that is there."""
-    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return find_leaks(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    )
 
 
 def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,10 +62,11 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_and_list_tokens(read_table(spark, sf_dir, "documents"))
 
 
-def write_and_list_tokens(documents: DataFrame) -> DataFrame:
-    """Write shards to a new shared folder; each row read back tells its place and checksum."""
-    path = scratch_folder(documents.sparkSession, "token-shards")
+def write_and_list_tokens(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Write shards, by default in the shared folder, and read back places and checksums."""
+    path = path or scratch_folder(documents.sparkSession, "token-shards")
     written = TokenShards.write(documents, path, TokenizerFile.read(), END_ID).documents()
+    log.info("wrote token shards to %s", path)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -72,7 +79,9 @@ def simhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to passages seen before, and a digest of the rest."""
     cut = remove_repeated_spans(read_table(spark, sf_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 SUBSTRING_DEDUP_SQL = r"""

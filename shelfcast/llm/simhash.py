@@ -64,7 +64,8 @@ def near_duplicate_classes(
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and a class is
     all that links reach. Texts without words form one class.
     """
-    return link_fingerprints(fingerprints(unique_documents(texts(documents)), shingle_words), radius)
+    rows = unique_documents(texts(documents))
+    return link_fingerprints(fingerprints(rows, shingle_words), radius)
 
 
 def drop_near_duplicates(
@@ -99,7 +100,9 @@ def tile_pairs(distinct: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     """The tiles ``left`` and ``right`` of every pair that may hold two near fingerprints."""
     lanes = max(1, math.ceil(distinct.count() / (tile_rows * TILES_PER_LANE)))
     fingerprint, bands = F.col("fingerprint"), radius + 1
-    masks = np.array([sum(1 << bit for bit in range(b, 64, bands)) for b in range(bands)], np.uint64)
+    masks = np.array(
+        [sum(1 << bit for bit in range(b, 64, bands)) for b in range(bands)], np.uint64
+    )
     values = F.array(*(fingerprint.bitwiseAND(mask) for mask in masks.view(np.int64).tolist()))
     dealt = distinct.select("fingerprint", "node", F.posexplode(values).alias("band", "value"))
     dealt = dealt.withColumns(

@@ -62,7 +62,7 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
 
 
 def repeated_edges(rows: DataFrame, window_words: int, seed: int) -> DataFrame:
-    """``doc_id`` and ``start`` of each window that also starts at ``start + shift`` of ``source_id``.
+    """``doc_id`` and ``start`` of each window that ``source_id`` has at ``start + shift``.
 
     A batch settles its own repeats first and deals them out by position, so even the commonest
     edge sends its group only one record per batch. Groups are folded portion by portion.
@@ -117,7 +117,9 @@ def compact_paths(edges: DataFrame, window_words: int) -> DataFrame:
         .agg(F.min("start").alias("head"), (F.max("start") + 1).alias("tail"))
     )
     segments = stored(segments.select(*_TRACK, "head", "tail"), "segments")
-    entries, exits = (segments.select(*_TRACK, F.col(end).alias("node")) for end in ("head", "tail"))
+    entries, exits = (
+        segments.select(*_TRACK, F.col(end).alias("node")) for end in ("head", "tail")
+    )
     ordinal = F.row_number().over(Window.partitionBy("doc_id").orderBy("node")).alias("ordinal")
     heads = entries.join(exits, [*_TRACK, "node"], "left_anti").select("*", ordinal)
     tails = exits.join(entries, [*_TRACK, "node"], "left_anti")
@@ -143,7 +145,7 @@ def verify_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Copies point to each other in a chain, so a much copied text is not the source of them all."""
+    """Copies point to each other in a chain, so no text is the source of all its copies."""
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return rows.join(lists, "doc_id", how)
 

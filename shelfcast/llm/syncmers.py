@@ -45,7 +45,9 @@ def closed_syncmers(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> C
             return F.when(F.size(positions) > 0, _fingerprint(positions, hashes)).otherwise(whole)
 
         smers = F.transform(starts(words, s), lambda i: hash_at(words, i, s))
-        chosen = _let(smers, lambda inner: F.filter(starts(words, k), lambda i: is_closed(inner, i)))
+        chosen = _let(
+            smers, lambda inner: F.filter(starts(words, k), lambda i: is_closed(inner, i))
+        )
         return _let(chosen, describe)
 
     split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s"), "")
@@ -82,7 +84,7 @@ def aligned_passages(
     pair = ["left_id", "right_id"]
     pairs = pairs.select(*pair).distinct()
     named = pairs.select(F.explode(F.array(*pair)).alias("doc_id"))
-    prints = fingerprints(unique_documents(texts(documents)).join(named, "doc_id", "left_semi"), k, s)
+    prints = fingerprints(unique_documents(texts(documents)).join(named, "doc_id", "semi"), k, s)
     anchors = prints.select("doc_id", F.inline(F.arrays_zip("anchors.positions", "anchors.hashes")))
     occurrence = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("at"))
     anchors = stored(anchors.toDF("doc_id", "at", "hash").withColumn("nth", occurrence), "anchors")

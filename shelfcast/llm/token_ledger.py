@@ -65,7 +65,8 @@ class TokenLedger:
         log = self._log()
         if after is None and not log:
             return local_table(self.spark, [], _SCHEMA)
-        return self._read(self._folder(max(log.values()) if after is None else log[after]), "totals")
+        entry = max(log.values()) if after is None else log[after]
+        return self._read(self._folder(entry), "totals")
 
     def commit(self, batch: str, *changes: DataFrame) -> bool:
         """Apply changes once, under a name; False if that batch had been applied before.

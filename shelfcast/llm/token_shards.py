@@ -104,8 +104,8 @@ class TokenShards:
         """``position`` and ``token`` for the positions from ``start`` to before ``end``."""
 
         def access(shard: _Shard) -> dict:
-            inside = np.arange(*np.clip([start - shard.start, end - shard.start], 0, shard.bounds[-1]))
-            return {"position": shard.start + inside, "token": shard.matrix.access(inside)}
+            inside = np.arange(max(start, shard.start), min(end, shard.start + shard.matrix.size))
+            return {"position": inside, "token": shard.matrix.access(inside - shard.start)}
 
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
         first, last = self.manifest().where(overlaps).agg(F.min("shard"), F.max("shard")).first()
@@ -147,7 +147,8 @@ class TokenShards:
                 for start, doc_ids, lengths, planes in zip(*batch.columns):
                     bounds = offsets(lengths.values.to_numpy())
                     matrix = WaveletMatrix.from_bytes(planes.as_py(), int(bounds[-1]))
-                    yield pa.record_batch(answer(_Shard(start.as_py(), doc_ids.values, bounds, matrix)))
+                    shard = _Shard(start.as_py(), doc_ids.values, bounds, matrix)
+                    yield pa.record_batch(answer(shard))
 
         files = self._files() if only is None else self._files().where(only)
         placed = files.join(measured(self.manifest().select("shard", "start"), "starts"), "shard")

@@ -169,7 +169,7 @@ def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _detach_marks(words: pa.Array) -> pa.Array:
-    """Turn ``Word.`` into ``word .``; any word that is not letters and then marks stays as it is."""
+    """Turn ``Word.`` into ``word .``; a word that is not letters and then marks stays as it is."""
     stems, marks = pc.utf8_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
     size = pc.add(pc.binary_length(stems), pc.binary_length(marks))
     apart = pc.binary_join_element_wise(pc.utf8_lower(stems), marks, pa.scalar(" ", words.type))

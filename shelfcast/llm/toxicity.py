@@ -61,20 +61,22 @@ class ToxicityModel:
     def fit(
         cls, documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
     ) -> "ToxicityModel":
-        """Keyed: learn from the texts of at most ``max_labelled`` labelled documents, drawn by hash.
+        """Keyed: learn from at most ``max_labelled`` labelled documents, drawn by hash.
 
         ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, and of several the highest
-        counts. Without examples of both kinds the lexicon is empty. The curve is fitted on a quarter
-        of the documents, with a lexicon that has not seen them; the final lexicon sees all.
+        counts. Without examples of both kinds the lexicon is empty. The curve is fitted on a
+        quarter of the documents, with a lexicon that has not seen them; the final lexicon sees all.
         """
         sample = _training_sample(documents, labels, max_labelled)
         counts = map_batches(sample, _count_words, "word string, side int, toxic long, clean long")
         first = F.col("side") == 0
         sums = [F.sum(c).alias(c) for c in ("toxic", "clean")]
-        sums += [F.sum(first.cast("long") * F.col(c)).alias(f"first_{c}") for c in ("toxic", "clean")]
+        sums += [
+            F.sum(first.cast("long") * F.col(c)).alias(f"first_{c}") for c in ("toxic", "clean")
+        ]
         counts = stored(counts.groupBy("word").agg(*sums), "word-counts")
 
-        seen_first = counts.select("word", "first_toxic", "first_clean").toDF("word", "toxic", "clean")
+        seen_first = counts.selectExpr("word", "first_toxic AS toxic", "first_clean AS clean")
         trial = cls(learn_lexicon(seen_first.where("toxic + clean > 0")))
         unseen = trial._evidence(sample.where(~first).select("doc_id", "toxic", "text"))
         curve = _fit_curve(unseen.toArrow().sort_by("doc_id"))
@@ -87,7 +89,9 @@ class ToxicityModel:
         without hits, such as an empty one, gets the score of the curve's intercept.
         """
         intercept, *slopes = self.curve
-        logit = sum((F.col(name) * slope for name, slope in zip(_FEATURES, slopes)), F.lit(intercept))
+        logit = sum(
+            (F.col(name) * slope for name, slope in zip(_FEATURES, slopes)), F.lit(intercept)
+        )
         score = 1 / (1 + F.exp(-logit))
         return self._evidence(texts(documents)).select(
             "doc_id",
@@ -172,7 +176,7 @@ def _places(words: Words, chosen: pa.Array) -> np.ndarray:
 
 
 def _inside_quotes(raw: Words, hits: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Whether a quotation opens at or before each hit and first closes at or after it, both near."""
+    """Whether each hit lies between a nearby opening mark and the next closing one, near too."""
     opens, closes = (
         _places(raw, pc.match_substring_regex(raw.vocabulary, marks))
         for marks in (_OPENS_QUOTE, _CLOSES_QUOTE)
@@ -193,7 +197,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_labelled: int)
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     drawn = known.groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     rows = unique_documents(texts(documents))
-    drawn = drawn.join(rows, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    drawn = drawn.join(rows, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     sample = stored(rows.join(F.broadcast(drawn), "doc_id"), "labelled")
     families = map_batches(sample, _least_shingles, "doc_id long, toxic long, family long")
     kept = families.groupBy("toxic", "family").agg(F.min("doc_id").alias("doc_id"))

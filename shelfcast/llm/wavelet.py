@@ -51,7 +51,7 @@ class WaveletMatrix:
         values = np.zeros(self.size, np.min_scalar_type(2 ** len(self.planes) - 1))
         earlier = np.empty_like(values)
         for digit, plane in enumerate(self.planes[::-1]):
-            ones = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
+            ones = np.unpackbits(plane.view(np.uint8), bitorder="little").view(bool)[: self.size]
             values[self.size - np.count_nonzero(ones) :] |= 1 << digit
             for block, places, target in _moves(ones):
                 earlier[block][places] = values[target]

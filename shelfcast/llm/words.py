@@ -92,14 +92,16 @@ class Words:
         return Words(parts.vocabulary, codes, starts[self.bounds]), starts
 
     def substitute(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Put ``values[bounds[c]:bounds[c + 1]]`` for each code ``c``; also tell where each went."""
+        """Put ``values[bounds[c]:bounds[c + 1]]`` for each code ``c``, and tell where each went."""
         sizes = np.diff(bounds)[self.codes]
         return values[ranges(bounds[self.codes], sizes)], offsets(sizes)
 
     def joined(self, positions: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """One string for each piece of ``positions``: those words, with one space between."""
         words = self.vocabulary.take(self.codes[positions])
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, words), pa.scalar(" ", words.type))
+        return pc.binary_join(
+            pa.LargeListArray.from_arrays(bounds, words), pa.scalar(" ", words.type)
+        )
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of ``width`` words of one text starts, and how many each text has."""

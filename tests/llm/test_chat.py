@@ -34,7 +34,9 @@ def test_deltas_edits_regenerations_and_odd_events(spark):
         (None, None, None, None, None, None),
     ]
     random.Random(0).shuffle(events)
-    log = table(spark, events, EVENTS).withColumns({c: F.lit(1) for c in ("part", "event", "restart")})
+    log = table(spark, events, EVENTS).withColumns(
+        {c: F.lit(1) for c in ("part", "event", "restart")}
+    )
     assert set(chat.fold_events(log).drop("part").collect()) == {
         (1, 0, "user", "Hello"),
         (1, 1, "assistant", "Ha ha ha"),
@@ -54,7 +56,9 @@ def test_the_template_and_its_loss_mask(spark):
 
 def test_hostile_texts_in_a_long_conversation_come_back_unchanged(spark):
     draw = random.Random(1)
-    pieces = ["\\", "0", "1", "3", "<turn>", "</turn>", "<says>", "<", "turn>", "</", "\n", "🙂", " "]
+    pieces = [
+        "\\", "0", "1", "3", "<turn>", "</turn>", "<says>", "<", "turn>", "</", "\n", "🙂", " "
+    ]
     turns = [
         (draw.choice(["user", "assistant", "<says>", ""]), "".join(draw.choices(pieces, k=i % 12)))
         for i in range(300)
@@ -62,7 +66,9 @@ def test_hostile_texts_in_a_long_conversation_come_back_unchanged(spark):
     events = [(1, i, i, "message", *turn) for i, turn in enumerate(turns)]
     template, formatted = chat.Template(), F.col("formatted")
     parts = chat.format_chats(table(spark, events, EVENTS), turns_per_part=50).orderBy("part")
-    read = parts.select(template.parse(formatted), template.loss_text(formatted, F.col("loss_spans")))
+    read = parts.select(
+        template.parse(formatted), template.loss_text(formatted, F.col("loss_spans"))
+    )
     parsed, losses = zip(*read.collect())
     assert len(parsed) == 7 and sum(parsed, []) == turns
     assert "".join(losses) == "".join(text for role, text in turns if role == "assistant")

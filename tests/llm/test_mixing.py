@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import pytest
 
+from shelfcast.llm import queries
 from shelfcast.llm.mixing import MixTarget, mix_documents, mix_schedule, source_weights
 from shelfcast.llm.tokenizer import TokenizerFile
 from tests.llm.corpus import keyed, odd_rows, table, with_clashing_columns
@@ -68,5 +69,11 @@ def test_one_source_of_odd_rows_is_read_once(spark):
     assert sorted(mixed.select("doc_id", "text").collect()) == expected
 
 
+def test_the_query_brings_token_shares_to_the_weights(spark, medium_tables):
+    mix = queries.source_mix(spark, medium_tables).toPandas().groupby("source")
+    shares = mix.n_tokens.sum() / mix.n_tokens.sum().sum()
+    assert list(shares) == pytest.approx(list(mix.weight.first()), abs=0.01)
+
+
 def test_an_empty_table(spark):
     assert mix_schedule(table(spark, [], COUNTS)).collect() == []

@@ -63,7 +63,9 @@ def test_crowded_lanes_and_chains_lose_no_link(spark, as_if_large, radius):
         near = prints and draw.random() < 0.9
         value = draw.choice(list(prints.values())) if near else draw.getrandbits(64)
         prints[doc_id] = value ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(5)))
-    rows = table(spark, [(i, signed(p)) for i, p in prints.items()], "doc_id long, fingerprint long")
+    rows = table(
+        spark, [(i, signed(p)) for i, p in prints.items()], "doc_id long, fingerprint long"
+    )
     found = simhash.link_fingerprints(rows, radius, tile_rows=4).collect()
     assert {row.doc_id: row.component_id for row in found} == plain_classes(prints, radius)
 

@@ -1,11 +1,12 @@
 """Removal of repeated passages against a set of all windows."""
 
+import duckdb
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from shelfcast.llm import parcels, substrings
+from shelfcast.llm import parcels, queries, substrings
 from tests.llm.corpus import keyed, odd_rows, prose, table, with_clashing_columns, words_of
 
 
@@ -23,6 +24,13 @@ def plain_removal(rows, width):
     return result
 
 
+def test_the_query_agrees_with_its_sql(spark, small_tables):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{small_tables}/documents.parquet'")
+        expected = connection.sql(queries.SUBSTRING_DEDUP_SQL).fetchall()
+    assert sorted(queries.substring_dedup(spark, small_tables).collect()) == sorted(expected)
+
+
 def test_odd_rows_cycles_and_a_passage_in_many_documents(spark):
     passage = prose(10, 60)
     rows = [

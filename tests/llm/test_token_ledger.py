@@ -18,8 +18,12 @@ def test_changes_add_up_and_replays_change_nothing(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.totals().collect() == []
     web, book = ("web", "en", "v1", 10), ("books", "en", "v1", 7)
-    load = inserted(counts(spark, web, web, book, ("web", "en", "v2", 12), (None, None, "v1", None)))
-    change = deleted(counts(spark, book)), revised(counts(spark, web), counts(spark, ("web", "de", "v1", 4)))
+    load = inserted(
+        counts(spark, web, web, book, ("web", "en", "v2", 12), (None, None, "v1", None))
+    )
+    change = deleted(counts(spark, book)), revised(
+        counts(spark, web), counts(spark, ("web", "de", "v1", 4))
+    )
     assert ledger.commit("day/1", load) and ledger.commit("day-2", *change)
     assert not ledger.commit("day/1", load)
     assert ledger.commit("nothing", inserted(counts(spark)))
@@ -57,5 +61,7 @@ def test_odd_rows_are_counted_as_the_library_counts_them(spark):
     documents = table(spark, odd_rows()).selectExpr("*", "'web' AS source", "string(NULL) AS lang")
     found = document_counts(with_clashing_columns(documents), file).collect()
     sizes = [(i, len(encode(text or "", add_special_tokens=False))) for i, text in odd_rows()]
-    assert Counter(map(tuple, found)) == Counter((i, "web", None, n, file.version) for i, n in sizes)
+    assert Counter(map(tuple, found)) == Counter(
+        (i, "web", None, n, file.version) for i, n in sizes
+    )
     assert document_counts(documents.limit(0), file).collect() == []
