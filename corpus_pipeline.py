@@ -5,6 +5,9 @@ the tables ``documents``, ``labels`` and ``benchmark``. Null and empty texts cou
 other and have no tokens to mix; rows without an id, and repeats of an id, go with the duplicates.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.decontamination import decontaminate
@@ -13,6 +16,7 @@ from shelfcast.llm.queries import fit_toxicity, write_and_list_tokens
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.tokenizer import TokenizerFile
 from shelfcast.runtime.scratch import stored
+from shelfcast.runtime.session import build_session
 from shelfcast.sources.tables import read_table
 
 
@@ -52,7 +56,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written as Parquet and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, with the shards going to a folder of the user's choice."""
+    parser = argparse.ArgumentParser(description="Clean, mix and tokenize a corpus.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the token shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline").getOrCreate()
+    written = write_and_list_tokens(_apply(spark, options.tables, STAGES[:-1]), options.output)
+    written.write.parquet(f"{options.output}/documents")
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main()
