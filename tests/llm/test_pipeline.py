@@ -2,9 +2,8 @@
 
 from collections import Counter
 
-import pytest
-
 import corpus_pipeline
+from shelfcast.llm.token_shards import TokenShards
 from shelfcast.runtime.scratch import stored
 from shelfcast.sources.tables import read_table
 from tests.llm.corpus import odd_rows, table, with_clashing_columns
@@ -34,8 +33,7 @@ def test_every_stage_takes_effect(spark, medium_tables):
     assert written == mixed
 
 
-@pytest.mark.parametrize("rows, kept", [(odd_rows(), {-(2**63), 2, 3, 4, 5, 6, 7, 8}), ([], set())])
-def test_odd_rows_and_an_empty_table(spark, tmp_path, rows, kept):
+def write_tables(spark, folder, rows):
     documents = table(spark, rows).selectExpr("*", "string(NULL) AS source")
     tables = {
         "documents": with_clashing_columns(documents),
@@ -43,6 +41,16 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path, rows, kept):
         "benchmark": table(spark, [(None, None)], "item_id long, text string"),
     }
     for name, content in tables.items():
-        content.write.parquet(f"{tmp_path}/{name}.parquet")
-    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert sorted(row.doc_id for row in found) == sorted(kept)
+        content.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_odd_rows_from_the_command_line(spark, tmp_path):
+    write_tables(spark, tmp_path, odd_rows())
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    found = TokenShards(spark, f"{tmp_path}/out").documents().collect()
+    assert sorted(row.doc_id for row in found) == [-(2**63), 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_an_empty_table(spark, tmp_path):
+    write_tables(spark, tmp_path, [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
