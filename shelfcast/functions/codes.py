@@ -6,9 +6,10 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def constant(value: Any, kind: str) -> Column:
+def constant(value: Any, kind: str | DataType) -> Column:
     """A nested list or dict as a column of type ``kind``, which Catalyst folds to one literal."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 

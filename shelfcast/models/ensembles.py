@@ -111,9 +111,7 @@ class Stacking(Regressor):
     def fit_folds(self, data: TrainingSet, folds: Folds) -> StackingModel:
         """Stack over folds that ``data`` already has, reusing any members it has fitted."""
         fitted = fit_members(data, self.members, [folds.whole, *folds.complements])
-        inputs = F.array(
-            *(quoted(prediction_column(name)) for name in self.members)
-        ).alias(FEATURES)
+        inputs = F.array(*map(quoted, map(prediction_column, self.members))).alias(FEATURES)
         combiner = self.combiner.fit(
             predict_out_of_fold(data, folds, self.members).select(inputs, LABEL)
         )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import constant, map_codes
-from shelfcast.operators.lookup import GROUP_ROWS, Lookup
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ranks import with_position
 
 # Every level widens every row by one indicator, so a job stops rather than build more than this.
@@ -24,22 +24,19 @@ def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbered = with_position(levels.table, levels.keys, "position")
     firsts = dict(numbered.groupBy("column").agg(F.min("position")).collect())
     code = F.col("position") - map_codes(F.col("column"), firsts, "bigint")
-    return attach_codes(df, replace(levels, table=numbered.withColumn("code", code)), columns)
+    coded = numbered.withColumn("_code", code).drop("position")
+    return attach_codes(df, replace(levels, table=coded), columns)
 
 
 def attach_codes(df: DataFrame, levels: Lookup, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_encoded`` from a table of each ``column``, ``level`` and ``code``.
+    """Add ``<column>_encoded`` from a table of each ``column``, ``level`` and ``_code``.
 
     Null takes the code after the last level, and a level that the table lacks gets null.
     """
-    counts = dict(levels.table.groupBy("column").count().collect())
     for name in columns:
-        codes = levels.table.where(F.col("column") == name).select(
-            F.col("level").alias(name), F.col("code").alias("_code"), GROUP_ROWS
-        )
-        code = F.when(F.isnull(name), counts.get(name, 0)).otherwise(F.col("_code")).cast("int")
-        coded = replace(levels, table=codes, keys=(name,)).attach(df)
-        df = coded.withColumn(f"{name}_encoded", code).drop("_code")
+        codes = levels.part(name, other_key=name)
+        code = F.when(F.isnull(name), codes.key_count()).otherwise(F.col("_code")).cast("int")
+        df = codes.attach(df).withColumn(f"{name}_encoded", code).drop("_code")
     return df
 
 

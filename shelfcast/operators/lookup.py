@@ -6,7 +6,7 @@ one is joined by shuffle, with the rows of heavy keys and of null keys dealt out
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.functions.codes import constant
 from shelfcast.runtime.scratch import materialize, quoted, stored
 
 GROUP_ROWS = "_group_rows"
@@ -26,7 +27,9 @@ SHARES = 10_000
 MAX_PIECE_ROWS = 2_000_000
 
 _HEAVY_KEY_BYTES = 16
-_FEW_KEYS = 1000
+
+# So few keys are searched faster one by one, as a constant in the plan, than they are broadcast.
+_FEW_KEYS = 100
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,6 +57,7 @@ class Lookup:
     keys: tuple[str, ...]
     size_bytes: int
     total_rows: int
+    few_rows: Sequence[dict] | None = None
 
     @classmethod
     def of(cls, statistics: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -66,14 +70,16 @@ class Lookup:
     def of_summary(cls, statistics: DataFrame, keys: Sequence[str] | None = None) -> "Lookup":
         """``of`` for statistics that are cheap to compute; by default the first column is the key.
 
-        If the keys turn out to be few, the table is simply kept, which saves storing and rereading
-        it.
+        If they turn out to have few keys, all of text, they are kept as they are and not stored.
         """
-        keys, head = keys or statistics.columns[:1], statistics.limit(_FEW_KEYS + 1).toArrow()
-        if len(head) > _FEW_KEYS:
-            return cls.of(statistics, keys)
-        table = statistics.sparkSession.createDataFrame(head, statistics.schema)
-        return cls(table, tuple(keys), head.nbytes, sum(head[GROUP_ROWS].to_pylist()))
+        keys, schema = tuple(keys or statistics.columns[:1]), statistics.schema
+        if all(isinstance(schema[key].dataType, T.StringType) for key in keys):
+            head = statistics.limit(_FEW_KEYS + 1).toArrow()
+            if len(head) <= _FEW_KEYS:
+                rows = head.to_pylist(maps_as_pydicts="strict")
+                table = statistics.sparkSession.createDataFrame(head, schema)
+                return cls(table, keys, head.nbytes, sum(row[GROUP_ROWS] for row in rows), rows)
+        return cls.of(statistics, keys)
 
     @classmethod
     def aggregate(cls, df: DataFrame, keys: Sequence[str], *statistics: Column) -> "Lookup":
@@ -89,6 +95,8 @@ class Lookup:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics to every row; they are null where the row's key has none."""
         values = self.table.drop(GROUP_ROWS)
+        if self.is_small and self.few_rows is not None:
+            return self._attach_constant(rows, values.drop(*self.keys).schema)
         if self.is_small:
             return rows.join(F.broadcast(values), list(self.keys), "left")
         return self._join_salted(rows, values)
@@ -107,6 +115,30 @@ class Lookup:
             values = values.join(F.broadcast(wanted.table), keys, "left_semi")
         return Lookup.of(wanted.table.join(values.hint("merge"), keys, "left"), keys)
 
+    def part(self, first_key: str, other_key: str) -> "Lookup":
+        """Of a lookup with two keys, the rows with one first key; the second key is renamed."""
+        first, second = self.keys
+        table = self.table.where(F.col(first) == first_key).drop(first)
+        few = self.few_rows and [
+            row | {other_key: row[second]} for row in self.few_rows if row[first] == first_key
+        ]
+        renamed = table.withColumnRenamed(second, other_key)
+        return replace(self, table=renamed, keys=(other_key,), few_rows=few)
+
+    def key_count(self) -> int:
+        """The number of keys."""
+        return self.table.count() if self.few_rows is None else len(self.few_rows)
+
+    def _attach_constant(self, rows: DataFrame, values: T.StructType) -> DataFrame:
+        nested, kind = {}, values
+        for row in self.few_rows:
+            inner = reduce(lambda level, key: level.setdefault(row[key], {}), self.keys, nested)
+            inner.update({name: row[name] for name in values.names})
+        for _ in self.keys:
+            kind = T.MapType(T.StringType(), kind)
+        found = reduce(F.try_element_at, self.keys, constant(nested, kind))
+        return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
+
     def _join_salted(self, rows: DataFrame, values: DataFrame) -> DataFrame:
         share = piece_rows(self.total_rows)
         key_hash = F.xxhash64(*self.keys)

@@ -7,13 +7,13 @@ from functools import reduce
 from itertools import pairwise
 from math import lcm
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import constant
 from shelfcast.functions.numeric import edges_below
 from shelfcast.operators.lookup import GROUP_ROWS, Lookup
-from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.scratch import gather, materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,17 +39,14 @@ class Tally:
     def of(cls, counted: DataFrame) -> "Tally":
         """Store and measure a table of counts."""
         table = materialize(counted)
-        return cls(table, table.count())
+        entries = table.count()
+        return cls(gather(table, entries), entries)
 
     @classmethod
     def count(cls, df: DataFrame, columns: Sequence[str]) -> "Tally":
         """Count the rows of ``df`` per combination of ``columns``."""
         return cls.of(df.groupBy(*columns).agg(F.count("*").alias(GROUP_ROWS)))
 
-    def where(self, condition: Column) -> "Tally":
-        """A part of the tally; ``entries`` becomes an upper bound."""
-        return Tally(self.table.where(condition), self.entries)
-
     def quantiles(self, column: str, parts: int, by: Sequence[str] = ()) -> DataFrame:
         """Per group: the ``parts - 1`` exact, linearly interpolated ``quantiles`` of a column.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import constant
-from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.scratch import gather, materialize
 
 # One pass of a search cuts each bracket into about 2^10 slices.
 _SLICE_BITS = 10
@@ -60,6 +60,7 @@ def integers_at_ranks(
     """
     values = materialize(df.select(value.cast("bigint").alias("value")))
     total, lowest, highest = values.selectExpr("count(value)", "min(value)", "max(value)").first()
+    values = gather(values, total)
     searches = [_Search(rank, lowest, highest) for rank in ranks(total)] if total else []
     while brackets := {(low, high) for _, low, high in searches if low < high}:
         cases = " ".join(

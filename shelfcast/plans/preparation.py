@@ -143,7 +143,7 @@ class Derivation:
     """The statistics behind the numeric features.
 
     ``ranges`` has each item type's ``_low`` and ``_high`` visibility, ``prices`` each outlet type's
-    mean ``_price``, and ``levels`` the ``code`` of each ``column`` and ``level``.
+    mean ``_price``, and ``levels`` the ``_code`` of each ``column`` and ``level``.
     """
 
     ranges: Lookup
@@ -175,7 +175,7 @@ class Derivation:
         rows = attach_codes(
             self.prices.attach(self.ranges.attach(rows)), self.levels, CODED_COLUMNS
         )
-        return computed_once(rows).withColumns(features)
+        return rows.withColumns(features)
 
 
 def unseen_levels(levels: Lookup, rows: DataFrame, row_id: str) -> DataFrame:
@@ -192,7 +192,7 @@ def unseen_levels(levels: Lookup, rows: DataFrame, row_id: str) -> DataFrame:
         .unpivot(row_id, [*CODED_COLUMNS, *INDICATED_COLUMNS], *levels.keys)
         .dropna(subset="level")
     )
-    unknown = levels.for_rows(found).attach(found).where("code IS NULL")
+    unknown = levels.for_rows(found).attach(found).where("_code IS NULL")
     return unknown.groupBy(F.col("column").alias("column_name"), "level").agg(
         F.count_distinct(row_id).alias("row_count"), F.min(row_id).alias("first_id")
     )

@@ -1,7 +1,6 @@
 """The refresh job: retrain on later sales, and deploy the new model only if it predicts better."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +43,7 @@ def retrain_and_promote(
     deployed = SalesModel.load(spark, model_folder)
     day = F.col("reported_at").cast("date")
     latest = reports.agg(F.max(day)).first()[0]
-    in_trial = (
-        day > F.lit(latest and latest - timedelta(trial_days)).cast("date")
-    ).eqNullSafe(True)
+    in_trial = (F.datediff(F.lit(latest), day) < trial_days).eqNullSafe(True)
 
     table = TrainingTable(spark, scratch_folder(spark, "training-table"))
     table.load_initial(train)

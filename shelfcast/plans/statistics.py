@@ -57,7 +57,7 @@ class Summaries:
         return Derivation(*in_parallel(self.items.sparkSession, fits))
 
     def levels(self) -> Lookup:
-        """Every ``level`` of each ``column`` after repair, and as ``code`` its sorted place."""
+        """Every ``level`` of each ``column`` after repair, and as ``_code`` its sorted place."""
         size = F.col("outlet_size")
         known = [F.count(size).over(Window.partitionBy(*by)) for by in (_LOCALITY, _LOCALITY[:1])]
         comparable = F.when(F.isnotnull("outlet_location_type"), known[0]).otherwise(known[1])
@@ -73,7 +73,7 @@ class Summaries:
         first, second = (df.unpivot(GROUP_ROWS, None, "column", "level") for df in (outlets, kinds))
         levels = first.union(second).dropna().groupBy("column", "level").agg(rows)
         code = F.row_number().over(Window.partitionBy("column").orderBy("level")) - 1
-        return Lookup.of_summary(levels.withColumn("code", code), ["column", "level"])
+        return Lookup.of_summary(levels.withColumn("_code", code), ["column", "level"])
 
     def _categories(self) -> DataFrame:
         return self.tally.table.dropna(subset="outlet_type")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+GATHERED_ROWS = 250_000
 
 _choosing = threading.Lock()
 
@@ -50,7 +51,9 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, whose scans can be pruned."""
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
+    # Computed doubles seldom repeat, so building dictionaries for them is wasted work.
+    plain = {f"parquet.enable.dictionary#{c}": False for c, kind in df.dtypes if kind == "double"}
+    df.write.options(**plain).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 
@@ -63,3 +66,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input. An input with enough partitions is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def gather(df: DataFrame, rows: int) -> DataFrame:
+    """Put a stored summary of few ``rows`` into one partition, where nothing needs a shuffle."""
+    return df.coalesce(1) if rows <= GATHERED_ROWS else df

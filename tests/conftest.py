@@ -9,6 +9,9 @@ from shelfcast.runtime.session import build_session
 from tests.made_up_tables import write_odd_tables
 from tests.support import settings
 
+# Thousands of tiny queries never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -44,6 +48,7 @@ def odd_tables(tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Make every size check fail, so that the ways for large tables run on small ones."""
     monkeypatch.setattr("shelfcast.operators.quantiles.BUFFER_LIMIT", 0)
+    monkeypatch.setattr("shelfcast.runtime.scratch.GATHERED_ROWS", 0)
     large = {
         BROADCAST_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

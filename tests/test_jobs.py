@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.cli import main
 from shelfcast.models.boosting import GradientBoosting
 from shelfcast.models.linear import Ridge
+from shelfcast.operators.tables import computed_once
 from shelfcast.plans.features import CleanRows, FeatureSettings, build_features
 from shelfcast.plans.preparation import unseen_levels
 from shelfcast.plans.run import RunSettings, run_sales_prediction, score_exports, train_sales_model
@@ -133,9 +134,7 @@ def test_cleaning_and_deriving_take_any_number_of_item_types(spark, inputs):
     cleaned = CleanRows(train, train.limit(0))
     assert cleaned.table.where("item_weight = row_id % 20000").count() == 40_000
     assert cleaned.derived.where("item_visibility_normalized IS NOT NULL").count() == 40_000
-    later = train.withColumn(
-        "item_type", F.expr("concat('type', row_id + 1)")
-    ).where("row_id < 20000")
+    later = train.where("row_id < 20000").withColumn("item_type", F.expr("'type' || (row_id + 1)"))
     unseen = unseen_levels(cleaned.summaries.levels(), later, "row_id")
     assert unseen.collect() == [("item_type", "type20000", 1, 19_999)]
 
@@ -146,6 +145,14 @@ def test_searches_over_the_features_read_one_column_of_one_source(features):
     assert re.search(r"PartitionFilters: \[[^]]*source#\d+ = train", plan)
 
 
+def test_long_expressions_stay_out_of_filters_and_of_fused_code(features):
+    waves = features.rows.selectExpr("sin(item_mrp) AS wave")
+    assert plan_of(waves.where("wave > 0")).count("SIN(") > 1
+    assert plan_of(computed_once(waves).where("wave > 0")).count("SIN(") == 1
+    scored = Ridge().fit(features.training()).transform(features.matrix())
+    assert plan_of(scored).startswith("Project") and plan_of(features.matrix()).startswith("*")
+
+
 def test_extra_columns_become_features_after_the_price(spark, inputs, features, tmp_path):
     train, test = (
         df.withColumn("Promo.days", F.expr("nullif(pmod(row_id, 7), 6)")) for df in inputs

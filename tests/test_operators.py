@@ -197,7 +197,7 @@ def test_too_many_indicators_are_refused_unless_the_setting_allows_them(spark):
 
 
 def test_null_is_coded_last_and_unknown_values_not_at_all(spark):
-    schema = "column string, level string, code int, _group_rows bigint"
+    schema = "column string, level string, _code int, _group_rows bigint"
     levels = Lookup.of(table(spark, schema, ("x", "", 0, 1), ("x", "a", 1, 1)), ["column", "level"])
     coded = attach_codes(table(spark, "x string", "a", "", None, "b"), levels, ["x"])
     assert values(coded, "x_encoded") == [1, 0, 2, None]

@@ -116,9 +116,8 @@ def test_a_settled_worker_has_little_left_to_collect(spark):
         arrays.settle_worker()
         return [len(gc.get_objects()) < gc.get_freeze_count() / 10]
 
-    assert spark.sparkContext.range(1, numSlices=1).mapPartitions(
-        tracked_objects
-    ).collect() == [True]
+    one_task = spark.sparkContext.range(1, numSlices=1)
+    assert one_task.mapPartitions(tracked_objects).collect() == [True]
 
 
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, rows, sample, monkeypatch):
