@@ -12,9 +12,12 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.models.settings import Settings
+
 FEATURES = "features"
 LABEL = "label"
 PREDICTION = "prediction"
@@ -24,7 +27,7 @@ ALL = "all"
 MAX_SUBSETS = 63
 
 
-class RegressionModel(Model):
+class RegressionModel(Model, MLReadable, MLWritable):
     """A fitted model. ``transform`` adds ``prediction`` to rows with a ``features`` array."""
 
     def __post_init__(self) -> None:
@@ -47,12 +50,24 @@ class RegressionModel(Model):
     def release(self) -> None:
         """Free what scoring has left on the executors. The model stays usable."""
 
+    def write(self) -> MLWriter:
+        # Imported late, because the store knows every kind of model and so depends on this module.
+        from shelfcast.models.store import ModelWriter
+
+        return ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        from shelfcast.models.store import ModelReader
+
+        return ModelReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.add_prediction(dataset, PREDICTION)
 
 
-class Regressor(Estimator):
-    """Settings for fitting a model on rows with ``row_id``, ``features`` and ``label``."""
+class Regressor(Estimator, Settings):
+    """A dataclass of settings for fitting rows with ``row_id``, ``features`` and ``label``."""
 
     def __post_init__(self) -> None:
         super().__init__()

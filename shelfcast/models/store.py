@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsWriter, MLReader, MLWriter
 from pyspark.sql import SparkSession
 
 from shelfcast.models.base import RegressionModel
@@ -51,6 +52,25 @@ def load_regressor(spark: SparkSession, path: str) -> tuple[RegressionModel, dic
     return _restore(saved["model"], trees, f"{folder}/model"), saved["notes"]
 
 
+class ModelWriter(MLWriter):
+    """Saves a model as a stage of a ``PipelineModel``, or alone in that form."""
+
+    def __init__(self, model: RegressionModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        save_regressor(self.sparkSession, self.model, path)
+
+
+class ModelReader(MLReader):
+    """Loads what ``ModelWriter`` or ``save_regressor`` saved."""
+
+    def load(self, path: str) -> RegressionModel:
+        return load_regressor(self.sparkSession, path)[0]
+
+
 def _read_trees(spark: SparkSession, path: str) -> list[Tree]:
     table = spark.read.parquet(path).toArrow().sort_by("number").select(Tree._fields)
     return [
