@@ -7,9 +7,10 @@ count is 0.
 """
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote, unquote
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ KEYS = ("source", "lang", "tokenizer")
 _SUMS = ("n_documents", "n_tokens")
 _SCHEMA = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 
+_Entry = dict[str, str]
+
 
 def document_counts(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Row-wise: ``doc_id``, the ``KEYS`` and ``n_tokens``."""
@@ -50,7 +53,8 @@ class TokenLedger:
     """A folder with the totals after each committed batch. It has one writer at a time.
 
     A batch is written to a folder of its own and takes effect when its entry is moved into the
-    log, so a job that stops at any point has committed all of the batch or nothing.
+    log, so a job that stops at any point has committed all of the batch or nothing. Entries are
+    numbered without gaps and indexed by name, so a commit never has to list the log.
     """
 
     spark: SparkSession
@@ -58,15 +62,15 @@ class TokenLedger:
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return list(self._log())
+        return [self._entry(number)["batch"] for number in range(self._length())]
 
     def totals(self, after: str | None = None) -> DataFrame:
         """The ``KEYS``, ``n_documents`` and ``n_tokens``, now or as they were after a batch."""
-        log = self._log()
-        if after is None and not log:
-            return local_table(self.spark, [], _SCHEMA)
-        entry = max(log.values()) if after is None else log[after]
-        return self._read(self._folder(entry), "totals")
+        if after is None:
+            return self._totals_before(self._length())
+        if not (entry := self._committed(after)):
+            raise KeyError(f"batch {after!r} was never committed")
+        return self._read(entry, "totals")
 
     def commit(self, batch: str, *changes: DataFrame) -> bool:
         """Apply changes once, under a name; False if that batch had been applied before.
@@ -74,32 +78,60 @@ class TokenLedger:
         Raises ``ValueError``, and changes nothing, if the name was used for other changes or if
         more would be taken from a group than it holds.
         """
-        log, delta = self._log(), _add_up(*changes)
-        if batch in log:
-            earlier = self._read(self._folder(log[batch]), "delta")
+        delta = _add_up(*changes)
+        if entry := self._committed(batch):
+            earlier = self._read(entry, "delta")
             if _add_up(delta, earlier.withColumns({c: -F.col(c) for c in _SUMS})).count():
                 raise ValueError(f"batch {batch!r} was already committed with other changes")
             return False
-        name = uuid.uuid4().hex
-        folder = f"{self.path}/data/{name}"
+        number, entry = self._length(), {"batch": batch, "data": uuid.uuid4().hex}
+        folder = self._folder(entry)
         delta.write.parquet(f"{folder}/delta")
-        _add_up(self.totals(), self._read(folder, "delta")).write.parquet(f"{folder}/totals")
-        if self._read(folder, "totals").where("n_documents <= 0 OR n_tokens < 0").count():
+        totals = _add_up(self._totals_before(number), self._read(entry, "delta"))
+        totals.write.parquet(f"{folder}/totals")
+        if self._read(entry, "totals").where("n_documents <= 0 OR n_tokens < 0").count():
             raise ValueError(f"batch {batch!r} removes documents or tokens that were never added")
-        files.write_json(self.spark, f"{folder}/entry.json", {"data": name})
-        entry = f"{len(log):012d}-{quote(batch, safe='')}"
-        files.move(self.spark, f"{folder}/entry.json", f"{self.path}/log/{entry}")
+        files.write_json(self.spark, self._index_file(batch), number)
+        files.write_json(self.spark, f"{folder}/entry.json", entry)
+        files.move(self.spark, f"{folder}/entry.json", self._log_file(number))
         return True
 
-    def _log(self) -> dict[str, str]:
-        entries = files.names_in(self.spark, f"{self.path}/log")
-        return {unquote(entry.partition("-")[2]): entry for entry in entries}
+    def _length(self) -> int:
+        """The first free number in the log, found by doubling and bisection."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._log_file(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2, key=is_free)
+
+    def _committed(self, batch: str) -> _Entry | None:
+        """A commit that stopped may have left in the index a number that another batch took."""
+        number = files.read_json(self.spark, self._index_file(batch))
+        entry = None if number is None else self._entry(number)
+        return entry if entry and entry["batch"] == batch else None
+
+    def _totals_before(self, number: int) -> DataFrame:
+        if not number:
+            return local_table(self.spark, [], _SCHEMA)
+        return self._read(self._entry(number - 1), "totals")
+
+    def _entry(self, number: int) -> _Entry | None:
+        return files.read_json(self.spark, self._log_file(number))
+
+    def _read(self, entry: _Entry, table: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self._folder(entry)}/{table}")
+
+    def _folder(self, entry: _Entry) -> str:
+        return f"{self.path}/data/{entry['data']}"
 
-    def _folder(self, entry: str) -> str:
-        return f"{self.path}/data/{files.read_json(self.spark, f'{self.path}/log/{entry}')['data']}"
+    def _log_file(self, number: int) -> str:
+        return f"{self.path}/log/{number:012d}.json"
 
-    def _read(self, folder: str, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(f"{folder}/{table}")
+    def _index_file(self, batch: str) -> str:
+        return f"{self.path}/index/{sha256(batch.encode()).hexdigest()}.json"
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token totals under inserts, deletes, revisions, replays and stops."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -54,6 +55,28 @@ def test_a_stopped_commit_leaves_no_trace_and_can_be_repeated(spark, tmp_path, m
     assert ledger.commit("load", load)
     assert ledger.totals().collect() == [("a", "en", "v1", 1, 3)]
 
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("shelfcast.runtime.files.move", stop)
+        ledger.commit("overtaken", load)
+    assert ledger.commit("next", load)
+    with pytest.raises(KeyError, match="never committed"):
+        ledger.totals(after="overtaken")
+    assert ledger.commit("overtaken", load)
+    assert ledger.totals().collect() == [("a", "en", "v1", 3, 9)]
+
+
+@pytest.mark.parametrize("entries", [0, 1, 2, 3, 64, 65, 1_000_000])
+def test_the_end_of_a_long_log_is_found_in_few_looks(entries, monkeypatch):
+    looks = []
+
+    def exists(_, path):
+        looks.append(int(Path(path).stem))
+        return looks[-1] < entries
+
+    monkeypatch.setattr("shelfcast.runtime.files.exists", exists)
+    assert TokenLedger(None, "ledger")._length() == entries
+    assert len(looks) <= 2 * entries.bit_length() + 2
+
 
 def test_odd_rows_are_counted_as_the_library_counts_them(spark):
     file = TokenizerFile.read()
