@@ -6,10 +6,11 @@ the size of the target. A document is never scored on its own counts.
 
 The counts are exact and stay distributed. The corpus is encoded in chunks; each chunk sends its
 distinct n-grams with their counts to the groups that own them, and gets their totals back. Even
-the commonest n-gram so costs its group only one record per chunk.
+the commonest n-gram so costs its group only one record per chunk, and those are streamed: a group
+holds nothing but one total for each of its distinct n-grams.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -66,7 +67,7 @@ def cross_entropy_difference(
     models = _Models(order, prior_strength, len(vocabulary) + 2, *totals, groups)
 
     questions = parcels.address(chunks.select("parcel"), models.ask, groups)
-    answers = parcels.address(parcels.deliver(questions, groups), models.answer, groups)
+    answers = parcels.address(parcels.deliver_twice(questions, groups), models.answer, groups)
     waiting = chunks.select((F.col("address") % groups).alias("group"), "parcel")
     return map_batches(parcels.deliver(answers.union(waiting), groups), models.score, _SCORES)
 
@@ -141,12 +142,13 @@ class _Models:
 
     def answer(self, batches: Batches) -> Iterator[np.ndarray]:
         """Tell each chunk how often its n-grams occur in other chunks, if they do."""
-        for pieces in parcels.receive(batches):
-            _, sender, keys, *counts = np.hstack(list(pieces))
-            place = np.unique(keys, return_inverse=True)[1]
-            elsewhere = [np.bincount(place, own).astype(np.int64)[place] - own for own in counts]
-            answers = np.stack([_address(sender) % self.groups, sender, keys, *elsewhere])
-            yield answers.compress(elsewhere[1] > 0, axis=1)
+        sweeps = (parcels.portions(pieces, GROUP_NGRAMS) for pieces in parcels.receive(batches))
+        for questions in sweeps:
+            distinct, totals = _add_up(records[2:] for records in questions)
+            for _, sender, keys, *own in next(sweeps):
+                elsewhere = totals.take(np.searchsorted(distinct, keys), axis=1) - own
+                answers = np.stack([_address(sender) % self.groups, sender, keys, *elsewhere])
+                yield answers.compress(elsewhere[1] > 0, axis=1)
 
     def score(self, batches: Batches) -> Batches:
         for pieces in parcels.receive(batches):
@@ -193,6 +195,17 @@ class _Models:
         return pa.record_batch([chunk.doc_id[starts], lengths, *(s / lengths for s in sums)], names)
 
 
+def _add_up(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """From records of a key and two counts: the sorted distinct keys, and both totals of each."""
+    sums = np.empty((3, 0), np.int64)
+    for records in portions:
+        both = np.hstack([sums, records])
+        both = both.take(np.argsort(both[0]), axis=1)
+        starts = run_bounds(both[0])[:-1]
+        sums = np.vstack([both[0, starts], np.add.reduceat(both[1:], starts, axis=1)])
+    return sums[0], sums[1:]
+
+
 def _encode(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         known = pa.array(vocabulary)

@@ -93,8 +93,17 @@ def address(
 
 def deliver(parcels: DataFrame, groups: int, *salt: Column) -> DataFrame:
     """Bring the parcels of each group together in one task."""
-    tasks = math.ceil(groups / GROUPS_PER_TASK)
-    return parcels.repartition(tasks, "group", *salt).sortWithinPartitions("group")
+    return _shuffled(parcels, groups, *salt).sortWithinPartitions("group")
+
+
+def deliver_twice(parcels: DataFrame, groups: int) -> DataFrame:
+    """Like ``deliver``, but ``receive`` gives each group twice in a row.
+
+    A task can so go through a group again without holding it. The second copy is made after the
+    shuffle, and waits in Spark's sorter, which can spill.
+    """
+    sweeps = F.explode(F.array(2 * F.col("group"), 2 * F.col("group") + 1)).alias("group")
+    return _shuffled(parcels, groups).select(sweeps, "parcel").sortWithinPartitions("group")
 
 
 def receive(batches: Batches) -> Iterator[Iterator[np.ndarray]]:
@@ -117,6 +126,10 @@ def portions(pieces: Iterable[np.ndarray], size: int = PORTION_RECORDS) -> Itera
         yield np.hstack(held)
 
 
+def _shuffled(parcels: DataFrame, groups: int, *salt: Column) -> DataFrame:
+    return parcels.repartition(math.ceil(groups / GROUPS_PER_TASK), "group", *salt)
+
+
 def _forward(batches: Batches) -> Iterator[np.ndarray]:
     for pieces in receive(batches):
         yield from portions(pieces)

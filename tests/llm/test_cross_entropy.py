@@ -1,12 +1,15 @@
 """Cross-entropy differences against models that are counted anew for every document."""
 
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
-from shelfcast.llm import queries
+from shelfcast.llm import cross_entropy, parcels, queries
 from shelfcast.llm.cross_entropy import cross_entropy_difference
 from shelfcast.sources.tables import read_table
 from tests.llm.corpus import keyed, odd_rows, prose, table, with_clashing_columns
@@ -51,6 +54,30 @@ def test_odd_rows_are_scored_by_models_that_have_not_seen_them(spark, order):
         assert row[1:5] == pytest.approx((len(own), target, background, target - background))
 
 
+def test_an_ngram_that_every_chunk_has_is_answered_in_bounded_memory(monkeypatch):
+    size, count = 5_000, 200
+
+    def delivered_twice():
+        for sweep in (0, 1):
+            for first in range(0, size * count, size):
+                records = np.tile([[0], [first], [77], [1], [3]], size)
+                records[1] += np.arange(size)
+                yield pa.record_batch({"group": [sweep], "parcel": [parcels.pack(records)]})
+
+    monkeypatch.setattr(cross_entropy, "GROUP_NGRAMS", size)
+    others, answered = size * count - 1, 0
+    tracemalloc.start()
+    try:
+        for answers in cross_entropy._Models(2, 1.0, 9, 1, 1, groups=6).answer(delivered_twice()):
+            assert (answers[2:].T == [77, others, 3 * others]).all()
+            answered += answers.shape[1]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    all_records_bytes = size * count * 5 * 8
+    assert answered == size * count and peak < all_records_bytes / 10
+
+
 def test_no_targets_and_no_documents(spark):
     nothing = table(spark, [])
     scores = cross_entropy_difference(table(spark, [(1, "a b"), (2, None)]), nothing).collect()
