@@ -47,6 +47,11 @@ class RegressionModel(Model, MLReadable, MLWritable):
             rows = model.add_prediction(rows, name)
         return rows.withColumn(out, F.get(F.array(*each), choice)).drop(*each)
 
+    @property
+    def size_bytes(self) -> int:
+        """How much scoring broadcasts to each Python worker."""
+        return 0
+
     def release(self) -> None:
         """Free what scoring has left on the executors. The model stays usable."""
 

@@ -18,6 +18,7 @@ from shelfcast.models.base import (
 )
 from shelfcast.models.folds import Folds, fit_members, predict_out_of_fold, prediction_column
 from shelfcast.models.linear import LinearModel, LinearRegressor, Ridge
+from shelfcast.models.trees import check_broadcast
 from shelfcast.runtime.scratch import quoted
 
 
@@ -41,6 +42,10 @@ class EnsembleModel(RegressionModel):
         each = [f"_{out}_{place}" for place in range(len(self.members))]
         return self._add_all(rows, each, out).drop(*each)
 
+    @property
+    def size_bytes(self) -> int:
+        return sum(member.size_bytes for member in self.members.values())
+
     def release(self) -> None:
         for member in self.members.values():
             member.release()
@@ -49,6 +54,7 @@ class EnsembleModel(RegressionModel):
         return self._add_all(dataset, list(map(prediction_column, self.members)), PREDICTION)
 
     def _add_all(self, rows: DataFrame, each: Sequence[str], out: str) -> DataFrame:
+        check_broadcast(self.size_bytes)
         for name, member in zip(each, self.members.values()):
             rows = member.add_prediction(rows, name)
         return rows.withColumn(out, self._blended(F.col(quoted(name)) for name in each))
@@ -104,7 +110,8 @@ class Stacking(Regressor):
     folds: int = 5
 
     def fit_subsets(self, data: TrainingSet, subsets: Sequence[str]) -> list[StackingModel]:
-        cuts = [Folds.cut(data.rows, self.folds, name, data.subsets[name]) for name in subsets]
+        wholes = {name: data.subsets[name] for name in subsets}
+        cuts = Folds.cut_subsets(data.rows, wholes, self.folds)
         folded = TrainingSet(data.rows, {k: v for cut in cuts for k, v in cut.subsets.items()})
         return [self.fit_folds(folded, cut) for cut in cuts]
 

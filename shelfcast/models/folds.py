@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.base import ALL, PREDICTION, RegressionModel, Regressor, TrainingSet
-from shelfcast.operators.splits import contiguous_folds
+from shelfcast.models.trees import check_broadcast
+from shelfcast.operators.splits import contiguous_folds_within
 from shelfcast.runtime.session import in_parallel
 from shelfcast.schema import ROW_ID
 
@@ -23,12 +24,17 @@ class Folds:
     count: int
 
     @classmethod
-    def cut(
-        cls, rows: DataFrame, count: int = 5, whole: str = ALL, inside: Column | None = None
-    ) -> "Folds":
-        """Cut all the rows, or those ``inside`` a subset, into contiguous folds."""
-        inside = F.lit(True) if inside is None else inside
-        return cls(whole, inside, contiguous_folds(rows.where(inside), ROW_ID, count), count)
+    def cut(cls, rows: DataFrame, count: int = 5) -> "Folds":
+        """Cut all the rows into contiguous folds."""
+        return cls.cut_subsets(rows, {ALL: F.lit(True)}, count)[0]
+
+    @classmethod
+    def cut_subsets(
+        cls, rows: DataFrame, subsets: Mapping[str, Column], count: int = 5
+    ) -> list["Folds"]:
+        """Cut each named subset of the rows into contiguous folds of its own."""
+        numbers = contiguous_folds_within(rows, ROW_ID, list(subsets.values()), count)
+        return [cls(*subset, number, count) for subset, number in zip(subsets.items(), numbers)]
 
     @property
     def complements(self) -> list[str]:
@@ -60,7 +66,9 @@ def predict_out_of_fold(
 ) -> DataFrame:
     """The folded rows, with their ``fold`` and each member's prediction from the other folds."""
     rows = data.rows.where(folds.inside).withColumn("fold", folds.number)
-    for name, models in fit_members(data, members, folds.complements).items():
+    fitted = fit_members(data, members, folds.complements)
+    check_broadcast(sum(model.size_bytes for models in fitted.values() for model in models))
+    for name, models in fitted.items():
         rows = type(models[0]).add_chosen_prediction(rows, prediction_column(name), models, "fold")
     return rows
 

@@ -33,18 +33,19 @@ def with_position(
 
 
 class _Search(NamedTuple):
-    """The wanted value is the one at ``rank`` among those from ``low`` to ``high``."""
+    """The wanted value is the one at ``rank`` among a subset's values from ``low`` to ``high``."""
 
+    subset: int
     rank: int
     low: int
     high: int
 
-    def narrowed(self, slices: Sequence[tuple[int, int, int]]) -> "_Search":
+    def narrowed(self, slices: Sequence[tuple[int, int, int, int]]) -> "_Search":
         rank = self.rank
-        for low, high, rows in slices:
-            if self.low <= low <= self.high:
+        for subset, low, high, rows in slices:
+            if subset == self.subset and self.low <= low <= self.high:
                 if rank < rows:
-                    return _Search(rank, low, high)
+                    return _Search(subset, rank, low, high)
                 rank -= rows
         raise IndexError(f"no value has rank {self.rank}")
 
@@ -54,25 +55,40 @@ def integers_at_ranks(
 ) -> list[int]:
     """The integers that would stand at given places if the column were sorted; none if it is empty.
 
-    ``ranks`` maps the number of values to zero-based places. This is a radix selection over a
-    stored copy of that one column. Each pass counts the rows in slices of the remaining brackets,
-    so only counts are ever shuffled, and 64-bit values need at most seven passes.
+    ``ranks`` maps the number of values to zero-based places.
     """
-    values = materialize(df.select(value.cast("bigint").alias("value")))
-    total, lowest, highest = values.selectExpr("count(value)", "min(value)", "max(value)").first()
-    values = gather(values, total)
-    searches = [_Search(rank, lowest, highest) for rank in ranks(total)] if total else []
-    while brackets := {(low, high) for _, low, high in searches if low < high}:
+    return integers_at_ranks_within(df, value, ranks, [F.lit(True)])[0]
+
+
+def integers_at_ranks_within(
+    df: DataFrame, value: Column, ranks: Callable[[int], Sequence[int]], subsets: Sequence[Column]
+) -> list[list[int]]:
+    """``integers_at_ranks`` for each of some subsets of the rows, which share all passes.
+
+    This is a radix selection over a stored copy of that one column. Each pass counts the rows in
+    slices of the remaining brackets, so only counts are ever shuffled, and 64-bit values need at
+    most seven passes.
+    """
+    inside = F.array(*(F.when(holds, value.cast("bigint")) for holds in subsets))
+    values = materialize(df.select(F.posexplode(inside).alias("subset", "value")).dropna())
+    extent = F.min("value"), F.max("value"), F.count("*")
+    extents = values.groupBy("subset").agg(*extent).collect()
+    values = gather(values, sum(rows for *_, rows in extents))
+    searches = [
+        _Search(subset, rank, low, high)
+        for subset, low, high, rows in extents
+        for rank in ranks(rows)
+    ]
+    while brackets := {(subset, low, high) for subset, _, low, high in searches if low < high}:
         cases = " ".join(
-            f"WHEN value BETWEEN {low}L AND {high}L "
+            f"WHEN subset = {subset} AND value BETWEEN {low}L AND {high}L "
             f"THEN greatest({low}L, value & {_mask(low, high)}L)"
-            for low, high in brackets
+            for subset, low, high in brackets
         )
         sliced = values.withColumn("slice", F.expr(f"CASE {cases} END")).dropna()
-        counted = sliced.groupBy("slice").agg(F.min("value"), F.max("value"), F.count("*"))
-        slices = sorted(counted.drop("slice").collect())
+        slices = sorted(sliced.groupBy("subset", "slice").agg(*extent).drop("slice").collect())
         searches = [s.narrowed(slices) if s.low < s.high else s for s in searches]
-    return [search.low for search in searches]
+    return [[s.low for s in searches if s.subset == subset] for subset in range(len(subsets))]
 
 
 def _mask(low: int, high: int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.draws import SEED, shuffle_key, uniform
 from shelfcast.functions.numeric import edges_below
-from shelfcast.operators.ranks import integers_at_ranks
+from shelfcast.operators.ranks import integers_at_ranks, integers_at_ranks_within
 
 FIT = "fit"
 VALIDATION = "validation"
@@ -34,6 +34,13 @@ def keyed_holdout_split(keys: Sequence[str], fraction: float = 0.2, seed: int =
 
 def contiguous_folds(df: DataFrame, row_id: str, folds: int = 5) -> Column:
     """The fold of each row when rows are cut in id order; the first folds take the remainder."""
+    return contiguous_folds_within(df, row_id, [F.lit(True)], folds)[0]
+
+
+def contiguous_folds_within(
+    df: DataFrame, row_id: str, subsets: Sequence[Column], folds: int = 5
+) -> list[Column]:
+    """``contiguous_folds`` of each of some subsets of the rows, all from the same passes."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
 
@@ -41,7 +48,8 @@ def contiguous_folds(df: DataFrame, row_id: str, folds: int = 5) -> Column:
         size, remainder = divmod(rows, folds)
         return [ended * size + min(ended, remainder) - 1 for ended in range(1, folds)]
 
-    return edges_below(F.col(row_id), integers_at_ranks(df, F.col(row_id), last_places))
+    edges = integers_at_ranks_within(df, F.col(row_id), last_places, subsets)
+    return [edges_below(F.col(row_id), own) for own in edges]
 
 
 def _split_name(held_out: Column) -> Column:

@@ -1,7 +1,7 @@
 """The training job: compare regressors, combine the best in two ways, and refit the better one."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.draws import SEED
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import finite
-from shelfcast.models.base import ALL, LABEL, PREDICTION, RegressionModel, Regressor, TrainingSet
+from shelfcast.models.base import ALL, LABEL, RegressionModel, Regressor, TrainingSet
 from shelfcast.models.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
 from shelfcast.models.ensembles import Stacking, Voting, rank_weights
 from shelfcast.models.folds import Folds, fit_members, predict_out_of_fold, prediction_column
 from shelfcast.models.forest import RandomForest
 from shelfcast.models.linear import ElasticNet, Lasso, LinearRegressor, Ridge
 from shelfcast.models.outside import OutsideRegressor
+from shelfcast.models.trees import check_broadcast
 from shelfcast.operators.splits import FIT, VALIDATION, holdout_split
 from shelfcast.operators.tables import local_table
 from shelfcast.plans.progress import Progress, Stage
@@ -180,23 +181,38 @@ def compare_candidates(
 ) -> Leaderboard:
     """Fit every candidate on the 'fit' rows of ``with_holdout``, and score it on the others.
 
-    A candidate is admitted if it fits and all its validation predictions are finite.
+    A candidate is admitted if it fits and all its validation predictions are finite. Each model is
+    kept in ``progress`` as soon as it is fitted. One pass then scores all that have no score yet.
     """
 
-    def fit_and_score(candidate: Candidate) -> Stage:
-        return _validated(data, candidate.name, data.fit(candidate.regressor, [FIT])[0])
+    def fit(candidate: Candidate) -> Stage:
+        (model,) = data.fit(candidate.regressor, [FIT])
+        return Stage(candidate.name, model, data.summary(FIT).rows)
 
     def attempt(candidate: Candidate) -> Stage:
         try:
-            stage = progress.stage(data.spark, candidate.name, partial(fit_and_score, candidate))
+            stage = progress.stage(data.spark, candidate.name, partial(fit, candidate))
         except Exception as error:
             return _failure(candidate, error)
         data.adopt(candidate.regressor, FIT, stage.model)
         return stage
 
+    def score(fitted: Sequence[Stage]) -> list[Stage]:
+        try:
+            return _validated(data, fitted)
+        except Exception as error:
+            if len(fitted) == 1:
+                return [_failure(due[names.index(fitted[0].name)], error)]
+        # Only a pass of its own tells which model is at fault.
+        return [score([stage])[0] for stage in fitted]
+
     names = [candidate.name for candidate in settings.candidates]
     due = settings.candidates[: names.index(stop_after) + 1 if stop_after in names else None]
     stages = in_parallel(data.spark, [partial(attempt, candidate) for candidate in due])
+    if unscored := [stage for stage in stages if stage.model is not None and stage.rmse is None]:
+        for stage in score(unscored):
+            progress.keep_score(data.spark, stage)
+            stages[names.index(stage.name)] = stage
     _stop_if_asked(stop_after, *names)
     return Leaderboard(stages, settings, data.summary(ALL).rows - data.summary(FIT).rows)
 
@@ -221,8 +237,8 @@ def train_ensemble(
     if stop_after not in (None, *candidates, "voting", "stacking"):
         raise ValueError(f"there is no stage {stop_after} to stop after")
     split = with_holdout(rows, settings)
-    spark, cut = split.spark, partial(Folds.cut, split.rows, settings.folds)
-    cuts = in_parallel(spark, [partial(cut, FIT, split.subsets[FIT]), cut])
+    wholes = {name: split.subsets[name] for name in (FIT, ALL)}
+    cuts = Folds.cut_subsets(split.rows, wholes, settings.folds)
     data = TrainingSet(split.rows, cuts[0].subsets | cuts[1].subsets)
 
     board = compare_candidates(data, settings, progress, stop_after)
@@ -233,7 +249,7 @@ def train_ensemble(
             raise
         except Exception:
             trials = [partial(_try_member, data, candidates[name], cuts) for name in board.weights]
-            if not (failures := list(filter(None, in_parallel(spark, trials)))):
+            if not (failures := list(filter(None, in_parallel(data.spark, trials)))):
                 raise
             board = board.without(failures)
     raise RuntimeError("every candidate failed")
@@ -260,7 +276,8 @@ def _combine(
 
     def validated(kind: str) -> Stage:
         def run() -> Stage:
-            return _validated(data, kind, ensemble(kind, fit_folds))
+            fitted = Stage(kind, ensemble(kind, fit_folds), data.summary(FIT).rows)
+            return _validated(data, [fitted])[0]
 
         stage = progress.stage(data.spark, kind, run, list(members))
         _stop_if_asked(stop_after, kind)
@@ -284,7 +301,7 @@ def _try_member(data: TrainingSet, member: Candidate, cuts: Sequence[Folds]) ->
         for folds in cuts:
             data.fit(member.regressor, list(folds.subsets))
             predicted = predict_out_of_fold(data, folds, {member.name: member.regressor})
-            _checked_rmse(predicted, prediction_column(member.name), member.name)
+            _checked_errors(predicted, {member.name: prediction_column(member.name)})
     except Exception as error:
         return _failure(member, error)
     return None
@@ -297,22 +314,35 @@ def _failure(candidate: Candidate, error: Exception) -> Stage:
     return Stage(candidate.name, message=f"{type(error).__name__}: {error}")
 
 
-def _validated(data: TrainingSet, name: str, model: RegressionModel) -> Stage:
-    scored = model.transform(data.rows.where(F.col(SPLIT) == VALIDATION))
-    error = _checked_rmse(scored, PREDICTION, name)
-    model.release()
-    log.info("validation rmse of %s: %s", name, error)
-    return Stage(name, model, data.summary(FIT).rows, error)
-
-
-def _checked_rmse(scored: DataFrame, column: str, name: str) -> float | None:
-    prediction = F.col(quoted(column))
-    error, unusable = scored.agg(
-        rmse(F.col(LABEL), prediction), F.count_if(finite(prediction).isNull())
-    ).first()
-    if unusable:
-        raise ValueError(f"{unusable} validation predictions of {name} are not finite")
-    return error
+def _validated(data: TrainingSet, stages: Sequence[Stage]) -> list[Stage]:
+    """The stages with their models' errors, all from one pass over the validation rows."""
+    columns = {stage.name: f"_validated_{place}" for place, stage in enumerate(stages)}
+    scored = data.rows.where(F.col(SPLIT) == VALIDATION)
+    check_broadcast(sum(stage.model.size_bytes for stage in stages))
+    try:
+        for stage in stages:
+            scored = stage.model.add_prediction(scored, columns[stage.name])
+        errors = _checked_errors(scored, columns)
+    finally:
+        for stage in stages:
+            stage.model.release()
+    log.info("validation rmse: %s", errors)
+    return [replace(stage, rmse=errors[stage.name]) for stage in stages]
+
+
+def _checked_errors(scored: DataFrame, columns: Mapping[str, str]) -> dict[str, float | None]:
+    """Each named model's error, from its column of predictions, which must all be finite."""
+    predictions = (F.col(quoted(column)) for column in columns.values())
+    measures = (
+        F.struct(rmse(F.col(LABEL), each), F.count_if(finite(each).isNull()))
+        for each in predictions
+    )
+    errors = {}
+    for name, (error, unusable) in zip(columns, scored.agg(*measures).first()):
+        if unusable:
+            raise ValueError(f"{unusable} validation predictions of {name} are not finite")
+        errors[name] = error
+    return errors
 
 
 def _stop_if_asked(stop_after: str | None, *finished: str) -> None:

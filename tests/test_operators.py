@@ -176,6 +176,15 @@ def test_the_first_folds_take_the_remainder(spark):
     assert values(ids, splits.contiguous_folds(ids, "id")) == [0, 0, 1, 1, 2, 3, 4]
 
 
+def test_subsets_that_are_cut_together_get_their_own_folds(spark):
+    ids = table(spark, "id bigint", -5, 0, 1, 7, 8, 100, 10**15)
+    subsets = [F.lit(True), F.col("id") > 1, F.col("id") < -9]
+    whole, upper, empty = splits.contiguous_folds_within(ids, "id", subsets, 2)
+    assert values(ids, whole) == [0, 0, 0, 0, 1, 1, 1]
+    assert values(ids.where(subsets[1]), upper) == [0, 0, 1, 1]
+    assert values(ids, empty) == [0] * 7
+
+
 def test_labels_are_coded_by_code_point(spark):
     rows = table(spark, "x string", "Small", "Small", "High", None, "\U0001f375", "～")
     assert values(label_encode(rows, ["x"]), "x_encoded") == [1, 1, 0, 4, 3, 2]

@@ -97,6 +97,28 @@ def test_only_kept_members_are_fitted_on_folds_and_required_ones_must_not_fail(r
         train_ensemble(rows, TrainingSettings((Candidate("fickle", Fickle(0.5, "all")),)))
 
 
+def test_one_pass_scores_all_candidates_and_a_stop_in_it_costs_no_fit(rows, tmp_path, monkeypatch):
+    passes, checked_errors = [], selection._checked_errors
+
+    def stopped_at_first(scored, columns):
+        passes.append(list(columns))
+        if len(passes) == 1:
+            raise KeyboardInterrupt
+        return checked_errors(scored, columns)
+
+    def compare():
+        data, progress = selection.with_holdout(rows), Progress(str(tmp_path))
+        return selection.compare_candidates(data, LINEAR, progress).stages
+
+    monkeypatch.setattr(selection, "_checked_errors", stopped_at_first)
+    with pytest.raises(KeyboardInterrupt):
+        compare()
+    resumed = compare()
+    assert all(stage.reused and stage.rmse > 0 for stage in resumed)
+    assert compare() == resumed
+    assert passes == [["ridge", "lasso"]] * 2
+
+
 def test_voting_wins_a_tie(spark):
     flat = labelled(spark, np.arange(40).reshape(20, 2), [2.0] * 20)
     chosen = train_ensemble(flat, TrainingSettings((Candidate("exact", Constant(2.0)),)))
