@@ -1,7 +1,11 @@
 """The distributed tree learners, against brute force and under changes that must not matter."""
 
 import gc
+import platform
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +15,7 @@ from shelfcast.models import arrays, binning, forest, residuals
 from shelfcast.models.base import TrainingSet
 from shelfcast.models.binning import Block, thresholds_of
 from shelfcast.models.boosting import GradientBoosting, LeafwiseBoosting, RegularizedBoosting
+from shelfcast.models.ensembles import VotingModel
 from shelfcast.models.forest import RandomForest
 from shelfcast.models.linear import Ridge
 from shelfcast.plans.diagnostics import learning_curve
@@ -106,6 +111,8 @@ def test_trees_that_a_task_needs_together_are_measured_together(rows, monkeypatc
     before = predictions(model, rows)
     with pytest.raises(ValueError, match="too large"):
         type(model).add_chosen_prediction(rows, "prediction", [model, model], "fold")
+    with pytest.raises(ValueError, match="too large"):
+        VotingModel({"a": model, "b": model}, [1, 1]).transform(rows)
     model.release()
     assert np.array_equal(predictions(model, rows), before)
 
@@ -120,6 +127,37 @@ def test_a_settled_worker_has_little_left_to_collect(spark):
     assert one_task.mapPartitions(tracked_objects).collect() == [True]
 
 
+COUNT_PAGE_FAULTS = """
+import resource, sys
+import numpy as np
+from shelfcast.models.arrays import settle_worker
+if sys.argv[1] == "settled":
+    settle_worker()
+before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+for _ in range(50):
+    [np.ones(2**17) for _ in range(20)]
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+"""
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other allocators are not primed")
+def test_a_settled_worker_reuses_its_buffers():
+    def page_faults(state):
+        command = [sys.executable, "-c", COUNT_PAGE_FAULTS, state]
+        return int(subprocess.check_output(command, cwd=Path(arrays.__file__).parents[2]))
+
+    assert page_faults("settled") < page_faults("fresh") / 5
+
+
+def test_histograms_travel_smaller_and_add_up_exactly():
+    random = np.random.default_rng(4)
+    counts = 200.0 * (random.random((2, 3, 500)) < 0.2)
+    parts = [np.stack([random.normal(size=rows.shape) * rows, rows]) for rows in counts]
+    first, second = map(residuals._Packed.of, parts)
+    assert sum(array.nbytes for array in first) < parts[0].nbytes / 4
+    assert np.array_equal(residuals._unpacked_sum([first.plus(second)]), sum(parts))
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, rows, sample, monkeypatch):
     scan, passes = residuals.Residuals._scan, iter(range(1000))
 
