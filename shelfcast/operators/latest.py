@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.runtime.scratch import quoted
+
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
@@ -14,8 +16,8 @@ def latest_per_key(
     A column named in ``aggregates`` is aggregated over all of the key's rows instead. This is an
     aggregate rather than a window, so a key with very many rows is reduced before the shuffle.
     """
-    carried = [name for name in df.columns if name not in (*keys, *aggregates)]
+    carried = [quoted(name) for name in df.columns if name not in (*keys, *aggregates)]
     latest = F.max_by(F.struct(*carried), F.struct(*order_by)).alias("_latest")
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     reduced = df.groupBy(*keys).agg(latest, *others)
-    return reduced.select(*keys, "_latest.*", *aggregates).select(*df.columns)
+    return reduced.select(*keys, "_latest.*", *aggregates).select(*map(quoted, df.columns))

@@ -1,11 +1,14 @@
 """Keeping one current labelled row per item and outlet, as later sales figures come in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.latest import latest_per_key
 from shelfcast.operators.tables import null_non_finite, require_columns
 from shelfcast.plans.validation import REASON, USABLE_SALES, first_fault, passes
+from shelfcast.runtime.scratch import quoted
 from shelfcast.schema import LABELLED, PAIR_KEY, ROW_ID, ddl
 from shelfcast.sources.batch_tables import KeyedTable
 
@@ -23,11 +26,14 @@ class TrainingTable:
     """A stored training table. Reports may be merged in any batches, in any order, or twice.
 
     Each row remembers where and when it came from, so a late, older report never replaces a newer
-    one. Rows without both identifiers or without usable sales go to a quarantine.
+    one. Rows without both identifiers or without usable sales go to a quarantine. Of other numeric
+    columns, those named in ``extra_columns`` are kept, and every input must have them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        columns = ddl(LABELLED | _PRECEDENCE)
+    def __init__(self, spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()):
+        self._columns = LABELLED | dict.fromkeys(extra_columns, "double")
+        self._names = list(map(quoted, self._columns))
+        columns = ddl(self._columns | _PRECEDENCE)
         rows, rejected = f"{columns}, initial boolean", f"{columns}, {REASON} string"
         self._rows = KeyedTable(spark, f"{folder}/rows", rows, PAIR_KEY, _current)
         self._quarantine = KeyedTable(
@@ -36,20 +42,20 @@ class TrainingTable:
 
     def load_initial(self, train: DataFrame) -> None:
         """Store the labelled rows that the table starts from. Of a pair's rows, the last wins."""
-        rows = require_columns(train, {ROW_ID: "bigint", **LABELLED}, "the training table")
+        rows = require_columns(train, {ROW_ID: "bigint", **self._columns}, "the training table")
         origin = "false AS is_report", "CAST(NULL AS timestamp_ntz) AS reported_at", "row_id AS id"
-        self._upsert(rows.selectExpr(*LABELLED, *origin))
+        self._upsert(rows.selectExpr(*self._names, *origin))
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Upsert sales reports. The latest of a pair wins, and ties go to the highest id."""
-        require_columns(reports, {"report_id": "bigint", **LABELLED}, "the table of reports")
+        require_columns(reports, {"report_id": "bigint", **self._columns}, "the table of reports")
         origin = "true AS is_report", "reported_at::timestamp_ntz AS reported_at", "report_id AS id"
-        self._upsert(reports.selectExpr(*LABELLED, *origin))
+        self._upsert(reports.selectExpr(*self._names, *origin))
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``origin``: 'kept', 'updated' or 'inserted'."""
         origin = "if(is_report, if(initial, 'updated', 'inserted'), 'kept')"
-        return self._rows.read().selectExpr(*LABELLED, f"{origin} AS origin")
+        return self._rows.read().selectExpr(*self._names, f"{origin} AS origin")
 
     def set_aside(self) -> DataFrame:
         """The rows that could not be merged, once each, with their reason."""

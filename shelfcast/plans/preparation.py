@@ -213,6 +213,11 @@ class Preparation:
         """The session that the statistics belong to."""
         return self.repair.items.table.sparkSession
 
+    @property
+    def extra_types(self) -> dict[str, str]:
+        """The user's own columns, which later rows need too, with their types."""
+        return dict.fromkeys(self.extra_columns, "double")
+
     @property
     def numeric_names(self) -> list[str]:
         """The features before the indicators. The user's own follow the price."""
@@ -240,8 +245,7 @@ class Preparation:
         After the rules for a row's own values, the reasons are 'weight' for a missing weight that
         no fitted median can fill, and 'unseen' for a level that has no code.
         """
-        needed = ATTRIBUTES | dict.fromkeys(self.extra_columns, "double")
-        require_columns(rows, needed, "the table of new rows")
+        require_columns(rows, ATTRIBUTES | self.extra_types, "the table of new rows")
         fault = first_fault(extra_rules(self.extra_columns) | ATTRIBUTE_RULES)
         checked = null_non_finite(rows).withColumn(REASON, fault)
         tables = {

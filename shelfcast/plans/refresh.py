@@ -45,13 +45,14 @@ def retrain_and_promote(
     latest = reports.agg(F.max(day)).first()[0]
     in_trial = (F.datediff(F.lit(latest), day) < trial_days).eqNullSafe(True)
 
-    table = TrainingTable(spark, scratch_folder(spark, "training-table"))
+    extra = deployed.preparation.extra_columns
+    table = TrainingTable(spark, scratch_folder(spark, "training-table"), extra)
     table.load_initial(train)
     table.merge_reports(reports.where(~in_trial))
     merged = stored(table.read().withColumn(ROW_ID, F.xxhash64(*PAIR_KEY)), "merged")
     sigma, seed = deployed.preparation.repair.noise
-    features = build_features(merged, test, FeatureSettings(sigma, deployed.log_target, seed))
-    challenger = SalesModel.fit(features, regressor)
+    settings = FeatureSettings(sigma, deployed.log_target, seed, extra)
+    challenger = SalesModel.fit(build_features(merged, test, settings), regressor)
 
     models = {"deployed": deployed, "challenger": challenger}
     trial = stored(reports.where(in_trial).distinct(), "trial")

@@ -1,7 +1,10 @@
 """The columns of the retail tables, and the fixed vocabulary of the domain."""
 
+import re
 from collections.abc import Mapping
 
+from shelfcast.runtime.scratch import quoted
+
 ROW_ID = "row_id"
 LINE_KEY = "line_key"
 SOURCE = "source"
@@ -47,4 +50,5 @@ PREDICTION_HEADER = ("Item_Identifier", "Outlet_Identifier", "Item_Outlet_Sales"
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    names = (name if re.fullmatch(r"[A-Za-z_]+", name) else quoted(name) for name in columns)
+    return ", ".join(f"{name} {kind}" for name, kind in zip(names, columns.values()))

@@ -31,8 +31,8 @@ class DailyError(StreamJob):
         self._sums = summed_table(spark, f"{folder}/sums", _DAY_KEYS, _DAY_SUMS)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        dated = messages(reader, inbox, REPORTS).dropna(subset="reported_at")
-        return _distinct_usable_reports(dated)
+        reports = messages(reader, inbox, REPORTS | self.model.preparation.extra_types)
+        return _distinct_usable_reports(reports.dropna(subset="reported_at"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         scored = self.model.regressor.transform(self.model.labelled_features(batch))
@@ -83,7 +83,8 @@ class LinearRefit(StreamJob):
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         self._model = self._model or SalesModel.load(self.spark, self.model_folder)
-        return _distinct_usable_reports(messages(reader, inbox, REPORTS))
+        reports = messages(reader, inbox, REPORTS | self._model.preparation.extra_types)
+        return _distinct_usable_reports(reports)
 
     def process(self, batch: DataFrame, number: int) -> None:
         added = subset_moments(TrainingSet(self._model.labelled_features(batch)), ALL)

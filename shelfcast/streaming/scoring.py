@@ -23,16 +23,17 @@ class RequestScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: SalesModel):
         super().__init__(spark, folder)
         self.model = model
+        self._columns = REQUESTS | model.preparation.extra_types
         self.predictions = AppendTable(spark, f"{folder}/predictions", ddl(_ANSWER))
         self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", ddl(REQUESTS | {REASON: "string"})
+            spark, f"{folder}/quarantine", ddl(self._columns | {REASON: "string"})
         )
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return first_deliveries(messages(reader, inbox, REQUESTS), "request_id")
+        return first_deliveries(messages(reader, inbox, self._columns), "request_id")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        forecast = self.model.forecast(batch.withColumn("as_sent", F.struct(*REQUESTS)))
+        forecast = self.model.forecast(batch.withColumn("as_sent", F.struct("*")))
         as_sent = F.when(F.isnotnull(REASON), F.col("as_sent")).alias("as_sent")
         scored = forecast.select(*_ANSWER, REASON, as_sent).persist()
         try:
@@ -58,7 +59,8 @@ class LatestPredictions(StreamJob):
         )
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return messages(reader, inbox, REQUESTS).dropna(subset=list(PAIR_KEY))
+        columns = REQUESTS | self.model.preparation.extra_types
+        return messages(reader, inbox, columns).dropna(subset=list(PAIR_KEY))
 
     def process(self, batch: DataFrame, number: int) -> None:
         answers = self.model.forecast(batch).where(F.isnull(REASON))

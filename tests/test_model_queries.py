@@ -6,9 +6,11 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.models.linear import LinearModel, Ridge
 from shelfcast.plans import assortment, refresh
+from shelfcast.plans.features import FeatureSettings, build_features
 from shelfcast.plans.scoring import SalesModel
 from shelfcast.queries import (
     cleaning,
@@ -372,3 +374,18 @@ def test_only_a_better_challenger_is_deployed(spark, odd_tables, tmp_path):
     assert SalesModel.load_regressor(spark, folder)[0] == poor
     refresh.retrain_and_promote(folder, *inputs, reports, Ridge())
     assert SalesModel.load_regressor(spark, folder)[0].intercept < 20
+
+
+def test_a_challenger_keeps_the_extra_columns_of_the_deployed_model(spark, odd_tables, tmp_path):
+    # The promotion flag is made up for the test.
+    flag = F.pmod(F.xxhash64("item_identifier"), F.lit(2)).cast("int")
+    train, test, reports = (
+        read_table(spark, odd_tables, name).withColumn("on.offer", flag)
+        for name in ("train_rows", "test_rows", "sales_reports")
+    )
+    features = build_features(train, test, FeatureSettings(extra_columns=["on.offer"]))
+    poor = LinearModel(99.0, [0.0] * len(features.preparation.feature_names))
+    SalesModel(features.preparation, poor).save(str(tmp_path))
+    refresh.retrain_and_promote(str(tmp_path), train, test, reports, Ridge())
+    promoted = SalesModel.load(spark, str(tmp_path))
+    assert promoted.regressor != poor and "on.offer" in promoted.preparation.feature_names
