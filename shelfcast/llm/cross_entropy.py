@@ -8,6 +8,9 @@ The counts are exact and stay distributed. The corpus is encoded in chunks; each
 distinct n-grams with their counts to the groups that own them, and gets their totals back. Even
 the commonest n-gram so costs its group only one record per chunk, and those are streamed: a group
 holds nothing but one total for each of its distinct n-grams.
+
+The vocabulary is a table of any size. A chunk first numbers its words by itself, and learns their
+shared ids from a join, in which even the commonest word has only one row per chunk.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,18 +24,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import parcels
-from shelfcast.llm.frames import Batches, map_batches, texts, unique_documents
+from shelfcast.llm.frames import (
+    Batches,
+    map_batches,
+    prompt_shuffle_cleanup,
+    running_total,
+    task_count,
+    texts,
+    unique_documents,
+)
 from shelfcast.llm.words import Words, hash_strings, run_bounds, scramble, slices
 from shelfcast.operators.lookup import measured
 from shelfcast.runtime.scratch import stored
 
 ORDER = 2
 PRIOR_STRENGTH = 500.0
-MIN_WORD_SHARE = 1e-6
+MIN_WORD_COUNT = 2
 GROUP_NGRAMS = 2_000_000
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 21
+_TASK_TOKENS = 6_000_000
+_DRAFTS = (
+    "chunk long, target_tokens long, tokens long, parcel binary, words array<long>, "
+    "in_targets array<long>"
+)
 _SCORES = (
     "doc_id long, n_tokens long, target_bits double, background_bits double, score double, "
     "target_like_share double"
@@ -56,15 +71,19 @@ def cross_entropy_difference(
     Unigrams are smoothed by adding one; each higher order has the order below as its Dirichlet
     prior, worth ``prior_strength`` observations.
     """
-    if not 1 <= order <= 63 // _ID_BITS:
-        raise ValueError(f"the order must be from 1 to {63 // _ID_BITS}, not {order}")
+    if order < 1:
+        raise ValueError(f"the order must be at least 1, not {order}")
     ids = target_ids.select(F.col("doc_id").cast("long"), F.lit(1).alias("target")).distinct()
     rows = unique_documents(texts(documents)).join(measured(ids, "targets"), "doc_id", "left")
-    vocabulary = shared_vocabulary(rows.where("target = 1"))
-    chunks = stored(_encode(rows.fillna({"target": 0}), vocabulary), "chunks")
-    totals = [n or 0 for n in chunks.agg(F.sum("target_tokens"), F.sum("tokens")).first()]
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        drafts = stored(_draft(rows.fillna({"target": 0})), "drafts")
+        totals = [n or 0 for n in drafts.agg(F.sum("target_tokens"), F.sum("tokens")).first()]
+        counts = drafts.select(F.inline(F.arrays_zip("words", "in_targets"))).toDF("word", "n")
+        vocabulary = shared_vocabulary(counts.where("n > 0"))
+        tasks = task_count(rows, totals[1], _TASK_TOKENS)
+        chunks = stored(_encode(drafts, vocabulary, tasks), "chunks")
     groups = parcels.group_count(rows, order * totals[1], GROUP_NGRAMS)
-    models = _Models(order, prior_strength, len(vocabulary) + 2, *totals, groups)
+    models = _Models(order, prior_strength, vocabulary.count() + 2, *totals, groups)
 
     questions = parcels.address(chunks.select("parcel"), models.ask, groups)
     answers = parcels.address(parcels.deliver_twice(questions, groups), models.answer, groups)
@@ -72,23 +91,16 @@ def cross_entropy_difference(
     return map_batches(parcels.deliver(answers.union(waiting), groups), models.score, _SCORES)
 
 
-def shared_vocabulary(targets: DataFrame) -> np.ndarray:
-    """The sorted hashes of the words that both models know; any other word is one unknown token.
+def shared_vocabulary(counts: DataFrame) -> DataFrame:
+    """Each ``word`` that both models know, and its ``id``; any other word is one unknown token.
 
-    A word must occur twice in the targets and make up ``MIN_WORD_SHARE`` of them, so there cannot
-    be more than a million.
+    ``counts`` has partial counts ``n`` of the targets' words. A word is known if they add up to
+    ``MIN_WORD_COUNT``, however large the targets are.
     """
-
-    def count(batches: Batches) -> Batches:
-        for batch in slices(batches):
-            words = Words.folded(batch["text"])
-            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": _word_keys(words), "n": counts})
-
-    counts = map_batches(targets.select("text"), count, "word long, n long")
-    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    least = max(2, MIN_WORD_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
-    return np.sort(counts.where(F.col("n") >= least).toArrow()["word"].to_numpy())
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    known = totals.where(F.col("n") >= MIN_WORD_COUNT).select("word")
+    ranked = running_total(known, F.lit(1), ["word"], "rank")
+    return measured(ranked.select("word", (F.col("rank") + _FIRST_WORD).alias("id")), "vocabulary")
 
 
 @dataclass(frozen=True)
@@ -105,14 +117,21 @@ class _Chunk:
     def address(self) -> int:
         return int(_address(self.doc_id[:1])[0])
 
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 up, the n-gram that ends at each token, as one integer."""
+    def ngrams(self, order: int, symbols: int) -> Iterator[np.ndarray]:
+        """For n from 1 up, the n-gram that ends at each token, as one 64-bit key.
+
+        The key is the n ids side by side if they fit, which compresses well, or else their hash.
+        """
+        bits = symbols.bit_length()
         starts, keys, earlier = run_bounds(self.doc_id)[:-1], self.token, self.token
         yield keys
         for n in range(1, order):
             earlier = np.roll(earlier, 1)
             earlier[starts] = _BOUNDARY
-            keys = keys | earlier << (n * _ID_BITS)
+            if (n + 1) * bits < 64:
+                keys = keys | earlier << (n * bits)
+            else:
+                keys = scramble(scramble(keys)).view(np.int64) ^ earlier
             yield keys
 
     def count(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +154,7 @@ class _Models:
         for batch in batches:
             for parcel in batch["parcel"]:
                 chunk = _Chunk(*parcels.unpack(parcel.as_py()))
-                keys, _, counts = zip(*map(chunk.count, chunk.ngrams(self.order)))
+                keys, _, counts = zip(*map(chunk.count, chunk.ngrams(self.order, self.symbols)))
                 keys = np.concatenate(keys)
                 sender = np.full(len(keys), chunk.doc_id[0])
                 yield np.stack([_address(keys) % self.groups, sender, keys, *np.hstack(counts)])
@@ -174,10 +193,11 @@ class _Models:
 
         context = np.array([[self.target_tokens], [self.tokens]]) - counted * lengths[owner]
         probability, strength, ends = 1 / self.symbols, self.symbols, None
-        for keys in chunk.ngrams(self.order):
+        for keys in chunk.ngrams(self.order, self.symbols):
             distinct, place, counts = chunk.count(keys)
-            first, last = np.searchsorted(answers[0], [distinct[0], distinct[-1] + 1])
-            counts[:, np.searchsorted(distinct, answers[0, first:last])] += answers[1:, first:last]
+            at = np.searchsorted(distinct, answers[0]) % len(distinct)
+            asked = distinct[at] == answers[0]
+            counts[:, at[asked]] += answers[1:].compress(asked, axis=1)
             _, slot, own = np.unique(owner << 32 | place, return_inverse=True, return_counts=True)
             others = counts.take(place, axis=1) - counted * own[slot]
             probability = (scale * others + strength * probability) / (scale * context + strength)
@@ -206,28 +226,57 @@ def _add_up(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return sums[0], sums[1:]
 
 
-def _encode(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    def encode(batches: Batches) -> Batches:
-        known = pa.array(vocabulary)
+def _draft(rows: DataFrame) -> DataFrame:
+    """Chunks, named by their first document, whose tokens are places in their own ``words``.
+
+    The end mark has the place -1.
+    """
+
+    def draft(batches: Batches) -> Batches:
         for batch in slices(batches):
             words = Words.folded(batch["text"])
-            found = pc.add(pc.index_in(_word_keys(words), known), _FIRST_WORD).fill_null(_UNKNOWN)
-            tokens = np.insert(found.to_numpy()[words.codes], words.bounds[1:], _BOUNDARY)
-            owners = (
-                np.repeat(batch[c].to_numpy(), words.counts + 1) for c in ("doc_id", "target")
-            )
-            records = np.stack([*owners, tokens])
-            chunk = _Chunk(*records)
+            doc_id, target = (batch[c].to_numpy() for c in ("doc_id", "target"))
+            places = np.insert(words.codes, words.bounds[1:], -1)
+            owners = (np.repeat(values, words.counts + 1) for values in (doc_id, target))
+            records = np.stack([*owners, places])
+            in_targets = words.codes[np.repeat(target > 0, words.counts)]
             yield pa.record_batch(
                 {
-                    "address": [chunk.address],
-                    "target_tokens": [chunk.target.sum()],
-                    "tokens": [len(tokens)],
+                    "chunk": doc_id[:1],
+                    "target_tokens": [records[1].sum()],
+                    "tokens": [len(places)],
                     "parcel": [parcels.pack(records)],
+                    "words": [_word_keys(words)],
+                    "in_targets": [np.bincount(in_targets, minlength=len(words.vocabulary))],
                 }
             )
 
-    return map_batches(rows, encode, "address long, target_tokens long, tokens long, parcel binary")
+    return map_batches(rows, draft, _DRAFTS)
+
+
+def _encode(drafts: DataFrame, vocabulary: DataFrame, tasks: int) -> DataFrame:
+    """The drafted chunks with the ids of ``vocabulary`` as their tokens."""
+
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            for parcel, known in zip(batch["parcel"], batch["known"]):
+                records = parcels.unpack(parcel.as_py())
+                ids = np.append(np.full(records[2].max() + 1, _UNKNOWN), _BOUNDARY)
+                if known.is_valid:
+                    places, shared = (field.to_numpy() for field in known.values.flatten())
+                    ids[places] = shared
+                records[2] = ids[records[2]]
+                address = _Chunk(*records).address
+                yield pa.record_batch({"address": [address], "parcel": [parcels.pack(records)]})
+
+    words = drafts.select("chunk", F.posexplode("words").alias("place", "word"))
+    # Spark takes exploded arrays for much smaller than they are, and would broadcast them.
+    found = words.hint("merge").join(vocabulary, "word").select("chunk", "place", "id")
+    found = found.repartition(tasks, "chunk").groupBy("chunk")
+    found = found.agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    chunks = drafts.select("chunk", "parcel").repartition(tasks, "chunk")
+    chunks = chunks.join(found.hint("merge"), "chunk", "left")
+    return map_batches(chunks, encode, "address long, parcel binary")
 
 
 def _word_keys(words: Words) -> np.ndarray:

@@ -54,6 +54,35 @@ def test_odd_rows_are_scored_by_models_that_have_not_seen_them(spark, order):
         assert row[1:5] == pytest.approx((len(own), target, background, target - background))
 
 
+def test_a_word_seen_twice_is_known_among_millions_of_target_words(spark):
+    size, count = 10_000, 212
+    words = f"transform(sequence(1, {size}), i -> concat('w', id % {count} * {size} + i))"
+    targets = spark.range(2 * count).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    probes = table(spark, [(-1, "w1 w2 w3"), (-2, "x1 x2 x3")])
+    scores = cross_entropy_difference(targets.union(probes), targets, 3, 5.0)
+    junk, rare = sorted(scores.where("doc_id < 0").collect())
+
+    def smoothed(unigrams, longer):
+        probability = (unigrams + 1) / (2 * count * (size + 1) + count * size + 2)
+        for seen, context in longer:
+            probability = (seen + 5 * probability) / (context + 5)
+        return probability
+
+    first, later = smoothed(2, [(2, 2 * count)] * 2), smoothed(2, [(2, 2)] * 2)
+    end = smoothed(2 * count, [(0, 2)] * 2)
+    assert rare.target_bits == pytest.approx(-math.log2(first * later**2 * end) / 4, rel=1e-12)
+    assert rare.target_bits < junk.target_bits
+
+
+@pytest.mark.parametrize("bits", [3, 21, 22, 32, 40])
+def test_ngram_keys_differ_as_the_ngrams_do_however_wide_the_ids(bits):
+    tokens = np.random.default_rng(0).choice([2, 3, 2 ** (bits - 1) + 2, 2**bits - 1], 2_000)
+    chunk = cross_entropy._Chunk(np.zeros_like(tokens), np.zeros_like(tokens), tokens)
+    keys = np.concatenate(list(chunk.ngrams(4, 2**bits - 1))).tolist()
+    grams = [gram for n in range(1, 5) for gram in ngrams(tokens.tolist(), n)]
+    assert len(set(keys)) == len(set(grams)) == len(set(zip(keys, grams)))
+
+
 def test_an_ngram_that_every_chunk_has_is_answered_in_bounded_memory(monkeypatch):
     size, count = 5_000, 200
 
