@@ -77,37 +77,60 @@ def aligned_passages(
 ) -> DataFrame:
     """Keyed: the passages that each given pair of ``left_id`` and ``right_id`` has in common.
 
-    Anchors are matched by hash, the n-th occurrence in one text with the n-th in the other. Matches
-    that lie close together at one offset form a passage, of ``length`` words and so many
-    ``anchors``, from ``left_start`` and ``right_start``. A pair with an unknown id has none.
+    Every occurrence of an anchor matches every occurrence in the other text. Matches that lie close
+    together at one offset form a passage, of ``length`` words and so many ``anchors``, from
+    ``left_start`` and ``right_start``. A pair with an unknown id has none.
+
+    Only the first and last match of a passage are made: those where the neighbouring anchors
+    differ. The work so grows with the passages found, not with all matches inside them.
     """
     pair = ["left_id", "right_id"]
     pairs = pairs.select(*pair).distinct()
     named = pairs.select(F.explode(F.array(*pair)).alias("doc_id"))
     prints = fingerprints(unique_documents(texts(documents)).join(named, "doc_id", "semi"), k, s)
-    anchors = prints.select("doc_id", F.inline(F.arrays_zip("anchors.positions", "anchors.hashes")))
-    occurrence = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("at"))
-    anchors = stored(anchors.toDF("doc_id", "at", "hash").withColumn("nth", occurrence), "anchors")
+    edges = stored(_edges(prints), "anchors")
+    left, right = (
+        edges.toDF(f"{side}_id", "hash", "is_end", f"{side}_neighbour", side).hint("merge")
+        for side in ("left", "right")
+    )
+    goes_on = F.coalesce(F.col("left_neighbour") == F.col("right_neighbour"), F.lit(False))
     matches = (
-        pairs.join(anchors.toDF("left_id", "at", "hash", "nth"), "left_id")
-        .join(anchors.toDF("right_id", "right_at", "hash", "nth"), ["right_id", "hash", "nth"])
-        .withColumn("offset", F.col("right_at") - F.col("at"))
+        pairs.join(left, "left_id")
+        .join(right, ["right_id", "hash", "is_end"])
+        .where(~goes_on)
+        .withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
     )
-    along = Window.partitionBy(*pair, "offset").orderBy("at")
-    matches = matches.withColumn("gap", F.col("at") - F.lag("at").over(along) > k - s)
-    passages = matches.withColumn("passage", F.count_if("gap").over(along))
-    return (
-        passages.groupBy(*pair, "offset", "passage")
-        .agg(
-            F.min("at").alias("left_start"),
-            F.min("right_at").alias("right_start"),
-            (F.max("at") - F.min("at") + k).alias("length"),
-            F.count("*").alias("anchors"),
-        )
-        .drop("offset", "passage")
+    offset = F.col("right.at") - F.col("left.at")
+    along = Window.partitionBy(*pair, offset).orderBy("left.at", "is_end")
+    passages = matches.withColumn("last", F.lead("left").over(along)).where(~F.col("is_end"))
+    return passages.select(
+        *pair,
+        F.col("left.at").alias("left_start"),
+        F.col("right.at").alias("right_start"),
+        (F.col("last.at") - F.col("left.at") + k).alias("length"),
+        (F.col("last.nth") - F.col("left.nth") + 1).cast("long").alias("anchors"),
     )
 
 
+def _edges(prints: DataFrame) -> DataFrame:
+    """A text's ``places`` of each anchor, by the anchor before it or, if ``is_end``, after it."""
+    zipped = F.posexplode(F.arrays_zip("anchors.positions", "anchors.hashes"))
+    anchors = prints.select("doc_id", zipped.alias("nth", "anchor"))
+    anchors = anchors.select("doc_id", "nth", "anchor.*").toDF("doc_id", "nth", "at", "hash")
+    along = Window.partitionBy("doc_id").orderBy("at")
+
+    def edge(is_end: bool, beside: Callable[[str], Column]) -> Column:
+        distance = beside("at").over(along) - F.col("at")
+        neighbour = F.struct(beside("hash").over(along).alias("hash"), distance.alias("distance"))
+        neighbour = F.when(distance.isNotNull(), neighbour)
+        return F.struct(F.lit(is_end).alias("is_end"), neighbour.alias("neighbour"))
+
+    anchors = anchors.withColumn("edges", F.array(edge(False, F.lag), edge(True, F.lead)))
+    edges = anchors.select("*", F.inline("edges")).groupBy("doc_id", "hash", "is_end", "neighbour")
+    return edges.agg(F.collect_list(F.struct("at", "nth")).alias("places"))
+
+
 def _fingerprint(positions: Column, hashes: Column) -> Column:
     return F.struct(positions.alias("positions"), hashes.alias("hashes"))
 

@@ -53,6 +53,32 @@ def test_moved_passages_are_found_at_their_offsets(spark):
     assert second.right_start - second.left_start == -100 and 56 <= second.length <= 60
 
 
+def plain_passages(left, right, k, s):
+    own, other = (list(zip(*plain_anchors(text, k, s))) for text in (left, right))
+    runs = []
+    for offset, at in sorted((j - i, i) for i, a in own for j, b in other if a == b):
+        if not runs or runs[-1][0] != offset or at - runs[-1][1][-1] > k - s:
+            runs.append((offset, []))
+        runs[-1][1].append(at)
+    return [(run[0], run[0] + offset, run[-1] - run[0] + k, len(run)) for offset, run in runs]
+
+
+def test_repeated_passages_are_found_whole_at_every_place(spark):
+    passage = prose(1, 80)
+    stray = " ".join(passage.split()[30:45])
+    texts = [passage, f"{passage} {prose(2, 9)} {passage}", f"{stray} {prose(3, 9)} {passage}"]
+    texts += ["a " * 60, "a b " * 25, prose(4, 120, vocabulary=2), "", "a b"]
+    ids = [(i, j) for i in range(len(texts)) for j in range(len(texts))]
+    pairs = table(spark, ids, "left_id long, right_id long")
+    found = sorted(syncmers.aligned_passages(table(spark, list(enumerate(texts))), pairs).collect())
+    assert found == sorted(
+        (i, j, *shared) for i, j in ids for shared in plain_passages(texts[i], texts[j], 5, 2)
+    )
+    whole = [row for row in found if row.left_id == 0 and row.length >= 76]
+    offsets = [(row.right_id, row.right_start - row.left_start) for row in whole]
+    assert offsets == [(0, 0), (1, 0), (1, 89), (2, 24)]
+
+
 def test_an_empty_table_and_a_plan_without_python(spark, small_tables):
     assert syncmers.fingerprints(table(spark, [])).collect() == []
     prints = syncmers.fingerprints(spark.read.parquet(f"{small_tables}/documents.parquet"))
