@@ -11,7 +11,6 @@ a candidate. Candidates are then verified on the words themselves.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import Batches, map_batches, running_total, texts, without
+from shelfcast.llm.frames import Batches, map_batches, texts, without
 from shelfcast.llm.words import Words, ranges, run_bounds, slices, window_hashes
+from shelfcast.operators.lookup import measured
 from shelfcast.runtime.scratch import stored
 
 SHINGLE_WORDS = 5
@@ -32,6 +32,12 @@ _SPARE_HASHES = 2
 _SCHEMA = pa.schema(
     {name: pa.int64() for name in ("doc_id", "item_id", "shared_shingles", "item_shingles")}
 )
+_LEAKS = ", ".join(f"{name} long" for name in _SCHEMA.names)
+_ITEMS = (
+    "item_id long, text string, width long, size_class long, least_hits long, sketch array<long>"
+)
+
+_Candidates = dict[tuple[int, int], list[int]]
 
 
 def find_leaks(
@@ -48,21 +54,22 @@ def find_leaks(
     nothing. Repeated rows of ``benchmark`` (``item_id``, ``text``) count once; a null id stays
     null.
 
-    The benchmark is indexed in blocks of ``block_bytes``, which bounds what is broadcast. Each
-    block takes one pass over the documents, and no text is shuffled.
+    Items are sketched in Spark tasks. If they fit into ``block_bytes`` with their sketches, they
+    are broadcast and no document is shuffled. Otherwise their postings are joined with the
+    documents' shingles.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     items = texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    size = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
-    items = stored(running_total(items, size, ["doc_id", "text"], "offset"), "items")
-    blocks = (items.agg(F.max("offset")).first()[0] or 0) // block_bytes + 1
-    found = []
-    for start in range(0, blocks * block_bytes, block_bytes):
-        block = items.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()
-        found.append(_search(texts(documents), _Index.build(block, threshold, shingle_words)))
-    containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.union, found).withColumn("containment", containment)
+    items = _sketched(items, threshold, shingle_words)
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    size = F.octet_length("text") + 8 * F.size("sketch") + _ITEM_OVERHEAD_BYTES
+    total, widths = items.agg(F.sum(size), F.collect_set("width")).first()
+    if (total or 0) <= block_bytes:
+        found = _search(texts(documents), _Index.build(items.toArrow(), threshold))
+    else:
+        found = _search_by_join(texts(documents), items, widths, threshold)
+    return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -70,6 +77,34 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **settings) -> Dat
     return without(documents, find_leaks(documents, benchmark, **settings))
 
 
+def _sketched(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each item that has words, with a ``sketch`` of which any leak has ``least_hits`` hashes."""
+
+    def sketch(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            words = Words.folded(batch["text"])
+            hashes, widths = words.hashes(), np.minimum(words.counts, shingle_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                rows, shingles = np.flatnonzero(widths == width), window_hashes(hashes, width)
+                spans = zip(words.bounds[rows], words.bounds[rows + 1] - width + 1)
+                own = [np.unique(shingles[start:end]).view(np.int64) for start, end in spans]
+                sizes = np.array([len(distinct) for distinct in own])
+                classes = np.array([size.bit_length() for size in sizes.tolist()])
+                lengths = np.minimum(sizes, _may_lack(2**classes - 1, threshold) + _SPARE_HASHES)
+                yield pa.record_batch(
+                    {
+                        "item_id": batch["doc_id"].take(rows),
+                        "text": batch["text"].take(rows),
+                        "width": np.full(len(rows), width),
+                        "size_class": classes,
+                        "least_hits": lengths - _may_lack(sizes, threshold),
+                        "sketch": [distinct[:length] for distinct, length in zip(own, lengths)],
+                    }
+                )
+
+    return map_batches(items, sketch, _ITEMS)
+
+
 @dataclass(frozen=True)
 class _Partition:
     """The sketches of the items of one size class, as a sorted list of postings."""
@@ -77,18 +112,15 @@ class _Partition:
     hashes: np.ndarray
     items: np.ndarray
     sieve: np.ndarray
-    sketch_size: int
 
     @classmethod
-    def build(cls, shingles: dict[int, np.ndarray], threshold: float) -> "_Partition":
-        sketch_size = int(_may_lack(max(map(len, shingles.values())), threshold)) + _SPARE_HASHES
-        sketches = [hashes[:sketch_size] for hashes in shingles.values()]
-        hashes = np.concatenate(sketches)
-        items = np.repeat(list(shingles), list(map(len, sketches)))
+    def build(cls, members: np.ndarray, sketches: pa.ListArray) -> "_Partition":
+        hashes = sketches.flatten().to_numpy().view(np.uint64)
+        items = np.repeat(members, sketches.value_lengths().to_numpy())
         sieve = np.zeros(1 << max(16, (4 * len(hashes)).bit_length()), bool)
         sieve[hashes & (len(sieve) - 1)] = True
         order = np.argsort(hashes)
-        return cls(hashes[order], items[order], sieve, sketch_size)
+        return cls(hashes[order], items[order], sieve)
 
     def hits(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Each text that has sketch hashes: its row, their items, and how many each item has."""
@@ -105,31 +137,23 @@ class _Partition:
 
 @dataclass(frozen=True)
 class _Index:
-    item_ids: pa.Array
-    words: Words
-    sizes: np.ndarray
+    items: pa.Table
+    least_hits: np.ndarray
     partitions: dict[int, list[_Partition]]
     threshold: float
-    shingle_words: int
 
     @classmethod
-    def build(cls, items: pa.Table, threshold: float, shingle_words: int) -> "_Index":
-        words = Words.folded(items["text"].combine_chunks())
-        widths, sizes = np.minimum(words.counts, shingle_words), np.zeros(len(items), np.int64)
-        partitions = {}
-        for width in np.unique(widths[widths > 0]).tolist():
-            shingles, classes = window_hashes(words.hashes(), width), {}
-            for item in np.flatnonzero(widths == width).tolist():
-                own = np.unique(shingles[words.bounds[item] : words.bounds[item + 1] - width + 1])
-                classes.setdefault(len(own).bit_length(), {})[item] = own
-                sizes[item] = len(own)
-            partitions[width] = [
-                _Partition.build(members, threshold) for members in classes.values()
-            ]
-        ids = items["doc_id"].combine_chunks()
-        return cls(ids, words, sizes, partitions, threshold, shingle_words)
-
-    def candidates(self, words: Words) -> dict[tuple[int, int], list[int]]:
+    def build(cls, items: pa.Table, threshold: float) -> "_Index":
+        widths, classes = (items[name].to_numpy() for name in ("width", "size_class"))
+        sketches, partitions = items["sketch"].combine_chunks(), {}
+        for width, size_class in np.unique(np.stack([widths, classes], axis=1), axis=0).tolist():
+            members = np.flatnonzero((widths == width) & (classes == size_class))
+            partition = _Partition.build(members, sketches.take(members))
+            partitions.setdefault(width, []).append(partition)
+        wanted = items.select(["item_id", "text"]).combine_chunks()
+        return cls(wanted, items["least_hits"].to_numpy(), partitions, threshold)
+
+    def candidates(self, words: Words) -> _Candidates:
         """For a row and a shingle width, the items whose sketches lack no more than they may.
 
         Shingles that straddle two texts are probed too. They can only add candidates.
@@ -139,24 +163,13 @@ class _Index:
             shingles = window_hashes(hashes, width)
             for partition in partitions:
                 for row, items, hits in partition.hits(shingles, words.bounds):
-                    lacking = np.minimum(self.sizes[items], partition.sketch_size) - hits
-                    for item in items[lacking <= _may_lack(self.sizes[items], self.threshold)]:
+                    for item in items[hits >= self.least_hits[items]]:
                         found.setdefault((row, width), []).append(int(item))
         return found
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, leaks = Words.folded(batch["text"]), []
-        for (row, width), items in self.candidates(words).items():
-            present = _shingle_set(words, row, width)
-            for item in items:
-                wanted = _shingle_set(self.words, item, width)
-                shared = len(wanted & present)
-                if shared / len(wanted) >= self.threshold:
-                    leaks.append((row, item, shared, len(wanted)))
-        rows, items, *counts = np.array(leaks, np.int64).reshape(-1, 4).T
-        return pa.record_batch(
-            [batch["doc_id"].take(rows), self.item_ids.take(items), *counts], _SCHEMA
-        )
+        words = Words.folded(batch["text"])
+        return _verified(batch["doc_id"], words, self.items, self.candidates(words), self.threshold)
 
 
 def _search(rows: DataFrame, index: _Index) -> DataFrame:
@@ -165,16 +178,74 @@ def _search(rows: DataFrame, index: _Index) -> DataFrame:
     def search(batches: Batches) -> Batches:
         return map(shared.value.search, slices(batches))
 
-    schema = ", ".join(f"{name} long" for name in _SCHEMA.names)
     try:
-        return stored(map_batches(rows, search, schema), "leaks")
+        return stored(map_batches(rows, search, _LEAKS), "leaks")
     finally:
         shared.destroy()
 
 
+def _search_by_join(
+    rows: DataFrame, items: DataFrame, widths: list[int], threshold: float
+) -> DataFrame:
+    """Rows with equal keys share their candidates, but each is verified on its own words."""
+
+    def shingle(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            words = Words.folded(batch["text"])
+            hashes, keys = words.hashes(), batch["key"].to_numpy()
+            for width in widths:
+                starts, counts = words.windows(width)
+                shingles = window_hashes(hashes, width)[starts].view(np.int64)
+                yield pa.record_batch({"key": np.repeat(keys, counts), "hash": shingles})
+
+    def verify(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            wanted, candidates = pa.Table.from_struct_array(batch["items"].flatten()), {}
+            owners = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
+            for item, place in enumerate(zip(owners.tolist(), wanted["width"].to_pylist())):
+                candidates.setdefault(place, []).append(item)
+            words = Words.folded(batch["text"])
+            yield _verified(batch["doc_id"], words, wanted, candidates, threshold)
+
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    shingles = map_batches(rows, shingle, "key long, hash long")
+    postings = items.select("item", "least_hits", F.explode("sketch").alias("hash"))
+    candidates = (
+        shingles.join(postings.hint("merge"), "hash")
+        .groupBy("key", "item", "least_hits")
+        .agg(F.count_distinct("hash").alias("hits"))
+        .where(F.col("hits") >= F.col("least_hits"))
+        .join(items.select("item", "item_id", "text", "width").hint("merge"), "item")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item_id", "text", "width")).alias("items"))
+    )
+    suspects = rows.hint("merge").join(measured(candidates, "candidates"), "key")
+    return stored(map_batches(suspects, verify, _LEAKS), "leaks")
+
+
+def _verified(
+    doc_ids: pa.Array, words: Words, items: pa.Table, candidates: _Candidates, threshold: float
+) -> pa.RecordBatch:
+    """The candidates that reach the threshold on the words themselves."""
+    chosen = sorted(set().union(*candidates.values()))
+    places = {item: place for place, item in enumerate(chosen)}
+    items = items.take(np.array(chosen, np.int64))
+    item_words, leaks = Words.folded(items["text"].combine_chunks()), []
+    for (row, width), members in candidates.items():
+        present = _shingle_set(words, row, width)
+        for place in map(places.get, members):
+            wanted = _shingle_set(item_words, place, width)
+            shared = len(wanted & present)
+            if shared / len(wanted) >= threshold:
+                leaks.append((row, place, shared, len(wanted)))
+    rows, found, *counts = np.array(leaks, np.int64).reshape(-1, 4).T
+    item_ids = items["item_id"].combine_chunks()
+    return pa.record_batch([doc_ids.take(rows), item_ids.take(found), *counts], _SCHEMA)
+
+
 def _may_lack(sizes, threshold: float):
     """How many of its shingles a contained item may lack; rounding errs towards more."""
-    return np.floor(sizes * (1 - threshold) + 1e-6)
+    return np.floor(sizes * (1 - threshold) + 1e-6).astype(np.int64)
 
 
 def _shingle_set(words: Words, row: int, width: int) -> set[tuple[str, ...]]:

@@ -52,6 +52,14 @@ def test_items_of_all_sizes_near_the_threshold_among_odd_rows(spark, threshold,
     assert threshold in {row.containment for row in found}
 
 
+def test_a_benchmark_too_large_to_broadcast_is_never_collected(spark, as_if_large, monkeypatch):
+    items = [(None, prose(3, 50)), (1, "one"), (2, prose(1, 30)), (2, prose(4, 9)), (3, "no such")]
+    documents, benchmark = table(spark, odd_rows()), table(spark, items, ITEMS)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("items were collected"))
+    found = find_leaks(documents, benchmark, block_bytes=200).collect()
+    assert Counter(found) == plain_leaks(odd_rows(), items, 0.8) != Counter()
+
+
 def test_clean_documents_stay_and_empty_tables_are_fine(spark):
     documents = table(spark, [(1, prose(1, 40)), (2, prose(2, 40)), (3, None)])
     benchmark = table(spark, [(1, prose(2, 20))], ITEMS)
