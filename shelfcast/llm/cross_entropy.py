@@ -44,6 +44,12 @@ GROUP_NGRAMS = 2_000_000
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _TASK_TOKENS = 6_000_000
+
+# Wide intermediate arrays exist only for one of so many portions of a chunk's or a group's n-grams,
+# and for about so many tokens being scored.
+_PORTIONS = 8
+_SCORED_TOKENS = 50_000
+
 _DRAFTS = (
     "chunk long, target_tokens long, tokens long, parcel binary, words array<long>, "
     "in_targets array<long>"
@@ -113,6 +119,16 @@ class _Chunk:
 
     FIELDS = 3
 
+    @classmethod
+    def of(cls, records: np.ndarray) -> "_Chunk":
+        return cls(records[0].copy(), records[1] > 0, records[2].copy())
+
+    def parts(self, tokens: int) -> Iterator["_Chunk"]:
+        """Runs of whole documents that hold at most so many tokens, plus one document."""
+        bounds = run_bounds(self.doc_id)
+        for start, end in pairwise(bounds[run_bounds(bounds[:-1] // tokens)]):
+            yield _Chunk(self.doc_id[start:end], self.target[start:end], self.token[start:end])
+
     @property
     def address(self) -> int:
         return int(_address(self.doc_id[:1])[0])
@@ -134,11 +150,11 @@ class _Chunk:
                 keys = scramble(scramble(keys)).view(np.int64) ^ earlier
             yield keys
 
-    def count(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct keys, each token's place among them, and their target and total counts."""
-        distinct, place, everywhere = np.unique(keys, return_inverse=True, return_counts=True)
-        in_targets = np.bincount(place[self.target > 0], minlength=len(distinct))
-        return distinct, place, np.stack([in_targets, everywhere])
+    def count(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct keys, and their target and total counts."""
+        distinct, everywhere = np.unique(keys, return_counts=True)
+        of_targets = np.searchsorted(distinct, np.sort(keys[self.target > 0]))
+        return distinct, np.stack([np.bincount(of_targets, minlength=len(distinct)), everywhere])
 
 
 @dataclass(frozen=True)
@@ -153,15 +169,21 @@ class _Models:
     def ask(self, batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
             for parcel in batch["parcel"]:
-                chunk = _Chunk(*parcels.unpack(parcel.as_py()))
-                keys, _, counts = zip(*map(chunk.count, chunk.ngrams(self.order, self.symbols)))
-                keys = np.concatenate(keys)
-                sender = np.full(len(keys), chunk.doc_id[0])
-                yield np.stack([_address(keys) % self.groups, sender, keys, *np.hstack(counts)])
+                yield from self._questions(_Chunk.of(parcels.unpack(parcel.as_py())))
+
+    def _questions(self, chunk: _Chunk) -> Iterator[np.ndarray]:
+        counted = map(chunk.count, chunk.ngrams(self.order, self.symbols))
+        keys, counts = map(np.hstack, zip(*counted))
+        group = _address(keys) % self.groups
+        for portion in range(_PORTIONS):
+            at = np.flatnonzero(group % _PORTIONS == portion)
+            sender = np.full(len(at), chunk.doc_id[0])
+            yield np.stack([group[at], sender, keys[at], *counts.take(at, axis=1)])
 
     def answer(self, batches: Batches) -> Iterator[np.ndarray]:
         """Tell each chunk how often its n-grams occur in other chunks, if they do."""
-        sweeps = (parcels.portions(pieces, GROUP_NGRAMS) for pieces in parcels.receive(batches))
+        size = GROUP_NGRAMS // _PORTIONS
+        sweeps = (parcels.portions(pieces, size) for pieces in parcels.receive(batches))
         for questions in sweeps:
             distinct, totals = _add_up(records[2:] for records in questions)
             for _, sender, keys, *own in next(sweeps):
@@ -171,33 +193,47 @@ class _Models:
 
     def score(self, batches: Batches) -> Batches:
         for pieces in parcels.receive(batches):
-            chunks, answers = [], {}
+            waiting, answers = [], {}
             for piece in pieces:
                 if len(piece) == _Chunk.FIELDS:
-                    chunks.append(_Chunk(*piece))
+                    waiting.append(parcels.pack(piece))
                     continue
                 for start, end in pairwise(run_bounds(piece[1])):
                     answers.setdefault(piece[1, start], []).append(piece[2:, start:end].copy())
-            for chunk in chunks:
-                own = answers.pop(chunk.doc_id[0], [np.empty((3, 0), np.int64)])
-                yield self._score_chunk(chunk, np.hstack(own))
+            for parcel in waiting:
+                chunk = _Chunk.of(parcels.unpack(parcel))
+                own = np.hstack(answers.pop(chunk.doc_id[0], [np.empty((3, 0), np.int64)]))
+                yield from self._score_chunk(chunk, own)
+
+    def _score_chunk(self, chunk: _Chunk, answers: np.ndarray) -> Batches:
+        answers[:] = answers.take(np.argsort(answers[0]), axis=1)
+
+        def totals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            distinct, counts = chunk.count(keys)
+            at = np.searchsorted(distinct, answers[0]) % len(distinct)
+            asked = distinct[at] == answers[0]
+            counts[:, at[asked]] += answers[1:].compress(asked, axis=1)
+            return distinct, counts
+
+        tables = list(map(totals, chunk.ngrams(self.order, self.symbols)))
+        for part in chunk.parts(_SCORED_TOKENS):
+            yield self._score_part(part, tables)
 
-    def _score_chunk(self, chunk: _Chunk, answers: np.ndarray) -> pa.RecordBatch:
+    def _score_part(
+        self, chunk: _Chunk, tables: list[tuple[np.ndarray, np.ndarray]]
+    ) -> pa.RecordBatch:
         """Arrays with two rows hold the target model's figures above the background model's."""
         bounds = run_bounds(chunk.doc_id)
         starts, lengths = bounds[:-1], np.diff(bounds)
         owner = np.repeat(np.arange(len(starts)), lengths)
         counted = np.stack([chunk.target, np.ones_like(chunk.target)])
         scale = np.array([[1.0], [self.target_tokens / self.tokens]])
-        answers = answers.take(np.argsort(answers[0]), axis=1)
 
         context = np.array([[self.target_tokens], [self.tokens]]) - counted * lengths[owner]
         probability, strength, ends = 1 / self.symbols, self.symbols, None
-        for keys in chunk.ngrams(self.order, self.symbols):
-            distinct, place, counts = chunk.count(keys)
-            at = np.searchsorted(distinct, answers[0]) % len(distinct)
-            asked = distinct[at] == answers[0]
-            counts[:, at[asked]] += answers[1:].compress(asked, axis=1)
+        for keys, (known, totals) in zip(chunk.ngrams(self.order, self.symbols), tables):
+            distinct, place = np.unique(keys, return_inverse=True)
+            counts = totals.take(np.searchsorted(known, distinct), axis=1)
             _, slot, own = np.unique(owner << 32 | place, return_inverse=True, return_counts=True)
             others = counts.take(place, axis=1) - counted * own[slot]
             probability = (scale * others + strength * probability) / (scale * context + strength)
@@ -250,33 +286,32 @@ def _draft(rows: DataFrame) -> DataFrame:
                     "in_targets": [np.bincount(in_targets, minlength=len(words.vocabulary))],
                 }
             )
+        # The worker is reused for NumPy steps, which cannot take over what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows, draft, _DRAFTS)
 
 
 def _encode(drafts: DataFrame, vocabulary: DataFrame, tasks: int) -> DataFrame:
-    """The drafted chunks with the ids of ``vocabulary`` as their tokens."""
+    """The drafted chunks with the ids of ``vocabulary`` as their tokens.
 
-    def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            for parcel, known in zip(batch["parcel"], batch["known"]):
-                records = parcels.unpack(parcel.as_py())
-                ids = np.append(np.full(records[2].max() + 1, _UNKNOWN), _BOUNDARY)
-                if known.is_valid:
-                    places, shared = (field.to_numpy() for field in known.values.flatten())
-                    ids[places] = shared
-                records[2] = ids[records[2]]
-                address = _Chunk(*records).address
-                yield pa.record_batch({"address": [address], "parcel": [parcels.pack(records)]})
-
-    words = drafts.select("chunk", F.posexplode("words").alias("place", "word"))
+    A task holds the ids of one chunk at a time; the others wait in Spark's sorter, which can spill.
+    """
+
+    def encode(drafted: pa.Table, known: pa.Table) -> pa.Table:
+        (parcel,) = drafted["parcel"]
+        records = parcels.unpack(parcel.as_py())
+        ids = np.append(np.full(records[2].max() + 1, _UNKNOWN), _BOUNDARY)
+        ids[known["place"].to_numpy()] = known["id"].to_numpy()
+        records[2] = ids[records[2]]
+        return pa.table({"address": [_Chunk(*records).address], "parcel": [parcels.pack(records)]})
+
+    words = drafts.select("chunk", F.posexplode("words")).toDF("owner", "place", "word")
     # Spark takes exploded arrays for much smaller than they are, and would broadcast them.
-    found = words.hint("merge").join(vocabulary, "word").select("chunk", "place", "id")
-    found = found.repartition(tasks, "chunk").groupBy("chunk")
-    found = found.agg(F.collect_list(F.struct("place", "id")).alias("known"))
-    chunks = drafts.select("chunk", "parcel").repartition(tasks, "chunk")
-    chunks = chunks.join(found.hint("merge"), "chunk", "left")
-    return map_batches(chunks, encode, "address long, parcel binary")
+    found = words.hint("merge").join(vocabulary, "word").select("owner", "place", "id")
+    found = found.repartition(tasks, "owner").groupBy("owner")
+    chunks = drafts.select("chunk", "parcel").repartition(tasks, "chunk").groupBy("chunk")
+    return chunks.cogroup(found).applyInArrow(encode, "address long, parcel binary")
 
 
 def _word_keys(words: Words) -> np.ndarray:

@@ -13,6 +13,7 @@ from shelfcast.llm import cross_entropy, parcels, queries
 from shelfcast.llm.cross_entropy import cross_entropy_difference
 from shelfcast.sources.tables import read_table
 from tests.llm.corpus import keyed, odd_rows, prose, table, with_clashing_columns
+from tests.support import plan_of
 
 
 def ngrams(tokens, n):
@@ -107,6 +108,32 @@ def test_an_ngram_that_every_chunk_has_is_answered_in_bounded_memory(monkeypatch
     assert answered == size * count and peak < all_records_bytes / 10
 
 
+def test_chunks_get_their_ids_without_lists_on_the_heap(spark):
+    rows = (1, "a b a"), (2, "c")
+    chunks = [table(spark, [row]).selectExpr("*", "1 AS target") for row in rows]
+    drafts = cross_entropy._draft(chunks[0]).union(cross_entropy._draft(chunks[1]))
+    vocabulary = drafts.where("chunk = 1").selectExpr("words[0] AS word", "7L AS id")
+    encoded = cross_entropy._encode(drafts, vocabulary, tasks=1)
+    assert "collect_list" not in plan_of(encoded)
+    tokens = sorted(parcels.unpack(row.parcel)[2].tolist() for row in encoded.collect())
+    assert tokens == [[2, 1], [7, 2, 7, 1]]
+
+
+def test_a_group_of_many_chunks_is_scored_in_bounded_memory():
+    size, count = 400_000, 8
+    tokens, owners = np.random.default_rng(0).integers(1, 200, size), np.arange(size) // 100
+    chunks = [np.stack([owners + n * size, owners % 2, tokens]) for n in range(count)]
+    batch = pa.record_batch({"group": [0] * count, "parcel": list(map(parcels.pack, chunks))})
+    models = cross_entropy._Models(2, 1.0, 200, size * count // 2, size * count, groups=1)
+    tracemalloc.start()
+    try:
+        scored = sum(map(len, models.score([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored == size * count // 100 and peak < 6 * chunks[0].nbytes
+
+
 def test_no_targets_and_no_documents(spark):
     nothing = table(spark, [])
     scores = cross_entropy_difference(table(spark, [(1, "a b"), (2, None)]), nothing).collect()
