@@ -89,6 +89,8 @@ PRICE_BINS = {"price_tier": 4, "mrp_bins_10": 10}
 JITTER = "jitter"
 PLACES = "indicator_places"
 
+_ITEM_MEANS = ("_visibility_by_type", "_visibility")
+
 
 class Noise(NamedTuple):
     """The noise that keeps repaired visibilities apart; a ``sigma`` of 0 switches it off."""
@@ -133,11 +135,17 @@ class Repair:
             "item_visibility": F.coalesce(F.when(visibility == 0, usual), visibility),
             "outlet_size": F.coalesce("outlet_size", F.lit(DEFAULT_SIZE)),
         }
-        filled = self.items.attach(self.sizes.fill(self.weights.fill(rows), DEFAULT_SIZE))
+        filled = self.sizes.fill(self.weights.fill(rows), DEFAULT_SIZE)
+        if not _has_item_means(rows):
+            filled = self.items.attach(filled)
         repaired = filled.withColumn(JITTER, self.noise.factor(rows)).withColumns(repairs)
         return repaired.drop("_visibility_by_type")
 
 
+def _has_item_means(rows: DataFrame) -> bool:
+    return set(_ITEM_MEANS) <= set(rows.columns)
+
+
 @dataclass(frozen=True)
 class Derivation:
     """The statistics behind the numeric features.
@@ -239,6 +247,13 @@ class Preparation:
         numbers = F.array(*map(quoted, self.numeric_names))
         return F.concat(numbers, self.one_hot.indicators(PLACES, "double"))
 
+    def with_item_means(self, items: DataFrame) -> DataFrame:
+        """Look up the items' statistics ahead of ``transform``.
+
+        Rows made from these, however many per item, are then transformed without a join on items.
+        """
+        return self.repair.items.for_rows(items).attach(items)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Repair later raw rows and add ``features``, or a ``reason`` why there can be none.
 
@@ -248,8 +263,9 @@ class Preparation:
         require_columns(rows, ATTRIBUTES | self.extra_types, "the table of new rows")
         fault = first_fault(extra_rules(self.extra_columns) | ATTRIBUTE_RULES)
         checked = null_non_finite(rows).withColumn(REASON, fault)
+        whole = ("levels", "items") if _has_item_means(rows) else ("levels",)
         tables = {
-            name: table if name == "levels" else table.for_rows(rows)
+            name: table if name in whole else table.for_rows(rows)
             for name, table in self._tables().items()
         }
         own = self._assemble(tables, self._constants())
@@ -259,7 +275,8 @@ class Preparation:
         unfitted = F.when(F.isnull("item_weight"), "weight").when(unseen, "unseen")
         judged = scaled.withColumn(REASON, F.coalesce(REASON, unfitted))
         features = F.when(F.isnull(REASON), self.features())
-        carried = [quoted(name) for name in rows.columns if name not in (REASON, "features")]
+        dropped = REASON, "features", *_ITEM_MEANS
+        carried = [quoted(name) for name in rows.columns if name not in dropped]
         return judged.select(*carried, REASON, features.alias("features"))
 
     def save(self, path: str) -> None:
