@@ -110,6 +110,16 @@ def test_every_column_of_an_untyped_export_is_kept(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("a.csv", '"', "quoting")]
 
 
+def test_an_inferred_table_reads_only_its_own_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,x\n +1 ,1e2\n9223372036854775807,9223372036854775808\n")
+    (tmp_path / "b.csv").write_text("n\n1e999\nn\n")
+    tables = UntypedExports.read(spark, str(tmp_path)).tables()
+    for own in tables.values():
+        assert "Exchange" not in plan_of(own) and own.rdd.getNumPartitions() == 1
+    assert rows_of(tables["a.csv"]) == [(1, 100.0), (2**63 - 1, 2.0**63)]
+    assert rows_of(tables["b.csv"]) == [("1e999",), ("n",)]
+
+
 def test_an_export_round_trips_awkward_values(spark, tmp_path):
     texts = [" a ", " ", "\t", '"', '""', '"a"', 'a,"b', "\\"]
     texts += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n"]
