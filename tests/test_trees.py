@@ -158,6 +158,19 @@ def test_histograms_travel_smaller_and_add_up_exactly():
     assert np.array_equal(residuals._unpacked_sum([first.plus(second)]), sum(parts))
 
 
+def test_a_long_fit_collects_one_histogram_per_pass_from_many_tasks(rows, sample, monkeypatch):
+    collected, add_up = [], residuals._unpacked_sum
+    monkeypatch.setattr(binning, "MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr(residuals, "_COLLECTED_BYTES", 1)
+    monkeypatch.setattr(
+        residuals, "_unpacked_sum", lambda parts: collected.append(len(parts)) or add_up(parts)
+    )
+    booster = GradientBoosting(trees=2, rate=0.3)
+    wanted = brute_force.boosted(*sample, booster)
+    assert predictions(booster.fit(rows), rows) == pytest.approx(wanted, abs=1e-9)
+    assert collected[0] == 6 and set(collected[1:]) == {1}
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, rows, sample, monkeypatch):
     scan, passes = residuals.Residuals._scan, iter(range(1000))
 
