@@ -270,3 +270,16 @@ def test_every_tree_learner_clearly_beats_ridge_on_held_out_sales(spark, medium_
     data = with_holdout(fixed_features(spark, medium_tables).training())
     ridge, *others = compare_candidates(data, TrainingSettings(candidates)).stages
     assert max(stage.rmse for stage in others) < 0.85 * ridge.rmse
+
+
+def test_boosting_passes_carry_neither_labels_nor_ids(rows, monkeypatch):
+    carried, scan = [], residuals.Residuals._scan
+
+    def noting_blocks(self, wanted):
+        carried.extend(self._pairs.keys().collect())
+        return scan(self, wanted)
+
+    monkeypatch.setattr(residuals.Residuals, "_scan", noting_blocks)
+    GradientBoosting(trees=1, max_depth=1).fit(rows)
+    assert sum(len(block.membership) for block in carried) == 600
+    assert all(block.label is None and block.row_id is None for block in carried)
