@@ -283,3 +283,18 @@ def test_boosting_passes_carry_neither_labels_nor_ids(rows, monkeypatch):
     GradientBoosting(trees=1, max_depth=1).fit(rows)
     assert sum(len(block.membership) for block in carried) == 600
     assert all(block.label is None and block.row_id is None for block in carried)
+
+
+def test_more_subsets_do_not_make_residuals_be_cached_more_often(rows, monkeypatch):
+    refreshes, refresh = [], residuals.Residuals._refresh_and_scan
+    monkeypatch.setattr(residuals, "_REFRESH_COST_PER_TASK", 0)
+    monkeypatch.setattr(
+        residuals.Residuals,
+        "_refresh_and_scan",
+        lambda self, wanted: refreshes.append(len(wanted)) or refresh(self, wanted),
+    )
+    subsets = {f"without {fold}": F.col("row_id") % 10 != fold for fold in range(10)}
+    data, booster = TrainingSet(rows, subsets), GradientBoosting(trees=4, max_depth=1)
+    data.fit(booster, ["all"])
+    data.fit(booster, list(subsets))
+    assert refreshes == [1, 10]
