@@ -298,3 +298,16 @@ def test_more_subsets_do_not_make_residuals_be_cached_more_often(rows, monkeypat
     data.fit(booster, ["all"])
     data.fit(booster, list(subsets))
     assert refreshes == [1, 10]
+
+
+def test_a_root_is_seldom_scanned_and_the_trees_stay_the_same(rows, sample, monkeypatch):
+    depths, scan = [], residuals.Residuals._scan
+    monkeypatch.setattr(
+        residuals.Residuals,
+        "_scan",
+        lambda self, wanted: depths.append(len(wanted[0].paths) - 1) or scan(self, wanted),
+    )
+    booster = RegularizedBoosting(trees=18, rate=0.6, max_depth=2, start=None)
+    wanted = brute_force.boosted(*sample, booster)
+    assert predictions(booster.fit(rows), rows) == pytest.approx(wanted, abs=1e-9)
+    assert (len(depths), depths.count(0)) == (36, 2)
