@@ -311,3 +311,12 @@ def test_a_root_is_seldom_scanned_and_the_trees_stay_the_same(rows, sample, monk
     wanted = brute_force.boosted(*sample, booster)
     assert predictions(booster.fit(rows), rows) == pytest.approx(wanted, abs=1e-9)
     assert (len(depths), depths.count(0)) == (36, 2)
+
+
+def test_small_trees_score_without_sending_rows_down_level_by_level(rows, sample, monkeypatch):
+    (tree,) = replace(BOOSTERS[2], trees=1).fit(rows).trees
+    matrix = np.vstack([sample[0], np.full(7, np.nan), np.full(7, tree.threshold[0])])
+    wanted = tree.value[tree.descend(matrix.T)]
+    monkeypatch.delattr(type(tree), "descend")
+    assert len(set(wanted)) == 12
+    assert np.array_equal(tree.predict(matrix), wanted)
