@@ -113,3 +113,8 @@ def predictions(model, rows):
 def plan_of(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def printed_rows(df):
+    """The rows as sorted text, to compare exactly those that hold NaN."""
+    return sorted(map(repr, df.collect()))

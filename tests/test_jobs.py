@@ -26,7 +26,14 @@ from shelfcast.queries.loading import restored_exports
 from shelfcast.schema import LABELLED, PAIR_KEY
 from shelfcast.sources.csv_archive import restore_exports
 from shelfcast.sources.tables import read_inputs, read_table
-from tests.support import assert_same_rows, plan_of, run_sql, stopping_in_write, values
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    printed_rows,
+    run_sql,
+    stopping_in_write,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -187,6 +194,21 @@ def test_progress_is_never_shared_between_other_inputs_or_settings(inputs, tmp_p
     assert not reused(train, test, replace(usual, features=FeatureSettings(log_target=False)))
 
 
+def test_a_restart_takes_over_the_features_unless_half_written(inputs, tmp_path, monkeypatch):
+    settings = RunSettings(training=TrainingSettings((Candidate("ridge", Ridge()),)))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="save"):
+        patch.delattr("shelfcast.plans.preparation.Preparation.save")
+        train_sales_model(*inputs, settings, str(tmp_path))
+    first = train_sales_model(*inputs, settings, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr("shelfcast.plans.statistics.Summaries.of")
+        again = train_sales_model(*inputs, settings, str(tmp_path))
+    assert again.report == first.report
+    assert_same_rows(again.features.matrix(), first.features.matrix())
+    judged = [printed_rows(run.features.cleaned.validation.rows) for run in (first, again)]
+    assert judged[0] == judged[1]
+
+
 def test_a_run_from_files_with_all_candidates_and_a_rerun(spark, small_tables, tmp_path):
     exports, output = restored_exports(spark, small_tables), str(tmp_path / "run")
     brief = [
