@@ -1,6 +1,8 @@
 """Keeping one current labelled row per item and outlet, as later sales figures come in."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,22 @@ class TrainingTable:
         self._quarantine = KeyedTable(
             spark, f"{folder}/quarantine", rejected, ["is_report", "id"], DataFrame.distinct
         )
+        self._pending: list[DataFrame] | None = None
+
+    @contextmanager
+    def one_batch(self) -> Iterator[None]:
+        """Store all that is loaded and merged inside as one batch, unless that ends in an error.
+
+        The rows are then reduced once, rather than each input alone and all again on reading.
+        """
+        outer, inputs = self._pending, []
+        self._pending = inputs
+        try:
+            yield
+        finally:
+            self._pending = outer
+        if inputs:
+            self._upsert(reduce(DataFrame.unionByName, inputs))
 
     def load_initial(self, train: DataFrame) -> None:
         """Store the labelled rows that the table starts from. Of a pair's rows, the last wins."""
@@ -62,6 +80,9 @@ class TrainingTable:
         return self._quarantine.read()
 
     def _upsert(self, rows: DataFrame) -> None:
+        if self._pending is not None:
+            self._pending.append(rows)
+            return
         rejected = rows.withColumn(REASON, first_fault(_RULES)).dropna(subset=REASON)
         self._quarantine.append(rejected, self._quarantine.next_batch())
         usable = null_non_finite(rows.where(passes(_RULES)))

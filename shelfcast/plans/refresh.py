@@ -47,9 +47,10 @@ def retrain_and_promote(
 
     extra = deployed.preparation.extra_columns
     table = TrainingTable(spark, scratch_folder(spark, "training-table"), extra)
-    table.load_initial(train)
-    table.merge_reports(reports.where(~in_trial))
-    merged = stored(table.read().withColumn(ROW_ID, F.xxhash64(*PAIR_KEY)), "merged")
+    with table.one_batch():
+        table.load_initial(train)
+        table.merge_reports(reports.where(~in_trial))
+    merged = table.read().withColumn(ROW_ID, F.xxhash64(*PAIR_KEY))
     sigma, seed = deployed.preparation.repair.noise
     settings = FeatureSettings(sigma, deployed.log_target, seed, extra)
     challenger = SalesModel.fit(build_features(merged, test, settings), regressor)

@@ -18,7 +18,16 @@ from shelfcast.sources.csv_lines import CsvFiles, peek
 from shelfcast.sources.csv_scan import scan_csv
 from shelfcast.sources.tables import read_table
 from tests.made_up_tables import EXPORTS
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings, table, values
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    printed_rows,
+    rows_of,
+    run_sql,
+    settings,
+    table,
+    values,
+)
 
 
 def test_plain_files_are_read_each_by_its_own_header(spark, tmp_path):
@@ -199,3 +208,18 @@ def test_reports_merge_alike_in_any_batches_or_twice(spark, odd_tables, tmp_path
     set_aside = merged.set_aside().collect()
     assert {row.reason for row in set_aside} == {"identifier", "outlet", "label"}
     assert len({(row.is_report, row.id) for row in set_aside}) == len(set_aside)
+
+
+def test_rows_and_reports_in_one_batch_are_read_without_merging_again(spark, odd_tables, tmp_path):
+    apart, together = (TrainingTable(spark, f"{tmp_path}/{name}") for name in ("apart", "together"))
+
+    def fill(table):
+        table.load_initial(read_table(spark, odd_tables, "train_rows"))
+        table.merge_reports(read_table(spark, odd_tables, "sales_reports"))
+
+    fill(apart)
+    with together.one_batch():
+        fill(together)
+    assert_same_rows(together.read(), apart.read())
+    assert printed_rows(together.set_aside()) == printed_rows(apart.set_aside())
+    assert "Exchange" not in plan_of(together.read())
