@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 from shelfcast.llm import parcels
 from shelfcast.llm.frames import (
     Batches,
+    bounded_batches,
     map_batches,
     prompt_shuffle_cleanup,
     running_total,
+    stored_large_rows,
     task_count,
     texts,
     unique_documents,
 )
-from shelfcast.llm.words import Words, hash_strings, run_bounds, scramble, slices
+from shelfcast.llm.words import SLICE_BYTES, Words, hash_strings, run_bounds, scramble, slices
 from shelfcast.operators.lookup import measured
 from shelfcast.runtime.scratch import stored
 
@@ -81,20 +83,23 @@ def cross_entropy_difference(
         raise ValueError(f"the order must be at least 1, not {order}")
     ids = target_ids.select(F.col("doc_id").cast("long"), F.lit(1).alias("target")).distinct()
     rows = unique_documents(texts(documents)).join(measured(ids, "targets"), "doc_id", "left")
-    with prompt_shuffle_cleanup(rows.sparkSession):
-        drafts = stored(_draft(rows.fillna({"target": 0})), "drafts")
+    spark = rows.sparkSession
+    with prompt_shuffle_cleanup(spark), bounded_batches(spark, SLICE_BYTES):
+        drafts = stored_large_rows(_draft(rows.fillna({"target": 0})), "drafts")
         totals = [n or 0 for n in drafts.agg(F.sum("target_tokens"), F.sum("tokens")).first()]
         counts = drafts.select(F.inline(F.arrays_zip("words", "in_targets"))).toDF("word", "n")
         vocabulary = shared_vocabulary(counts.where("n > 0"))
         tasks = task_count(rows, totals[1], _TASK_TOKENS)
-        chunks = stored(_encode(drafts, vocabulary, tasks), "chunks")
-    groups = parcels.group_count(rows, order * totals[1], GROUP_NGRAMS)
-    models = _Models(order, prior_strength, vocabulary.count() + 2, *totals, groups)
+        chunks = stored_large_rows(_encode(drafts, vocabulary, tasks), "chunks")
+        groups = parcels.group_count(rows, order * totals[1], GROUP_NGRAMS)
+        models = _Models(order, prior_strength, vocabulary.count() + 2, *totals, groups)
 
-    questions = parcels.address(chunks.select("parcel"), models.ask, groups)
-    answers = parcels.address(parcels.deliver_twice(questions, groups), models.answer, groups)
-    waiting = chunks.select((F.col("address") % groups).alias("group"), "parcel")
-    return map_batches(parcels.deliver(answers.union(waiting), groups), models.score, _SCORES)
+        questions = parcels.address(chunks.select("parcel"), models.ask, groups)
+        answers = parcels.address(parcels.deliver_twice(questions, groups), models.answer, groups)
+        waiting = chunks.select((F.col("address") % groups).alias("group"), "parcel")
+        scores = map_batches(parcels.deliver(answers.union(waiting), groups), models.score, _SCORES)
+        # Left to the caller's action, these steps would run without the bound on their batches.
+        return stored(scores, "scores")
 
 
 def shared_vocabulary(counts: DataFrame) -> DataFrame:
@@ -192,21 +197,15 @@ class _Models:
                 yield answers.compress(elsewhere[1] > 0, axis=1)
 
     def score(self, batches: Batches) -> Batches:
-        for pieces in parcels.receive(batches):
-            waiting, answers = [], {}
-            for piece in pieces:
-                if len(piece) == _Chunk.FIELDS:
-                    waiting.append(parcels.pack(piece))
-                    continue
-                for start, end in pairwise(run_bounds(piece[1])):
-                    answers.setdefault(piece[1, start], []).append(piece[2:, start:end].copy())
+        for waiting, answers in map(_sort_out, parcels.receive(batches)):
             for parcel in waiting:
-                chunk = _Chunk.of(parcels.unpack(parcel))
-                own = np.hstack(answers.pop(chunk.doc_id[0], [np.empty((3, 0), np.int64)]))
-                yield from self._score_chunk(chunk, own)
+                yield from self._score_chunk(parcel, answers)
 
-    def _score_chunk(self, chunk: _Chunk, answers: np.ndarray) -> Batches:
-        answers[:] = answers.take(np.argsort(answers[0]), axis=1)
+    def _score_chunk(self, parcel: bytes, packed: dict[int, list[bytes]]) -> Batches:
+        chunk = _Chunk.of(parcels.unpack(parcel))
+        own = map(parcels.unpack, packed.pop(chunk.doc_id[0], []))
+        answers = np.hstack([np.empty((3, 0), np.int64), *own])
+        answers = answers.take(np.argsort(answers[0]), axis=1)
 
         def totals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             distinct, counts = chunk.count(keys)
@@ -251,6 +250,25 @@ class _Models:
         return pa.record_batch([chunk.doc_id[starts], lengths, *(s / lengths for s in sums)], names)
 
 
+def _sort_out(pieces: Iterable[np.ndarray]) -> tuple[list[bytes], dict[int, list[bytes]]]:
+    """A group's chunks, and the answers by the chunk that asked; all packed until their turn."""
+    waiting, answers = [], {}
+
+    def without_chunks() -> Iterator[np.ndarray]:
+        for piece in pieces:
+            if len(piece) == _Chunk.FIELDS:
+                waiting.append(parcels.pack(piece))
+            else:
+                yield piece[1:]
+
+    for records in parcels.portions(without_chunks(), GROUP_NGRAMS // _PORTIONS):
+        order = np.argsort(records[0], kind="stable")
+        for at in np.split(order, run_bounds(records[0, order])[1:-1]):
+            packed = parcels.pack(records[1:].take(at, axis=1))
+            answers.setdefault(records[0, at[0]], []).append(packed)
+    return waiting, answers
+
+
 def _add_up(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """From records of a key and two counts: the sorted distinct keys, and both totals of each."""
     sums = np.empty((3, 0), np.int64)
@@ -268,28 +286,27 @@ def _draft(rows: DataFrame) -> DataFrame:
     The end mark has the place -1.
     """
 
-    def draft(batches: Batches) -> Batches:
-        for batch in slices(batches):
-            words = Words.folded(batch["text"])
-            doc_id, target = (batch[c].to_numpy() for c in ("doc_id", "target"))
-            places = np.insert(words.codes, words.bounds[1:], -1)
-            owners = (np.repeat(values, words.counts + 1) for values in (doc_id, target))
-            records = np.stack([*owners, places])
-            in_targets = words.codes[np.repeat(target > 0, words.counts)]
-            yield pa.record_batch(
-                {
-                    "chunk": doc_id[:1],
-                    "target_tokens": [records[1].sum()],
-                    "tokens": [len(places)],
-                    "parcel": [parcels.pack(records)],
-                    "words": [_word_keys(words)],
-                    "in_targets": [np.bincount(in_targets, minlength=len(words.vocabulary))],
-                }
-            )
-        # The worker is reused for NumPy steps, which cannot take over what Arrow has freed.
+    def draft(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.folded(batch["text"])
+        # NumPy cannot take over what Arrow has freed, here or in the worker's later steps.
         pa.default_memory_pool().release_unused()
-
-    return map_batches(rows, draft, _DRAFTS)
+        doc_id, target = (batch[c].to_numpy() for c in ("doc_id", "target"))
+        places = np.insert(words.codes, words.bounds[1:], -1)
+        owners = (np.repeat(values, words.counts + 1) for values in (doc_id, target))
+        records = np.stack([*owners, places])
+        in_targets = words.codes[np.repeat(target > 0, words.counts)]
+        return pa.record_batch(
+            {
+                "chunk": doc_id[:1],
+                "target_tokens": [records[1].sum()],
+                "tokens": [len(places)],
+                "parcel": [parcels.pack(records)],
+                "words": [_word_keys(words)],
+                "in_targets": [np.bincount(in_targets, minlength=len(words.vocabulary))],
+            }
+        )
+
+    return map_batches(rows, lambda batches: map(draft, slices(batches)), _DRAFTS)
 
 
 def _encode(drafts: DataFrame, vocabulary: DataFrame, tasks: int) -> DataFrame:

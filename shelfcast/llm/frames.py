@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from operator import and_
 
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import measured
-from shelfcast.runtime.scratch import quoted, stored
+from shelfcast.runtime.scratch import quoted, scratch_folder, stored
 from shelfcast.runtime.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -61,15 +62,31 @@ def task_count(df: DataFrame, amount: int, per_task: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop each query's shuffle files as it ends, not at a later garbage collection."""
-    earlier = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, earlier)
+    return _setting(spark, _CLEANUP_SETTING, "true")
+
+
+def bounded_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """Have Spark hand rows to Python in batches of at most ``max_bytes``, plus one row.
+
+    A batch exists several times outside the heap, where Spark cannot spill it: as Arrow vectors, in
+    the JVM's send buffer and in the worker. The bound holds only for queries run inside the block.
+    """
+    return _setting(spark, _BATCH_SETTING, str(max_bytes))
+
+
+def stored_large_rows(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stored``, for rows of about a megabyte or more.
+
+    By default Parquet first looks at a page's size after 100 rows, and its codecs keep buffers
+    outside the heap as large as the largest page that they have seen.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    every_row = {f"parquet.page.size.row.check.{bound}": 1 for bound in ("min", "max")}
+    df.write.options(**every_row).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,3 +116,13 @@ def running_total(
     bases = subtotals.select(*keys, before("_subtotal", by, ["_range"]).alias("_base"))
     joined = join_nulls_equal(ranged.withColumn(out, before(value, keys, order)), bases, keys)
     return joined.withColumn(out, F.col(out) + F.col("_base")).drop("_range", "_base")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)

@@ -3,6 +3,7 @@
 import math
 import tracemalloc
 from collections import Counter
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ import regex
 
 from shelfcast.llm import cross_entropy, parcels, queries
 from shelfcast.llm.cross_entropy import cross_entropy_difference
+from shelfcast.llm.words import SLICE_BYTES
 from shelfcast.sources.tables import read_table
 from tests.llm.corpus import keyed, odd_rows, prose, table, with_clashing_columns
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def ngrams(tokens, n):
@@ -134,6 +136,76 @@ def test_a_group_of_many_chunks_is_scored_in_bounded_memory():
     assert scored == size * count // 100 and peak < 6 * chunks[0].nbytes
 
 
+def test_the_answers_for_waiting_chunks_stay_packed():
+    size, count, senders = 100_000, 40, 10
+    tokens, owners = np.arange(size) + 3, np.arange(size) // 100
+    chunks = [np.stack([owners + n * size, owners % 2, tokens]) for n in range(count)]
+    answers = [
+        np.stack(np.broadcast_arrays(0, n * size, keys, n + 1, 2 * count))
+        for keys in np.split(tokens, senders)
+        for n in range(count)
+    ]
+    packed = list(map(parcels.pack, [*answers, *chunks]))
+    batch = pa.record_batch({"group": [0] * len(packed), "parcel": packed})
+    models = cross_entropy._Models(1, 1.0, size + 2, size * count, 2 * size * count, groups=1)
+    tracemalloc.start()
+    try:
+        scores = pa.Table.from_batches(models.score([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    firsts = scores["target_bits"].to_pylist()[:: size // 100]
+    expected = [-math.log2((n + 2) / (size * count + size + 2)) for n in range(count)]
+    all_answers_bytes = size * count * 3 * 8
+    assert firsts == pytest.approx(expected) and peak < all_answers_bytes * 2 / 3
+
+
+def test_every_step_gets_batches_of_bounded_size(spark, monkeypatch):
+    words = "transform(sequence(1, 1000), i -> concat('w', pmod(hash(id % 1500, i), 60000)))"
+    documents = spark.range(0, 3000, 1, 1)
+    documents = documents.selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    large, too_large = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow = type(documents).mapInArrow
+
+    def noted(batch):
+        large.add(int(batch.nbytes > 0.9 * SLICE_BYTES))
+        too_large.add(int(batch[:-1].nbytes > SLICE_BYTES))
+        return batch
+
+    def watched(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", watched)
+    monkeypatch.setattr(parcels, "task_count", lambda *_: 1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {setting: "1g"}):
+        assert len(cross_entropy_difference(documents, documents).collect()) == 3000
+        assert spark.conf.get(setting) == "1g"
+    assert large.value > 0 and too_large.value == 0
+
+
+def test_stored_chunks_do_not_pile_up_in_one_parquet_page(spark, monkeypatch, tmp_path):
+    words = "transform(sequence(1, 1000), i -> concat('w', pmod(hash(id, i), 60000)))"
+    documents = spark.range(0, 2000, 1, 1)
+    documents = documents.selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    monkeypatch.setattr(cross_entropy, "task_count", lambda *_: 1)
+    monkeypatch.setattr("shelfcast.runtime.scratch.shared_folder", lambda _: str(tmp_path))
+    cross_entropy_difference(documents, documents)
+
+    def page_sizes(file):
+        parquet = spark._jvm.org.apache.parquet
+        source = parquet.io.LocalInputFile(spark._jvm.java.io.File(str(file)).toPath())
+        with closing(parquet.hadoop.ParquetFileReader.open(source)) as reader:
+            columns = [column for group in reader.getRowGroups() for column in group.getColumns()]
+            for pages in map(reader.readOffsetIndex, columns):
+                yield from map(pages.getCompressedPageSize, range(pages.getPageCount()))
+
+    for purpose in ("drafts", "chunks"):
+        files = tmp_path.glob(f"{purpose}-*/*.parquet")
+        sizes = [size for file in files for size in page_sizes(file)]
+        assert sum(sizes) > 3 * 2**20 and max(sizes) < 2 * 2**20
+
+
 def test_no_targets_and_no_documents(spark):
     nothing = table(spark, [])
     scores = cross_entropy_difference(table(spark, [(1, "a b"), (2, None)]), nothing).collect()
